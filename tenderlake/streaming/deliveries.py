@@ -1,0 +1,82 @@
+"""Landing CSV files as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tenderlake.functions.money import sums
+from tenderlake.operators.joins import union_all
+from tenderlake.plans.ingest import report_deliveries, stage_files
+from tenderlake.sinks.folders import replace_folder
+from tenderlake.sinks.incremental import BatchTable
+from tenderlake.sinks.landing import land
+from tenderlake.sinks.scratch import new_run_folder
+from tenderlake.sources.csv_drops import FILE_KEY, delivery_status, read_drops
+from tenderlake.sources.lake import raw_table_path
+from tenderlake.sources.manifest import KNOWN_TABLES, REQUIRED_TABLES, export_name
+from tenderlake.sources.storage import StoragePath
+from tenderlake.streaming.job import FILE_STREAM, StreamJob
+from tenderlake.streaming.replay import replay
+
+
+class DropLanding(StreamJob):
+    """Appends arriving files to the raw tables in ``lake_dir``, holding a drop back until it is complete.
+
+    A file is due in the batch in which it arrives or in which its drop becomes complete, whichever is later. That
+    follows from the received files alone, so every file is landed exactly once however often a batch is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.lake_dir = f"{folder}/lake"
+        self._received = BatchTable(spark, f"{folder}/received", FILE_STREAM)
+        self._landed = BatchTable(spark, f"{folder}/landed_files", "drop_id bigint, table_name string, row_count bigint")
+
+    def prepare(self, files: DataFrame) -> DataFrame:
+        return files
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._received.append(batch, batch_id)
+        due = self.work_table("due", self._due_in(batch_id))
+        oldest = due.agg(F.min("batch_id")).first()[0]
+        if oldest is None:
+            return
+        held = self._received.read().where(F.col("batch_id") >= oldest)
+        files, records = stage_files(held.join(due, [*FILE_KEY, "batch_id"], "left_semi"), f"{self.folder}/work")
+        land(files, records, lambda table: f"{raw_table_path(self.lake_dir, table)}/batch_id={batch_id}")
+        self._landed.append(files, batch_id)
+
+    def _due_in(self, batch_id: int) -> DataFrame:
+        name = F.col("file_name")
+        known = self._received.read().where(name.isin([export_name(table) for table in KNOWN_TABLES]))
+        arrivals = known.groupBy(*FILE_KEY).agg(F.min("batch_id").alias("batch_id"))
+        required = F.when(name.isin([export_name(table) for table in REQUIRED_TABLES]), F.col("batch_id"))
+        drop = Window.partitionBy("drop_id")
+        complete = F.count(required).over(drop) == len(REQUIRED_TABLES)
+        due_in = F.when(complete, F.greatest("batch_id", F.max(required).over(drop)))
+        return arrivals.withColumn("due_in", due_in).where(F.col("due_in") == batch_id)
+
+    def report(self) -> DataFrame:
+        """Store and log what each drop lacks so far, and return the drops that are still held back."""
+        status = replace_folder(delivery_status(self._received.read()), f"{self.lake_dir}/delivery_report")
+        report_deliveries(status)
+        return status.where(~F.col("accepted")).select("drop_id", "missing_required")
+
+    def read(self) -> DataFrame:
+        """Per table, the files landed and the rows that the stored table holds."""
+        counts = [self._landed.read().select("table_name", F.lit(1).alias("files_landed"), F.lit(0).alias("row_count"))]
+        for table in KNOWN_TABLES:
+            path = raw_table_path(self.lake_dir, table)
+            if StoragePath(self.spark, path).exists():
+                stored = self.spark.read.schema("batch_id bigint").parquet(path)
+                counts.append(stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")))
+        return union_all(counts).groupBy("table_name").agg(*sums("files_landed", "row_count"))
+
+
+def stream_ingest_csv_drops(spark: SparkSession, drops_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the delivered files, scattered over batches, through :class:`DropLanding` and count what it landed."""
+    job = DropLanding(spark, output_dir or new_run_folder(spark, "drop_landing"))
+    replay(job, (read_drops(spark, drops_dir), FILE_STREAM), scatter_by=FILE_KEY)
+    job.report()
+    return job.read()
