@@ -19,7 +19,7 @@ from tenderlake.sources.lake import RawTables, open_lake
 def products_bought_together(spark: SparkSession, lake_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders. A lift above 1 means more often than by chance."""
     items = open_lake(spark, lake_dir)["order_items"].where(non_empty("order_id") & non_empty("product_id"))
-    memberships = materialize(items.select(text("order_id").alias("basket"), text("product_id").alias("item")).distinct())
+    memberships = materialize(items.select(text("order_id"), text("product_id")).distinct().toDF("basket", "item"))
     all_orders = memberships.agg(F.count_distinct("basket")).scalar()
     return frequent_pairs(memberships, min_orders).select(
         F.col("item_a").alias("product_a"),
@@ -32,8 +32,10 @@ def products_bought_together(spark: SparkSession, lake_dir: str, min_orders: int
 
 
 def _high_value_orders(raw: RawTables) -> DataFrame:
-    accounts = lookup(unique_customers(raw["customers"]), high_value_persons(segmented_addresses(raw)), PERSON, "inner")
-    return lookup(order_accounts(raw["orders"]), accounts, "customer_id", "inner").select("order_id", "is_high_value")
+    persons = high_value_persons(segmented_addresses(raw))
+    accounts = lookup(unique_customers(raw["customers"]), persons, PERSON, "inner", skew_like=raw["customers"])
+    orders = lookup(order_accounts(raw["orders"]), accounts, "customer_id", "inner", skew_like=raw["orders"])
+    return orders.select("order_id", "is_high_value")
 
 
 def _order_ratings(reviews: DataFrame) -> DataFrame:
@@ -46,9 +48,9 @@ def seller_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
     raw = open_lake(spark, lake_dir)
     items = raw["order_items"].where(non_empty("seller_id") & non_empty("order_id"))
     sales = items.select(text("seller_id"), text("order_id"), amount("price")).groupBy("seller_id", "order_id")
-    orders = _high_value_orders(raw).join(_order_ratings(raw["order_reviews"]), "order_id", "full")
+    orders = [_high_value_orders(raw), _order_ratings(raw["order_reviews"])]
     scorecards = (
-        lookup(sales.agg(*sums("price")), orders, "order_id")
+        lookup(sales.agg(*sums("price")), orders, "order_id", skew_like=items)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),

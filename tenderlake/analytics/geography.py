@@ -9,7 +9,6 @@ from tenderlake.functions.money import as_doubles, sums
 from tenderlake.functions.values import non_empty, read_double, read_zip, text
 from tenderlake.marts.customers import address_totals, high_value_persons, segmented
 from tenderlake.marts.rollup import PERSON, account_spend
-from tenderlake.operators.joins import lookup
 from tenderlake.operators.proximity import with_cluster
 from tenderlake.operators.quantiles import rank_values, ranked_percentile
 from tenderlake.session import run_together
@@ -21,13 +20,12 @@ _MICRODEGREES = 1_000_000
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:
     """``lat`` and ``lng`` of each zip prefix: the lower medians of its distinct valid points, which resist outliers."""
-    lat, lng = F.col("lat"), F.col("lng")
     points = geolocation.select(
         read_zip("geolocation_zip_code_prefix").alias("zip_prefix"),
         read_double("geolocation_lat").alias("lat"),
         read_double("geolocation_lng").alias("lng"),
     ).distinct()
-    valid = points.where(F.isnotnull("zip_prefix") & (F.abs(lat) <= 90) & (F.abs(lng) <= 180) & ((lat != 0) | (lng != 0)))
+    valid = points.where("zip_prefix IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180 AND (lat != 0 OR lng != 0)")
     axes = ["lat", "lng"]
     ranked = rank_values(valid.unpivot("zip_prefix", axes, "axis", "degrees"), "degrees", ["zip_prefix", "axis"])
     by_axis = ranked.withColumns({axis: F.when(F.col("axis") == axis, F.col("degrees")) for axis in axes})
@@ -39,9 +37,10 @@ def zip_totals(raw: RawTables) -> DataFrame:
     exports = raw["customers"].where(non_empty("customer_id"))
     zips = exports.groupBy(text("customer_id")).agg(F.min(read_zip("customer_zip_code_prefix")).alias("zip_prefix"))
     accounts = materialize(account_spend(raw).join(zips, "customer_id", "left"))
-    residents = accounts.where(F.isnotnull("zip_prefix")).groupBy("zip_prefix", PERSON).agg(*sums("total_payment_value"))
+    residents = accounts.groupBy("zip_prefix", PERSON).agg(*sums("total_payment_value"))
     return (
-        lookup(residents, high_value_persons(segmented(address_totals(accounts))), PERSON)
+        residents.where(F.isnotnull("zip_prefix"))
+        .join(high_value_persons(segmented(address_totals(accounts))), PERSON, "left")
         .groupBy("zip_prefix")
         .agg(
             F.count_if(non_empty(PERSON)).alias("total_customers"),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.money import as_doubles, total
-from tenderlake.functions.values import non_empty, text
+from tenderlake.functions.values import non_empty
+from tenderlake.marts.cleaning import typed_customers
 from tenderlake.marts.rollup import PERSON, person_spend
 from tenderlake.operators.components import with_component
 from tenderlake.operators.joins import lookup
+from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import open_lake
 
 
@@ -20,13 +22,12 @@ def customer_identity_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     smallest one instead of to each other, so links grow linearly.
     """
     raw = open_lake(spark, lake_dir)
-    exports = raw["customers"].where(non_empty("customer_id") & non_empty(PERSON)).select(text("customer_id"), text(PERSON))
+    exports = typed_customers(raw["customers"].where(non_empty("customer_id") & non_empty(PERSON)))
     accounts = exports.groupBy("customer_id").agg(F.min(PERSON).alias("anchor"), F.max(PERSON).alias("largest"))
-    shared = lookup(exports, accounts.where("anchor < largest"), "customer_id", "inner")
-    members = with_component(exports.select(PERSON).distinct(), PERSON, shared.select(PERSON, "anchor"), "group_id")
-    groups = (
-        members.join(person_spend(raw), PERSON, "left")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), total("total_payment_value").alias("group_payment_value"))
+    links = lookup(exports, accounts.where("anchor < largest"), "customer_id", "inner").select(PERSON, "anchor")
+    persons = exports.select(PERSON).distinct().join(person_spend(raw), PERSON, "left")
+    members = materialize(with_component(persons.select(PERSON, "total_payment_value"), PERSON, links, "group_id"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), total("total_payment_value").alias("group_payment_value")
     )
-    return as_doubles(lookup(members, groups, "group_id"))
+    return as_doubles(lookup(members, groups, "group_id").select(PERSON, *groups.columns))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import UNKNOWN, paid_by_card, paid_in_installments
-from tenderlake.functions.money import as_doubles, mean_amount, ratio, sums, whole_quotient
+from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, whole_quotient
 from tenderlake.functions.periods import month_label, month_number
-from tenderlake.functions.values import AMOUNT, amount, non_empty, text
+from tenderlake.functions.values import amount, non_empty, text
 from tenderlake.marts.cleaning import booked_payments, dated_orders, order_accounts, smallest_name
 from tenderlake.marts.payments import match_payments
 from tenderlake.marts.rollup import order_spend
@@ -35,7 +35,8 @@ def _sample(belongs: Column) -> Column:
     size = F.count(value)
     # Merging partial variances can leave a trace of rounding where all values are equal.
     variance = F.var_samp(value) * (F.min(value) < F.max(value)).cast("int")
-    return F.struct(size.alias("size"), mean_amount(F.sum(value), size).alias("mean"), ratio(variance, size).alias("error"))
+    mean = mean_amount(F.sum(value), size)
+    return F.struct(size.alias("size"), mean.alias("mean"), ratio(variance, size).alias("error"))
 
 
 def installment_uplift_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -64,14 +65,14 @@ def installment_receivables_schedule(spark: SparkSession, lake_dir: str) -> Data
     raw = open_lake(spark, lake_dir)
     plausible = F.col("payment_installments").between(1, LONGEST_PLAN)
     charges = card_charges(raw).withColumn("length", F.when(plausible, F.col("payment_installments")).otherwise(1))
-    cents = whole_quotient(F.col("payment_value") * 100, F.col("length"))
-    orders = order_spend(charges, ["length"], {"monthly": (cents.cast("decimal(20,0)") / 100).cast(AMOUNT)})
+    cents = whole_quotient((F.col("payment_value") * 100).cast("long"), F.col("length"))
+    orders = order_spend(charges, ["length"], {"monthly_cents": cents.cast("decimal(18,0)")})
     plans = (
         orders.join(dated_orders(raw["orders"]), "order_id")
         .groupBy("order_purchase_month", month_number("order_purchase_date").alias("month"), "length")
-        .agg(*sums("payments", "total_payment_value", "monthly"))
+        .agg(*sums("payments", "total_payment_value", "monthly_cents"))
     )
-    step, monthly = F.col("step"), F.col("monthly")
+    step, monthly = F.col("step"), exact(F.col("monthly_cents") / 100)
     remainder = F.col("total_payment_value") - monthly * F.col("length")
     schedule = (
         plans.withColumn("step", F.explode(F.sequence(F.lit(1), "length")))
@@ -88,16 +89,17 @@ def product_categories(raw: RawTables) -> DataFrame:
     """The ``category`` of each product that has one: its English name if there is one, else its local name."""
     local, english = "product_category_name", "product_category_name_english"
     products = smallest_name(raw["products"], "product_id", local)
-    translated = lookup(products, smallest_name(raw["category_translation"], local, english), local)
+    translations = smallest_name(raw["category_translation"], local, english)
+    translated = lookup(products, translations, local, skew_like=raw["products"])
     return translated.select("product_id", F.coalesce(english, local).alias("category"))
 
 
 def category_installment_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Orders and value per product category and installment group, sharing each payment out by item price."""
     raw = open_lake(spark, lake_dir)
-    items = raw["order_items"].where(non_empty("order_id")).select(text("order_id"), text("product_id"), amount("price"))
+    items = raw["order_items"].select(text("order_id"), text("product_id"), amount("price"))
     category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
-    priced = lookup(items.where("price > 0"), product_categories(raw), "product_id")
+    priced = lookup(items.where("price > 0"), product_categories(raw), "product_id", skew_like=items)
     shares = (
         priced.groupBy("order_id", category)
         .agg(*sums("price"))

@@ -14,7 +14,6 @@ from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import dated_orders, orders_with_dates
 from tenderlake.marts.customers import account_spend_by_type, address_profiles, segmented
 from tenderlake.marts.rollup import PERSON, account_spend, person_spend
-from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import exact_percentiles, rank_values
 from tenderlake.operators.selection import top_per_group
 from tenderlake.session import run_together
@@ -120,7 +119,7 @@ def retention_targets_per_state(
     accounts = materialize(account_spend_by_type(raw, orders_with_dates(raw["orders"]), carry))
     persons = accounts.groupBy(PERSON).agg(_last_purchase()).withColumn("days_inactive", _days_since_purchase(accounts))
     valuable = segmented(address_profiles(accounts)).where(is_high_value() & non_empty("customer_state"))
-    lapsed = lookup(valuable, persons.where(F.col("days_inactive") > lapse_days), PERSON, "inner")
+    lapsed = valuable.join(persons.where(F.col("days_inactive") > lapse_days), PERSON)
     order = [F.desc("total_payment_value"), PERSON, "customer_city"]
     targets = top_per_group(lapsed, "customer_state", order, per_state, "state_rank").select(
         "customer_state",

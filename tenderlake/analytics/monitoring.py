@@ -9,7 +9,6 @@ from tenderlake.functions.labels import HIGH_VALUE_PERCENTILE, value_segment
 from tenderlake.functions.money import as_doubles, mean_amount, ratio
 from tenderlake.marts.cleaning import dated_orders
 from tenderlake.marts.rollup import PERSON, person_spend, state_spend
-from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import rank_values, ranked_percentile
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import open_lake
@@ -56,7 +55,7 @@ def _standings(activity: DataFrame, months: DataFrame) -> DataFrame:
     """
     history = Window.partitionBy(PERSON).orderBy("step")
     spent = F.sum("total_payment_value")
-    spells = lookup(activity, months, _MONTH).select(
+    spells = activity.join(F.broadcast(months), _MONTH).select(
         F.col("step").alias("start"),
         F.coalesce(F.lead("step").over(history) - 1, "last_step").alias("end"),
         spent.over(history).alias("running"),
@@ -73,10 +72,10 @@ def segment_migration_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
     raw = open_lake(spark, lake_dir)
     monthly = person_spend(raw, [_MONTH], orders=dated_orders(raw["orders"]))
     activity = materialize(monthly.select(PERSON, _MONTH, "total_payment_value"))
-    # Windows without a partition, and the broadcast, see one row per calendar month.
+    # Windows without a partition, and the broadcasts, see one row per calendar month.
     calendar = Window.orderBy(_MONTH)
     steps = {"step": F.row_number().over(calendar), "last_step": F.count("*").over(Window.partitionBy()).cast("int")}
-    months = activity.select(_MONTH).distinct().withColumns(steps)
+    months = materialize(activity.select(_MONTH).distinct().withColumns(steps))
 
     standings = _standings(activity, months)
     thresholds = (

@@ -10,7 +10,9 @@ quantifiers below are possessive, so matching takes linear time and constant sta
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTF8 = "utf-8"
@@ -21,6 +23,7 @@ NULL_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+_WRITTEN_NULLS = ", ".join(f"'{quote}{token}{quote}'" for token in NULL_TOKENS for quote in ("", '"'))
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+'
@@ -78,9 +81,16 @@ def completes_record(line: Column) -> Column:
     return line.rlike(rf'\A{_IN_QUOTES}"[^,\n]*+(?:,{_CLOSED_FIELD})*+\z')
 
 
-def _written_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of a complete record as they are written, quotes included. An empty line has none."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record == "", F.array()).when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields in a complete record that is not empty. Only records with quotes have to be split."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(split_fields(record))).otherwise(commas + 1)
 
 
 def _unquote(field: Column) -> Column:
@@ -88,24 +98,37 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_count(record: Column) -> Column:
-    """The number of fields in a complete record."""
-    return F.size(_written_fields(record))
+def count_values(fields: str) -> Column:
+    """How many of the written fields in a column are not a null token."""
+    return F.expr(f"size(filter({fields}, field -> field NOT IN ({_WRITTEN_NULLS})))")
 
 
-def field_texts(record: Column) -> Column:
-    """The fields of a record without their quotes. An empty line has none."""
-    return F.when(record != "", F.transform(_written_fields(record), _unquote)).otherwise(F.array())
+def select_fields(records: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """Spread each record's written ``fields`` over named text columns, going by the ``columns`` of its own file.
+
+    Values are not trimmed. A value is null for a null token, quoted or not, and where the file lacks the column or
+    the record ends early. The columns in ``keep`` come first.
+    """
+    slots = {f"field_{slot}": name for slot, name in enumerate(names)}
+    written = records.withColumns(
+        {slot: F.get("fields", (F.array_position("columns", name) - 1).cast("int")) for slot, name in slots.items()}
+    )
+    values = (F.when(F.expr(f"{slot} NOT IN ({_WRITTEN_NULLS})"), _unquote(F.col(slot))) for slot in slots)
+    return written.select(*keep, *values).toDF(*keep, *names)
 
 
-def field_values(record: Column) -> Column:
-    """The fields of a data record: untrimmed text, or null for a null token whether it is quoted or not."""
-    return F.transform(field_texts(record), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
+def header_names(header: Column) -> Column:
+    """The names in a header record, without their quotes."""
+    return F.transform(split_fields(header), _unquote)
 
 
 def normalise_names(names: Column) -> Column:
     """Header names trimmed and lower-cased, with ``_`` for each space or hyphen."""
-    return F.transform(names, lambda name: F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " -", "__"))
+
+    def normalise(name: Column) -> Column:
+        return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " -", "__")
+
+    return F.transform(names, normalise)
 
 
 def has_repeats(names: Column) -> Column:
@@ -113,11 +136,6 @@ def has_repeats(names: Column) -> Column:
     return F.size(F.array_distinct(names)) < F.size(names)
 
 
-def field_named(name: str) -> Column:
-    """The value in ``fields`` under this name in ``columns``; null if the file or a short record lacks it."""
-    return F.get("fields", (F.array_position("columns", name) - 1).cast("int"))
-
-
 def defect(columns: Column, complete: Column, width: Column) -> Column:
     """Why a file with this header, quoting and record width cannot be read as a table; null if it can."""
     return (

@@ -12,8 +12,9 @@ from tenderlake.functions.labels import installment_group
 from tenderlake.functions.money import as_doubles
 from tenderlake.functions.periods import month_of, utc_date
 from tenderlake.functions.values import amount, integer, non_empty, read_time, text
+from tenderlake.operators.joins import lookup
 from tenderlake.operators.selection import smallest_per_key
-from tenderlake.sources.lake import open_lake
+from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 
 
@@ -33,10 +34,15 @@ def typed_orders(raw_orders: DataFrame, *keep: str) -> DataFrame:
     return raw_orders.select(text("order_id"), text("customer_id"), text("order_status"), purchased, *keep)
 
 
-def unique_orders(raw_orders: DataFrame) -> DataFrame:
-    """One row per order: of conflicting exports, the smallest by account, status and time, unreadable times last."""
+def order_precedence() -> list[Column | str]:
+    """What settles conflicting exports of an order: the smallest account, status and time, unreadable times last."""
     untimed = F.isnull("order_purchase_timestamp").alias("untimed")
-    exports = typed_orders(raw_orders).select("order_id", "customer_id", "order_status", untimed, "order_purchase_timestamp")
+    return ["customer_id", "order_status", untimed, "order_purchase_timestamp"]
+
+
+def unique_orders(raw_orders: DataFrame) -> DataFrame:
+    """One whole row per order, the first by :func:`order_precedence`."""
+    exports = typed_orders(raw_orders).select("order_id", *order_precedence())
     return smallest_per_key(exports, "order_id").drop("untimed")
 
 
@@ -56,6 +62,11 @@ def dated_orders(raw_orders: DataFrame) -> DataFrame:
     return orders_with_dates(raw_orders).where(F.isnotnull("order_purchase_timestamp"))
 
 
+def with_customers(orders: DataFrame, raw: RawTables) -> DataFrame:
+    """Rows of one order each with their account's person and address, or nulls if the account is unknown."""
+    return lookup(orders, unique_customers(raw["customers"]), "customer_id", skew_like=raw["orders"])
+
+
 def typed_payments(raw_payments: DataFrame, *keep: str) -> DataFrame:
     """Every exported payment row, cleaned, plus the raw columns in ``keep``. Repeats stay: they may be real."""
     return raw_payments.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import HIGH_VALUE_PERCENTILE, UNKNOWN, UNKNOWN_DATE, high_value_flag
 from tenderlake.functions.money import as_doubles, mean_amount
-from tenderlake.marts.cleaning import booked_payments, item_totals, orders_with_dates, unique_customers
+from tenderlake.marts.cleaning import booked_payments, item_totals, orders_with_dates, with_customers
 from tenderlake.marts.schemas import ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import Percentile, percentile
@@ -40,20 +40,20 @@ def payment_threshold(raw: RawTables, method: str = "exact") -> Percentile:
 
 def match_payments(payments: DataFrame, orders: DataFrame, raw: RawTables) -> DataFrame:
     """Each payment with its row of ``orders`` and that order's customer, or nulls where there is none."""
-    return lookup(lookup(payments, orders, "order_id"), unique_customers(raw["customers"]), "customer_id")
+    return lookup(payments, with_customers(orders, raw), "order_id", skew_like=raw["order_payments"])
 
 
 def with_order_totals(rows: DataFrame) -> DataFrame:
     """Default the item and freight totals to 0 for orders without items, and add their sum."""
     items, freight = F.coalesce("total_item_value", F.lit(0)), F.coalesce("total_freight_value", F.lit(0))
-    return rows.withColumns({"total_item_value": items, "total_freight_value": freight, "total_order_value": items + freight})
+    totals = {"total_item_value": items, "total_freight_value": freight, "total_order_value": items + freight}
+    return rows.withColumns(totals)
 
 
 def payment_details(raw: RawTables) -> DataFrame:
     """Every booked payment with its order, its customer and the totals of the whole order."""
-    # Both sides leave their aggregation partitioned by order, so this join costs no shuffle.
-    orders = orders_with_dates(raw["orders"]).join(item_totals(raw["order_items"]), "order_id", "full")
-    return with_order_totals(match_payments(booked_payments(raw["order_payments"]), orders, raw))
+    context = [with_customers(orders_with_dates(raw["orders"]), raw), item_totals(raw["order_items"])]
+    return with_order_totals(lookup(booked_payments(raw["order_payments"]), context, "order_id"))
 
 
 def order_payment_rows(raw: RawTables, threshold: Decimal) -> DataFrame:

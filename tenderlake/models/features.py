@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import paid_by_card, paid_in_installments
-from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, unique_customers
+from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, with_customers
 from tenderlake.marts.payments import with_order_totals
 from tenderlake.marts.rollup import order_spend
-from tenderlake.operators.joins import lookup
 from tenderlake.sources.lake import RawTables
 
 # Models learn from purchases before this day and are judged on those from it on.
@@ -30,4 +29,4 @@ def paid_orders(raw: RawTables) -> DataFrame:
         .join(item_totals(raw["order_items"]), "order_id", "left")
         .withColumns({"used_card": F.col("card_payments") > 0, "used_installments": F.col("card_plans") > 0})
     )
-    return lookup(with_order_totals(orders), unique_customers(raw["customers"]), "customer_id")
+    return with_customers(with_order_totals(orders), raw)

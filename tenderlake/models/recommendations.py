@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.values import non_empty, text
-from tenderlake.marts.cleaning import dated_orders, unique_customers
+from tenderlake.marts.cleaning import dated_orders, with_customers
 from tenderlake.marts.customers import high_value_persons, segmented_addresses
 from tenderlake.marts.rollup import PERSON
 from tenderlake.models.features import TRAINING_CUTOFF
@@ -30,31 +30,43 @@ log = logging.getLogger(__name__)
 
 # The model: how far along a history purchases are linked, and how many neighbours describe a product.
 _CONTEXT = 3
-_NEIGHBOURS = 20
+_NEIGHBOURS = 10
 # Added to a product's buyers, so that the links of a rarely bought product weigh less.
 _DAMPING = 10
+# The score of the most-bought product that a person lacks. The next ones get a half of it, a third and so on.
+_POPULARITY_SCORE = 0.01
+# Scores are decimals, so that their sums and ties do not depend on row order.
+_SCORE = "decimal(8,7)"
 # Long histories and long candidate lists are handled in pieces of this many products.
 _PIECE = 1024
 
 
 def first_purchases(raw: RawTables) -> DataFrame:
     """When each identified person first bought each product."""
-    customers = unique_customers(raw["customers"]).where(non_empty(PERSON))
-    orders = lookup(dated_orders(raw["orders"]), customers, "customer_id", "inner")
-    items = raw["order_items"].where(non_empty("order_id") & non_empty("product_id")).select(text("order_id"), text("product_id"))
-    return lookup(items, orders, "order_id", "inner").groupBy(PERSON, "product_id").agg(
-        F.min("order_purchase_timestamp").alias("bought_at"), F.min("order_purchase_date").alias("bought_on")
+    orders = with_customers(dated_orders(raw["orders"]), raw).where(non_empty(PERSON))
+    items = raw["order_items"].where(non_empty("order_id") & non_empty("product_id"))
+    return (
+        lookup(items.select(text("order_id"), text("product_id")), orders, "order_id", "inner")
+        .groupBy(PERSON, "product_id")
+        .agg(F.min("order_purchase_timestamp").alias("bought_at"), F.min("order_purchase_date").alias("bought_on"))
     )
 
 
-def _neighbours(history: DataFrame, owned: DataFrame, popularity: DataFrame) -> DataFrame:
+def _popularity(history: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and its ``place`` from 0 by them, ties to the smallest id."""
+    standing = F.struct((-F.count("*")).alias("lead"), F.col("product_id")).alias("standing")
+    ranked = rank_values(history.groupBy("product_id").agg(standing), "standing")
+    return ranked.selectExpr("standing.product_id", "-standing.lead AS buyers", "below AS place")
+
+
+def _neighbours(history: DataFrame, persons: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each product its closest ``neighbour`` products, scored by the share of its buyers who link the two."""
     scatter = F.xxhash64(PERSON, "product_id")
     piece = F.pmod(scatter, F.ceil(F.col("owned") / _PIECE))
     sequence = Window.partitionBy(PERSON, piece).orderBy("bought_at", scatter)
     following = F.array(*(F.lead("product_id", step + 1).over(sequence) for step in range(_CONTEXT)))
     links = (
-        lookup(history, owned.where("owned > 1"), PERSON, "inner")
+        lookup(history, persons.where("owned > 1"), PERSON, "inner")
         .select("product_id", following.alias("following"))
         .select("product_id", F.explode("following").alias("next"))
         .where(F.isnotnull("next"))
@@ -63,29 +75,43 @@ def _neighbours(history: DataFrame, owned: DataFrame, popularity: DataFrame) ->
         .count()
     )
     closest = top_per_group(links, "product_id", [F.desc("count"), "neighbour"], _NEIGHBOURS, "closeness")
-    score = F.col("count") / (F.col("buyers") + _DAMPING)
-    return closest.join(popularity, "product_id").select("product_id", "neighbour", score.cast("decimal(12,10)").alias("score"))
-
-
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each product's ``buyers`` and its ``place`` from 0 by them, ties to the smallest id."""
-    standing = F.struct((-F.count("*")).alias("lead"), F.col("product_id")).alias("standing")
-    ranked = rank_values(history.groupBy("product_id").agg(standing), "standing")
-    return ranked.select("standing.product_id", (-F.col("standing.lead")).alias("buyers"), F.col("below").alias("place"))
+    score = (F.col("count") / (F.col("buyers") + _DAMPING)).cast(_SCORE)
+    return closest.join(popularity, "product_id").select("product_id", "neighbour", score.alias("score"))
 
 
 def _most_bought_unowned(targets: DataFrame, history: DataFrame, popularity: DataFrame, wanted: int) -> DataFrame:
-    """The ``wanted`` most-bought products that each target lacks. Someone who owns n finds them in the top n + wanted."""
+    """The most-bought products that each target lacks. Someone who owns n finds them in the top n + ``wanted``."""
     last_place, start = F.col("owned") + wanted - 1, F.col("start")
     places = (
         targets.withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PIECE))))
         .repartition(PERSON, "start")
         .select(PERSON, F.explode(F.sequence(start, F.least(start + _PIECE - 1, last_place))).alias("place"))
     )
-    unowned = places.join(popularity, "place").join(history, [PERSON, "product_id"], "left_anti")
+    unowned = lookup(places, popularity, "place", "inner").join(history, [PERSON, "product_id"], "left_anti")
     return top_per_group(unowned, PERSON, ["place"], wanted, "position").select(PERSON, "product_id", "position")
 
 
+def recommend(history: DataFrame, wanted_for: DataFrame, per_person: int) -> tuple[DataFrame, DataFrame]:
+    """The recommendations for the persons in ``wanted_for`` who have a history, and their most-bought baseline.
+
+    ``history`` holds rows of :func:`first_purchases` and is read more than once.
+    """
+    persons = materialize(history.groupBy(PERSON).agg(F.count("*").alias("owned")))
+    popularity = materialize(_popularity(history))
+    targets = persons.join(wanted_for, PERSON, "left_semi")
+    owned = materialize(lookup(history, wanted_for, PERSON, "left_semi").select(PERSON, "product_id"))
+    baseline = materialize(_most_bought_unowned(targets, owned, popularity, per_person))
+
+    suggested = lookup(owned, _neighbours(history, persons, popularity), "product_id", "inner")
+    candidates = suggested.select(PERSON, F.col("neighbour").alias("product_id"), "score").union(
+        baseline.select(PERSON, "product_id", (_POPULARITY_SCORE / F.col("position")).cast(_SCORE))
+    )
+    scored = candidates.groupBy(PERSON, "product_id").agg(F.sum("score").cast("double").alias("score"))
+    unowned = scored.join(owned, [PERSON, "product_id"], "left_anti")
+    best = top_per_group(unowned, PERSON, [F.desc("score"), "product_id"], per_person, "position")
+    return best.select(PERSON, "position", "product_id", "score"), baseline
+
+
 def _hits(recommended: DataFrame, later: DataFrame, name: str) -> DataFrame:
     return recommended.join(later, [PERSON, "product_id"], "left_semi").agg(F.count_distinct(PERSON).alias(name))
 
@@ -102,26 +128,15 @@ def product_recommendations(
     The folder ``quality`` tells how many persons went on to buy one, and how many would have with the most-bought
     products alone.
     """
-    raw = open_lake(spark, lake_dir)
-    purchases, addresses = run_together(spark, [lambda: materialize(first_purchases(raw)), lambda: segmented_addresses(raw)])
-    history, later = purchases.where(F.col("bought_on") < cutoff), purchases.where(F.col("bought_on") >= cutoff)
-    owned = materialize(history.groupBy(PERSON).agg(F.count("*").alias("owned")).join(high_value_persons(addresses), PERSON, "left"))
-    popularity = materialize(_popularity(history))
-
-    targets = owned.where("is_high_value")
-    their_history = lookup(history, targets, PERSON, "left_semi")
-    baseline = materialize(_most_bought_unowned(targets, their_history, popularity, per_person))
-    suggested = lookup(their_history, _neighbours(history, owned, popularity), "product_id", "inner")
-    # Scores are decimals, so that their sums and ties do not depend on row order.
-    candidates = suggested.select(PERSON, F.col("neighbour").alias("product_id"), "score").union(
-        baseline.select(PERSON, "product_id", (0.01 / F.col("position")).cast("decimal(12,10)"))
+    raw, output_dir = open_lake(spark, lake_dir), output_dir or new_run_folder(spark, "recommendations")
+    purchases, addresses = run_together(
+        spark, [lambda: materialize(first_purchases(raw)), lambda: segmented_addresses(raw)]
     )
-    scored = candidates.groupBy(PERSON, "product_id").agg(F.sum("score").cast("double").alias("score"))
-    unowned = scored.join(their_history, [PERSON, "product_id"], "left_anti")
-    best = top_per_group(unowned, PERSON, [F.desc("score"), "product_id"], per_person, "position")
+    history, later = purchases.where(F.col("bought_on") < cutoff), purchases.where(F.col("bought_on") >= cutoff)
+    recommended, baseline = recommend(history, high_value_persons(addresses), per_person)
+    stored = replace_folder(recommended, f"{output_dir}/recommendations")
 
-    output_dir = output_dir or new_run_folder(spark, "recommendations")
-    stored = replace_folder(best.select(PERSON, "position", "product_id", "score"), f"{output_dir}/recommendations")
-    quality = side_by_side(_hits(stored, later, "hits"), _hits(baseline, later, "baseline_hits"))
-    log.info("Persons who later bought a recommendation: %s", replace_folder(quality, f"{output_dir}/quality").first().asDict())
+    hits = side_by_side(_hits(stored, later, "hits"), _hits(baseline, later, "baseline_hits"))
+    quality = replace_folder(hits, f"{output_dir}/quality").first()
+    log.info("%d persons later bought a recommended product, against %d for the most-bought ones", *quality)
     return stored

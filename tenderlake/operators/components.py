@@ -9,23 +9,20 @@ from tenderlake.operators.joins import lookup
 from tenderlake.sinks.scratch import materialize
 
 
-def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add, for one end of each edge, its ``smallest`` neighbour below it; null if it has none."""
-    smallest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
-    return lookup(edges, smallest, end)
+def _smallest_below(edges: DataFrame, end: str) -> DataFrame:
+    """The ``smallest`` neighbour of each node that has one below it, keyed for a join to one end of the edges."""
+    return edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to that end's smallest neighbour."""
-    return _with_smallest_neighbour(edges, "low").select(
+def _star_steps(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step. ``moved`` marks the edges that either step changed."""
+    # Large star: the lower end of each edge moves on to that end's smallest neighbour.
+    lowered = lookup(edges, _smallest_below(edges, "low"), "low").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
     )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node one edge downwards, and tie its other lower neighbours to the smallest one."""
+    # Small star: each node keeps one edge downwards, and its other lower neighbours are tied to the smallest.
     surplus = F.col("low") != F.col("smallest")
-    tied = _with_smallest_neighbour(edges, "high").select(
+    tied = lookup(lowered, _smallest_below(lowered, "high"), "high", skew_like=edges).select(
         F.when(surplus, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | surplus).alias("moved"),
@@ -33,8 +30,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return tied.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
-def with_component(rows: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
-    """Add to each row the smallest id that its ``node`` reaches through ``links``, a frame of two text ids.
+def with_component(nodes: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
+    """Add to one row per ``node`` the smallest id that it reaches through ``links``, a frame of two text ids.
 
     The steps repeat until every component is a star around its smallest id. Their number grows with the logarithm
     of a chain's length, the edges never multiply, and no node's neighbours are gathered in one task.
@@ -42,6 +39,6 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, component: str)
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where("high != low").withColumn("moved", F.lit(True)))
     while not edges.where("moved").isEmpty():
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_star_steps(edges))
     roots = edges.select(F.col("high").alias(node), F.col("low").alias(component))
-    return lookup(rows, roots, node).withColumn(component, F.coalesce(component, node))
+    return nodes.join(roots, node, "left").withColumn(component, F.coalesce(component, node))

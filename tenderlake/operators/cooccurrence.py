@@ -35,23 +35,24 @@ def _pair_counts(members: DataFrame, tile_size: int) -> DataFrame:
     return keyed.agg(F.count("*").alias("together"))
 
 
-def _for_both_items(pairs: DataFrame, per_item: DataFrame) -> DataFrame:
+def _for_both_items(pairs: DataFrame, per_item: DataFrame, members: DataFrame) -> DataFrame:
     """Add the columns of a frame keyed by ``item`` for each item of a pair, with the suffixes ``_a`` and ``_b``."""
     for side in "ab":
-        pairs = lookup(pairs, per_item.toDF(*(f"{column}_{side}" for column in per_item.columns)), f"item_{side}")
+        key, renamed = f"item_{side}", per_item.toDF(*(f"{column}_{side}" for column in per_item.columns))
+        pairs = lookup(pairs, renamed, key, skew_like=members.withColumnRenamed("item", key))
     return pairs
 
 
-def _add_held_baskets(counts: DataFrame, held: DataFrame, large: DataFrame, minimum: int) -> DataFrame:
+def _add_held_baskets(counts: DataFrame, held: DataFrame, members: DataFrame, minimum: int) -> DataFrame:
     """Complete the counts of the pairs that can still reach the minimum by probing the baskets held back."""
     held_lists = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
     both_hold = F.isnotnull("held_a") & F.isnotnull("held_b")
     at_most = F.col("together") + F.when(both_hold, F.least(F.size("held_a"), F.size("held_b"))).otherwise(0)
-    candidates = materialize(_for_both_items(counts, held_lists).where(at_most >= minimum))
+    candidates = materialize(_for_both_items(counts, held_lists, members).where(at_most >= minimum))
 
     unproven = F.when(F.array_contains("held_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     probes = candidates.withColumn("basket", F.explode(F.array_union("held_a", "held_b"))).withColumn("item", unproven)
-    found = probes.join(large, ["basket", "item"], "left_semi").withColumn("together", F.lit(1))
+    found = probes.join(members.where("large"), ["basket", "item"], "left_semi").withColumn("together", F.lit(1))
     shared = candidates.select(*counts.columns).union(found.select(*counts.columns))
     return shared.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
 
@@ -62,15 +63,16 @@ def frequent_pairs(memberships: DataFrame, minimum: int, tile_size: int = TILE_S
     ``memberships`` holds distinct text ``(basket, item)`` rows and is read more than once. ``baskets_a`` and
     ``baskets_b`` count the baskets of each item alone.
     """
-    frequent = materialize(memberships.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum))
+    per_item = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = materialize(per_item.where(F.col("baskets") >= minimum))
     members = lookup(memberships, frequent, "item", "left_semi")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(lookup(members, sizes, "basket", "inner"))
+    sized = lookup(members, sizes, "basket", "inner", skew_like=memberships)
+    members = materialize(sized).withColumn("large", F.col("size") > tile_size)
 
-    is_large = F.col("size") > tile_size
-    large = members.where(is_large)
+    large = members.where("large")
     held = materialize(top_per_group(large, "item", [F.desc("size"), "basket"], minimum - 1, "rank"))
-    paired = members.where(~is_large).unionByName(large.join(held, ["basket", "item"], "left_anti"))
+    paired = members.where("NOT large").unionByName(large.join(held, ["basket", "item"], "left_anti"))
 
-    counts = _add_held_baskets(_pair_counts(paired, tile_size), held, large, minimum)
-    return _for_both_items(counts.where(F.col("together") >= minimum), frequent)
+    counts = _add_held_baskets(_pair_counts(paired, tile_size), held, members, minimum)
+    return _for_both_items(counts.where(F.col("together") >= minimum), frequent, members)

@@ -8,20 +8,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_JOIN_KEY = "_join_key"
+from tenderlake.operators.skew import find_hot_keys
 
+_SALT = "_salt"
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join many rows per text key to one or a few, in a shape in which Spark can split a hot key.
 
-    Adaptive execution splits a skewed partition only if both sides of the join come straight from a shuffle and
-    no later step relies on the join's partitioning. Neither holds for a plain join to a table that was just
-    deduplicated or aggregated by the same key. Joining on the key's bytes gives the join shuffles of its own.
-    Whether a side is small enough to broadcast is left to Spark's size check.
+def lookup(
+    rows: DataFrame,
+    dimensions: DataFrame | list[DataFrame],
+    key: str,
+    how: str = "left",
+    *,
+    skew_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join any number of rows per text key to one or a few, spreading the rows of hot keys over many tasks.
+
+    The keys of ``rows`` are examined first. If ``rows`` is costly to compute, name in ``skew_like`` a stored table
+    with about the same keys. Without hot keys this is a plain join, which reuses the partitioning of a dimension
+    that was just aggregated. Whether a side is small enough to broadcast is left to Spark's size check.
     """
-    key_bytes = F.col(key).cast("binary")
-    keyed = dimension.withColumn(_JOIN_KEY, key_bytes).drop(key)
-    return rows.join(keyed, key_bytes == F.col(_JOIN_KEY), how).drop(_JOIN_KEY)
+    hot = find_hot_keys(rows if skew_like is None else skew_like, key)
+    joined, on = (rows.withColumn(_SALT, hot.salt()), [key, _SALT]) if hot else (rows, [key])
+    for dimension in dimensions if isinstance(dimensions, list) else [dimensions]:
+        joined = joined.join(dimension.withColumn(_SALT, hot.every_salt()) if hot else dimension, on, how)
+    return joined.drop(_SALT)
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators.components import with_component
+from tenderlake.operators.joins import lookup
 
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
@@ -45,7 +46,8 @@ def with_cluster(points: DataFrame, reach: int, cluster: str) -> DataFrame:
     """Add an id shared by points that are linked by steps of at most ``reach`` in both integer ``x`` and ``y``.
 
     Grid cells are just small enough for all their points to be neighbours, so the graph is one of cells, with at
-    most four links each however dense the points are. ``points`` is read twice.
+    most four links each however dense the points are. ``points`` is read more than once.
     """
     located = points.withColumn("cell", _cell(reach + 1))
-    return with_component(located, "cell", _touching_cells(points, reach), cluster).drop("cell")
+    cells = with_component(located.select("cell").distinct(), "cell", _touching_cells(points, reach), cluster)
+    return lookup(located, cells, "cell").drop("cell")

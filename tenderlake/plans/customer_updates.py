@@ -20,7 +20,7 @@ from tenderlake.marts.customers import (
 )
 from tenderlake.marts.rollup import PERSON
 from tenderlake.marts.schemas import CUSTOMER_VALUE
-from tenderlake.operators.joins import with_key_in, without_key_in
+from tenderlake.operators.joins import with_key_in
 from tenderlake.sinks.incremental import PartitionedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
@@ -51,7 +51,7 @@ def _profiles_of(raw: RawTables, persons: DataFrame) -> DataFrame:
         orders=with_key_in(raw["orders"], orders, "order_id"),
         order_payments=with_key_in(raw["order_payments"], orders, "order_id"),
     )
-    return with_key_in(address_profiles(account_spend_by_type(reachable)), persons, PERSON)
+    return address_profiles(account_spend_by_type(reachable)).join(persons, PERSON, "left_semi")
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -94,13 +94,13 @@ class MergedCustomerMart:
         stored = self._table.read().withColumn("total_payment_value", F.col("exact_total")).select(*ADDRESS, *_FIGURES)
         persons = materialize(_affected_persons(raw, raw.loaded_since(since)))
         recomputed = materialize(_profiles_of(raw, persons))
-        others = without_key_in(stored, persons, PERSON)
+        others = stored.join(persons, PERSON, "left_anti")
         everyone = others.drop(_SEGMENT).unionByName(recomputed)
         threshold = customer_threshold(everyone).value
 
         relabelled = with_segment(others.withColumn("previous", F.col(_SEGMENT)), threshold)
         moved = relabelled.where(F.col("previous") != F.col(_SEGMENT)).drop("previous")
-        changes = _changes(with_key_in(stored, persons, PERSON), with_segment(recomputed, threshold))
+        changes = _changes(stored.join(persons, PERSON, "left_semi"), with_segment(recomputed, threshold))
         changes = materialize(changes.unionByName(moved.withColumn("change_type", F.lit("update"))))
 
         buckets = self._table.partitions_of(changes.withColumn("bucket", self._bucket))
@@ -110,7 +110,8 @@ class MergedCustomerMart:
         return as_doubles(customer_rows(changes).select(*CUSTOMER_VALUE.columns, "change_type"))
 
     def _for_storage(self, addresses: DataFrame) -> DataFrame:
-        return customer_rows(addresses).withColumns({"exact_total": exact("total_payment_value"), "bucket": self._bucket})
+        bookkeeping = {"exact_total": exact("total_payment_value"), "bucket": self._bucket}
+        return customer_rows(addresses).withColumns(bookkeeping)
 
 
 def customer_mart_incremental_merge(

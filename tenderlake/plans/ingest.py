@@ -48,7 +48,7 @@ def stage_files(files: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
         {
             "table_name": F.substring_index("file_name", ".", 1),
             "width": F.size("fields"),
-            "nulls": F.size("columns") - F.size(F.array_compact("fields")),
+            "nulls": F.size("columns") - csv.count_values("fields"),
         }
     )
     records = replace_folder(measured, f"{work_dir}/records", ["table_name"])
@@ -133,4 +133,4 @@ def csv_review_records(spark: SparkSession, drops_dir: str) -> DataFrame:
     defect = csv.defect(F.col("columns"), F.col("complete"), F.size("fields"))
     failure = F.raise_error(F.concat_ws(" ", file_label(), defect))
     is_record = F.when(F.isnull(defect), F.size("fields") > 0).otherwise(failure)
-    return records.where(is_record).select("drop_id", *(csv.field_named(name).alias(name) for name in REVIEW_COLUMNS))
+    return csv.select_fields(records.where(is_record), REVIEW_COLUMNS, "drop_id")

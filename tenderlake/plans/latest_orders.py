@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.periods import month_of
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.cleaning import typed_orders
+from tenderlake.marts.cleaning import order_precedence, typed_orders
 from tenderlake.sinks.incremental import PartitionedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
 from tenderlake.sources.lake import open_lake
@@ -22,15 +22,10 @@ _SCHEMA = (
 
 def _newest(states: DataFrame) -> DataFrame:
     """One row per order. Built from minima and maxima alone, so the order and repeats of batches cannot matter."""
-    precedence = F.struct(
-        (-F.unix_date("last_load_date")).alias("age"),
-        "customer_id",
-        "order_status",
-        F.isnull("order_purchase_timestamp").alias("untimed"),
-        "order_purchase_timestamp",
-        "last_load_date",
+    precedence = F.struct((-F.unix_date("last_load_date")).alias("age"), *order_precedence(), "last_load_date")
+    chosen = states.groupBy("order_id").agg(
+        F.min(precedence).alias("newest"), F.min("first_load_date").alias("first_load_date")
     )
-    chosen = states.groupBy("order_id").agg(F.min(precedence).alias("newest"), F.min("first_load_date").alias("first_load_date"))
     first_load_month = month_of("first_load_date").alias("first_load_month")
     return chosen.select("order_id", "newest.*", "first_load_date", first_load_month).drop("age", "untimed")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from tenderlake.functions.money import as_doubles, exact, total
 from tenderlake.functions.values import text
 from tenderlake.marts.payments import order_payment_rows, payment_threshold
 from tenderlake.marts.schemas import ORDER_PAYMENTS
-from tenderlake.operators.joins import union_all, with_key_in, without_key_in
+from tenderlake.operators.joins import lookup, union_all, with_key_in, without_key_in
+from tenderlake.session import run_together
 from tenderlake.sinks.incremental import PartitionedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
+from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +27,16 @@ _MONTH, _FLAG = "order_purchase_month", "high_value_order_flag"
 _KEYED_BY_ORDER = ("order_payments", "orders", "order_items")
 
 
+def _narrowed(raw: RawTables, orders: DataFrame) -> RawTables:
+    """The lake with only the payments, exports and items of some orders."""
+
+    def rows_of(table: str) -> DataFrame:
+        return materialize(with_key_in(raw[table].select(*MART_INPUT_COLUMNS[table]), orders, "order_id"))
+
+    tables = run_together(orders.sparkSession, [partial(rows_of, table) for table in _KEYED_BY_ORDER])
+    return raw.replacing(**dict(zip(_KEYED_BY_ORDER, tables)))
+
+
 def _monthly_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The months in which two bags of rows differ, with the number of old rows that are not among the new."""
     signed = old.withColumn("copies", F.lit(1)).unionByName(new.withColumn("copies", F.lit(-1)))
@@ -56,19 +69,18 @@ class MonthlyPaymentMart:
         affected = materialize(union_all(rows.select(text("order_id")) for rows in naming).distinct())
 
         threshold = payment_threshold(raw).value
-        affected_raw = raw.replacing(**{table: with_key_in(raw[table], affected, "order_id") for table in _KEYED_BY_ORDER})
-        rebuilt = materialize(order_payment_rows(affected_raw, threshold))
+        rebuilt = materialize(order_payment_rows(_narrowed(raw, affected), threshold))
 
         flag = high_value_flag(float(threshold))
-        others = without_key_in(stored, affected, "order_id")
-        reflagged = others.where(F.col(_FLAG) != flag)
-        outdated = with_key_in(stored, affected, "order_id").unionByName(reflagged)
+        marked = lookup(stored, affected.withColumn("affected", F.lit(True)), "order_id")
+        outdated = marked.where(F.col("affected") | (F.col(_FLAG) != flag)).drop("affected")
         changes = materialize(_monthly_differences(outdated, rebuilt))
 
         months = self._table.partitions_of(changes)
         if months:
-            current = others.withColumn(_FLAG, flag).unionByName(rebuilt)
-            self._table.replace_partitions(current.where(F.col(_MONTH).isin(list(months))), emptied=months)
+            others = without_key_in(self._table.read_partitions(months), affected, "order_id")
+            current = others.withColumn(_FLAG, flag).unionByName(rebuilt.where(F.col(_MONTH).isin(list(months))))
+            self._table.replace_partitions(current, emptied=months)
         log.info("Rewrote %d month(s) of %s: %s", len(months), ORDER_PAYMENTS.name, ", ".join(sorted(months)))
         return changes
 

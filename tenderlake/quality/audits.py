@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.money import total
+from tenderlake.functions.money import sums, total
 from tenderlake.functions.values import non_empty, read_amount, read_int, read_time, text
 from tenderlake.marts.cleaning import typed_customers, typed_orders, typed_payments
 from tenderlake.operators.joins import lookup, union_all
@@ -15,9 +15,7 @@ from tenderlake.sinks.folders import store
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
-Readers = Mapping[str, Callable[[str], Column]]
-
-TYPED_COLUMNS: dict[str, Readers] = {
+TYPED_COLUMNS = {
     "orders": {"order_purchase_timestamp": read_time},
     "order_payments": {"payment_sequential": read_int, "payment_installments": read_int, "payment_value": read_amount},
     "order_items": {"price": read_amount, "freight_value": read_amount},
@@ -37,31 +35,17 @@ KEY_CHECKS = (
 )
 
 
-def _unreadable(column: str, readers: Readers) -> Column:
-    return F.isnotnull(column) & F.isnull(readers[column](column))
-
-
-def _value_counts(rows: DataFrame, readers: Readers) -> DataFrame:
-    figures = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_if(_unreadable(column, readers)).alias("unreadable_count"),
-            F.count_if(F.lit(False) if read is read_time else read(column) < 0).alias("negative_count"),
-        )
-        for column, read in readers.items()
-    ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-
-
-def _unreadable_values(rows: DataFrame, readers: Readers) -> DataFrame:
-    findings = [
-        F.when(_unreadable(column, readers), F.struct(F.lit(column).alias("column_name"), text(column).alias("value")))
-        for column in readers
-    ]
-    found = rows.withColumn("finding", F.explode(F.array(*findings))).where(F.isnotnull("finding"))
-    return found.select("finding.*", F.to_json(F.struct("*").dropFields("finding")).alias("raw_row"))
+def _findings(raw: RawTables, table: str) -> DataFrame:
+    """One row for each value of a table that is ``null``, ``unreadable`` or ``negative``, with its raw row."""
+    sound, findings = F.lit(True), []
+    for column, read in TYPED_COLUMNS[table].items():
+        value = read(column)
+        is_sound = value.isNotNull() if read is read_time else F.coalesce(value >= 0, F.lit(False))
+        kind = F.when(F.isnull(column), "null").when(value.isNull(), "unreadable").when(~is_sound, "negative")
+        findings.append(F.struct(F.lit(column).alias("column_name"), kind.alias("kind"), text(column).alias("value")))
+        sound &= is_sound
+    context = [F.lit(f"raw_{table}").alias("table_name"), F.to_json(F.struct("*")).alias("raw_row")]
+    return raw[table].where(~sound).select(*context, F.inline(F.array(*findings))).where(F.isnotnull("kind"))
 
 
 def raw_value_audit(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,26 +55,30 @@ def raw_value_audit(spark: SparkSession, lake_dir: str, output_dir: str | None =
     to the folder ``unreadable_values``.
     """
     raw = open_lake(spark, lake_dir)
-
-    def over_all_tables(audit: Callable[[DataFrame, Readers], DataFrame]) -> DataFrame:
-        return union_all(
-            audit(raw[table], readers).select(F.lit(f"raw_{table}").alias("table_name"), "*")
-            for table, readers in TYPED_COLUMNS.items()
-        )
-
-    store(over_all_tables(_unreadable_values), "unreadable_values", output_dir)
-    return over_all_tables(_value_counts)
+    findings = materialize(union_all(_findings(raw, table) for table in TYPED_COLUMNS))
+    store(findings.where("kind = 'unreadable'").drop("kind"), "unreadable_values", output_dir)
+    sizes = (
+        raw[table]
+        .agg(F.lit(f"raw_{table}").alias("table_name"), F.count("*").alias("row_count"))
+        .withColumn("column_name", F.explode(F.lit(list(readers))))
+        for table, readers in TYPED_COLUMNS.items()
+    )
+    counts = (F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("null", "unreadable", "negative"))
+    return union_all([findings, *sizes]).groupBy("table_name", "column_name").agg(*sums("row_count"), *counts)
 
 
 def _exports_per_key(typed: DataFrame, key: str, *extra: Column) -> DataFrame:
     """Per key: how often it was exported and whether the cleaned exports disagree."""
-    versions = typed.groupBy(*typed.columns).count()
-    return versions.groupBy(key).agg(F.sum("count").alias("exports"), (F.count("*") > 1).alias("conflicting"), *extra)
+    version = F.struct(*(column for column in typed.columns if column != key))
+    conflicting = (F.min(version) < F.max(version)).alias("conflicting")
+    return typed.groupBy(key).agg(F.count("*").alias("exports"), conflicting, *extra)
 
 
-def _order_facts(raw: RawTables) -> DataFrame:
+def _order_facts(raw: RawTables, accounts: DataFrame) -> DataFrame:
     """One row per order id in any table. The counts of a table that does not name the id are null."""
-    orders = _exports_per_key(typed_orders(raw["orders"]), "order_id", F.min("customer_id").alias("customer_id"))
+    exported = _exports_per_key(typed_orders(raw["orders"]), "order_id", F.min("customer_id").alias("customer_id"))
+    known = accounts.select("customer_id", F.lit(True).alias("known_account"))
+    orders = lookup(exported, known, "customer_id", skew_like=raw["orders"]).drop("customer_id")
     payments = typed_payments(raw["order_payments"]).groupBy("order_id").agg(
         F.count("*").alias("payments"), F.count_distinct("payment_sequential").alias("sequentials")
     )
@@ -101,14 +89,16 @@ def _order_facts(raw: RawTables) -> DataFrame:
 
 def _offences(rows: DataFrame, key: str, failures: Mapping[str, Column]) -> DataFrame:
     """One row for each key and each check that it fails, with the number of failures."""
-    checks = [F.struct(F.lit(name).alias("check_name"), count.cast("long").alias("failures")) for name, count in failures.items()]
+    checks = [
+        F.struct(F.lit(name).alias("check_name"), count.cast("long").alias("failures"))
+        for name, count in failures.items()
+    ]
     return rows.select(F.col(key).alias("offending_key"), F.inline(F.array(*checks))).where("failures > 0")
 
 
 def offending_keys(raw: RawTables) -> DataFrame:
     """Every account or order id that is missing, conflicting or unmatched, with the check that it fails."""
     accounts = materialize(_exports_per_key(typed_customers(raw["customers"]), "customer_id"))
-    orders = lookup(_order_facts(raw), accounts.select("customer_id", F.lit(True).alias("known_account")), "customer_id")
     exports, payments, conflicting = F.col("exports"), F.col("payments"), F.col("conflicting")
     has_account_id, has_order_id = non_empty("customer_id"), non_empty("order_id")
     exported, unknown = has_order_id & exports.isNotNull(), has_order_id & exports.isNull()
@@ -126,7 +116,8 @@ def offending_keys(raw: RawTables) -> DataFrame:
         "items_without_order": F.when(unknown, F.col("items")),
         "payments_repeated": F.when(has_order_id, payments - F.col("sequentials")),
     }
-    return _offences(accounts, "customer_id", account_checks).union(_offences(orders, "order_id", order_checks))
+    of_orders = _offences(_order_facts(raw, accounts), "order_id", order_checks)
+    return _offences(accounts, "customer_id", account_checks).union(of_orders)
 
 
 def raw_key_audit(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:

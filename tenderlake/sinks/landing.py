@@ -27,8 +27,8 @@ def _checked_layouts(files: DataFrame) -> dict[str, list[str]]:
         F.posexplode_outer("columns").alias("position", "name"),
     )
     # One row per column of the resulting schemas, however many files there are.
-    columns = named.groupBy("table_name", "name").agg(F.avg("position").alias("position"), F.min("defect").alias("defect"))
-    found = columns.collect()
+    columns = named.groupBy("table_name", "name")
+    found = columns.agg(F.avg("position").alias("position"), F.min("defect").alias("defect")).collect()
     if defects := sorted({column.defect for column in found if column.defect}):
         raise MalformedFileError("; ".join(defects))
     layouts: dict[str, list[str]] = {}
@@ -57,10 +57,9 @@ def land(
         layouts[table] = list(dict.fromkeys([*layouts.get(table, []), *needed]))
 
     def write(table: str) -> int:
-        values = {name: csv.field_named(name) for name in layouts[table]}
+        rows = csv.select_fields(records.where(F.col("table_name") == table), layouts[table])
         if load_date:
-            values["load_date"] = F.lit(load_date)
-        rows = records.where(F.col("table_name") == table).select(*values.values()).toDF(*values)
+            rows = rows.withColumn("load_date", F.lit(load_date))
         saved = count_written(rows, lambda observed: observed.write.parquet(path_of(table), mode="overwrite"))
         log.info("Landed %d rows of %s in %s", saved, table, path_of(table))
         return saved

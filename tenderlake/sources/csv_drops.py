@@ -61,11 +61,11 @@ def decode_files(files: DataFrame) -> DataFrame:
         csv.without_byte_order_mark(csv.decode(content, utf8)).alias("text"),
     )
     with_header = decoded.withColumn("header", csv.header_record(F.col("text")))
-    return with_header.withColumn("names", csv.field_texts(F.col("header")))
+    return with_header.withColumn("names", csv.header_names(F.col("header")))
 
 
 def parse_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
-    """One row per record: its file's ``columns``, its ``fields`` and whether its quotes are ``complete``.
+    """One row per record: its file's ``columns``, its written ``fields`` and whether its quotes are ``complete``.
 
     Empty lines come out without fields, and every file has at least one row. The task that holds a file only finds
     the record boundaries; the blocks are then spread over the cluster, so a large file or drop has no straggler.
@@ -83,5 +83,5 @@ def parse_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
     lines = blocks.select(*about, F.explode(csv.split_records(F.col("block"))).alias("record"))
     record = F.col("record")
     records = lines.withColumn("record", csv.without_carriage_return(record))
-    parsed = {"fields": csv.field_values(record), "complete": F.col("complete") & csv.is_complete(record)}
+    parsed = {"fields": csv.split_fields(record), "complete": F.col("complete") & csv.is_complete(record)}
     return records.withColumns(parsed).drop("record")

@@ -1,7 +1,7 @@
 """A delivery that lies in a folder, where each export is a CSV file or a folder of CSV files of any size.
 
 Files are read as lines, so Spark splits even a single huge file over many tasks. Most files have one record per
-line and are never shuffled. Only files with line breaks inside quotes have their lines put back together.
+line and are read in place. Only files with line breaks inside quotes have their lines put back together.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from tenderlake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
+_FILE_KEY = ["table_name", "file", "stitched"]
+
 
 def find_exports(spark: SparkSession, input_dir: str) -> dict[str, str]:
     """The path of each export in the folder. Fails, naming all of them, if required exports are missing."""
@@ -34,32 +36,15 @@ def find_exports(spark: SparkSession, input_dir: str) -> dict[str, str]:
     return {table: f"{input_dir}/{export_name(table)}" for table in KNOWN_TABLES if table not in absent}
 
 
-def _measured(pieces: DataFrame) -> DataFrame:
-    """Add to lines or records what the per-file summary needs, so that it never has to read their text."""
-    text = F.col("text")
-    return pieces.withColumns(
-        {
-            "utf8": csv.is_utf8(text),
-            "complete": csv.is_complete(text),
-            "width": F.when(text.isin("", "\r"), 0).otherwise(csv.field_count(text)),
-            "text": text.cast("binary"),
-        }
-    )
-
-
-def _stage_lines(texts: dict[str, DataFrame]) -> DataFrame:
+def _lines(table: str, text: DataFrame) -> DataFrame:
     """Every line with its place: its file, the byte offset of its ``split`` and its order within that split."""
-    lines = union_all(
-        text.select(
-            F.lit(table).alias("table_name"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"),
-            F.col("value").alias("text"),
-        )
-        for table, text in texts.items()
+    placed = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").cast("binary").alias("text"),
     )
-    return materialize(_measured(lines), ["table_name"]).withColumn("stitched", F.lit(False))
+    return placed.withColumns({"table_name": F.lit(table), "stitched": F.lit(False)})
 
 
 def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -104,7 +89,7 @@ def _stitch(lines: DataFrame) -> DataFrame:
     """Join lines into records. Each split is followed for both ways it could start, so none waits for another."""
     text = F.col("text").cast("string")
     in_split = Window.partitionBy("file", "split").orderBy("line")
-    steps = lines.withColumns({"from_outside": ~F.col("complete"), "from_inside": ~csv.completes_record(text)})
+    steps = lines.withColumns({"from_outside": ~csv.is_complete(text), "from_inside": ~csv.completes_record(text)})
     followed = _follow_quotes(steps, in_split)
 
     ends = (~F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))).cast("int")
@@ -114,20 +99,25 @@ def _stitch(lines: DataFrame) -> DataFrame:
     # An unclosed quote would gather the rest of its file in one record. A lone quote stands in for that record.
     piece = F.when(F.col("record") < F.col("ended_in_file"), F.struct("split", "line", text.alias("text")))
     gathered = numbered.groupBy("table_name", "file", "record").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    joined = F.when(F.size("pieces") > 0, F.array_join("pieces.text", "\n")).otherwise('"')
-    records = gathered.select(
-        "table_name", "file", F.lit(0).cast("long").alias("split"), F.col("record").alias("line"), joined.alias("text")
-    )
-    return materialize(_measured(records), ["table_name"]).withColumn("stitched", F.lit(True))
+    joined = F.when(F.size("pieces") > 0, F.array_join("pieces.text", "\n")).otherwise('"').cast("binary")
+    records = materialize(gathered.withColumn("text", joined).drop("pieces"), ["table_name"])
+    return records.withColumnRenamed("record", "line").withColumns({"split": F.lit(0), "stitched": F.lit(True)})
+
+
+def _filled(records: DataFrame) -> DataFrame:
+    """The records that are not empty lines, with a ``fingerprint`` of their text."""
+    return records.where(~F.col("text").cast("string").isin("", "\r")).withColumn("fingerprint", F.xxhash64("text"))
 
 
 def _summarise(records: DataFrame) -> DataFrame:
-    """Per file: its encoding, its quoting, its widest record and the place of its header."""
+    """Per file: its encoding, its quoting, its widest record and the fingerprint of its first record."""
+    text = F.col("text").cast("string")
+    measured = _filled(records).withColumns(
+        {"utf8": csv.is_utf8(text), "complete": csv.is_complete(text), "width": csv.count_fields(text)}
+    )
     traits = [F.bool_and("utf8").alias("utf8"), F.bool_and("complete").alias("complete"), F.max("width").alias("width")]
-    first_line = F.min(F.when(F.col("width") > 0, F.col("line"))).alias("line")
-    splits = records.groupBy("table_name", "file", "stitched", "split").agg(*traits, first_line)
-    header_at = F.min(F.when(F.isnotnull("line"), F.struct("split", "line"))).alias("header_at")
-    return splits.groupBy("table_name", "file", "stitched").agg(*traits, header_at)
+    splits = measured.groupBy(*_FILE_KEY, "split").agg(*traits, F.min_by("fingerprint", "line").alias("first"))
+    return materialize(splits.groupBy(*_FILE_KEY).agg(*traits, F.min_by("first", "split").alias("first")))
 
 
 def _with_empty_files(files: DataFrame, texts: dict[str, DataFrame], exports: dict[str, str]) -> DataFrame:
@@ -149,23 +139,26 @@ def parse_exports(spark: SparkSession, exports: dict[str, str]) -> tuple[DataFra
     Each file has its own header and is read as UTF-8 if all of it is valid UTF-8, else as Latin-1.
     """
     texts = {table: spark.read.text(path, lineSep="\n", recursiveFileLookup=True) for table, path in exports.items()}
-    records = _stage_lines(texts)
-    summaries = materialize(_summarise(records))
+    lines = {table: _lines(table, text) for table, text in texts.items()}
+    records = union_all(lines.values())
+    summaries = _summarise(records)
     multi_line = summaries.where(~F.col("complete"))
-    if not multi_line.isEmpty():
-        stitched = _stitch(records.join(multi_line, ["table_name", "file"], "left_semi"))
+    if tables := [row.table_name for row in multi_line.select("table_name").distinct().collect()]:
+        stitched = _stitch(union_all(lines[table] for table in tables).join(multi_line, "file", "left_semi"))
         records = records.unionByName(stitched)
-        summaries = summaries.where("complete").unionByName(materialize(_summarise(stitched)))
+        summaries = summaries.where("complete").unionByName(_summarise(stitched))
 
-    key = ["table_name", "file", "stitched"]
-    placed = records.select(*key, F.struct("split", "line").alias("at"), "text").where(F.length("text") > 0)
-    is_header = F.col("at") == F.col("header_at")
+    # Line numbers hold only within one scan, so the header is recognised by its fingerprint. The few records that
+    # share it are set apart once, and all but the first of them are data.
+    like_header, at = F.col("fingerprint") == F.col("first"), F.struct("split", "line")
     record = csv.without_carriage_return(csv.decode(F.col("text"), F.col("utf8")))
-
-    headers = placed.join(summaries, key).where(is_header).withColumn("record", record)
-    columns = csv.normalise_names(csv.field_texts(F.col("record")))
-    files = materialize(headers.select(*summaries.columns, columns.alias("columns")))
-
-    data = placed.join(files, key).where(~is_header & (F.col("text") != b"\r")).withColumn("record", record)
-    parsed = data.select("table_name", "columns", csv.field_values(F.col("record")).alias("fields"))
+    described = _filled(records).join(summaries, _FILE_KEY).withColumn("record", record)
+    lookalikes = materialize(described.where(like_header))
+    columns = csv.normalise_names(csv.header_names(F.min_by("record", at))).alias("columns")
+    files = materialize(lookalikes.groupBy(*summaries.columns).agg(columns, F.min(at).alias("header_at")))
+
+    unlike = _filled(records).join(files, _FILE_KEY).where(~like_header)
+    repeated = lookalikes.select(*records.columns).join(files, _FILE_KEY).where(at != F.col("header_at"))
+    data = union_all([unlike, repeated]).withColumn("record", record)
+    parsed = data.select("table_name", "columns", csv.split_fields(F.col("record")).alias("fields"))
     return _with_empty_files(files, texts, exports), parsed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> StoragePath:
+        """The path behind a percent-encoded URI, as Spark reports its input files."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._text
 
@@ -23,6 +30,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._files.makeQualified(self._path).toString()

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import preference
-from tenderlake.functions.money import TOTAL, as_doubles, sums
+from tenderlake.functions.money import TOTAL, as_doubles, sums, total
 from tenderlake.functions.periods import month_of
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.cleaning import booked_payments, orders_with_dates, unique_customers
+from tenderlake.marts.cleaning import booked_payments, dated_orders, orders_with_dates, with_customers
 from tenderlake.marts.payments import method_totals
-from tenderlake.marts.rollup import PERSON, order_spend_by_type, spend_measures
-from tenderlake.operators.joins import lookup
+from tenderlake.marts.rollup import PERSON, order_spend, order_spend_by_type, spend_measures
 from tenderlake.sinks.folders import replace_folder
 from tenderlake.sinks.incremental import BatchTable, PartitionedTable
 from tenderlake.sinks.scratch import new_run_folder
@@ -25,10 +24,6 @@ from tenderlake.streaming.job import GRACE_DAYS, PAYMENT_STREAM, StreamJob
 from tenderlake.streaming.replay import replay
 
 
-def _orders_with_customers(raw: RawTables) -> DataFrame:
-    return lookup(orders_with_dates(raw["orders"]), unique_customers(raw["customers"]), "customer_id", "inner")
-
-
 class PaymentMethodTotals(StreamJob):
     """Payments, total and mean per type and installment group. The few running sums live in Spark's state store."""
 
@@ -68,21 +63,19 @@ class DailyStateRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
         super().__init__(spark, folder)
         self._days = PartitionedTable(spark, f"{folder}/daily_state_revenue", self._SCHEMA, "order_purchase_month")
-        orders = _orders_with_customers(raw).where(F.isnotnull("order_purchase_date") & non_empty("customer_state"))
+        orders = with_customers(dated_orders(raw["orders"]), raw).where(non_empty("customer_state"))
         self._orders = self.work_table("orders", orders.select("order_id", "order_purchase_date", "customer_state"))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return booked_payments(payments, "load_date").select("order_id", "payment_value", "load_date")
+        return booked_payments(payments, "load_date").drop("payment_sequential", "payment_type", "installment_group")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        late = F.datediff("load_date", "order_purchase_date") > GRACE_DAYS
         increments = (
-            lookup(batch, self._orders, "order_id", "inner")
+            order_spend(batch, ["load_date"])
+            .join(self._orders, "order_id")
             .groupBy("order_purchase_date", "customer_state")
-            .agg(
-                F.count("*").alias("payments"),
-                F.sum("payment_value").alias("total_payment_value"),
-                F.count_if(F.datediff("load_date", "order_purchase_date") > GRACE_DAYS).alias("late_payments"),
-            )
+            .agg(*sums("payments", "total_payment_value"), total("payments", where=late).alias("late_payments"))
             .withColumn("order_purchase_month", month_of("order_purchase_date"))
         )
         self._days.merge(self.work_table("increments", increments), self._KEYS, self._add_up, str(batch_id))
@@ -113,7 +106,7 @@ class CustomerValue(StreamJob):
         self._bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
         self._customers = PartitionedTable(spark, f"{folder}/customer_spend", self._SCHEMA, "bucket")
         self._counted = BatchTable(spark, f"{folder}/counted_orders", "order_id string")
-        orders = _orders_with_customers(raw).where(non_empty(PERSON))
+        orders = with_customers(orders_with_dates(raw["orders"]), raw).where(non_empty(PERSON))
         self._orders = self.work_table("orders", orders.select("order_id", PERSON, "order_purchase_date"))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
@@ -122,9 +115,14 @@ class CustomerValue(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted_before = self._counted.read().where(F.col("batch_id") < batch_id)
         orders = order_spend_by_type(batch).join(self._orders, "order_id").join(counted_before, "order_id", "left")
-        new_orders = F.when(F.isnull("batch_id"), F.col("total_orders")).otherwise(0)
-        additions = {"total_orders": new_orders, "last_purchase_date": F.col("order_purchase_date"), "bucket": self._bucket}
-        increments = self.work_table("increments", orders.withColumns(additions).drop("batch_id", "order_purchase_date"))
+        filed = orders.withColumns(
+            {
+                "total_orders": F.when(F.isnull("batch_id"), F.col("total_orders")).otherwise(0),
+                "last_purchase_date": F.col("order_purchase_date"),
+                "bucket": self._bucket,
+            }
+        )
+        increments = self.work_table("increments", filed.drop("batch_id", "order_purchase_date"))
         self._counted.append(increments.where("total_orders = 1"), batch_id)
         self._customers.merge(increments.drop("order_id"), self._KEYS, self._add_up, str(batch_id))
 
@@ -138,8 +136,8 @@ class CustomerValue(StreamJob):
     def read(self) -> DataFrame:
         preferred = F.min(preference(F.col("total_payment_value")))["payment_type"].alias("preferred_payment_type")
         persons = self._customers.read().groupBy(PERSON).agg(*self._measures(), preferred)
-        figures = ["total_payment_value", "total_orders", "max_installments", "preferred_payment_type", "last_purchase_date"]
-        return as_doubles(persons.select(PERSON, *figures))
+        figures = ["total_payment_value", "total_orders", "max_installments", "preferred_payment_type"]
+        return as_doubles(persons.select(PERSON, *figures, "last_purchase_date"))
 
 
 def stream_payment_method_totals(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
