@@ -25,7 +25,7 @@ def payment_approval_delay(spark: SparkSession, lake_dir: str) -> DataFrame:
     orders = dated_orders(raw["orders"]).join(approvals, "order_id")
     types = booked_payments(raw["order_payments"]).select("order_id", "payment_type").distinct()
     micros = F.greatest(F.unix_micros("approved_at") - F.unix_micros("order_purchase_timestamp"), F.lit(-1))
-    waits = types.join(orders, "order_id").select("payment_type", (micros >= 0).alias("approved"), micros.alias("micros"))
+    waits = types.join(orders, "order_id").withColumns({"approved": micros >= 0, "micros": micros})
 
     approved = F.col("approved")
     ranked = rank_values(waits, "micros", ["payment_type", "approved"])

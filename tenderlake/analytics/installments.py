@@ -9,10 +9,12 @@ from tenderlake.functions.labels import UNKNOWN, paid_by_card, paid_in_installme
 from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, whole_quotient
 from tenderlake.functions.periods import month_label, month_number
 from tenderlake.functions.values import amount, non_empty, text
-from tenderlake.marts.cleaning import booked_payments, dated_orders, order_accounts, smallest_name
-from tenderlake.marts.payments import match_payments
+from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, order_accounts, smallest_name
+from tenderlake.marts.payments import match_payments, with_order_totals
 from tenderlake.marts.rollup import order_spend
 from tenderlake.operators.joins import lookup
+from tenderlake.operators.quantiles import percentile_band
+from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
 # A plan with more installments than this is taken as a typing error and treated as a single payment.
@@ -56,6 +58,27 @@ def installment_uplift_by_state(spark: SparkSession, lake_dir: str) -> DataFrame
     )
 
 
+def installment_uptake_by_basket(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How often card orders of each size use installments, to show from which basket value they are worth offering.
+
+    Orders paid by card whose items and freight cost anything fall into ten bands of about equal size, smallest
+    baskets first. Equal baskets share a band.
+    """
+    raw = open_lake(spark, lake_dir)
+    by_card = order_spend(booked_payments(raw["order_payments"]).where(paid_by_card()))
+    orders = with_order_totals(by_card.join(item_totals(raw["order_items"]), "order_id"))
+    orders = materialize(orders.where("total_order_value > 0").select("total_order_value", "max_installments"))
+    basket, plan = F.col("total_order_value"), F.when(F.col("max_installments") > 1, F.col("max_installments"))
+    bands = orders.groupBy(percentile_band(orders, basket, range(10, 100, 10)).alias("basket_decile")).agg(
+        F.min(basket).alias("min_basket"),
+        F.max(basket).alias("max_basket"),
+        F.count("*").alias("card_orders"),
+        ratio(F.count(plan), F.count("*")).alias("installment_rate"),
+        F.avg(plan).alias("avg_installments"),
+    )
+    return as_doubles(bands.orderBy("basket_decile"))
+
+
 def installment_receivables_schedule(spark: SparkSession, lake_dir: str) -> DataFrame:
     """When each month's card sales turn into cash.
 

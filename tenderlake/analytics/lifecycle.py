@@ -14,7 +14,7 @@ from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import dated_orders, orders_with_dates
 from tenderlake.marts.customers import account_spend_by_type, address_profiles, segmented
 from tenderlake.marts.rollup import PERSON, account_spend, person_spend
-from tenderlake.operators.quantiles import exact_percentiles, rank_values
+from tenderlake.operators.quantiles import percentile_band, rank_values
 from tenderlake.operators.selection import top_per_group
 from tenderlake.session import run_together
 from tenderlake.sinks.scratch import materialize
@@ -71,11 +71,8 @@ def customer_rfm_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
         "frequency_score": F.col("total_orders"),
         "monetary_score": F.col("total_payment_value"),
     }
-    searches = [partial(exact_percentiles, persons, measure, _QUINTILES) for measure in measures.values()]
-    scores = [
-        (1 + sum((measure > F.lit(boundary.value)).cast("int") for boundary in boundaries)).alias(name)
-        for (name, measure), boundaries in zip(measures.items(), run_together(spark, searches))
-    ]
+    searches = [partial(percentile_band, persons, measure, _QUINTILES) for measure in measures.values()]
+    scores = [band.alias(name) for name, band in zip(measures, run_together(spark, searches))]
     recency = _days_since_purchase(persons).alias("recency_days")
     return as_doubles(persons.select(PERSON, recency, "total_orders", "total_payment_value", *scores))
 

@@ -1,6 +1,8 @@
 -- uses: persons
 WITH RECURSIVE exports AS (
-    SELECT DISTINCT customer_id, customer_unique_id FROM raw_customers WHERE customer_id <> '' AND customer_unique_id <> ''
+    SELECT DISTINCT customer_id, customer_unique_id
+    FROM raw_customers
+    WHERE customer_id <> '' AND customer_unique_id <> ''
 ), reached(customer_unique_id, other) AS (
     SELECT customer_unique_id, customer_unique_id FROM exports
     UNION

@@ -1,14 +1,18 @@
 -- uses: typed_items, clean_orders, clean_customers, persons, readable_numbers
 SELECT
     seller_id,
-    (SELECT min(nullif(seller_state, '')) FROM raw_sellers WHERE raw_sellers.seller_id = sales.seller_id) AS seller_state,
+    (SELECT min(nullif(seller_state, '')) FROM raw_sellers WHERE raw_sellers.seller_id = sales.seller_id)
+        AS seller_state,
     count(*) AS total_orders,
     sum(sold)::DOUBLE AS total_item_value,
     sum(if(is_high_value, sold, 0))::DOUBLE AS high_value_item_value,
     count(rating) AS rated_orders,
     avg(rating) AS avg_rating
 FROM (
-    SELECT seller_id, order_id, sum(price) AS sold FROM typed_items WHERE seller_id <> '' AND order_id <> '' GROUP BY ALL
+    SELECT seller_id, order_id, sum(price) AS sold
+    FROM typed_items
+    WHERE seller_id <> '' AND order_id <> ''
+    GROUP BY ALL
 ) sales
 LEFT JOIN clean_orders USING (order_id)
 LEFT JOIN clean_customers USING (customer_id)

@@ -1,8 +1,8 @@
 """Plain SQL definitions of what the queries return.
 
 Each package has a folder ``sql`` with one file per relation, in DuckDB's dialect over the raw tables. They state
-results in the simplest way and without regard for scale, so they document the Spark code and test it. A first line
-such as ``-- uses: payment_rows`` names the other relations that a file reads.
+results in the simplest way and without regard for scale, so they document the Spark code and test it. Comments
+such as ``-- uses: payment_rows`` name the other relations that a file reads.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ def _sources() -> dict[str, str]:
 
 def _used_by(name: str) -> list[str]:
     """Every relation that this one reads, directly or not, each after those that it reads itself."""
-    header = re.match(r"-- uses: (.+)", _sources()[name])
-    direct = header.group(1).split(", ") if header else []
+    direct = [used for line in re.findall(r"-- uses: (.+)", _sources()[name]) for used in line.split(", ")]
     return list(dict.fromkeys(relation for used in direct for relation in [*_used_by(used), used]))
 
 
 def defined_names() -> list[str]:
+    """The relations that have a definition."""
     return sorted(_sources())
 
 

@@ -5,6 +5,10 @@ class TenderlakeError(Exception):
     """Base class of every error that this library raises on purpose."""
 
 
+class UsageError(TenderlakeError):
+    """A setting, query name or parameter has a value that cannot be used."""
+
+
 class MissingInputError(TenderlakeError):
     """A required file, table, column or setting is absent."""
 

@@ -39,7 +39,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def mean_amount(amount: Column | str, count: Column | str) -> Column:
-    """A total divided by a count. Dividing whole cents rounds only once, so equal means are equal doubles."""
+    """A total divided by a count. Whole cents are exact as doubles, so equal means are equal doubles."""
     return ratio(_column(amount) * 100, _column(count) * 100)
 
 

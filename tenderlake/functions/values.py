@@ -47,10 +47,8 @@ def _read_decimal(column: str, decimal_type: str) -> Column:
     value = _string(column)
     exact = value.try_cast(decimal_type)
     # Text with an exponent is sized as a double first: rescaling 1e-999999999 as a decimal would stall the task.
-    size = F.abs(read_double(column))
-    return (
-        F.when(value.rlike(_PLAIN_NUMBER), exact).when(size < 1e-3, F.lit(0).cast(decimal_type)).when(size < 1e20, exact)
-    )
+    size, zero = F.abs(read_double(column)), F.lit(0).cast(decimal_type)
+    return F.when(value.rlike(_PLAIN_NUMBER), exact).when(size < 1e-3, zero).when(size < 1e20, exact)
 
 
 def read_amount(column: str) -> Column:

@@ -40,9 +40,9 @@ def account_spend_by_type(raw: RawTables, orders: DataFrame | None = None, carry
     return account_spend(raw, ["payment_type"], orders=orders, per_order=per_order, carry=carry)
 
 
-def address_profiles(accounts_by_type: DataFrame) -> DataFrame:
+def address_profiles(spend_by_type: DataFrame) -> DataFrame:
     """:func:`address_totals` with the payment type on which the person spent the most over all addresses."""
-    by_type = accounts_by_type.where(F.isnotnull(PERSON)).groupBy(*ADDRESS, "payment_type").agg(*spend_measures())
+    by_type = spend_by_type.where(F.isnotnull(PERSON)).groupBy(*ADDRESS, "payment_type").agg(*spend_measures())
     spent_on_type = F.sum("total_payment_value").over(Window.partitionBy(PERSON, "payment_type"))
     # One shuffle by person serves both windows and the aggregation between them.
     rated = by_type.repartition(PERSON).withColumn("preference", preference(spent_on_type))
@@ -82,7 +82,8 @@ def segmented_profiles(raw: RawTables, method: str = "exact") -> DataFrame:
 
 def customer_rows(addresses: DataFrame) -> DataFrame:
     """The addresses of identified persons, with their mean payment. This is the grain of the customer mart."""
-    return addresses.where(non_empty(PERSON)).withColumn("avg_payment_value", mean_amount("total_payment_value", "payments"))
+    identified = addresses.where(non_empty(PERSON))
+    return identified.withColumn("avg_payment_value", mean_amount("total_payment_value", "payments"))
 
 
 def high_value_persons(addresses: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def order_payment_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
         "freight_value": F.col("total_freight_value"),
         "high_value_order_flag": high_value_flag(threshold),
     }
-    return ORDER_PAYMENTS.conform(payment_details(raw).withColumns(published))
+    return payment_details(raw).withColumns(published)
 
 
 def method_totals(payments: DataFrame, *extra: Column) -> DataFrame:
@@ -77,14 +77,13 @@ def method_totals(payments: DataFrame, *extra: Column) -> DataFrame:
     return payments.groupBy(*METHOD).agg(*payment_measures(), *extra)
 
 
-def payment_method_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
+def payment_method_rows(payments: DataFrame, threshold: Decimal) -> DataFrame:
     """The rows of the method summary. An order counts under each method it used; the flag count is of payments."""
-    summary = method_totals(
-        booked_payments(raw["order_payments"]),
+    return method_totals(
+        payments,
         F.count_distinct("order_id").alias("total_orders"),
         F.sum(high_value_flag(threshold)).alias("high_value_order_count"),
     )
-    return PAYMENT_METHODS.conform(summary)
 
 
 def payment_base(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -98,13 +97,14 @@ def order_payments_mart(
 ) -> DataFrame:
     """Build and store the payment mart: every payment with its context and its high-value flag."""
     raw = open_lake(spark, lake_dir)
-    return store(order_payment_rows(raw, payment_threshold(raw, method).value), ORDER_PAYMENTS.name, output_dir)
+    payments = order_payment_rows(raw, payment_threshold(raw, method).value)
+    return store(ORDER_PAYMENTS.conform(payments), ORDER_PAYMENTS.name, output_dir)
 
 
 def order_payments_mart_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The rows of the payment mart, flagged against an estimated threshold, which is logged."""
     raw = open_lake(spark, lake_dir)
-    return order_payment_rows(raw, payment_threshold(raw, "approx").value)
+    return ORDER_PAYMENTS.conform(order_payment_rows(raw, payment_threshold(raw, "approx").value))
 
 
 def payment_method_summary(
@@ -112,4 +112,5 @@ def payment_method_summary(
 ) -> DataFrame:
     """Build and store the mart of orders, value and high-value payments per payment method."""
     raw = open_lake(spark, lake_dir)
-    return store(payment_method_rows(raw, payment_threshold(raw, method).value), PAYMENT_METHODS.name, output_dir)
+    methods = payment_method_rows(booked_payments(raw["order_payments"]), payment_threshold(raw, method).value)
+    return store(PAYMENT_METHODS.conform(methods), PAYMENT_METHODS.name, output_dir)

@@ -37,10 +37,13 @@ def order_spend(payments: DataFrame, by: Sequence[str] = (), extra: Mapping[str,
     )
 
 
-def order_spend_by_type(payments: DataFrame) -> DataFrame:
-    """:func:`order_spend` per payment type, with each order counted under just one of its types."""
+def order_spend_by_type(payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`order_spend` per payment type, with each order counted under just one of its types.
+
+    ``keep`` names columns that are the same for all payments of an order, such as its customer.
+    """
     first_type = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_type")) == 1
-    return order_spend(payments, ["payment_type"]).withColumn("total_orders", first_type.cast("int"))
+    return order_spend(payments, ["payment_type", *keep]).withColumn("total_orders", first_type.cast("int"))
 
 
 def account_spend(
@@ -61,7 +64,8 @@ def account_spend(
     if orders is None:
         orders = order_accounts(raw["orders"])
     if per_order is None:
-        per_order = order_spend(booked_payments(raw["order_payments"]), [key for key in by if key not in orders.columns])
+        of_payments = [column for column in by if column not in orders.columns]
+        per_order = order_spend(booked_payments(raw["order_payments"]), of_payments)
     accounts = per_order.join(orders, "order_id", "left").groupBy("customer_id", *by).agg(*spend_measures(), *carry)
     return accounts.join(unique_customers(raw["customers"]), "customer_id", "left")
 

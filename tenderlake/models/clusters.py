@@ -16,7 +16,7 @@ from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments
 from tenderlake.marts.rollup import PERSON, account_spend, order_spend
 from tenderlake.session import run_together, small_frame
-from tenderlake.sinks.folders import replace_folder
+from tenderlake.sinks.folders import store
 from tenderlake.sinks.scratch import materialize, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -71,6 +71,11 @@ def _centres(persons: DataFrame, point: Sequence[Column], clusters: int) -> list
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
+def _nearest(point: Column, centres: Sequence[Sequence[float]]) -> Column:
+    distances = F.array(*(sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
+
 def customer_behaviour_clusters(
     spark: SparkSession, lake_dir: str, output_dir: str | None = None, clusters: int = 5
 ) -> DataFrame:
@@ -85,10 +90,7 @@ def customer_behaviour_clusters(
     centres = [[0.0] * len(point)] if all_alike else _centres(persons, point, clusters)
 
     output_dir = output_dir or new_run_folder(spark, "behaviour_clusters")
-    replace_folder(small_frame(spark, scaling, "feature string, mean double, deviation double"), f"{output_dir}/feature_scaling")
-    replace_folder(small_frame(spark, enumerate(centres), "cluster_id int, centre array<double>"), f"{output_dir}/cluster_centres")
-
+    store(small_frame(spark, scaling, "feature string, mean double, deviation double"), "feature_scaling", output_dir)
+    store(small_frame(spark, enumerate(centres), "cluster_id int, centre array<double>"), "cluster_centres", output_dir)
     placed = persons.withColumn("point", F.array(*point))
-    distances = F.array(*(sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return placed.withColumn("cluster_id", nearest).drop("point")
+    return placed.withColumn("cluster_id", _nearest(F.col("point"), centres)).drop("point")

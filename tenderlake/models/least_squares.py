@@ -1,4 +1,4 @@
-"""Least-squares fits from sums that Spark aggregates in one pass."""
+"""The effect of installments on payment size, by least squares from sums that Spark aggregates in one pass."""
 
 from __future__ import annotations
 
@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.analytics.installments import located_card_charges
 from tenderlake.functions.labels import INSTALLMENT_GROUPS
-from tenderlake.functions.money import mean_amount, ratio, total
-from tenderlake.functions.periods import month_label, month_number
-from tenderlake.marts.cleaning import dated_orders
-from tenderlake.marts.rollup import state_spend
+from tenderlake.functions.money import total
 from tenderlake.session import small_frame
-from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import open_lake
 
 
@@ -56,28 +52,3 @@ def installment_effect_regression(spark: SparkSession, lake_dir: str) -> DataFra
         effects = [(float(b), 100 * math.expm1(b)) for b in np.linalg.solve(within_states, excess[fitted])]
     rows = [(INSTALLMENT_GROUPS[group], int(payments[group]), *effect) for group, effect in zip(fitted, effects)]
     return small_frame(spark, rows, "installment_group string, payments bigint, coefficient double, uplift_pct double")
-
-
-def state_revenue_forecast(spark: SparkSession, lake_dir: str, months_ahead: int = 3) -> DataFrame:
-    """Extend each state's straight-line trend of monthly value, never below 0. Months without sales count as 0."""
-    raw = open_lake(spark, lake_dir)
-    orders = dated_orders(raw["orders"]).withColumn("month", month_number("order_purchase_date"))
-    value, month = F.col("total_payment_value"), F.col("month")
-    states = materialize(
-        state_spend(raw, ["month"], orders=orders)
-        .groupBy("customer_state")
-        .agg(F.sum(value).alias("sum"), F.sum(value * month).alias("moment"), F.min(month).alias("first"), F.max(month).alias("last"))
-    )
-    first, last = (bound or 0 for bound in states.agg(F.min("first"), F.max("last")).first())
-    length = last - first + 1
-
-    # Consecutive months have a known mean and variance, and months of 0 add nothing to either sum.
-    slope = ratio(6 * (2 * F.col("moment") - (first + last) * F.col("sum")), F.lit(length * (length**2 - 1)))
-    slope = F.coalesce(slope, F.lit(0.0))
-    line = mean_amount("sum", F.lit(length)) + slope * (month - (first + last) / 2)
-    return states.withColumn("month", F.explode(F.lit([last + 1 + step for step in range(months_ahead)]))).select(
-        "customer_state",
-        month_label(month).alias("forecast_month"),
-        slope.alias("monthly_slope"),
-        F.greatest(line, F.lit(0.0)).alias("forecast_value"),
-    )

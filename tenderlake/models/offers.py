@@ -57,27 +57,19 @@ def _basket_lift(card_orders: DataFrame) -> DataFrame:
     return gaps.agg(F.greatest(F.expm1(F.avg("gap")), F.lit(0.0)))
 
 
-def payment_option_revenue_uplift(spark: SparkSession, lake_dir: str, causal_share: float = 0.5) -> DataFrame:
-    """The revenue each state would gain if its customers paid the way customers do nationwide.
-
-    A state is compared with all states among orders of the same kind: card or not, and baskets within a factor of
-    two. ``installment_gain`` comes from the card orders that it lacks in installments; each grows by
-    ``causal_share`` of the lift seen within the same persons. ``recovery_gain`` is the value that it loses to
-    canceled and unavailable orders beyond the national rate.
-    """
-    orders = paid_orders(open_lake(spark, lake_dir)).where(non_empty("customer_state"))
-    kept = [PERSON, "customer_state", "total_payment_value", "total_order_value", "used_card", "used_installments"]
-    orders = materialize(orders.where("total_order_value > 0 AND total_payment_value > 0").select(*kept, is_lost().alias("lost")))
-
-    single_card = F.col("used_card") & ~F.col("used_installments")
-    kinds = orders.groupBy("customer_state", "used_card", F.floor(F.log2("total_order_value")).alias("band")).agg(
-        F.count("*").alias("total_orders"),
-        *sums("total_payment_value"),
-        F.count_if("used_installments").alias("installment_orders"),
-        total("total_payment_value", where=F.col("lost")).alias("lost_value"),
-        F.count_if(single_card).alias("single_orders"),
-        total("total_order_value", where=single_card).alias("single_value"),
-    )
+def _against_national_rates(orders: DataFrame) -> DataFrame:
+    """Per state: its installment orders and lost value, and what they would be at the rates of all states."""
+    single_card, band = F.col("used_card") & ~F.col("used_installments"), F.floor(F.log2("total_order_value"))
+    observed = {
+        "total_orders": F.count("*"),
+        "total_payment_value": F.sum("total_payment_value"),
+        "installment_orders": F.count_if("used_installments"),
+        "lost_value": total("total_payment_value", where=F.col("lost")),
+        "single_orders": F.count_if(single_card),
+        "single_value": total("total_order_value", where=single_card),
+    }
+    kinds = orders.groupBy("customer_state", "used_card", band.alias("band"))
+    kinds = kinds.agg(*(figure.alias(name) for name, figure in observed.items()))
 
     def at_national_rate(outcome: str, volume: str) -> Column:
         all_states = Window.partitionBy("used_card", "band")
@@ -87,27 +79,39 @@ def payment_option_revenue_uplift(spark: SparkSession, lake_dir: str, causal_sha
         "expected_installment_orders": at_national_rate("installment_orders", "total_orders"),
         "expected_lost_value": at_national_rate("lost_value", "total_payment_value"),
     }
-    states = kinds.withColumns(expected).groupBy("customer_state").agg(*sums(*kinds.columns[3:], *expected))
+    return kinds.withColumns(expected).groupBy("customer_state").agg(*sums(*observed, *expected))
+
+
+def payment_option_revenue_uplift(spark: SparkSession, lake_dir: str, causal_share: float = 0.5) -> DataFrame:
+    """The revenue each state would gain if its customers paid the way customers do nationwide.
+
+    A state is compared with all states among orders of the same kind: card or not, and baskets within a factor of
+    two. ``installment_gain`` comes from the card orders that it lacks in installments; each grows by
+    ``causal_share`` of the lift seen within the same persons. ``recovery_gain`` is the value that it loses to
+    canceled and unavailable orders beyond the national rate.
+    """
+    paid = paid_orders(open_lake(spark, lake_dir)).where("total_order_value > 0 AND total_payment_value > 0")
+    kept = [PERSON, "customer_state", "total_payment_value", "total_order_value", "used_card", "used_installments"]
+    orders = materialize(paid.where(non_empty("customer_state")).select(*kept, is_lost().alias("lost")))
 
     lacking = F.col("expected_installment_orders") - F.col("installment_orders")
-    growth = mean_amount("single_value", "single_orders") * _basket_lift(orders.where("used_card")).scalar() * causal_share
+    lift = _basket_lift(orders.where("used_card")).scalar() * causal_share
     gains = {
-        "installment_gain": F.greatest(lacking * growth, F.lit(0.0)),
+        "installment_gain": F.greatest(lacking * mean_amount("single_value", "single_orders") * lift, F.lit(0.0)),
         "recovery_gain": F.greatest(F.col("lost_value") - F.col("expected_lost_value"), F.lit(0.0)),
     }
-    uplift = F.col("installment_gain") + F.col("recovery_gain")
-    rated = states.withColumns(gains).withColumns({"revenue_uplift": uplift, "uplift_pct": ratio(100 * uplift, "total_payment_value")})
-    return as_doubles(rated.drop("single_orders", "single_value").orderBy(F.desc("revenue_uplift"), "customer_state"))
-
+    states = (
+        _against_national_rates(orders)
+        .withColumns(gains)
+        .withColumn("revenue_uplift", F.col("installment_gain") + F.col("recovery_gain"))
+        .withColumn("uplift_pct", ratio(100 * F.col("revenue_uplift"), "total_payment_value"))
+        .drop("single_orders", "single_value")
+    )
+    return as_doubles(states.orderBy(F.desc("revenue_uplift"), "customer_state"))
 
-def personalised_payment_offers(spark: SparkSession, lake_dir: str, terms: OfferTerms = OfferTerms()) -> DataFrame:
-    """For each high-value person, the offer with the largest expected yearly profit, and the figures behind it.
 
-    Interest-free installments appeal to the spend that the person tends to finance, cashback to the spend that they
-    pay up front, and a loyalty reward to the spend at risk: ``lapse_risk`` grows once they have been quiet for
-    longer than their usual time between orders.
-    """
-    raw = open_lake(spark, lake_dir)
+def _high_value_habits(raw: RawTables) -> DataFrame:
+    """Per high-value person: orders, yearly spend, the share that they finance and the risk that they have lapsed."""
     habits = paid_orders(raw).groupBy(PERSON).agg(
         *sums("total_orders", "total_payment_value"),
         F.count_if("used_installments").alias("financed_orders"),
@@ -117,22 +121,33 @@ def personalised_payment_offers(spark: SparkSession, lake_dir: str, terms: Offer
     everyone = materialize(habits.join(high_value_persons(segmented_addresses(raw)), PERSON, "full").fillna(0))
     valuable, orders = F.col("is_high_value"), F.col("total_orders")
     typical = ratio(total("financed_orders", where=valuable), total(orders, where=valuable))
-    today, typical_share = everyone.agg(F.max("last_day"), typical).first()
+    today, typical_share = everyone.agg(F.max("last_day"), F.zeroifnull(typical)).first()
 
     known_days = F.greatest(F.datediff(F.lit(today), "first_day"), F.lit(_SHORTEST_HISTORY_DAYS))
     missed_orders = F.datediff(F.lit(today), "last_day") * orders / known_days - 1
-    persons = everyone.where(valuable).select(
+    return everyone.where(valuable).select(
         PERSON,
         "total_orders",
         F.greatest(ratio(F.col("total_payment_value") * _DAYS_PER_YEAR, known_days), F.lit(0.0)).alias("yearly_spend"),
-        ((F.col("financed_orders") + _PRIOR_ORDERS * (typical_share or 0.0)) / (orders + _PRIOR_ORDERS)).alias("financed_share"),
+        ((F.col("financed_orders") + _PRIOR_ORDERS * typical_share) / (orders + _PRIOR_ORDERS)).alias("financed_share"),
         (1 - F.exp(-F.greatest(missed_orders, F.lit(0.0)))).alias("lapse_risk"),
     )
-    appeal = {"cashback": 1 - F.col("financed_share"), "installments": F.col("financed_share"), "loyalty": F.col("lapse_risk")}
-    best = F.greatest(
-        *(
-            F.struct((share * getattr(terms, offer).net_return(terms.margin)).alias("rate"), F.lit(offer).alias("offer"))
-            for offer, share in appeal.items()
-        )
-    )
+
+
+def personalised_payment_offers(spark: SparkSession, lake_dir: str, terms: OfferTerms | None = None) -> DataFrame:
+    """For each high-value person, the offer with the largest expected yearly profit, and the figures behind it.
+
+    Interest-free installments appeal to the spend that the person tends to finance, cashback to the spend that they
+    pay up front, and a loyalty reward to the spend at risk: ``lapse_risk`` grows once they have been quiet for
+    longer than their usual time between orders.
+    """
+    terms = terms or OfferTerms()
+    profit_rates = {
+        "cashback": (1 - F.col("financed_share")) * terms.cashback.net_return(terms.margin),
+        "installments": F.col("financed_share") * terms.installments.net_return(terms.margin),
+        "loyalty": F.col("lapse_risk") * terms.loyalty.net_return(terms.margin),
+    }
+    rated = (F.struct(rate.alias("rate"), F.lit(offer).alias("offer")) for offer, rate in profit_rates.items())
+    best = F.greatest(*rated)
+    persons = _high_value_habits(open_lake(spark, lake_dir))
     return persons.withColumns({"offer": best["offer"], "expected_profit": best["rate"] * F.col("yearly_spend")})

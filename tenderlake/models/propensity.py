@@ -10,9 +10,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,11 @@ from tenderlake.sources.lake import open_lake
 
 log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 1024
-# Precision of the normal prior on each weight. Its pull fades as the training rows grow.
-_PRIOR_PRECISION = 10.0
-# Scales up the bends of the value curve, so that the prior holds them back less than the other features.
+# States are hashed, so the model has a fixed size however many spellings the exports hold.
+_STATE_SLOTS = 256
+# A ridge penalty pulls each weight toward 0 as this many rows would, so it fades as the training rows grow.
+_PRIOR_ROWS = 50
+# Scales up the bends of the value curve, so that the penalty holds them back less than the other features.
 _CURVE_SCALE = 10
 _BEND_QUANTILES = [0.3, 0.6, 0.8, 0.9, 0.95]
 
@@ -42,31 +42,37 @@ def _log_size(amount: str) -> Column:
 
 
 def _fit(training: DataFrame, features: Sequence[str]) -> tuple[PipelineModel, float]:
-    """A model of ``label`` from a bending curve in ``size`` and the other features, and the training rate.
+    """A model of ``label`` from a bending curve in ``size``, the state and other features, and the training rate.
 
-    With only one kind of label, or no rows, the model just predicts the smoothed rate.
+    Reweighted least squares needs only a handful of passes over the rows, where a gradient method takes dozens.
+    With only one kind of label, or nothing to tell rows apart by, the model just predicts the smoothed rate.
     """
-    rows, positives, bends = training.agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.percentile_approx("size", _BEND_QUANTILES)
+    rows, positives, sizes_differ, bends = training.agg(
+        F.count("*"),
+        F.count_if(F.col("label") == 1),
+        F.min("size") < F.max("size"),
+        F.percentile_approx("size", _BEND_QUANTILES),
     ).first()
-    if positives in (0, rows):
+    if positives in (0, rows) or not sizes_differ:
         rate = (positives + 1) / (rows + 2)
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate!r}D AS probability FROM __THIS__")]), rate
     curve = {f"bend_{n}": f"{_CURVE_SCALE} * greatest(size - {bend!r}D, 0)" for n, bend in enumerate([0.0, *bends])}
     terms = ", ".join(f"{expression} AS {name}" for name, expression in curve.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
-        FeatureHasher(inputCols=[*curve, *features], outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(regParam=_PRIOR_PRECISION / rows, standardization=False, tol=1e-4, probabilityCol="chances"),
+        FeatureHasher(inputCols=["customer_state"], outputCol="state", numFeatures=_STATE_SLOTS),
+        VectorAssembler(inputCols=[*curve, *features, "state"], outputCol="candidates"),
+        VarianceThresholdSelector(featuresCol="candidates", outputCol="features"),
+        GeneralizedLinearRegression(
+            family="binomial", regParam=_PRIOR_ROWS / rows, tol=0.01, predictionCol="probability"
+        ),
     ]
     return Pipeline(stages=stages).fit(training), positives / rows
 
 
 def score(model_path: str, examples: DataFrame) -> DataFrame:
-    """Add the ``probability`` that a saved model gives each row. Unknown or missing categories are fine."""
-    scored = PipelineModel.load(model_path).transform(examples)
-    probability = vector_to_array(F.col("chances"))[1] if "chances" in scored.columns else F.col("probability")
-    return scored.select(*examples.columns, probability.alias("probability"))
+    """Add the ``probability`` that a saved model gives each row. Unknown or missing states are fine."""
+    return PipelineModel.load(model_path).transform(examples).select(*examples.columns, "probability")
 
 
 def prediction_quality(scored: DataFrame, training_rate: float) -> DataFrame:
@@ -75,7 +81,8 @@ def prediction_quality(scored: DataFrame, training_rate: float) -> DataFrame:
     The area is the Mann-Whitney statistic, from exact ranks with ties shared.
     """
     label, probability = F.col("label"), F.col("probability")
-    levels = scored.groupBy("probability").agg(F.sum(label).alias("positives")).join(rank_values(scored, "probability"), "probability")
+    labels = scored.groupBy("probability").agg(F.sum(label).alias("positives"))
+    levels = labels.join(rank_values(scored, "probability"), "probability")
     positives, negatives = F.col("positives"), F.col("ties") - F.col("positives")
 
     def squared_error(prediction: Column) -> Column:
@@ -107,16 +114,16 @@ def high_value_propensity(
 ) -> DataFrame:
     """The chance that each person who first bought from ``cutoff`` on is high-value, from that first order alone."""
     raw = open_lake(spark, lake_dir)
-    features = ["basket_gap", "used_card", "used_installments", "customer_state"]
+    features = ["basket_gap", "used_card", "used_installments"]
     orders = paid_orders(raw).where(non_empty(PERSON)).withColumns(
         {
             "first_order_value": F.col("total_payment_value"),
             "basket_gap": _log_size("total_order_value") - _log_size("total_payment_value"),
         }
     )
-    earliest_first = [PERSON, "order_purchase_timestamp", "order_id", "order_purchase_date", "first_order_value", *features]
+    facts = ["order_purchase_date", "first_order_value", "customer_state", *features]
     examples = (
-        smallest_per_key(orders.select(*earliest_first), PERSON)
+        smallest_per_key(orders.select(PERSON, "order_purchase_timestamp", "order_id", *facts), PERSON)
         .join(high_value_persons(segmented_addresses(raw)), PERSON, "left")
         .fillna({"is_high_value": False})
         .withColumns({"size": _log_size("first_order_value"), "label": F.col("is_high_value").cast("double")})
@@ -130,16 +137,17 @@ def installment_propensity(
 ) -> DataFrame:
     """The chance that each card order from ``cutoff`` on is paid in installments, from what checkout knows of it."""
     orders = paid_orders(open_lake(spark, lake_dir)).where("used_card AND total_order_value > 0")
+    freight, items = F.abs("total_freight_value"), F.abs("total_item_value")
     examples = orders.select(
         "order_id",
         "order_purchase_date",
         "total_order_value",
         "used_installments",
         "customer_state",
-        ratio(F.abs("total_freight_value"), F.abs("total_freight_value") + F.abs("total_item_value")).alias("freight_share"),
+        ratio(freight, freight + items).alias("freight_share"),
         _log_size("total_order_value").alias("size"),
         F.col("used_installments").cast("double").alias("label"),
     )
     output_dir = output_dir or new_run_folder(spark, "installment_propensity")
-    scores = _train_and_score(examples, ["freight_share", "customer_state"], cutoff, output_dir)
+    scores = _train_and_score(examples, ["freight_share"], cutoff, output_dir)
     return as_doubles(scores.select("order_id", "total_order_value", "used_installments", "probability"))

@@ -1,19 +1,12 @@
--- uses: payment_rows
-WITH sales AS (
-    SELECT customer_state, year(order_purchase_date) * 12 + month(order_purchase_date) - 1 AS t, sum(payment_value) AS paid
-    FROM payment_rows
-    WHERE customer_state <> '' AND order_purchase_date IS NOT NULL
-    GROUP BY ALL
-), history AS (
-    SELECT customer_state, unnest((SELECT generate_series(min(t), max(t)) FROM sales)) AS t FROM sales GROUP BY 1
-), lines AS (
+-- uses: state_months
+WITH lines AS (
     SELECT
         customer_state,
-        if(count(*) > 1, regr_slope(coalesce(paid, 0), t), 0) AS slope,
-        avg(coalesce(paid, 0))::DOUBLE AS mean_paid,
+        if(count(*) > 1, regr_slope(paid, t), 0) AS slope,
+        avg(paid)::DOUBLE AS mean_paid,
         avg(t) AS mean_t,
         unnest(generate_series(max(t) + 1, max(t) + 3)) AS ahead
-    FROM history LEFT JOIN sales USING (customer_state, t)
+    FROM state_months
     GROUP BY customer_state
 )
 SELECT

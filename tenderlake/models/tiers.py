@@ -43,7 +43,8 @@ def customer_value_tiers(spark: SparkSession, lake_dir: str) -> DataFrame:
     spend = person_spend(open_lake(spark, lake_dir))
     persons = materialize(spend.where("total_payment_value > 0").select("total_payment_value"))
     totals = materialize(persons.groupBy("total_payment_value").count().withColumn("x", F.log("total_payment_value")))
-    centres = [F.log(F.lit(start.value)) for start in exact_percentiles(persons, "total_payment_value", START_PERCENTILES)]
+    starts = exact_percentiles(persons, "total_payment_value", START_PERCENTILES)
+    centres = [F.log(F.lit(start.value)) for start in starts]
 
     members = None
     for _ in range(MAX_PASSES):

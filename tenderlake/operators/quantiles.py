@@ -113,6 +113,12 @@ def percentile(rows: DataFrame, column: str, percent: float, method: str = "exac
     return Percentile(value or Decimal(0), count)
 
 
+def percentile_band(rows: DataFrame, column: Column, percents: Sequence[float]) -> Column:
+    """The band of each of these rows: 1 plus the number of exact percentiles that it exceeds. Nothing is sorted."""
+    boundaries = exact_percentiles(rows, column, percents)
+    return 1 + sum((column > F.lit(boundary.value)).cast("int") for boundary in boundaries)
+
+
 def rank_values(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """One row per group and distinct value, with where that value stands in its group.
 

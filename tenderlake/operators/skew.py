@@ -17,8 +17,8 @@ SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 # A key is hot, and is cut into pieces, when it would fill more than a quarter of an average partition.
 _PIECES_PER_PARTITION = 4
-_MAX_HOT_KEYS = 1_000
-_TRACKED_KEYS = 10_000
+# This many sampled rows stand for one piece, which measures a key at the limit to about a tenth.
+_SAMPLED_PER_PIECE = 100
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,15 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
-    """The hot values of a text key, from one pass with a sketch of fixed size. None if a shuffle is safe as it is."""
+    """The hot values of a key, or None if a shuffle is safe as it is.
+
+    They are read off a sample whose size follows the number of shuffle partitions and not the data, so only a few
+    keys per partition can come back. The sample decides where rows are sent, never which rows a join returns.
+    """
     if _is_small(rows):
         return None
-    frequent = F.call_function("approx_top_k", text(key), F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    estimates, size = rows.agg(frequent, F.count("*")).first()
-    slots = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {value: math.ceil(count * slots / size) for value, count in estimates if count * slots > size}
-    # With very many partitions a key can be hot and yet too rare for the sketch, so nothing is declared safe.
-    if not hot and slots <= _MAX_HOT_KEYS:
-        return None
-    return HotKeys(key, frozenset(hot or [""]), max(hot.values(), default=2))
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = pieces * _SAMPLED_PER_PIECE
+    sample = rows.select(text(key)).sample(wanted / max(rows.count(), wanted), seed=0)
+    hot = dict(sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_PIECE).collect())
+    return HotKeys(key, frozenset(hot), math.ceil(max(hot.values()) / _SAMPLED_PER_PIECE)) if hot else None

@@ -7,7 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.money import TOTAL, as_doubles, exact
+from tenderlake.errors import MissingInputError
+from tenderlake.functions.money import TOTAL, as_doubles
 from tenderlake.functions.values import non_empty, text
 from tenderlake.marts.customers import (
     ADDRESS,
@@ -21,12 +22,16 @@ from tenderlake.marts.customers import (
 from tenderlake.marts.rollup import PERSON
 from tenderlake.marts.schemas import CUSTOMER_VALUE
 from tenderlake.operators.joins import with_key_in
-from tenderlake.sinks.incremental import PartitionedTable
+from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
 
 _SEGMENT = "customer_value_segment"
 _FIGURES = ("total_payment_value", "payments", "total_orders", "preferred_payment_type", "max_installments", _SEGMENT)
+_SCHEMA = (
+    f"{PERSON} string, customer_city string, customer_state string, total_payment_value {TOTAL}, payments bigint, "
+    f"total_orders bigint, preferred_payment_type string, max_installments int, {_SEGMENT} string, change_type string"
+)
 
 
 def _linked(rows: DataFrame, keys: DataFrame, key: str, target: str) -> DataFrame:
@@ -68,50 +73,47 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class MergedCustomerMart:
-    """The customer mart in hash buckets of persons.
+    """The customer mart in a folder, where a merge writes only the rows that it changes.
 
-    Beside the published columns each row keeps its exact total and its number of payments, so that the threshold
-    and the changes are found to the cent.
+    Each row keeps its exact total and its number of payments, so that the threshold and the changes are found to
+    the cent, and the kind of its latest change, so that a deleted row hides the earlier ones of its address.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        schema = f"{CUSTOMER_VALUE.ddl}, exact_total {TOTAL}, payments bigint, bucket int"
-        self._table = PartitionedTable(spark, path, schema, "bucket")
-        self._bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
-
-    def initialise(self, raw: RawTables) -> None:
-        self._table.overwrite(self._for_storage(segmented_profiles(raw)))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, f"{folder}/{CUSTOMER_VALUE.name}", _SCHEMA, ADDRESS)
 
     def read(self) -> DataFrame:
-        return CUSTOMER_VALUE.conform(self._table.read())
+        """The current rows with the published columns."""
+        return CUSTOMER_VALUE.conform(customer_rows(self._stored()))
 
-    def merge(self, raw: RawTables, since: datetime.date) -> DataFrame:
+    def initialise(self, raw: RawTables) -> None:
+        """Store the first state, from all rows in the lake. Whatever the mart held before is replaced."""
+        changes = _changes(self._stored(), segmented_profiles(raw).where(non_empty(PERSON)))
+        self._table.upsert(changes, self._table.next_batch())
+
+    def update(self, raw: RawTables, since: datetime.date) -> DataFrame:
         """Apply the rows loaded on or after ``since`` and return the mart rows that changed, with ``change_type``.
 
         Affected persons are recomputed instead of incremented, so a rerun cannot count a payment twice. Everyone
         else changes only if the new threshold moves them into the other segment.
         """
-        stored = self._table.read().withColumn("total_payment_value", F.col("exact_total")).select(*ADDRESS, *_FIGURES)
+        if self._table.next_batch() == 0:
+            raise MissingInputError(f"There is no first state of {CUSTOMER_VALUE.name} to update")
+        stored = self._stored()
         persons = materialize(_affected_persons(raw, raw.loaded_since(since)))
         recomputed = materialize(_profiles_of(raw, persons))
         others = stored.join(persons, PERSON, "left_anti")
-        everyone = others.drop(_SEGMENT).unionByName(recomputed)
-        threshold = customer_threshold(everyone).value
+        threshold = customer_threshold(others.drop(_SEGMENT).unionByName(recomputed)).value
 
         relabelled = with_segment(others.withColumn("previous", F.col(_SEGMENT)), threshold)
         moved = relabelled.where(F.col("previous") != F.col(_SEGMENT)).drop("previous")
         changes = _changes(stored.join(persons, PERSON, "left_semi"), with_segment(recomputed, threshold))
         changes = materialize(changes.unionByName(moved.withColumn("change_type", F.lit("update"))))
-
-        buckets = self._table.partitions_of(changes.withColumn("bucket", self._bucket))
-        if buckets:
-            current = self._for_storage(with_segment(everyone, threshold))
-            self._table.replace_partitions(current.where(F.col("bucket").isin(list(buckets))), emptied=buckets)
+        self._table.upsert(changes, self._table.next_batch())
         return as_doubles(customer_rows(changes).select(*CUSTOMER_VALUE.columns, "change_type"))
 
-    def _for_storage(self, addresses: DataFrame) -> DataFrame:
-        bookkeeping = {"exact_total": exact("total_payment_value"), "bucket": self._bucket}
-        return customer_rows(addresses).withColumns(bookkeeping)
+    def _stored(self) -> DataFrame:
+        return self._table.read().where("change_type != 'delete'").drop("change_type")
 
 
 def customer_mart_incremental_merge(
@@ -122,6 +124,6 @@ def customer_mart_incremental_merge(
 ) -> DataFrame:
     """Store the customer mart as of ``since``, merge in the later rows and list the inserts, updates and deletes."""
     raw = open_lake(spark, lake_dir)
-    mart = MergedCustomerMart(spark, f"{output_dir or new_run_folder(spark, 'customer_updates')}/{CUSTOMER_VALUE.name}")
+    mart = MergedCustomerMart(spark, output_dir or new_run_folder(spark, "customer_updates"))
     mart.initialise(raw.loaded_before(since))
-    return mart.merge(raw, since)
+    return mart.update(raw, since)

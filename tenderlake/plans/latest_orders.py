@@ -7,16 +7,15 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.periods import month_of
 from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import order_precedence, typed_orders
-from tenderlake.sinks.incremental import PartitionedTable
+from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
-from tenderlake.sources.lake import open_lake
+from tenderlake.sources.lake import RawTables, open_lake
 
 _SCHEMA = (
     "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp, "
-    "first_load_date date, last_load_date date, first_load_month string"
+    "first_load_date date, last_load_date date"
 )
 
 
@@ -26,8 +25,7 @@ def _newest(states: DataFrame) -> DataFrame:
     chosen = states.groupBy("order_id").agg(
         F.min(precedence).alias("newest"), F.min("first_load_date").alias("first_load_date")
     )
-    first_load_month = month_of("first_load_date").alias("first_load_month")
-    return chosen.select("order_id", "newest.*", "first_load_date", first_load_month).drop("age", "untimed")
+    return chosen.select("order_id", "newest.*", "first_load_date").drop("age", "untimed")
 
 
 def _states(raw_orders: DataFrame) -> DataFrame:
@@ -36,20 +34,34 @@ def _states(raw_orders: DataFrame) -> DataFrame:
 
 
 class LatestOrders:
-    """The stored table. Orders are filed under the month they first arrived, so a load rewrites only recent months."""
+    """The stored table ``orders_latest`` in a folder. A load writes only the orders that it names."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _SCHEMA, "first_load_month")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, f"{folder}/orders_latest", _SCHEMA, ["order_id"])
 
-    def initialise(self, raw_orders: DataFrame) -> None:
-        self._table.overwrite(_states(raw_orders))
+    def read(self) -> DataFrame:
+        """One row per order, with the days on which it was first and last loaded."""
+        return self._table.read()
 
     def merge(self, raw_orders: DataFrame) -> None:
         """Insert new orders and update known ones. A stopped or repeated merge can simply be run again."""
-        self._table.merge(materialize(_states(raw_orders)), ["order_id"], _newest)
+        states, batch_id = _states(raw_orders), self._table.next_batch()
+        if batch_id == 0:
+            self._table.upsert(states, batch_id)
+        else:
+            self._table.merge(materialize(states), _newest, batch_id)
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("first_load_month")
+    def initialise(self, raw: RawTables) -> None:
+        """Store the first state, from all exports in the lake."""
+        self.merge(raw["orders"])
+
+    def update(self, raw: RawTables, since: datetime.date) -> DataFrame:
+        """Merge the exports loaded on or after ``since``, one calendar month at a time, and return the table."""
+        later = raw.loaded_since(since)["orders"]
+        months = later.select(F.trunc("load_date", "month"), F.last_day("load_date")).distinct()
+        for first_day, last_day in sorted(months.collect()):
+            self.merge(later.where(F.col("load_date").between(first_day, last_day)))
+        return self.read()
 
 
 def orders_latest_upsert(
@@ -60,10 +72,6 @@ def orders_latest_upsert(
 ) -> DataFrame:
     """Store the latest state of the orders loaded before ``since``, then merge in each later month of loads."""
     raw = open_lake(spark, lake_dir)
-    table = LatestOrders(spark, f"{output_dir or new_run_folder(spark, 'orders_latest')}/orders_latest")
-    table.initialise(raw.loaded_before(since)["orders"])
-    later = raw.loaded_since(since)["orders"]
-    months = later.select(F.trunc("load_date", "month"), F.last_day("load_date")).distinct()
-    for first_day, last_day in sorted(months.collect()):
-        table.merge(later.where(F.col("load_date").between(first_day, last_day)))
-    return table.read()
+    table = LatestOrders(spark, output_dir or new_run_folder(spark, "orders_latest"))
+    table.initialise(raw.loaded_before(since))
+    return table.update(raw, since)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.errors import MissingInputError
 from tenderlake.functions.labels import high_value_flag
 from tenderlake.functions.money import as_doubles, exact, total
 from tenderlake.functions.values import text
@@ -27,6 +28,13 @@ _MONTH, _FLAG = "order_purchase_month", "high_value_order_flag"
 _KEYED_BY_ORDER = ("order_payments", "orders", "order_items")
 
 
+def _affected_orders(stored: DataFrame, later: RawTables) -> DataFrame:
+    """The orders that a later row names, directly or through their account."""
+    readdressed = with_key_in(stored, later["customers"].select(text("customer_id")), "customer_id")
+    naming = [readdressed, *(later[table] for table in _KEYED_BY_ORDER)]
+    return union_all(rows.select(text("order_id")) for rows in naming).distinct()
+
+
 def _narrowed(raw: RawTables, orders: DataFrame) -> RawTables:
     """The lake with only the payments, exports and items of some orders."""
 
@@ -45,31 +53,31 @@ def _monthly_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class MonthlyPaymentMart:
-    """The payment mart with one partition per month of purchase."""
+    """The payment mart in a folder, with one partition per month of purchase."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, ORDER_PAYMENTS.ddl, _MONTH)
-
-    def initialise(self, raw: RawTables) -> None:
-        self._table.overwrite(order_payment_rows(raw, payment_threshold(raw).value))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = PartitionedTable(spark, f"{folder}/{ORDER_PAYMENTS.name}", ORDER_PAYMENTS.ddl, _MONTH)
 
     def read(self) -> DataFrame:
+        """The stored rows."""
         return self._table.read()
 
+    def initialise(self, raw: RawTables) -> None:
+        """Store the first state, from all rows in the lake. Whatever the mart held before is replaced."""
+        self._table.overwrite(ORDER_PAYMENTS.conform(order_payment_rows(raw, payment_threshold(raw).value)))
+
     def update(self, raw: RawTables, since: datetime.date) -> DataFrame:
         """Apply the rows loaded on or after ``since`` and return ``rows_replaced`` for each month that changed.
 
-        Only orders that a new row names, directly or through their account, are joined again. All other rows just
-        have their flag checked against the new threshold. Months without a real change are not rewritten, so
-        applying the same rows twice writes nothing.
+        Only affected orders are joined again. All other rows just have their flag checked against the new
+        threshold. Months without a real change are not rewritten, so applying the same rows twice writes nothing.
         """
-        stored, later = self.read(), raw.loaded_since(since)
-        readdressed = with_key_in(stored, later["customers"].select(text("customer_id")), "customer_id")
-        naming = [readdressed, *(later[table] for table in _KEYED_BY_ORDER)]
-        affected = materialize(union_all(rows.select(text("order_id")) for rows in naming).distinct())
-
-        threshold = payment_threshold(raw).value
-        rebuilt = materialize(order_payment_rows(_narrowed(raw, affected), threshold))
+        if not self._table.exists():
+            raise MissingInputError(f"There is no first state of {ORDER_PAYMENTS.name} to update")
+        self._table.finish_pending()
+        stored, threshold = self.read(), payment_threshold(raw).value
+        affected = materialize(_affected_orders(stored, raw.loaded_since(since)))
+        rebuilt = materialize(ORDER_PAYMENTS.conform(order_payment_rows(_narrowed(raw, affected), threshold)))
 
         flag = high_value_flag(float(threshold))
         marked = lookup(stored, affected.withColumn("affected", F.lit(True)), "order_id")
@@ -78,10 +86,9 @@ class MonthlyPaymentMart:
 
         months = self._table.partitions_of(changes)
         if months:
-            others = without_key_in(self._table.read_partitions(months), affected, "order_id")
-            current = others.withColumn(_FLAG, flag).unionByName(rebuilt.where(F.col(_MONTH).isin(list(months))))
-            self._table.replace_partitions(current, emptied=months)
-        log.info("Rewrote %d month(s) of %s: %s", len(months), ORDER_PAYMENTS.name, ", ".join(sorted(months)))
+            others = without_key_in(stored.where(F.col(_MONTH).isin(months)), affected, "order_id")
+            self._table.replace_partitions(months, others.withColumn(_FLAG, flag).unionByName(rebuilt))
+        log.info("Rewrote %d month(s) of %s: %s", len(months), ORDER_PAYMENTS.name, ", ".join(months))
         return changes
 
 
@@ -93,7 +100,7 @@ def order_mart_incremental_refresh(
 ) -> DataFrame:
     """Store the payment mart as of ``since``, apply the later rows and compare the two states month by month."""
     raw = open_lake(spark, lake_dir)
-    mart = MonthlyPaymentMart(spark, f"{output_dir or new_run_folder(spark, 'payment_updates')}/{ORDER_PAYMENTS.name}")
+    mart = MonthlyPaymentMart(spark, output_dir or new_run_folder(spark, "payment_updates"))
     rows, value = F.count("*"), F.sum(exact("payment_value"))
 
     mart.initialise(raw.loaded_before(since))

@@ -62,7 +62,9 @@ def refresh_restart_after_stop(
     after = validate(warehouse).select("table_name", F.col("row_count").alias("rows_after"))
 
     values = union_all(
-        warehouse.table(mart).agg(F.lit(mart.name).alias("table_name"), total(exact(mart.value_column)).alias("value_after"))
+        warehouse.table(mart).agg(
+            F.lit(mart.name).alias("table_name"), total(exact(mart.value_column)).alias("value_after")
+        )
         for mart in MARTS
     )
     return as_doubles(before.join(after, "table_name").join(values, "table_name"))

@@ -14,20 +14,18 @@ from pyspark.sql import functions as F
 from tenderlake.errors import RefreshFailedError
 from tenderlake.functions.labels import is_high_value
 from tenderlake.functions.money import as_doubles, exact, total
-from tenderlake.marts.customers import customer_rows, segmented_profiles
-from tenderlake.marts.payments import order_payment_rows, payment_method_rows, payment_threshold
-from tenderlake.marts.places import place_totals, weighted
-from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS, PAYMENT_METHODS, Mart
+from tenderlake.marts.build import read_marts, write_marts
+from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, ORDER_PAYMENTS, PAYMENT_METHODS, Mart
 from tenderlake.operators.joins import union_all
 from tenderlake.plans.ingest import land_drops, land_folder
 from tenderlake.session import run_together, small_frame
 from tenderlake.settings import Settings, resolve_settings
-from tenderlake.sinks.folders import replace_folder
 from tenderlake.sinks.jdbc import mirror
 from tenderlake.sinks.warehouse import Warehouse
 from tenderlake.sources.csv_drops import read_drops
 from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
+from tenderlake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -36,37 +34,12 @@ StoredMarts = Mapping[Mart, DataFrame]
 
 
 def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
+    """The warehouse that the settings name."""
     return Warehouse(spark, settings.database, settings.warehouse_dir)
 
 
-def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str = "exact") -> StoredMarts:
-    """Replace the folder of each mart and return the stored rows.
-
-    The two payment marts share one threshold and the two customer marts one stored rollup, so they cannot disagree
-    even when thresholds are estimated. The two pairs are built side by side.
-    """
-    raw.require(MART_INPUT_COLUMNS)
-
-    def write(marts: Mapping[Mart, DataFrame]) -> dict[Mart, DataFrame]:
-        writes = [partial(replace_folder, mart.conform(rows), f"{marts_dir}/{mart.name}") for mart, rows in marts.items()]
-        return dict(zip(marts, run_together(spark, writes)))
-
-    def payment_marts() -> dict[Mart, DataFrame]:
-        threshold = payment_threshold(raw, method).value
-        return write(
-            {ORDER_PAYMENTS: order_payment_rows(raw, threshold), PAYMENT_METHODS: payment_method_rows(raw, threshold)}
-        )
-
-    def customer_marts() -> dict[Mart, DataFrame]:
-        addresses = segmented_profiles(raw, method)
-        return write({CUSTOMER_VALUE: customer_rows(addresses), GEO_PAYMENTS: place_totals(weighted(addresses))})
-
-    payments, customers = run_together(spark, [payment_marts, customer_marts])
-    return {mart: (payments | customers)[mart] for mart in MARTS}
-
-
 def load_warehouse(warehouse: Warehouse, marts: StoredMarts) -> None:
-    """Create what is absent and reload every table. After a failure, simply run it again."""
+    """Create what is absent and reload every table. A table whose load fails keeps its earlier rows."""
     warehouse.create()
     reloaded = []
 
@@ -82,12 +55,26 @@ def load_warehouse(warehouse: Warehouse, marts: StoredMarts) -> None:
 
 
 def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredMarts:
-    """Write the marts, reload the warehouse from them and, if one is set, mirror it to an external database."""
-    marts = write_marts(warehouse.spark, raw, settings.marts_dir, settings.threshold_method)
+    """Write the marts, reload the warehouse from them and, if one is set, mirror it to an external database.
+
+    After a stop at any point it only has to be started again. Under the same ``run_id`` it then keeps the marts if
+    all four were finished, which spares the joins.
+    """
+    spark = warehouse.spark
+    awaiting_load = StoragePath(spark, settings.marts_dir) / "_awaiting_load"
+    if awaiting_load.read_text() == settings.run_id:
+        log.info("Run %s goes on with the marts that it has already written", settings.run_id)
+    else:
+        log.info("Run %s writes the marts", settings.run_id)
+        awaiting_load.write_text("")
+        write_marts(spark, raw, settings.marts_dir, settings.threshold_method)
+        awaiting_load.write_text(settings.run_id)
+    marts = read_marts(spark, settings.marts_dir)
     load_warehouse(warehouse, marts)
     if settings.jdbc_url:
         for mart in marts:
             mirror(warehouse.table(mart), settings, mart.name)
+    awaiting_load.write_text("")
     return marts
 
 
@@ -148,7 +135,11 @@ def refresh_from_folder(spark: SparkSession, settings: Settings | None = None) -
 def finance_full_refresh(spark: SparkSession, drops_dir: str, settings: Settings | None = None) -> DataFrame:
     """Run ingest, build and validate on all complete drops together, and summarise each mart."""
     settings = resolve_settings(spark, settings)
-    return _refresh(spark, settings, lambda: land_drops(read_drops(spark, drops_dir), settings.lake_dir, MART_INPUT_COLUMNS))
+
+    def ingest() -> None:
+        land_drops(read_drops(spark, drops_dir), settings.lake_dir, at_least=MART_INPUT_COLUMNS)
+
+    return _refresh(spark, settings, ingest)
 
 
 def _rebuilt(spark: SparkSession, lake_dir: str, settings: Settings | None) -> tuple[StoredMarts, Warehouse]:
@@ -165,9 +156,14 @@ def build_finance_marts(spark: SparkSession, lake_dir: str, settings: Settings |
 
 def warehouse_full_reload(spark: SparkSession, lake_dir: str, settings: Settings | None = None) -> DataFrame:
     """Replace the contents of all four warehouse tables with current marts and return the payment table."""
-    return _rebuilt(spark, lake_dir, settings)[1].table(ORDER_PAYMENTS)
+    _, warehouse = _rebuilt(spark, lake_dir, settings)
+    return warehouse.table(ORDER_PAYMENTS)
 
 
 def validate_warehouse_tables(spark: SparkSession, lake_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Load the warehouse, then count each table. :func:`validate` checks an existing one without loading it."""
-    return validate(_rebuilt(spark, lake_dir, settings)[1])
+    """Load the warehouse, then count each table and tell whether it has rows.
+
+    :func:`validate` checks an existing warehouse without loading it.
+    """
+    _, warehouse = _rebuilt(spark, lake_dir, settings)
+    return validate(warehouse)

@@ -1,4 +1,4 @@
-"""Reconciliations: orders against their payments, marts against each other, and closed months against late rows."""
+"""Reconciliations: orders against payments, marts against each other, and monthly totals against what they hide."""
 
 from __future__ import annotations
 
@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import ReconciliationError
-from tenderlake.functions.money import as_doubles, ratio, total
+from tenderlake.functions.labels import UNKNOWN, is_lost
+from tenderlake.functions.money import as_doubles, ratio, sums, total
 from tenderlake.functions.values import text
-from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, order_accounts, typed_payments
+from tenderlake.marts.cleaning import (
+    booked_payments,
+    dated_orders,
+    item_totals,
+    order_accounts,
+    orders_with_dates,
+    typed_payments,
+)
 from tenderlake.marts.customers import customer_rows, segmented_addresses
 from tenderlake.marts.payments import match_payments, method_totals
 from tenderlake.marts.places import place_totals, weighted, with_weight
@@ -102,7 +110,8 @@ def mart_totals_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
 def month_close_restatement(spark: SparkSession, lake_dir: str, close_day: int = 3) -> DataFrame:
     """How far each month's value moved because payments were loaded after ``close_day`` of the following month."""
     raw = open_lake(spark, lake_dir)
-    payments = lookup(booked_payments(raw["order_payments"], "load_date"), dated_orders(raw["orders"]), "order_id", "inner")
+    booked = booked_payments(raw["order_payments"], "load_date")
+    payments = lookup(booked, dated_orders(raw["orders"]), "order_id", "inner")
     late = F.col("load_date") > F.date_add(F.last_day("order_purchase_date"), close_day)
     months = payments.groupBy("order_purchase_month").agg(
         total("payment_value", where=~late).alias("value_at_close"),
@@ -111,3 +120,30 @@ def month_close_restatement(spark: SparkSession, lake_dir: str, close_day: int =
         total("payment_value").alias("final_value"),
     )
     return as_doubles(months.withColumn("restated_pct", ratio(100 * F.col("late_value"), "value_at_close")))
+
+
+def net_revenue_bridge(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How much of each month's dashboard value is really earned.
+
+    The marts count every exported payment. ``booked_value`` is their total; taking off ``repeated_value``, from
+    identical payment rows beyond the first, and ``lost_value``, from canceled and unavailable orders, leaves
+    ``net_value``. That in turn is ``charged_value`` less ``refunded_value``.
+    """
+    raw = open_lake(spark, lake_dir)
+    payments, value = booked_payments(raw["order_payments"]), F.col("payment_value")
+    orders = payments.groupBy(*payments.columns).count().groupBy("order_id").agg(
+        total(value * F.col("count")).alias("booked_value"),
+        total(value * (F.col("count") - 1)).alias("repeated_value"),
+        total(value, where=value > 0).alias("charged"),
+        total(-value, where=value < 0).alias("refunded"),
+    )
+    matched = orders.join(orders_with_dates(raw["orders"]), "order_id", "left")
+    kept, net = ~is_lost(), F.col("charged") - F.col("refunded")
+    months = matched.fillna({"order_purchase_month": UNKNOWN, "order_status": ""}).groupBy("order_purchase_month").agg(
+        *sums("booked_value", "repeated_value"),
+        total(net, where=~kept).alias("lost_value"),
+        total("charged", where=kept).alias("charged_value"),
+        total("refunded", where=kept).alias("refunded_value"),
+        total(net, where=kept).alias("net_value"),
+    )
+    return as_doubles(months.orderBy("order_purchase_month"))

@@ -44,7 +44,13 @@ class Chart:
 
 CHARTS = (
     Chart("revenue_by_payment_type", PAYMENT_METHODS, revenue_chart, ("payment_type",), "total_payment_value"),
-    Chart("avg_value_by_installment_group", PAYMENT_METHODS, installment_chart, ("installment_group",), "avg_payment_value"),
+    Chart(
+        "avg_value_by_installment_group",
+        PAYMENT_METHODS,
+        installment_chart,
+        ("installment_group",),
+        "avg_payment_value",
+    ),
     Chart("top_states_by_value", GEO_PAYMENTS, states_chart, ("customer_state",), "total_payment_value"),
     Chart("top_cities_by_high_value_customers", GEO_PAYMENTS, cities_chart, PLACE, "high_value_customer_count"),
     Chart("segment_contribution", CUSTOMER_VALUE, segment_chart, ("customer_value_segment",), "total_payment_value"),
@@ -61,9 +67,10 @@ class DashboardTables:
         self._spark = spark
         self.database = f"{settings.database}_dashboard"
         self._folder = StoragePath(spark, settings.warehouse_dir) / self.database
-        create_database(spark, self.database, str(self._folder))
+        create_database(spark, self.database, self._folder)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
         return self._spark.table(quoted(self.database, name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def dashboard_refresh(spark: SparkSession, lake_dir: str, settings: Settings | N
         spark, [partial(payment_threshold, raw, method), partial(segmented_profiles, raw, method)]
     )
     marts = {
-        PAYMENT_METHODS: payment_method_rows(raw, threshold.value),
+        PAYMENT_METHODS: payment_method_rows(booked_payments(raw["order_payments"]), threshold.value),
         CUSTOMER_VALUE: customer_rows(addresses),
         GEO_PAYMENTS: place_totals(weighted(addresses)),
     }
@@ -110,7 +117,8 @@ def payment_cube(spark: SparkSession, lake_dir: str, settings: Settings | None =
     one month and one state, so only the type needs a level of its own before payments are summed per order.
     """
     raw = open_lake(spark, lake_dir)
-    month, state, measures = "order_purchase_month", "customer_state", ("payments", "total_payment_value", "total_orders")
+    month, state = "order_purchase_month", "customer_state"
+    measures = ("payments", "total_payment_value", "total_orders")
     own_and_any_type = F.explode(F.array("payment_type", F.lit(None)))
     payments = booked_payments(raw["order_payments"]).withColumn("payment_type", own_and_any_type)
     accounts = account_spend(

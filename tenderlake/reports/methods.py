@@ -57,6 +57,8 @@ def split_payment_combinations(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Which payment types are combined in one order, such as ``credit_card+voucher``, and how large such orders are."""
     named = _payments(spark, lake_dir).replace("", UNKNOWN, ["payment_type"])
     combination = F.array_join(F.sort_array(F.collect_list("payment_type")), "+").alias("combination")
-    orders = order_spend(named, ["payment_type"]).groupBy("order_id").agg(combination, *sums("payments", "total_payment_value"))
-    combinations = orders.groupBy("combination").agg(F.count("*").alias("total_orders"), *sums("payments", "total_payment_value"))
+    measures = sums("payments", "total_payment_value")
+    # Payments are summed per type first, so an order's list holds each of its types once.
+    orders = order_spend(named, ["payment_type"]).groupBy("order_id").agg(combination, *measures)
+    combinations = orders.groupBy("combination").agg(F.count("*").alias("total_orders"), *measures)
     return as_doubles(combinations.withColumn("avg_order_payment", mean_amount("total_payment_value", "total_orders")))

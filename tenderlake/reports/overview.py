@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import UNKNOWN, is_high_value, paid_by_card
 from tenderlake.functions.money import as_doubles, mean_amount, ratio, sums, total
-from tenderlake.marts.cleaning import booked_payments, orders_with_dates
+from tenderlake.marts.cleaning import booked_payments, dated_orders, orders_with_dates
 from tenderlake.marts.customers import segmented_addresses
 from tenderlake.marts.rollup import PERSON, order_spend
 from tenderlake.operators.joins import side_by_side
+from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
 _MONTH = "order_purchase_month"
@@ -25,15 +26,17 @@ def executive_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
         mean_amount(value, F.count("*")).alias("avg_payment_value"),
         ratio(100 * total("payment_value", where=paid_by_card()), value).alias("credit_card_share_pct"),
     )
-    high_value = segmented_addresses(raw).where(is_high_value())
-    customers = high_value.agg(F.count("*").alias("high_value_rows"), F.count_distinct(PERSON).alias("high_value_customers"))
-    figures = side_by_side(payments, customers)
-    return as_doubles(figures.select("total_payment_value", "avg_payment_value", *customers.columns, "credit_card_share_pct"))
+    customers = segmented_addresses(raw).where(is_high_value()).agg(
+        F.count("*").alias("high_value_rows"), F.count_distinct(PERSON).alias("high_value_customers")
+    )
+    figures = as_doubles(side_by_side(payments, customers))
+    return figures.select("total_payment_value", "avg_payment_value", *customers.columns, "credit_card_share_pct")
 
 
 def _monthly_totals(raw: RawTables) -> DataFrame:
     """Value and orders per month of purchase. Undated and unmatched payments have the month null."""
-    orders = order_spend(booked_payments(raw["order_payments"])).join(orders_with_dates(raw["orders"]), "order_id", "left")
+    paid = order_spend(booked_payments(raw["order_payments"]))
+    orders = paid.join(orders_with_dates(raw["orders"]), "order_id", "left")
     return orders.groupBy(_MONTH).agg(*sums("total_payment_value", "total_orders"))
 
 
@@ -58,3 +61,37 @@ def monthly_growth_drivers(spark: SparkSession, lake_dir: str) -> DataFrame:
         "avg_change": change("avg_order_payment"),
     }
     return as_doubles(months.withColumns(changes).orderBy(_MONTH))
+
+
+def payment_mix_shift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Why the average payment moved from one month to the next: other payment types, or other sizes within a type?
+
+    ``mix_effect`` is what a type's change in share would have done at its earlier average, and ``size_effect`` what
+    its change in average did. Over a month's types the two add up to the change in the overall average. A type
+    that is new, or no longer used, has only a mix effect.
+    """
+    raw = open_lake(spark, lake_dir)
+    paid = order_spend(booked_payments(raw["order_payments"]), ["payment_type"])
+    orders = paid.join(dated_orders(raw["orders"]), "order_id")
+    types = materialize(orders.groupBy(_MONTH, "payment_type").agg(*sums("payments", "total_payment_value")))
+    # The window and the broadcast hold one row per calendar month.
+    calendar = Window.orderBy(_MONTH)
+    months = types.groupBy(_MONTH).agg(F.sum("payments").alias("all_payments"))
+    months = months.withColumns({"next": F.lead(_MONTH).over(calendar), "step": F.row_number().over(calendar)})
+    figures = F.struct(
+        ratio("payments", "all_payments").alias("share"), mean_amount("total_payment_value", "payments").alias("mean")
+    )
+    rated = types.join(F.broadcast(months), _MONTH)
+    now = rated.where("step > 1").select(_MONTH, "payment_type", figures.alias("now"))
+    then = rated.where(F.isnotnull("next")).select(F.col("next").alias(_MONTH), "payment_type", figures.alias("then"))
+
+    share, earlier_mean = F.zeroifnull("now.share"), F.coalesce("then.mean", "now.mean")
+    shifts = now.join(then, [_MONTH, "payment_type"], "full").select(
+        _MONTH,
+        "payment_type",
+        share.alias("payment_share"),
+        F.col("now.mean").alias("avg_payment_value"),
+        ((share - F.zeroifnull("then.share")) * earlier_mean).alias("mix_effect"),
+        F.zeroifnull(share * (F.col("now.mean") - earlier_mean)).alias("size_effect"),
+    )
+    return shifts.orderBy(_MONTH, "payment_type")

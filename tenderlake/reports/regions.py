@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import is_lost
-from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, total
+from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, total, whole_quotient
 from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments, unique_orders
-from tenderlake.marts.customers import address_totals
-from tenderlake.marts.places import PLACE, published_places, weighted
+from tenderlake.marts.customers import address_totals, segmented_addresses
+from tenderlake.marts.places import PLACE, place_totals, published_places, weighted
 from tenderlake.marts.rollup import account_spend, order_spend, state_spend
 from tenderlake.marts.schemas import GEO_PAYMENTS
 from tenderlake.operators.quantiles import percentile
@@ -60,6 +60,25 @@ def under_optimised_regions(spark: SparkSession, lake_dir: str, percent: float =
     return GEO_PAYMENTS.conform(places.where(busy & below_mean)).orderBy(F.desc("total_customers"), *PLACE)
 
 
+def premium_regions(spark: SparkSession, lake_dir: str, percent: float = 80, min_customers: int = 5) -> DataFrame:
+    """Cities whose revenue per customer reaches a percentile, as the places to try a premium offer first.
+
+    Each payment counts once, and only cities with ``min_customers`` or more are compared, in whole cents, so that
+    neither a move nor a lone large buyer makes a city look rich.
+    """
+    places = place_totals(segmented_addresses(open_lake(spark, lake_dir)))
+    cents = whole_quotient(F.col("total_payment_value") * 100, F.col("total_customers"))
+    compared = materialize(places.where(F.col("total_customers") >= min_customers).withColumn("cents", cents))
+    premium = compared.where(F.col("cents") >= percentile(compared, "cents", percent).value).select(
+        *PLACE,
+        "total_customers",
+        "total_payment_value",
+        mean_amount("total_payment_value", "total_customers").alias("revenue_per_customer"),
+        ratio("high_value_customer_count", "total_customers").alias("high_value_share"),
+    )
+    return as_doubles(premium.orderBy(F.desc("revenue_per_customer"), *PLACE))
+
+
 def payment_preference_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Payment types ranked within each state by their share of its value."""
     state = Window.partitionBy("customer_state")
@@ -75,7 +94,7 @@ def payment_preference_by_state(spark: SparkSession, lake_dir: str) -> DataFrame
 
 
 def lost_revenue_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Per state and payment type, the orders and the positive payment value lost to canceled or unavailable orders."""
+    """Per state and payment type, the orders and the positive value lost to canceled or unavailable orders."""
     raw = open_lake(spark, lake_dir)
     accounts = account_spend(
         raw,

@@ -1,4 +1,5 @@
--- uses: revenue_by_payment_type, avg_value_by_installment_group, top_states_by_value, top_cities_by_high_value_customers, segment_contribution
+-- uses: revenue_by_payment_type, avg_value_by_installment_group, top_states_by_value
+-- uses: top_cities_by_high_value_customers, segment_contribution
 SELECT
     'revenue_by_payment_type' AS chart,
     row_number() OVER (ORDER BY total_payment_value DESC, payment_type)::INTEGER AS position,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -32,6 +33,27 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many parts to give data whose partitioning is fixed for good: the shuffle partitions, or else the cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for the length of a block and then put back what was there."""
+    previous = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tenderlake.errors import MissingInputError
+from tenderlake.errors import MissingInputError, UsageError
 from tenderlake.sinks.scratch import new_run_folder
 
 ENV_PREFIX = "TENDERLAKE_"
@@ -26,10 +27,20 @@ class Settings:
     database: str = field(default="analytics", metadata={"help": "database of the warehouse tables"})
     threshold_method: str = field(default="exact", metadata={"help": "high-value thresholds: exact or approx"})
     retry_delay: float = field(default=120.0, metadata={"help": "seconds before a failed stage is retried"})
+    run_id: str = field(
+        default_factory=lambda: uuid.uuid4().hex,
+        metadata={"help": "name of this refresh; give that of a stopped one to keep the marts that it finished"},
+    )
     jdbc_url: str | None = field(default=None, repr=False, metadata={"help": "database to mirror the warehouse to"})
     jdbc_user: str | None = field(default=None, metadata={"help": "user of that database"})
     jdbc_password: str | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.threshold_method not in ("exact", "approx"):
+            raise UsageError(f"The threshold method must be exact or approx, not {self.threshold_method!r}")
+        if not self.run_id:
+            raise UsageError("The run id must not be empty")
+
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ, **overrides: Any) -> Settings:
         """Read each setting from its variable, such as ``TENDERLAKE_LAKE_DIR``. Overrides other than None win."""

@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.sinks.scratch import new_run_folder
+from tenderlake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
-
-def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run a write and return how many rows went through it, without a second pass."""
-    observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+_VERSION_MARKER = "_version_"
 
 
 def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -31,3 +26,30 @@ def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def store(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     """Replace the folder ``name`` in ``output_dir``, or in a new run folder if none is given."""
     return replace_folder(rows, f"{output_dir or new_run_folder(rows.sparkSession, name)}/{name}")
+
+
+class VersionedFolder:
+    """The latest ``keep`` numbered versions of some rows, for readers that must never see half of a write.
+
+    A version counts only once its marker is there, so a stopped write leaves the version before it in force. The
+    subfolders are overwritten in turn, which bounds the space taken without any clean-up.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        self._root = StoragePath(spark, path)
+        self._keep = keep
+
+    def folder(self, version: int) -> StoragePath:
+        """Where a version lies."""
+        return self._root / f"slot_{version % self._keep}"
+
+    def latest(self) -> int:
+        """The newest complete version, -1 before the first."""
+        markers = self._root.names(f"*/{_VERSION_MARKER}*")
+        return max((int(marker.removeprefix(_VERSION_MARKER)) for marker in markers), default=-1)
+
+    def write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
+        """Store a version. Writing the same version again replaces it."""
+        folder = self.folder(version)
+        replace_folder(rows, str(folder), partition_by)
+        (folder / f"{_VERSION_MARKER}{version}").write_text("")

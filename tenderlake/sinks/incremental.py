@@ -1,19 +1,18 @@
-"""Plain Parquet tables that take one batch after another and tolerate a stop at any point."""
+"""Parquet tables that take one batch after another and tolerate a stop at any point. Each has a single writer."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlake.session import small_frame
+from tenderlake.sinks.folders import VersionedFolder, replace_folder
 from tenderlake.sources.storage import StoragePath
 
-_STAGED, _PUBLISHED = ".staged", ".published"
-
 
 class BatchTable:
     """An append-only table with a folder per batch. Writing a batch again replaces it, so nothing is doubled."""
@@ -24,9 +23,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        folder = f"{self._path}/batch_id={batch_id}"
-        rows.to(StructType.fromDDL(self._schema)).write.parquet(folder, mode="overwrite")
-        return self._spark.read.schema(self._schema).parquet(folder)
+        return replace_folder(rows.to(StructType.fromDDL(self._schema)), f"{self._path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows, with their ``batch_id``."""
@@ -34,84 +31,125 @@ class BatchTable:
 
     def latest_batch(self) -> int:
         """The id of the newest batch, -1 before the first."""
-        folders = (name.partition("batch_id=")[2] for name in StoragePath(self._spark, self._path).names())
-        return max((int(number) for number in folders if number), default=-1)
+        folders = StoragePath(self._spark, self._path).names("batch_id=*")
+        return max((int(folder.removeprefix("batch_id=")) for folder in folders), default=-1)
+
+
+class KeyedTable:
+    """A table with one row per key, for changes that are scattered over all keys. Keys must not be null.
+
+    A batch stores only the rows that it inserts or updates, and readers take each key's newest row. Every
+    ``compact_every`` batches all rows are stored, so reading never goes far back. Batches are numbered from 0
+    without gaps. Each builds on the one before it, so repeating the latest one has no further effect.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+        self._spark, self._schema, self._keys = spark, schema, list(keys)
+        self._compact_every = compact_every
+        self._batches = VersionedFolder(spark, path, keep=compact_every + 1)
+
+    def next_batch(self) -> int:
+        """The number of batches that have been applied."""
+        return self._batches.latest() + 1
+
+    def read(self) -> DataFrame:
+        """The current rows. The compacted ones are not shuffled as long as the changes since then are small."""
+        batch_ids = self._batches_before(self.next_batch())
+        compacted, changes = self._scan(batch_ids[:1]).drop("batch_id"), self._scan(batch_ids[1:])
+        if len(batch_ids) < 2:
+            return compacted
+        unchanged = compacted.join(changes, self._keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes)).select(*compacted.columns)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert the rows with new keys and put the others in place of the stored ones."""
+        stamp = F.lit(batch_id).cast("long")
+        stamped = rows.to(StructType.fromDDL(self._schema)).withColumn("batch_id", stamp)
+        if batch_id and batch_id % self._compact_every == 0:
+            history = self._scan(self._batches_before(batch_id)).union(stamped)
+            stamped = self._newest(history).withColumn("batch_id", stamp)
+        self._batches.write(stamped, batch_id)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Upsert what ``combine`` makes of the changes together with the stored rows of their keys.
+
+        ``changes`` has one row per key and is read twice. ``combine`` must also return one row per key.
+        """
+        stored = self._scan(self._batches_before(batch_id)).join(changes, self._keys, "left_semi")
+        self.upsert(combine(self._newest(stored).unionByName(changes)) if batch_id else changes, batch_id)
+
+    def _batches_before(self, batch_id: int) -> range:
+        """The batches that make up the table on which this batch builds, starting with a compacted one."""
+        last = batch_id - 1
+        return range(max(last - last % self._compact_every, 0), batch_id)
+
+    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
+        schema = f"{self._schema}, batch_id bigint"
+        folders = [str(self._batches.folder(batch_id)) for batch_id in batch_ids]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else small_frame(self._spark, [], schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        figures = F.struct(*rows.drop(*self._keys, "batch_id").columns)
+        return rows.groupBy(*self._keys).agg(F.max_by(figures, "batch_id").alias("row")).select(*self._keys, "row.*")
 
 
 class PartitionedTable:
-    """A table that is changed by rewriting only the partitions that a batch touches. It takes one writer at a time.
+    """A plain partitioned table that is changed by rewriting only some of its few partitions, such as months.
 
-    Spark's partition overwrite is not atomic, so a stop in the middle could lose a partition. The new partitions
-    are therefore first written to a journal folder, which readers ignore, and marked as staged. Whoever opens the
-    table next publishes a staged batch again, and a batch that was staged once is never applied a second time.
-    Partition values must be few, such as months or hash buckets.
+    Spark's partition overwrite is not atomic, so a stop in the middle could lose a partition. New partitions are
+    therefore first written to a folder that readers ignore and noted as pending. A writer starts with
+    :meth:`finish_pending`, which completes a replacement that was stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self._spark, self._path, self._partition = spark, path, partition
         self._schema = StructType.fromDDL(schema)
-        self._journal = StoragePath(spark, path) / "_journal"
-        self._journal.make_folder()
-        self._finish_staged()
+        self._staged = f"{path}/_staged"
+        self._pending = StoragePath(spark, path) / "_pending"
+
+    def exists(self) -> bool:
+        """Whether :meth:`overwrite` has ever been completed."""
+        return self._pending.exists()
 
     def read(self) -> DataFrame:
+        """All rows."""
         return self._scan(self._path).select(*self._schema.names)
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        return self.read().where(F.col(self._partition).isin(list(values)))
-
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partition values that occur in these rows."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partition values that occur in these rows, sorted."""
+        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Start over with these rows, forgetting earlier batches."""
-        self._write(rows.to(self._schema).hint("rebalance", self._partition), "static")
-
-    def replace_partitions(self, rows: DataFrame, emptied: Collection = (), batch: str | None = None) -> None:
-        """Replace each partition that occurs in ``rows``. Those in ``emptied`` are removed unless they occur too."""
-        batch = batch or uuid.uuid4().hex
-        clustered = rows.to(self._schema).hint("rebalance", self._partition)
-        clustered.write.parquet(str(self._journal / "rows"), mode="overwrite")
-        gone = set(emptied) - self.partitions_of(self._staged_rows()) if emptied else ()
-        (self._journal / "emptied.json").write_text(json.dumps(sorted(gone)))
-        (self._journal / f"{batch}{_STAGED}").write_text("")
-        self._publish(batch)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch: str | None = None,
-    ) -> None:
-        """Insert rows with new keys and update known ones, exactly once for each ``batch`` name.
-
-        ``combine`` reduces stored and changed rows to one per key, in the partition of one of them. ``changes`` is
-        read more than once. If the partition column is one of the keys, no other partition is even looked at.
-        """
-        self._finish_staged()
-        if batch and (self._journal / f"{batch}{_STAGED}").exists():
+        """Start over with these rows."""
+        replace_folder(self._clustered(rows), self._path, [self._partition])
+        self._pending.write_text("")
+
+    def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
+        """Give these partitions the rows that belong to them. One for which there are no rows is removed."""
+        staged = replace_folder(self._clustered(rows.where(F.col(self._partition).isin(list(values)))), self._staged)
+        emptied = set(values) - set(self.partitions_of(staged))
+        self._pending.write_text(json.dumps({"emptied": sorted(emptied)}))
+        self.finish_pending()
+
+    def finish_pending(self) -> None:
+        """Put the staged partitions in place if that is still to be done. Doing so twice does no harm."""
+        note = self._pending.read_text()
+        if not note:
             return
-        affected = changes.select(self._partition)
-        if self._partition not in keys:
-            affected = affected.union(self.read().join(changes, list(keys), "left_semi").select(self._partition))
-        touched = self.partitions_of(affected)
-        if touched:
-            merged = combine(self.read_partitions(touched).unionByName(changes))
-            self.replace_partitions(merged, () if self._partition in keys else touched, batch)
+        writer = self._scan(self._staged).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=self._partition)
+        for value in json.loads(note)["emptied"]:
+            self._clear_partition(value)
+        self._pending.write_text("")
 
     def _scan(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path)
 
-    def _staged_rows(self) -> DataFrame:
-        return self._scan(str(self._journal / "rows"))
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._path, mode="overwrite", partitionBy=self._partition)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by partition, to avoid small files. Unlike a repartition, this splits a large partition."""
+        return rows.to(self._schema).hint("rebalance", self._partition)
 
-    def _clear_partition(self, value: object) -> None:
+    def _clear_partition(self, value: str) -> None:
         """Overwrite one partition with no rows. A session of its own pins the overwrite mode that allows this."""
         session = self._spark.newSession()
         session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
@@ -122,16 +160,3 @@ class PartitionedTable:
         no_row = ", ".join(["NULL"] * (len(self._schema) - 1))
         target = f"stored PARTITION ({self._partition} = {{value}})"
         session.sql(f"INSERT OVERWRITE {target} SELECT {no_row} WHERE false", value=value)
-
-    def _publish(self, batch: str) -> None:
-        self._write(self._staged_rows(), "dynamic")
-        for value in json.loads((self._journal / "emptied.json").read_text()):
-            self._clear_partition(value)
-        (self._journal / f"{batch}{_PUBLISHED}").write_text("")
-
-    def _finish_staged(self) -> None:
-        markers = set(self._journal.names())
-        for marker in markers:
-            batch = marker.removesuffix(_STAGED)
-            if batch != marker and f"{batch}{_PUBLISHED}" not in markers:
-                self._publish(batch)

@@ -7,13 +7,12 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MalformedFileError
 from tenderlake.functions import csv_syntax as csv
 from tenderlake.session import run_together
-from tenderlake.sinks.folders import count_written
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +59,9 @@ def land(
         rows = csv.select_fields(records.where(F.col("table_name") == table), layouts[table])
         if load_date:
             rows = rows.withColumn("load_date", F.lit(load_date))
-        saved = count_written(rows, lambda observed: observed.write.parquet(path_of(table), mode="overwrite"))
-        log.info("Landed %d rows of %s in %s", saved, table, path_of(table))
-        return saved
+        saved = Observation()
+        rows.observe(saved, F.count("*").alias("rows")).write.parquet(path_of(table), mode="overwrite")
+        log.info("Landed %d rows of %s in %s", saved.get["rows"], table, path_of(table))
+        return saved.get["rows"]
 
     return dict(zip(layouts, run_together(files.sparkSession, [partial(write, table) for table in layouts])))

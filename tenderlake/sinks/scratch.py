@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.errors import MissingInputError
+from tenderlake.session import partition_count
 from tenderlake.sources.storage import StoragePath
 
 _transient_roots: dict[str, str] = {}
@@ -51,3 +52,15 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = new_transient_folder(spark)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize` for one row per ``key``, in buckets, so that no later join on the key shuffles them."""
+    spark = rows.sparkSession
+    buckets, name = partition_count(spark), f"tenderlake_{uuid.uuid4().hex}"
+    location = StoragePath(spark, new_transient_folder(spark)).uri()
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=location)
+    # Spark takes the bucketing from the catalog when the table is opened. The files outlive the catalog entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored

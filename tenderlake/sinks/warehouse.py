@@ -7,26 +7,35 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError, SchemaMismatchError
 from tenderlake.marts.schemas import MARTS, Mart
 from tenderlake.operators.joins import union_all
-from tenderlake.sinks.folders import count_written
+from tenderlake.sinks.folders import VersionedFolder
 from tenderlake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
+_LOADED, _QUARANTINED = "loaded", "quarantined"
+
 
 def quoted(*names: str) -> str:
     """A dotted SQL identifier that is safe whatever the names contain."""
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def create_database(spark: SparkSession, database: str, folder: str) -> None:
+def create_database(spark: SparkSession, database: str, folder: StoragePath) -> None:
     """Create a database in a folder unless the catalog has it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{uri}}", uri=StoragePath(spark, folder).uri())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{uri}}", uri=folder.uri())
+
+
+def _outcome(mart: Mart) -> Column:
+    """Whether a row is loaded or, for a negative integer or a null outside the text columns, quarantined."""
+    negative = [F.col(column) < 0 for column in mart.columns_of("int", "bigint")]
+    null = [F.isnull(column) for column, kind in mart.columns.items() if kind != "string"]
+    return F.when(reduce(or_, negative + null), _QUARANTINED).otherwise(_LOADED)
 
 
 @dataclass(frozen=True)
@@ -40,8 +49,9 @@ class LoadReport:
 class Warehouse:
     """The four mart tables of one database. They hold no nulls and no negative integers.
 
-    New tables are external Parquet tables under ``folder``, so they can be attached again by a later session even
-    without a metastore. Tables that the catalog already has stay where they are.
+    A load is written beside the rows that are in use, and the table is pointed at it only when it is complete, so
+    a query never finds a table empty or half filled. The tables are external Parquet tables under ``folder``, which
+    lets a later session attach them even without a metastore.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str):
@@ -49,68 +59,80 @@ class Warehouse:
         self.database = database
         self._folder = StoragePath(spark, folder) / database
 
-    def _name(self, mart: Mart) -> str:
-        return quoted(self.database, mart.name)
-
-    def _register(self, mart: Mart) -> None:
-        location = self._folder / mart.name
-        location.make_folder()
-        create_database(self.spark, self.database, str(self._folder))
-        statement = f"CREATE TABLE IF NOT EXISTS {self._name(mart)} ({mart.ddl}) USING parquet LOCATION {{uri}}"
-        self.spark.sql(statement, uri=location.uri())
-
-    def _unregistered(self) -> list[Mart]:
-        return [mart for mart in MARTS if not self.spark.catalog.tableExists(self._name(mart))]
-
     def create(self) -> None:
-        """Create the database and whichever tables are absent."""
-        for mart in self._unregistered():
-            self._register(mart)
+        """Create the database and whichever tables are absent, and finish any load that was stopped at its end."""
+        for mart in MARTS:
+            if self._was_loaded(mart) or not self._is_registered(mart):
+                self._point_at_latest_load(mart)
 
     def attach(self) -> None:
         """Make an existing warehouse known to this session's catalog. Fails, naming them, if tables are absent."""
-        unregistered = self._unregistered()
-        absent = [mart.name for mart in unregistered if not (self._folder / mart.name).exists()]
+        unregistered = [mart for mart in MARTS if not self._is_registered(mart)]
+        absent = [mart.name for mart in unregistered if not self._was_loaded(mart)]
         if absent:
             raise MissingInputError(f"Database {self.database} lacks {', '.join(absent)}")
         for mart in unregistered:
-            self._register(mart)
+            self._point_at_latest_load(mart)
 
     def table(self, mart: Mart) -> DataFrame:
+        """The rows of a table."""
         return self.spark.table(self._name(mart))
 
-    def quarantine_path(self, mart: Mart) -> str:
-        """The folder with the rows that the latest load of this table refused."""
-        return f"{self._folder}/quarantine/{mart.name}"
+    def quarantined(self, mart: Mart) -> DataFrame:
+        """The rows that the latest load of a table refused."""
+        return self.spark.read.schema(mart.ddl).parquet(str(self._latest_rows(mart, _QUARANTINED)))
 
     def load(self, mart: Mart, rows: DataFrame) -> LoadReport:
-        """Replace all rows of a table. ``rows`` is read more than once, so it should come from a stored mart.
+        """Replace all rows of a table. ``rows`` is sampled for sorting first, so it should come from a stored mart.
 
-        Null text becomes ``''``. Rows with a negative integer, or a null in any other column, are quarantined.
+        Null text becomes ``''``. Rows that the table cannot take are quarantined in the same pass.
         """
         if self.table(mart).dtypes != list(mart.columns.items()):
             raise SchemaMismatchError(f"Table {self.database}.{mart.name} exists with other columns than the mart's")
-        filled = mart.conform(rows).fillna("")
-        faults = [F.col(column) < 0 for column in mart.columns_of("int", "bigint")]
-        faults += [F.isnull(column) for column, kind in mart.columns.items() if kind != "string"]
-        refused = reduce(or_, faults)
-
+        judged = mart.conform(rows).fillna("").withColumn("outcome", _outcome(mart))
+        order = ["outcome", *mart.sort_keys]
         # The row id lets a range boundary fall inside a run of equal sort keys, so a hot key spans many files.
-        ranged = filled.where(~refused).repartitionByRange(*mart.sort_keys, F.monotonically_increasing_id())
-        ordered = ranged.sortWithinPartitions(*mart.sort_keys)
-        report = LoadReport(
-            loaded=count_written(ordered, lambda good: good.write.insertInto(self._name(mart), overwrite=True)),
-            quarantined=count_written(
-                filled.where(refused), lambda bad: bad.write.parquet(self.quarantine_path(mart), mode="overwrite")
-            ),
-        )
+        ordered = judged.repartitionByRange(*order, F.monotonically_increasing_id()).sortWithinPartitions(*order)
+
+        counts, loads = Observation(), self._loads(mart)
+        per_outcome = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (_LOADED, _QUARANTINED))
+        loads.write(ordered.observe(counts, *per_outcome), loads.latest() + 1, partition_by=["outcome"])
+        self._point_at_latest_load(mart)
+
+        report = LoadReport(**counts.get)
         log.info("%s.%s: %d rows loaded, %d quarantined", self.database, mart.name, report.loaded, report.quarantined)
         return report
 
     def row_counts(self) -> DataFrame:
         """``table_name``, ``row_count`` and ``has_rows`` of each stored table."""
         self.attach()
-        counts = (
-            self.table(mart).agg(F.lit(mart.name).alias("table_name"), F.count("*").alias("row_count")) for mart in MARTS
-        )
-        return union_all(counts).withColumn("has_rows", F.col("row_count") > 0)
+        rows = F.count("*").alias("row_count")
+        counts = union_all(self.table(mart).agg(F.lit(mart.name).alias("table_name"), rows) for mart in MARTS)
+        return counts.withColumn("has_rows", F.col("row_count") > 0)
+
+    def _name(self, mart: Mart) -> str:
+        return quoted(self.database, mart.name)
+
+    def _is_registered(self, mart: Mart) -> bool:
+        return self.spark.catalog.tableExists(self._name(mart))
+
+    def _loads(self, mart: Mart) -> VersionedFolder:
+        return VersionedFolder(self.spark, str(self._folder / mart.name))
+
+    def _was_loaded(self, mart: Mart) -> bool:
+        return self._loads(mart).latest() >= 0
+
+    def _latest_rows(self, mart: Mart, outcome: str) -> StoragePath:
+        """The folder with one outcome's rows of the latest load. It is created empty if there were none."""
+        loads = self._loads(mart)
+        folder = loads.folder(loads.latest()) / f"outcome={outcome}"
+        folder.make_folder()
+        return folder
+
+    def _point_at_latest_load(self, mart: Mart) -> None:
+        if self._is_registered(mart):
+            statement = f"ALTER TABLE {self._name(mart)} SET LOCATION {{uri}}"
+        else:
+            create_database(self.spark, self.database, self._folder)
+            statement = f"CREATE TABLE {self._name(mart)} ({mart.ddl}) USING parquet LOCATION {{uri}}"
+        self.spark.sql(statement, uri=self._latest_rows(mart, _LOADED).uri())

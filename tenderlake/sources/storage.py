@@ -28,22 +28,24 @@ class StoragePath:
         return StoragePath(self._spark, f"{self._text}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
     def size(self) -> int:
+        """The bytes in this file."""
         return self._files.getFileStatus(self._path).getLen()
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, none if it is absent."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of what matches a glob pattern below this folder, none if the folder is absent."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        return sorted(status.getPath().getName() for status in matches)
 
     def make_folder(self) -> None:
+        """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
     def make_transient_folder(self) -> None:
@@ -54,10 +56,12 @@ class StoragePath:
         self._files.deleteOnExit(self._path)
 
     def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
 
     def write_text(self, content: str) -> None:
+        """Create or replace a marker file."""
         stream = self._files.create(self._path, True)
         try:
             stream.write(bytearray(content.encode()))
@@ -65,6 +69,9 @@ class StoragePath:
             stream.close()
 
     def read_text(self) -> str:
+        """The text of a marker file, ``''`` if it is absent."""
+        if not self.exists():
+            return ""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -12,12 +12,12 @@ from tenderlake.functions.labels import HIGH_VALUE_PERCENTILE
 from tenderlake.functions.money import as_doubles
 from tenderlake.functions.values import AMOUNT, non_empty
 from tenderlake.marts.cleaning import booked_payments
-from tenderlake.operators.joins import union_all
+from tenderlake.operators.joins import lookup, union_all
 from tenderlake.operators.quantiles import rank_values, ranked_percentile
 from tenderlake.sinks.incremental import BatchTable
 from tenderlake.sinks.scratch import new_run_folder
 from tenderlake.sources.lake import open_lake
-from tenderlake.streaming.job import GRACE_DAYS, ORDER_STREAM, PAYMENT_STREAM, StreamJob
+from tenderlake.streaming.job import GRACE_DAYS, StreamJob
 from tenderlake.streaming.replay import replay
 
 
@@ -40,7 +40,8 @@ class HighValueAlerts(StreamJob):
         self._alerts = BatchTable(spark, f"{folder}/high_value_alerts", self._SCHEMA)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return booked_payments(payments, "load_date").withColumn("month", F.trunc("load_date", "month"))
+        booked = booked_payments(payments, "load_date").drop("payment_installments", "installment_group")
+        return booked.withColumn("month", F.trunc("load_date", "month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = self._counts.append(batch.groupBy("month", "payment_value").count(), batch_id)
@@ -68,6 +69,7 @@ class UnmatchedPayments(StreamJob):
     every repeated order, in one task.
     """
 
+    sources = ("order_payments", "orders")
     _SCHEMA = (
         "order_id string, payment_sequential int, payment_type string, payment_installments int, "
         "payment_value double, load_date date"
@@ -75,52 +77,56 @@ class UnmatchedPayments(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._orders = BatchTable(spark, f"{folder}/order_arrivals", "arrived_id string, arrived_on date")
-        self._waiting = BatchTable(spark, f"{folder}/waiting", self._SCHEMA)
+        self._orders = BatchTable(spark, f"{folder}/order_arrivals", "order_id string, arrived_on date")
+        self._open = BatchTable(spark, f"{folder}/open_payments", f"{self._SCHEMA}, overdue boolean")
         self._unmatched = BatchTable(spark, f"{folder}/unmatched_payments", self._SCHEMA)
 
     def prepare(self, payments: DataFrame, orders: DataFrame) -> DataFrame:
-        arrivals = orders.where(non_empty("order_id")).selectExpr("order_id AS arrived_id", "load_date AS arrived_on")
-        return union_all([as_doubles(booked_payments(payments, "load_date")), arrivals])
+        arrivals = orders.where(non_empty("order_id")).select("order_id", F.col("load_date").alias("arrived_on"))
+        return union_all([as_doubles(booked_payments(payments, "load_date").drop("installment_group")), arrivals])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._orders.append(batch.select("arrived_id", "arrived_on").dropna().distinct(), batch_id)
-        carried = self._waiting_after(batch_id - 1)
-        payments = self.work_table("payments", carried.union(batch.where(F.isnotnull("order_id")).select(*carried.columns)))
-        orders = self._orders.read()
-        earliest, order_clock = union_all([payments, orders]).agg(F.min("load_date"), F.max("arrived_on")).first()
-
-        # The literal date lets the scan skip the files of all older batches.
-        recent = orders.where(F.col("arrived_on") >= F.date_sub(F.lit(earliest), GRACE_DAYS))
-        in_time = (F.col("order_id") == F.col("arrived_id")) & (F.abs(F.datediff("arrived_on", "load_date")) <= GRACE_DAYS)
-        still_open = self.work_table("open", payments.join(recent, in_time, "left_anti"))
-        overdue = F.coalesce(F.datediff(F.lit(order_clock), "load_date") > GRACE_DAYS, F.lit(False))
-        self._unmatched.append(still_open.where(overdue), batch_id)
-        self._waiting.append(still_open.where(~overdue), batch_id)
+        rows = self.work_table("rows", union_all([self._waiting_after(batch_id - 1), batch]))
+        self._orders.append(rows.select("order_id", "arrived_on").dropna(), batch_id)
+        payments = rows.where(F.isnull("arrived_on")).drop("arrived_on")
+        still_open = self._open.append(self._without_order(payments), batch_id)
+        self._unmatched.append(still_open.where("overdue"), batch_id)
 
     def close(self) -> None:
         """Report the payments that are still waiting. Should the streams resume, their next batch takes this back."""
-        last = self._waiting.latest_batch()
+        last = self._open.latest_batch()
         self._unmatched.append(self._waiting_after(last), last + 1)
 
-    def _waiting_after(self, batch_id: int) -> DataFrame:
-        return self._waiting.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-
     def read(self) -> DataFrame:
         return self._unmatched.read().drop("batch_id")
 
+    def _without_order(self, payments: DataFrame) -> DataFrame:
+        """The payments whose order has not arrived in time so far, and whether it is ``overdue``."""
+        # A literal date lets the scan skip the files of all older batches.
+        earliest = payments.agg(F.min("load_date")).first()[0]
+        recent = self._orders.read().where(F.col("arrived_on") >= F.date_sub(F.lit(earliest), GRACE_DAYS))
+        # However often an order is exported, its set holds one entry per calendar day at most.
+        arrivals = recent.groupBy("order_id").agg(F.collect_set("arrived_on").alias("days"))
+        in_time = F.exists("days", lambda day: F.abs(F.datediff(day, "load_date")) <= GRACE_DAYS)
+        overdue = F.datediff(recent.agg(F.max("arrived_on")).scalar(), "load_date") > GRACE_DAYS
+        unmatched = lookup(payments, arrivals, "order_id").where(F.isnull("days") | ~in_time)
+        return unmatched.withColumn("overdue", F.coalesce(overdue, F.lit(False)))
+
+    def _waiting_after(self, batch_id: int) -> DataFrame:
+        return self._open.read().where((F.col("batch_id") == batch_id) & ~F.col("overdue")).drop("batch_id", "overdue")
+
 
 def stream_high_value_alerts(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the landed payments through :class:`HighValueAlerts` and return all alerts."""
+    """Stream the landed payments past a threshold that is renewed each month and return those that reach it."""
     job = HighValueAlerts(spark, output_dir or new_run_folder(spark, "high_value_alerts"))
-    replay(job, (open_lake(spark, lake_dir)["order_payments"], PAYMENT_STREAM))
+    replay(job, open_lake(spark, lake_dir)["order_payments"])
     return job.read()
 
 
 def stream_unmatched_payments(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the landed payments and orders through :class:`UnmatchedPayments` and return what stayed unmatched."""
+    """Stream the landed payments and orders side by side and return the payments whose order did not come in time."""
     raw = open_lake(spark, lake_dir)
     job = UnmatchedPayments(spark, output_dir or new_run_folder(spark, "unmatched_payments"))
-    replay(job, (raw["order_payments"], PAYMENT_STREAM), (raw["orders"], ORDER_STREAM))
+    replay(job, raw["order_payments"], raw["orders"])
     job.close()
     return job.read()

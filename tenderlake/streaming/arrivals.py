@@ -16,7 +16,7 @@ from tenderlake.sources.csv_drops import FILE_KEY, delivery_status, read_drops
 from tenderlake.sources.lake import raw_table_path
 from tenderlake.sources.manifest import KNOWN_TABLES, REQUIRED_TABLES, export_name
 from tenderlake.sources.storage import StoragePath
-from tenderlake.streaming.job import FILE_STREAM, StreamJob
+from tenderlake.streaming.job import STREAM_SCHEMAS, StreamJob
 from tenderlake.streaming.replay import replay
 
 
@@ -27,18 +27,21 @@ class DropLanding(StreamJob):
     follows from the received files alone, so every file is landed exactly once however often a batch is repeated.
     """
 
+    sources = ("csv_drops",)
+    _LANDED = "drop_id bigint, table_name string, row_count bigint"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lake_dir = f"{folder}/lake"
-        self._received = BatchTable(spark, f"{folder}/received", FILE_STREAM)
-        self._landed = BatchTable(spark, f"{folder}/landed_files", "drop_id bigint, table_name string, row_count bigint")
+        self._received = BatchTable(spark, f"{folder}/received", STREAM_SCHEMAS["csv_drops"])
+        self._landed = BatchTable(spark, f"{folder}/landed_files", self._LANDED)
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._received.append(batch, batch_id)
-        due = self.work_table("due", self._due_in(batch_id))
+        arrived = self._received.append(batch, batch_id)
+        due = self.work_table("due", self._due_in(batch_id, arrived.select("drop_id").distinct()))
         oldest = due.agg(F.min("batch_id")).first()[0]
         if oldest is None:
             return
@@ -47,10 +50,11 @@ class DropLanding(StreamJob):
         land(files, records, lambda table: f"{raw_table_path(self.lake_dir, table)}/batch_id={batch_id}")
         self._landed.append(files, batch_id)
 
-    def _due_in(self, batch_id: int) -> DataFrame:
+    def _due_in(self, batch_id: int, drops: DataFrame) -> DataFrame:
+        """The files of these drops that this batch has to land, with the ``batch_id`` in which each arrived."""
         name = F.col("file_name")
         known = self._received.read().where(name.isin([export_name(table) for table in KNOWN_TABLES]))
-        arrivals = known.groupBy(*FILE_KEY).agg(F.min("batch_id").alias("batch_id"))
+        arrivals = known.join(drops, "drop_id", "left_semi").groupBy(*FILE_KEY).agg(F.min("batch_id").alias("batch_id"))
         required = F.when(name.isin([export_name(table) for table in REQUIRED_TABLES]), F.col("batch_id"))
         drop = Window.partitionBy("drop_id")
         complete = F.count(required).over(drop) == len(REQUIRED_TABLES)
@@ -75,8 +79,8 @@ class DropLanding(StreamJob):
 
 
 def stream_ingest_csv_drops(spark: SparkSession, drops_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the delivered files, scattered over batches, through :class:`DropLanding` and count what it landed."""
+    """Stream the delivered files into the raw lake in no particular order and count what was landed per table."""
     job = DropLanding(spark, output_dir or new_run_folder(spark, "drop_landing"))
-    replay(job, (read_drops(spark, drops_dir), FILE_STREAM), scatter_by=FILE_KEY)
+    replay(job, read_drops(spark, drops_dir), scatter_by=FILE_KEY)
     job.report()
     return job.read()

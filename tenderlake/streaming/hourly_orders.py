@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tenderlake.functions.periods import month_of, utc_date
+from tenderlake.functions.periods import utc_date
 from tenderlake.functions.values import read_time, text
-from tenderlake.sinks.incremental import PartitionedTable
+from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sinks.scratch import new_run_folder
 from tenderlake.sources.lake import open_lake
-from tenderlake.streaming.job import GRACE_DAYS, ORDER_STREAM, StreamJob
+from tenderlake.streaming.job import GRACE_DAYS, StreamJob
 from tenderlake.streaming.replay import replay
 
-_SCHEMA = "window_start timestamp, window_end timestamp, total_orders bigint, month string"
-_KEYS = ("month", "window_start", "window_end")
+_SCHEMA = "window_start timestamp, window_end timestamp, total_orders bigint"
 
 
 def _with_reason(orders: DataFrame) -> DataFrame:
@@ -32,11 +31,6 @@ def _with_reason(orders: DataFrame) -> DataFrame:
     )
 
 
-def _latest_counts(hours: DataFrame) -> DataFrame:
-    """An hour's count only grows, so its largest is its latest."""
-    return hours.groupBy(*_KEYS).agg(F.max("total_orders").alias("total_orders"))
-
-
 class HourlyOrders(StreamJob):
     """Distinct orders per UTC hour. Rows must arrive in ``load_date`` order; unusable ones go to ``set_aside``.
 
@@ -44,11 +38,12 @@ class HourlyOrders(StreamJob):
     than any usable row can be, so it only frees state and never drops a row.
     """
 
+    sources = ("orders",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._hours = PartitionedTable(spark, f"{folder}/hourly_orders", _SCHEMA, "month")
+        self._hours = KeyedTable(spark, f"{folder}/hourly_orders", _SCHEMA, ["window_start"])
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         usable = _with_reason(orders).where(F.isnull("reason")).select("order_id", "purchased_at", "days_to_load")
@@ -56,8 +51,10 @@ class HourlyOrders(StreamJob):
         on_time = usable.where("days_to_load >= 0").withWatermark("purchased_at", f"{GRACE_DAYS + 2} days")
         purchases = on_time.union(usable.where("days_to_load < 0"))
         # Copies are first thinned out per input partition, so a flood of one order does not meet in one task.
-        thinned = purchases.withColumn("salt", F.spark_partition_id()).dropDuplicates(["order_id", "purchased_at", "salt"])
-        return thinned.dropDuplicates(["order_id", "purchased_at"]).groupBy(F.window("purchased_at", "1 hour")).count()
+        purchase = ["order_id", "purchased_at"]
+        thinned = purchases.withColumn("salt", F.spark_partition_id()).dropDuplicates([*purchase, "salt"])
+        hours = thinned.dropDuplicates(purchase).groupBy(F.window("purchased_at", "1 hour")).count()
+        return hours.select("window.start", "window.end", "count").toDF("window_start", "window_end", "total_orders")
 
     def writers(self, orders: DataFrame) -> dict[str, DataStreamWriter]:
         unusable = _with_reason(orders).where(F.isnotnull("reason")).select(*orders.columns, "reason")
@@ -65,20 +62,14 @@ class HourlyOrders(StreamJob):
         return {**super().writers(orders), "set_aside": side_output}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.col("count").alias("total_orders"),
-            month_of(utc_date("window.start")).alias("month"),
-        )
-        self._hours.merge(self.work_table("changed", changed), _KEYS, _latest_counts, str(batch_id))
+        self._hours.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop("month")
+        return self._hours.read()
 
 
 def stream_hourly_orders(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the landed order exports through :class:`HourlyOrders` and return the final counts."""
+    """Stream the landed order exports into counts per hour of purchase and return the final counts."""
     job = HourlyOrders(spark, output_dir or new_run_folder(spark, "hourly_orders"))
-    replay(job, (open_lake(spark, lake_dir)["orders"], ORDER_STREAM))
+    replay(job, open_lake(spark, lake_dir)["orders"])
     return job.read()

@@ -3,47 +3,37 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tenderlake.session import partition_count, session_options
 from tenderlake.sinks.folders import replace_folder
 
-# The arriving rows: exported text plus the day on which it was loaded.
-PAYMENT_STREAM = (
-    "order_id string, payment_sequential string, payment_type string, payment_installments string, "
-    "payment_value string, load_date date"
-)
-ORDER_STREAM = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, load_date date"
-FILE_STREAM = "drop_id bigint, file_name string, content binary"
+# The arriving rows: exported text plus the day on which it was loaded, or whole delivered files.
+STREAM_SCHEMAS = {
+    "order_payments": (
+        "order_id string, payment_sequential string, payment_type string, payment_installments string, "
+        "payment_value string, load_date date"
+    ),
+    "orders": (
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string, load_date date"
+    ),
+    "csv_drops": "drop_id bigint, file_name string, content binary",
+}
 
 # A row that is loaded more than this many days after its event is late.
 GRACE_DAYS = 7
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """A query keeps its first number of state partitions for good, so an unset number follows the cluster's cores."""
-    unset = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    if unset:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-
 
 class StreamJob(ABC):
     """A job whose checkpoints and tables share one folder. Started again on that folder, it resumes.
 
-    After a stop Spark hands the last batch over again, so :meth:`apply` must have the same effect when repeated.
+    It reads the Parquet files that appear in an inbox, which has a subfolder for each of its ``sources``. After a
+    stop Spark hands the last batch over again, so :meth:`apply` must have the same effect when repeated.
     """
 
+    sources: tuple[str, ...] = ("order_payments",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -52,7 +42,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, from one stream per source."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,20 +56,31 @@ class StreamJob(ABC):
         """The job's streaming queries by name."""
         return {"main": self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)}
 
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job with a Spark trigger such as ``processingTime="1 minute"``."""
-        with _state_sized_to_cluster(self.spark):
+    def start(self, inbox_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start the job in the background with a Spark trigger such as ``processingTime="1 minute"``."""
+        streams = [
+            self.spark.readStream.schema(STREAM_SCHEMAS[name]).parquet(f"{inbox_dir}/{name}", recursiveFileLookup=True)
+            for name in self.sources
+        ]
+        options = {
+            # A query keeps its first number of state partitions for good.
+            "spark.sql.shuffle.partitions": str(partition_count(self.spark)),
+            # No result waits for the watermark, so old state can just as well be freed by the next real batch.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with session_options(self.spark, options):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in self.writers(*streams).items()
             ]
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(*streams, availableNow=True)
+    def run(self, inbox_dir: str, every: str | None = None) -> None:
+        """Process what has arrived since the last run and stop, or go on at an interval such as ``"1 minute"``."""
+        queries = self.start(inbox_dir, processingTime=every) if every else self.start(inbox_dir, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.operators.joins import union_all
+from tenderlake.session import run_together
 from tenderlake.sinks.scratch import new_transient_folder
 from tenderlake.sources.storage import StoragePath
-from tenderlake.streaming.job import StreamJob
+from tenderlake.streaming.job import STREAM_SCHEMAS, StreamJob
 
 DELIVERIES = 3
 
@@ -23,30 +25,28 @@ def _by_load_date(tables: Sequence[DataFrame], deliveries: int) -> Column:
     return F.lit(0) if first is None else F.floor((day - first).cast("long") * deliveries / (last - first + 1))
 
 
-def replay(
-    job: StreamJob, *sources: tuple[DataFrame, str], deliveries: int = DELIVERIES, scatter_by: Sequence[str] = ()
-) -> None:
-    """Feed every row of some tables, each paired with its stream's schema, to a new job in several deliveries.
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES, scatter_by: Sequence[str] = ()) -> None:
+    """Feed a new job every row of some tables, one for each of its sources, in several deliveries.
 
     Rows arrive in ``load_date`` order or, for tables without one, spread by a hash of the ``scatter_by`` columns.
-    Each delivery is moved into an inbox folder and the job catches up from its checkpoint, as a scheduled run would.
+    Each delivery is moved into an inbox and the job catches up from its checkpoint, as a scheduled run would.
+    Afterwards the job can go on with a live inbox.
     """
     spark = job.spark
     if (StoragePath(spark, job.folder) / "checkpoints").exists():
         raise FileExistsError(f"{job.folder} already holds a stream's state; replaying into it would count rows twice")
-    tables = [rows.to(StructType.fromDDL(schema)) for rows, schema in sources]
     delivery = F.pmod(F.xxhash64(*scatter_by), F.lit(deliveries)) if scatter_by else _by_load_date(tables, deliveries)
+    pending, inbox = (StoragePath(spark, new_transient_folder(spark)) for _ in range(2))
 
-    folders = [StoragePath(spark, new_transient_folder(spark)) for _ in tables]
-    streams = []
-    for table, folder in zip(tables, folders):
-        table.withColumn("delivery", delivery).write.parquet(str(folder / "pending"), partitionBy="delivery")
-        (folder / "inbox").make_folder()
-        streams.append(spark.readStream.schema(table.schema).parquet(str(folder / "inbox"), recursiveFileLookup=True))
+    def cut(source: str, rows: DataFrame) -> None:
+        numbered = rows.to(StructType.fromDDL(STREAM_SCHEMAS[source])).withColumn("delivery", delivery)
+        numbered.write.parquet(str(pending / source), partitionBy="delivery")
+        (inbox / source).make_folder()
 
+    run_together(spark, [partial(cut, source, rows) for source, rows in zip(job.sources, tables, strict=True)])
     for number in range(deliveries):
-        due = [folder for folder in folders if (folder / f"pending/delivery={number}").exists()]
-        for folder in due:
-            (folder / f"pending/delivery={number}").move_to(folder / f"inbox/{number}")
+        due = [source for source in job.sources if (pending / f"{source}/delivery={number}").exists()]
+        for source in due:
+            (pending / f"{source}/delivery={number}").move_to(inbox / f"{source}/{number}")
         if due:
-            job.catch_up(*streams)
+            job.run(str(inbox))

@@ -1,6 +1,8 @@
 """Running totals over the payment stream: per payment method, per day and state, and per customer.
 
-No payment is too late to count, so these jobs use no watermark and accept rows in any order.
+No payment is too late to count, so these jobs use no watermark and accept rows in any order. Where payments meet
+their orders, they do so batch by batch, after being summed per order: a join in the stream itself would send all
+payments of one order to one task.
 """
 
 from __future__ import annotations
@@ -10,17 +12,16 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import preference
 from tenderlake.functions.money import TOTAL, as_doubles, sums, total
-from tenderlake.functions.periods import month_of
 from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments, dated_orders, orders_with_dates, with_customers
 from tenderlake.marts.payments import method_totals
 from tenderlake.marts.rollup import PERSON, order_spend, order_spend_by_type, spend_measures
 from tenderlake.sinks.folders import replace_folder
-from tenderlake.sinks.incremental import BatchTable, PartitionedTable
-from tenderlake.sinks.scratch import new_run_folder
+from tenderlake.sinks.incremental import BatchTable, KeyedTable
+from tenderlake.sinks.scratch import materialize_bucketed, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.storage import StoragePath
-from tenderlake.streaming.job import GRACE_DAYS, PAYMENT_STREAM, StreamJob
+from tenderlake.streaming.job import GRACE_DAYS, StreamJob
 from tenderlake.streaming.replay import replay
 
 
@@ -49,22 +50,22 @@ class PaymentMethodTotals(StreamJob):
 
 
 class DailyStateRevenue(StreamJob):
-    """Payments per day of purchase and state. A late payment restates its day, rewriting only that day's month.
+    """Payments per day of purchase and state. A late payment restates its day, and only changed days are written.
 
-    Orders and customers are taken from ``raw`` once, when the job is created.
+    Orders and customers are taken from ``raw`` once, when the job is created, and no batch shuffles them again.
     """
 
-    _KEYS = ("order_purchase_month", "order_purchase_date", "customer_state")
+    _KEYS = ("order_purchase_date", "customer_state")
     _SCHEMA = (
         f"order_purchase_date date, customer_state string, payments bigint, total_payment_value {TOTAL}, "
-        "late_payments bigint, order_purchase_month string"
+        "late_payments bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
         super().__init__(spark, folder)
-        self._days = PartitionedTable(spark, f"{folder}/daily_state_revenue", self._SCHEMA, "order_purchase_month")
+        self._days = KeyedTable(spark, f"{folder}/daily_state_revenue", self._SCHEMA, self._KEYS)
         orders = with_customers(dated_orders(raw["orders"]), raw).where(non_empty("customer_state"))
-        self._orders = self.work_table("orders", orders.select("order_id", "order_purchase_date", "customer_state"))
+        self._orders = materialize_bucketed(orders.select("order_id", *self._KEYS), "order_id")
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         return booked_payments(payments, "load_date").drop("payment_sequential", "payment_type", "installment_group")
@@ -74,57 +75,51 @@ class DailyStateRevenue(StreamJob):
         increments = (
             order_spend(batch, ["load_date"])
             .join(self._orders, "order_id")
-            .groupBy("order_purchase_date", "customer_state")
+            .groupBy(*self._KEYS)
             .agg(*sums("payments", "total_payment_value"), total("payments", where=late).alias("late_payments"))
-            .withColumn("order_purchase_month", month_of("order_purchase_date"))
         )
-        self._days.merge(self.work_table("increments", increments), self._KEYS, self._add_up, str(batch_id))
+        self._days.merge(self.work_table("increments", increments), self._add_up, batch_id)
 
     def _add_up(self, days: DataFrame) -> DataFrame:
         return days.groupBy(*self._KEYS).agg(*sums("payments", "total_payment_value", "late_payments"))
 
     def read(self) -> DataFrame:
-        return as_doubles(self._days.read().drop("order_purchase_month"))
+        return as_doubles(self._days.read())
 
 
 class CustomerValue(StreamJob):
     """Each person's spending, orders, preferred payment type and last purchase.
 
     The stored table has a row per person and payment type, which is all that a later batch needs. A second table
-    lists the orders counted so far, so an order paid across batches counts once and no row grows with a person's
+    lists the orders paid so far, so an order paid across batches counts once and no row grows with a person's
     orders. Orders and customers are taken from ``raw`` once, when the job is created.
     """
 
-    _KEYS = ("bucket", PERSON, "payment_type")
+    _KEYS = (PERSON, "payment_type")
     _SCHEMA = (
         f"{PERSON} string, payment_type string, payments bigint, total_orders bigint, total_payment_value {TOTAL}, "
-        "max_installments int, last_purchase_date date, bucket int"
+        "max_installments int, last_purchase_date date"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, raw: RawTables, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
         super().__init__(spark, folder)
-        self._bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets)).cast("int")
-        self._customers = PartitionedTable(spark, f"{folder}/customer_spend", self._SCHEMA, "bucket")
-        self._counted = BatchTable(spark, f"{folder}/counted_orders", "order_id string")
+        self._customers = KeyedTable(spark, f"{folder}/customer_spend", self._SCHEMA, self._KEYS)
+        self._paid_orders = BatchTable(spark, f"{folder}/paid_orders", f"order_id string, {self._SCHEMA}")
         orders = with_customers(orders_with_dates(raw["orders"]), raw).where(non_empty(PERSON))
-        self._orders = self.work_table("orders", orders.select("order_id", PERSON, "order_purchase_date"))
+        purchased = F.col("order_purchase_date").alias("last_purchase_date")
+        self._orders = materialize_bucketed(orders.select("order_id", PERSON, purchased), "order_id")
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         return booked_payments(payments).select("order_id", "payment_type", "payment_installments", "payment_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counted_before = self._counted.read().where(F.col("batch_id") < batch_id)
-        orders = order_spend_by_type(batch).join(self._orders, "order_id").join(counted_before, "order_id", "left")
-        filed = orders.withColumns(
-            {
-                "total_orders": F.when(F.isnull("batch_id"), F.col("total_orders")).otherwise(0),
-                "last_purchase_date": F.col("order_purchase_date"),
-                "bucket": self._bucket,
-            }
-        )
-        increments = self.work_table("increments", filed.drop("batch_id", "order_purchase_date"))
-        self._counted.append(increments.where("total_orders = 1"), batch_id)
-        self._customers.merge(increments.drop("order_id"), self._KEYS, self._add_up, str(batch_id))
+        paid = self._paid_orders.append(order_spend_by_type(batch).join(self._orders, "order_id"), batch_id)
+        # Cut down to this batch's orders first, the earlier batches are only scanned as long as this one is small.
+        earlier = self._paid_orders.read().where(F.col("batch_id") < batch_id).join(paid, "order_id", "left_semi")
+        counted = earlier.select("order_id").distinct().withColumn("counted", F.lit(True))
+        new_orders = F.when(F.col("counted"), 0).otherwise(F.col("total_orders"))
+        increments = paid.join(counted, "order_id", "left").withColumn("total_orders", new_orders)
+        self._customers.merge(self._add_up(increments), self._add_up, batch_id)
 
     @staticmethod
     def _measures() -> list[Column]:
@@ -141,23 +136,23 @@ class CustomerValue(StreamJob):
 
 
 def stream_payment_method_totals(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the landed payments through :class:`PaymentMethodTotals` and return the final summary."""
+    """Stream the landed payments into running totals per payment method and return the final summary."""
     job = PaymentMethodTotals(spark, output_dir or new_run_folder(spark, "payment_method_totals"))
-    replay(job, (open_lake(spark, lake_dir)["order_payments"], PAYMENT_STREAM))
+    replay(job, open_lake(spark, lake_dir)["order_payments"])
     return job.read()
 
 
 def stream_daily_state_revenue(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the landed payments through :class:`DailyStateRevenue` and return the final days."""
+    """Stream the landed payments into totals per day of purchase and state and return the final days."""
     raw = open_lake(spark, lake_dir)
     job = DailyStateRevenue(spark, output_dir or new_run_folder(spark, "daily_state_revenue"), raw)
-    replay(job, (raw["order_payments"], PAYMENT_STREAM))
+    replay(job, raw["order_payments"])
     return job.read()
 
 
 def stream_customer_value(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the landed payments through :class:`CustomerValue` and return the final figures per person."""
+    """Stream the landed payments into each person's spending and return the final figures."""
     raw = open_lake(spark, lake_dir)
     job = CustomerValue(spark, output_dir or new_run_folder(spark, "customer_value"), raw)
-    replay(job, (raw["order_payments"], PAYMENT_STREAM))
+    replay(job, raw["order_payments"])
     return job.read()

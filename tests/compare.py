@@ -30,14 +30,17 @@ def defined(name: str, lake_dir: str, loaded_before: datetime.date | None = None
     return run_sql(definition(name), lake_dir, loaded_before)
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    return (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
+
+
 def tuples(rows: DataFrame | pa.Table | Sequence[tuple]) -> list[tuple]:
     """Plain rows, with instants as naive UTC times."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if not isinstance(rows, pa.Table):
         return [tuple(row) for row in rows]
-    naive = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in rows.columns]
-    return list(zip(*(column.to_pylist() for column in naive)))
+    return list(zip(*map(_values, rows.columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
