@@ -62,7 +62,9 @@ def header_record(file_text: Column) -> Column:
 def record_blocks(file_text: Column, records_per_block: int) -> Column:
     """Everything after the header, cut between records into blocks. There is always at least one block."""
     body = F.regexp_replace(file_text, _HEADER, "")
-    return F.regexp_extract_all(body, F.lit(rf"(?:{_RECORD}{_RECORD_END}){{1,{records_per_block}}}+"), 0)
+    blocks = F.regexp_extract_all(body, F.lit(rf"(?:{_RECORD}{_RECORD_END}){{1,{records_per_block}}}+"), 0)
+    # A file has no more records than bytes, so a short one need not be searched.
+    return F.when(F.octet_length(file_text) <= records_per_block, F.array(body)).otherwise(blocks)
 
 
 def split_records(block: Column) -> Column:

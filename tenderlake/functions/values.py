@@ -16,6 +16,7 @@ AMOUNT = "decimal(18,2)"
 
 _DIGITS = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *{_DIGITS} *\z"
+_WITH_WHOLE_PART = r"\A *[+-]?[0-9]++(?:\.[0-9]*+)? *\z"
 _ANY_NUMBER = rf"\A *{_DIGITS}(?:[eE][+-]?[0-9]++)? *\z"
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -59,9 +60,11 @@ def read_amount(column: str) -> Column:
 def read_int(column: str) -> Column:
     """A number cut toward zero, so ``2.7`` is 2. Values beyond signed 32 bits are out of range."""
     value = _string(column)
-    cut = whole_quotient(_read_decimal(column, "decimal(38,27)"), 1)
-    plain = value.rlike(r"\A-?[0-9]++(?:\.[0-9]*+)?\z")
-    return F.when(plain, F.substring_index(value, ".", 1).try_cast("int")).otherwise(cut.try_cast("int"))
+    return (
+        F.when(value.rlike(_WITH_WHOLE_PART), F.substring_index(value, ".", 1).try_cast("int"))
+        .when(value.rlike(_PLAIN_NUMBER), 0)
+        .otherwise(whole_quotient(_read_decimal(column, "decimal(38,27)"), 1).try_cast("int"))
+    )
 
 
 def read_time(column: str) -> Column:

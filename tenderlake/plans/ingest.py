@@ -19,8 +19,16 @@ from tenderlake.operators.joins import union_all
 from tenderlake.session import small_frame
 from tenderlake.sinks.folders import replace_folder
 from tenderlake.sinks.landing import land
-from tenderlake.sinks.scratch import new_run_folder, new_transient_folder
-from tenderlake.sources.csv_drops import FILE_KEY, accepted_files, delivery_status, file_label, parse_files, read_drops
+from tenderlake.sinks.scratch import materialize, new_run_folder, new_transient_folder
+from tenderlake.sources.csv_drops import (
+    FILE_KEY,
+    accepted_files,
+    cut_into_blocks,
+    delivery_status,
+    file_label,
+    parse_blocks,
+    read_drops,
+)
 from tenderlake.sources.csv_folder import find_exports, parse_exports
 from tenderlake.sources.lake import raw_table_path, read_table
 from tenderlake.sources.manifest import KNOWN_TABLES, export_name
@@ -43,20 +51,17 @@ def land_folder(
 
 
 def stage_files(files: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse delivered files in one pass. Returns their summaries and their records, ready to be landed."""
-    measured = parse_files(files).withColumns(
-        {
-            "table_name": F.substring_index("file_name", ".", 1),
-            "width": F.size("fields"),
-            "nulls": F.size("columns") - csv.count_values("fields"),
-        }
-    )
-    records = replace_folder(measured, f"{work_dir}/records", ["table_name"])
-    is_record = F.col("width") > 0
+    """The summaries and the records of delivered files, ready to be landed.
+
+    The files are decoded once and set down by table, so that each table's write reads only its own blocks.
+    """
+    blocks = cut_into_blocks(files).withColumn("table_name", F.substring_index("file_name", ".", 1))
+    records = parse_blocks(replace_folder(blocks, f"{work_dir}/blocks", ["table_name"]))
+    is_record = ~F.col("blank")
     summaries = records.groupBy(*FILE_KEY, "table_name", "encoding", "columns").agg(
         F.count_if(is_record).alias("row_count"),
-        total("nulls", where=is_record).alias("null_count"),
-        F.max("width").alias("width"),
+        total(F.size("columns") - csv.count_values("fields"), where=is_record).alias("null_count"),
+        F.max(F.size("fields")).alias("width"),
         F.bool_and("complete").alias("complete"),
     )
     return replace_folder(summaries, f"{work_dir}/files").withColumn("file", file_label()), records.where(is_record)
@@ -89,11 +94,12 @@ def land_drops(
     What each drop lacked is kept in the lake's folder ``delivery_report``. A table from an earlier run for which no
     complete drop has a file is emptied.
     """
-    status = replace_folder(delivery_status(drops), f"{lake_dir}/delivery_report")
+    status = materialize(delivery_status(drops))
     report_deliveries(status)
     accepted = drops.join(accepted_files(status), list(FILE_KEY), "left_semi")
     files, records = stage_files(accepted, new_transient_folder(drops.sparkSession))
     saved = land(files, records, partial(raw_table_path, lake_dir), at_least=at_least, load_date=load_date)
+    replace_folder(status, f"{lake_dir}/delivery_report")
     for table in set(KNOWN_TABLES) - set(saved):
         _empty_table(drops.sparkSession, raw_table_path(lake_dir, table))
     column_names = F.array_join("columns", ",").alias("column_names")
@@ -129,8 +135,9 @@ def ingest_csv_drops(spark: SparkSession, drops_dir: str, lake_dir: str | None =
 
 def csv_review_records(spark: SparkSession, drops_dir: str) -> DataFrame:
     """The records of every delivered review file, landed or not, with their free text intact."""
-    records = parse_files(read_drops(spark, drops_dir).where(F.col("file_name") == export_name("order_reviews")))
+    files = read_drops(spark, drops_dir).where(F.col("file_name") == export_name("order_reviews"))
+    records = parse_blocks(cut_into_blocks(files))
     defect = csv.defect(F.col("columns"), F.col("complete"), F.size("fields"))
     failure = F.raise_error(F.concat_ws(" ", file_label(), defect))
-    is_record = F.when(F.isnull(defect), F.size("fields") > 0).otherwise(failure)
+    is_record = F.when(F.isnull(defect), ~F.col("blank")).otherwise(failure)
     return csv.select_fields(records.where(is_record), REVIEW_COLUMNS, "drop_id")

@@ -64,24 +64,30 @@ def decode_files(files: DataFrame) -> DataFrame:
     return with_header.withColumn("names", csv.header_names(F.col("header")))
 
 
-def parse_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
-    """One row per record: its file's ``columns``, its written ``fields`` and whether its quotes are ``complete``.
+def cut_into_blocks(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
+    """One row per ``block`` of records, with its file's ``columns`` and whether the header's quotes are ``complete``.
 
-    Empty lines come out without fields, and every file has at least one row. The task that holds a file only finds
-    the record boundaries; the blocks are then spread over the cluster, so a large file or drop has no straggler.
+    Every file has a block at ``position`` 0. The task that holds a file only finds the record boundaries; the blocks
+    are then spread over the cluster, so a large file or drop has no straggler.
     """
-    described = decode_files(files).select(
-        *FILE_KEY,
-        "encoding",
-        csv.normalise_names(F.col("names")).alias("columns"),
-        csv.is_complete(F.col("header")).alias("complete"),
-        "text",
+    described = decode_files(files).withColumns(
+        {"columns": csv.normalise_names(F.col("names")), "complete": csv.is_complete(F.col("header"))}
     )
-    about = [*FILE_KEY, "encoding", "columns", "complete"]
-    cut = F.posexplode(csv.record_blocks(F.col("text"), records_per_block)).alias("position", "block")
-    blocks = described.select(*about, cut).repartition(*FILE_KEY, "position")
-    lines = blocks.select(*about, F.explode(csv.split_records(F.col("block"))).alias("record"))
+    blocks = F.posexplode(csv.record_blocks(F.col("text"), records_per_block)).alias("position", "block")
+    return described.select(*FILE_KEY, "encoding", "columns", "complete", blocks).repartition(*FILE_KEY, "position")
+
+
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per record, with its written ``fields`` and whether its quotes are ``complete``.
+
+    Empty lines come out as ``blank`` rows without fields, so every block gives at least one row.
+    """
     record = F.col("record")
+    lines = blocks.withColumn("record", F.explode(csv.split_records(F.col("block")))).drop("block")
     records = lines.withColumn("record", csv.without_carriage_return(record))
-    parsed = {"fields": csv.split_fields(record), "complete": F.col("complete") & csv.is_complete(record)}
+    parsed = {
+        "blank": record == "",
+        "fields": csv.split_fields(record),
+        "complete": F.col("complete") & csv.is_complete(record),
+    }
     return records.withColumns(parsed).drop("record")

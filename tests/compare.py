@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tenderlake.definitions import definition
 
 
-def run_sql(statement: str, lake_dir: str, loaded_before: datetime.date | None = None) -> pa.Table:
+def run_sql(statement: str, lake_dir: str, loaded_before: datetime.date | str | None = None) -> pa.Table:
     """Evaluate a statement over the tables of a lake, optionally as the lake was on an earlier day."""
     connection = duckdb.connect()
     for path in Path(lake_dir).glob("*.parquet"):
@@ -25,7 +25,7 @@ def run_sql(statement: str, lake_dir: str, loaded_before: datetime.date | None =
     return pa.table(connection.sql(statement))
 
 
-def defined(name: str, lake_dir: str, loaded_before: datetime.date | None = None) -> pa.Table:
+def defined(name: str, lake_dir: str, loaded_before: datetime.date | str | None = None) -> pa.Table:
     """The rows of a SQL definition."""
     return run_sql(definition(name), lake_dir, loaded_before)
 
