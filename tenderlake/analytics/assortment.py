@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.money import as_doubles, ratio, sums, total
+from tenderlake.functions.money import as_doubles, sums, total
 from tenderlake.functions.values import amount, non_empty, read_int, text
 from tenderlake.marts.cleaning import order_accounts, smallest_name, unique_customers
 from tenderlake.marts.customers import high_value_persons, segmented_addresses
@@ -20,14 +20,13 @@ def products_bought_together(spark: SparkSession, lake_dir: str, min_orders: int
     """Pairs of products that share at least ``min_orders`` orders. A lift above 1 means more often than by chance."""
     items = open_lake(spark, lake_dir)["order_items"].where(non_empty("order_id") & non_empty("product_id"))
     memberships = materialize(items.select(text("order_id"), text("product_id")).distinct().toDF("basket", "item"))
-    all_orders = memberships.agg(F.count_distinct("basket")).scalar()
     return frequent_pairs(memberships, min_orders).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("together").alias("orders_together"),
         F.col("baskets_a").alias("orders_a"),
         F.col("baskets_b").alias("orders_b"),
-        (ratio("together", "baskets_a") * ratio(all_orders, "baskets_b")).alias("lift"),
+        "lift",
     )
 
 

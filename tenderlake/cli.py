@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.catalog import QUERIES, TOPICS, Query
 from tenderlake.errors import TenderlakeError, UsageError
+from tenderlake.marts.build import read_marts
 from tenderlake.plans.customer_updates import MergedCustomerMart
 from tenderlake.plans.ingest import land_drops, land_folder
 from tenderlake.plans.latest_orders import LatestOrders
@@ -24,9 +25,10 @@ from tenderlake.plans.refresh import (
     refresh_from_folder,
     validate,
 )
+from tenderlake.reports.stored import reports_on
 from tenderlake.session import build_session, small_frame
 from tenderlake.settings import ENV_PREFIX, Settings
-from tenderlake.sinks.warehouse import quoted
+from tenderlake.sinks.database import quoted
 from tenderlake.sources.csv_drops import read_drops
 from tenderlake.sources.lake import open_lake
 from tenderlake.streaming.alerts import HighValueAlerts, UnmatchedPayments
@@ -92,6 +94,14 @@ def _sql(spark: SparkSession, settings: Settings, arguments: Namespace) -> DataF
     return spark.sql(arguments.statement)
 
 
+def _report(spark: SparkSession, settings: Settings, arguments: Namespace) -> DataFrame:
+    """Answer one of the dashboard's reports from the stored marts."""
+    reports = reports_on(read_marts(spark, settings.require("marts_dir").marts_dir))
+    if arguments.name not in reports:
+        raise UsageError(f"The marts cannot answer {arguments.name}, only: {', '.join(reports)}")
+    return reports[arguments.name]()
+
+
 def _query_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """Typed keyword arguments from ``name=value`` texts."""
     optional = list(inspect.signature(query).parameters.values())[2:]
@@ -108,7 +118,7 @@ def _query_parameters(query: Query, assignments: Sequence[str]) -> dict[str, obj
 
 
 def _query(spark: SparkSession, settings: Settings, arguments: Namespace) -> DataFrame:
-    """Run a query by name. The command `list` shows them all."""
+    """Run a query on the raw lake by name. The command `list` shows them all."""
     if arguments.name not in QUERIES:
         raise UsageError(f"There is no query {arguments.name}")
     query = QUERIES[arguments.name]
@@ -162,12 +172,13 @@ def _parser() -> ArgumentParser:
         return added
 
     ingest, refresh = add("ingest", _ingest), add("refresh", _refresh)
-    ingest.add_argument("--load-date", type=datetime.date.fromisoformat, help="stamp this day on every landed row")
+    ingest.add_argument("--load-date", type=datetime.date.fromisoformat, help="add the rows as the load of this day")
     for landing in (ingest, refresh):
         landing.add_argument("--drops", action="store_true", help="read the table of files csv_drops.parquet")
     add("build", _build)
     add("validate", _validate)
     add("sql", _sql).add_argument("statement")
+    add("report", _report).add_argument("name")
 
     query = add("query", _query)
     query.add_argument("name")

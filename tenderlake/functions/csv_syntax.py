@@ -11,6 +11,7 @@ quantifiers below are possessive, so matching takes linear time and constant sta
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,7 +129,10 @@ def normalise_names(names: Column) -> Column:
     """Header names trimmed and lower-cased, with ``_`` for each space or hyphen."""
 
     def normalise(name: Column) -> Column:
-        return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " -", "__")
+        # Spark's lower() takes seconds to load its Unicode tables in each executor, so ASCII names do without it.
+        folded = F.when(F.octet_length(name) > F.length(name), F.lower(name)).otherwise(name)
+        trimmed = F.regexp_replace(folded, r"(?U)\A\s+|\s+\z", "")
+        return F.translate(trimmed, f" -{ascii_uppercase}", f"__{ascii_lowercase}")
 
     return F.transform(names, normalise)
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.errors import MissingInputError
 from tenderlake.functions.values import AMOUNT
 from tenderlake.marts.customers import ADDRESS, address_profiles, customer_rows, segmented
 from tenderlake.marts.payments import order_payment_rows, payment_method_rows, payment_threshold
@@ -17,6 +18,7 @@ from tenderlake.session import run_together
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import RawTables
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
+from tenderlake.sources.storage import StoragePath
 
 # A double has 15 reliable digits, so the published amounts tell their exact cents up to this size.
 _LARGEST_EXACT_DOUBLE = 1e13
@@ -30,6 +32,11 @@ def _in_exact_cents(stored: DataFrame, computed: DataFrame) -> DataFrame:
     return stored.withColumn("payment_value", value.cast(AMOUNT))
 
 
+def _success_marker(spark: SparkSession, marts_dir: str, mart: Mart) -> StoragePath:
+    """The customary sign of a complete folder. Not every cluster has Spark write it."""
+    return StoragePath(spark, f"{marts_dir}/{mart.name}/_SUCCESS")
+
+
 def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str = "exact") -> None:
     """Replace the folder of each mart.
 
@@ -39,7 +46,9 @@ def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str
     raw.require(MART_INPUT_COLUMNS)
 
     def write(mart: Mart, rows: DataFrame) -> DataFrame:
-        return store(mart.conform(rows), mart.name, marts_dir)
+        stored = store(mart.conform(rows), mart.name, marts_dir)
+        _success_marker(spark, marts_dir, mart).write_text("")
+        return stored
 
     threshold = payment_threshold(raw, method).value
     joined = order_payment_rows(raw, threshold)
@@ -54,5 +63,8 @@ def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str
 
 
 def read_marts(spark: SparkSession, marts_dir: str) -> dict[Mart, DataFrame]:
-    """The stored rows of each mart."""
+    """The stored rows of each mart. Fails, naming them, if marts are absent or were left unfinished."""
+    absent = [mart.name for mart in MARTS if not _success_marker(spark, marts_dir, mart).exists()]
+    if absent:
+        raise MissingInputError(f"{marts_dir} has no complete {', '.join(absent)}")
     return {mart: spark.read.schema(mart.ddl).parquet(f"{marts_dir}/{mart.name}") for mart in MARTS}

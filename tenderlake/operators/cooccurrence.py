@@ -1,33 +1,47 @@
 """Exact counts of the items that share several baskets, also when a basket is enormous.
 
-A pair that shares n baskets must share one besides the n - 1 largest of either item (the prefix filter of
-Chaudhuri et al., ICDE 2006). Those largest baskets are therefore never paired up; they are only probed for pairs
-that were found elsewhere. Items in fewer than n baskets are left out from the start.
+A small basket holds a bounded number of pairs, which are counted where they arise. For the large ones, a pair that
+shares n baskets must share one besides the n - 1 largest of either item (the prefix filter of Chaudhuri et al., ICDE
+2006). Those largest baskets are therefore never paired up; they are only probed for pairs that were found elsewhere.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.functions.money import ratio
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.selection import top_per_group
+from tenderlake.session import run_together
 from tenderlake.sinks.scratch import materialize
 
 TILE_SIZE = 64
 
 
-def _pair_counts(members: DataFrame, tile_size: int) -> DataFrame:
-    """Count pairs tile by tile, so that no row holds a whole basket and no task pairs one up alone."""
+def _whole_baskets(members: DataFrame) -> DataFrame:
+    """Small baskets, each as a single tile that is paired with itself."""
+    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    return baskets.selectExpr("items", "items AS others", "false AS apart")
+
+
+def _tile_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """Large baskets as pairs of tiles, so that no row holds a whole basket and no task pairs one up alone."""
     tiles = F.ceil(F.col("size") / tile_size)
     tiled = members.groupBy("basket", tiles.alias("tiles"), F.pmod(F.xxhash64("item"), tiles).alias("tile")).agg(
         F.collect_list("item").alias("items")
     )
     own = tiled.withColumn("partner", F.explode(F.sequence("tile", F.col("tiles") - 1)))
     partners = tiled.select("basket", F.col("tile").alias("partner"), F.col("items").alias("others"))
+    return own.join(partners, ["basket", "partner"]).selectExpr("items", "others", "tile < partner AS apart")
+
+
+def _pair_counts(tile_pairs: DataFrame) -> DataFrame:
+    """Count the pairs between ``items`` and ``others``, which are the same list unless they are ``apart``."""
     pairs = (
-        own.join(partners, ["basket", "partner"])
-        .select((F.col("tile") < F.col("partner")).alias("apart"), "others", F.explode("items").alias("item"))
+        tile_pairs.select("apart", "others", F.explode("items").alias("item"))
         .select("apart", "item", F.explode("others").alias("other"))
         .where("apart OR item < other")
     )
@@ -35,44 +49,52 @@ def _pair_counts(members: DataFrame, tile_size: int) -> DataFrame:
     return keyed.agg(F.count("*").alias("together"))
 
 
-def _for_both_items(pairs: DataFrame, per_item: DataFrame, members: DataFrame) -> DataFrame:
+def _for_both_items(pairs: DataFrame, per_item: DataFrame, memberships: DataFrame) -> DataFrame:
     """Add the columns of a frame keyed by ``item`` for each item of a pair, with the suffixes ``_a`` and ``_b``."""
     for side in "ab":
         key, renamed = f"item_{side}", per_item.toDF(*(f"{column}_{side}" for column in per_item.columns))
-        pairs = lookup(pairs, renamed, key, skew_like=members.withColumnRenamed("item", key))
+        pairs = lookup(pairs, renamed, key, skew_like=memberships.withColumnRenamed("item", key))
     return pairs
 
 
-def _add_held_baskets(counts: DataFrame, held: DataFrame, members: DataFrame, minimum: int) -> DataFrame:
-    """Complete the counts of the pairs that can still reach the minimum by probing the baskets held back."""
+def _candidates(counts: DataFrame, held: DataFrame, memberships: DataFrame, minimum: int) -> DataFrame:
+    """The pairs that can still reach the minimum, with the baskets held back for each of their items."""
+    # An item has fewer than `minimum` baskets held back, which bounds these lists.
     held_lists = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
     both_hold = F.isnotnull("held_a") & F.isnotnull("held_b")
     at_most = F.col("together") + F.when(both_hold, F.least(F.size("held_a"), F.size("held_b"))).otherwise(0)
-    candidates = materialize(_for_both_items(counts, held_lists, members).where(at_most >= minimum))
+    return _for_both_items(counts, held_lists, memberships).where(at_most >= minimum)
+
 
+def _probed(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The candidates' full counts: each basket held back for one item is probed for the other."""
     unproven = F.when(F.array_contains("held_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     probes = candidates.withColumn("basket", F.explode(F.array_union("held_a", "held_b"))).withColumn("item", unproven)
-    found = probes.join(members.where("large"), ["basket", "item"], "left_semi").withColumn("together", F.lit(1))
-    shared = candidates.select(*counts.columns).union(found.select(*counts.columns))
+    found = probes.join(in_large, ["basket", "item"], "left_semi").select("item_a", "item_b", F.lit(1))
+    shared = candidates.select("item_a", "item_b", "together").union(found)
     return shared.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
 
 
 def frequent_pairs(memberships: DataFrame, minimum: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs ``item_a < item_b`` that are ``together`` in at least ``minimum`` baskets.
+    """Pairs ``item_a < item_b`` that are ``together`` in at least ``minimum`` baskets, with their ``lift``.
 
     ``memberships`` holds distinct text ``(basket, item)`` rows and is read more than once. ``baskets_a`` and
     ``baskets_b`` count the baskets of each item alone.
     """
-    per_item = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
-    frequent = materialize(per_item.where(F.col("baskets") >= minimum))
-    members = lookup(memberships, frequent, "item", "left_semi")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = lookup(members, sizes, "basket", "inner", skew_like=memberships)
-    members = materialize(sized).withColumn("large", F.col("size") > tile_size)
-
-    large = members.where("large")
-    held = materialize(top_per_group(large, "item", [F.desc("size"), "basket"], minimum - 1, "rank"))
-    paired = members.where("NOT large").unionByName(large.join(held, ["basket", "item"], "left_anti"))
-
-    counts = _add_held_baskets(_pair_counts(paired, tile_size), held, members, minimum)
-    return _for_both_items(counts.where(F.col("together") >= minimum), frequent, members)
+    per_basket = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    per_item = memberships.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
+    tallies = [partial(materialize, rows) for rows in (per_basket, per_item)]
+    sizes, frequent = run_together(memberships.sparkSession, tallies)
+
+    large = materialize(sizes.where(F.col("size") > tile_size))
+    in_large = lookup(memberships, large, "basket", "inner")
+    in_large = materialize(lookup(in_large, frequent, "item", "left_semi", skew_like=memberships))
+    held = materialize(top_per_group(in_large, "item", [F.desc("size"), "basket"], minimum - 1, "rank"))
+
+    in_small = lookup(memberships, large, "basket", "left_anti")
+    not_held = in_large.join(held, ["basket", "item"], "left_anti")
+    counts = _pair_counts(_whole_baskets(in_small).union(_tile_pairs(not_held, tile_size)))
+    pairs = _probed(materialize(_candidates(counts, held, memberships, minimum)), in_large)
+
+    lift = ratio("together", "baskets_a") * ratio(sizes.agg(F.count("*")).scalar(), "baskets_b")
+    return _for_both_items(pairs.where(F.col("together") >= minimum), frequent, memberships).withColumn("lift", lift)

@@ -1,18 +1,21 @@
 """Landing CSV deliveries in the raw lake.
 
 Every value is landed as the text that was delivered, so ids keep their leading zeros. Typing is left to cleaning.
+A delivery replaces the raw tables. Given a ``load_date``, it replaces only their partition of that day, so that
+daily deliveries add up and later merges read just the new ones.
 """
 
 from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.errors import SchemaMismatchError
 from tenderlake.functions import csv_syntax as csv
 from tenderlake.functions.money import total
 from tenderlake.operators.joins import union_all
@@ -39,6 +42,17 @@ log = logging.getLogger(__name__)
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment", "review_created_at")
 
 
+def _destination(spark: SparkSession, lake_dir: str, load_date: datetime.date | None) -> Callable[[str], str]:
+    """The folder that a delivery replaces, by table."""
+    if load_date is None:
+        return partial(raw_table_path, lake_dir)
+    for table in KNOWN_TABLES:
+        path = StoragePath(spark, raw_table_path(lake_dir, table))
+        if path.exists() and not path.names("load_date=*"):
+            raise SchemaMismatchError(f"{path} is not stored by load date, so a day's load cannot be added to it")
+    return lambda table: f"{raw_table_path(lake_dir, table)}/load_date={load_date}"
+
+
 def land_folder(
     spark: SparkSession, input_dir: str, lake_dir: str, load_date: datetime.date | None = None
 ) -> dict[str, int]:
@@ -46,8 +60,9 @@ def land_folder(
 
     Nothing is read if a required export is missing. The table of an absent optional export is left alone.
     """
-    files, records = parse_exports(spark, find_exports(spark, input_dir))
-    return land(files, records, partial(raw_table_path, lake_dir), load_date=load_date)
+    exports, path_of = find_exports(spark, input_dir), _destination(spark, lake_dir, load_date)
+    files, records = parse_exports(spark, exports)
+    return land(files, records, path_of)
 
 
 def stage_files(files: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,10 +73,11 @@ def stage_files(files: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
     blocks = cut_into_blocks(files).withColumn("table_name", F.substring_index("file_name", ".", 1))
     records = parse_blocks(replace_folder(blocks, f"{work_dir}/blocks", ["table_name"]))
     is_record = ~F.col("blank")
-    summaries = records.groupBy(*FILE_KEY, "table_name", "encoding", "columns").agg(
+    measured = records.withColumns({"width": F.size("fields"), "nulls": F.size("columns") - csv.count_values("fields")})
+    summaries = measured.groupBy(*FILE_KEY, "table_name", "encoding", "columns").agg(
         F.count_if(is_record).alias("row_count"),
-        total(F.size("columns") - csv.count_values("fields"), where=is_record).alias("null_count"),
-        F.max(F.size("fields")).alias("width"),
+        total("nulls", where=is_record).alias("null_count"),
+        F.max("width").alias("width"),
         F.bool_and("complete").alias("complete"),
     )
     return replace_folder(summaries, f"{work_dir}/files").withColumn("file", file_label()), records.where(is_record)
@@ -94,14 +110,14 @@ def land_drops(
     What each drop lacked is kept in the lake's folder ``delivery_report``. A table from an earlier run for which no
     complete drop has a file is emptied.
     """
-    status = materialize(delivery_status(drops))
+    spark = drops.sparkSession
+    path_of, status = _destination(spark, lake_dir, load_date), materialize(delivery_status(drops))
     report_deliveries(status)
-    accepted = drops.join(accepted_files(status), list(FILE_KEY), "left_semi")
-    files, records = stage_files(accepted, new_transient_folder(drops.sparkSession))
-    saved = land(files, records, partial(raw_table_path, lake_dir), at_least=at_least, load_date=load_date)
+    files, records = stage_files(accepted_files(drops, status), new_transient_folder(spark))
+    saved = land(files, records, path_of, at_least)
     replace_folder(status, f"{lake_dir}/delivery_report")
     for table in set(KNOWN_TABLES) - set(saved):
-        _empty_table(drops.sparkSession, raw_table_path(lake_dir, table))
+        _empty_table(spark, path_of(table))
     column_names = F.array_join("columns", ",").alias("column_names")
     return files.select("drop_id", "table_name", "encoding", column_names, "row_count", "null_count")
 
@@ -134,10 +150,13 @@ def ingest_csv_drops(spark: SparkSession, drops_dir: str, lake_dir: str | None =
 
 
 def csv_review_records(spark: SparkSession, drops_dir: str) -> DataFrame:
-    """The records of every delivered review file, landed or not, with their free text intact."""
+    """The records of every delivered review file, landed or not, with their free text intact.
+
+    An empty file has no records. A malformed one fails the query and is named.
+    """
     files = read_drops(spark, drops_dir).where(F.col("file_name") == export_name("order_reviews"))
     records = parse_blocks(cut_into_blocks(files))
     defect = csv.defect(F.col("columns"), F.col("complete"), F.size("fields"))
     failure = F.raise_error(F.concat_ws(" ", file_label(), defect))
-    is_record = F.when(F.isnull(defect), ~F.col("blank")).otherwise(failure)
+    is_record = F.when(F.isnull(defect) | (F.size("columns") == 0), ~F.col("blank")).otherwise(failure)
     return csv.select_fields(records.where(is_record), REVIEW_COLUMNS, "drop_id")

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import datetime
 import logging
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
-from tenderlake.functions.labels import high_value_flag
+from tenderlake.functions.labels import UNKNOWN, high_value_flag
 from tenderlake.functions.money import as_doubles, exact, total
-from tenderlake.functions.values import text
+from tenderlake.functions.periods import month_of, utc_date
+from tenderlake.functions.values import read_time, text
+from tenderlake.marts.cleaning import typed_customers, unique_customers
+from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.payments import order_payment_rows, payment_threshold
 from tenderlake.marts.schemas import ORDER_PAYMENTS
-from tenderlake.operators.joins import lookup, union_all, with_key_in, without_key_in
+from tenderlake.operators.joins import lookup, union_all, with_key_in
 from tenderlake.session import run_together
 from tenderlake.sinks.incremental import PartitionedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
@@ -28,9 +32,17 @@ _MONTH, _FLAG = "order_purchase_month", "high_value_order_flag"
 _KEYED_BY_ORDER = ("order_payments", "orders", "order_items")
 
 
-def _affected_orders(stored: DataFrame, later: RawTables) -> DataFrame:
-    """The orders that a later row names, directly or through their account."""
-    readdressed = with_key_in(stored, later["customers"].select(text("customer_id")), "customer_id")
+def _mart_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
+    return ORDER_PAYMENTS.conform(order_payment_rows(raw, threshold))
+
+
+def _affected_orders(stored: DataFrame, raw: RawTables, later: RawTables) -> DataFrame:
+    """The orders that a later row names, and those whose account it gives another person or address."""
+    exported_again = with_key_in(typed_customers(raw["customers"]), typed_customers(later["customers"]), "customer_id")
+    accounts = unique_customers(exported_again).select("customer_id", F.struct(*ADDRESS).alias("address"))
+    readdressed = lookup(stored, materialize(accounts), "customer_id", "inner").where(
+        F.col("address") != F.struct(*ADDRESS)
+    )
     naming = [readdressed, *(later[table] for table in _KEYED_BY_ORDER)]
     return union_all(rows.select(text("order_id")) for rows in naming).distinct()
 
@@ -64,33 +76,43 @@ class MonthlyPaymentMart:
 
     def initialise(self, raw: RawTables) -> None:
         """Store the first state, from all rows in the lake. Whatever the mart held before is replaced."""
-        self._table.overwrite(ORDER_PAYMENTS.conform(order_payment_rows(raw, payment_threshold(raw).value)))
+        self._table.overwrite(_mart_rows(raw, payment_threshold(raw).value))
 
     def update(self, raw: RawTables, since: datetime.date) -> DataFrame:
         """Apply the rows loaded on or after ``since`` and return ``rows_replaced`` for each month that changed.
 
-        Only affected orders are joined again. All other rows just have their flag checked against the new
-        threshold. Months without a real change are not rewritten, so applying the same rows twice writes nothing.
+        Only affected orders are joined again, and only the months that can hold them are shuffled. All other rows
+        just have their flag checked against the new threshold. Months without a real change are not rewritten, so
+        applying the same rows twice writes nothing.
         """
         if not self._table.exists():
             raise MissingInputError(f"There is no first state of {ORDER_PAYMENTS.name} to update")
-        self._table.finish_pending()
-        stored, threshold = self.read(), payment_threshold(raw).value
-        affected = materialize(_affected_orders(stored, raw.loaded_since(since)))
-        rebuilt = materialize(ORDER_PAYMENTS.conform(order_payment_rows(_narrowed(raw, affected), threshold)))
+        threshold = payment_threshold(raw).value
+        if in_doubt := self._table.in_doubt():
+            log.warning("Restoring %s from the raw lake after a stopped update", ", ".join(in_doubt))
+            self._table.replace_partitions(in_doubt, self._table.clustered(_mart_rows(raw, threshold)))
+
+        affected = materialize(_affected_orders(self.read(), raw, raw.loaded_since(since)))
+        narrowed = _narrowed(raw, affected)
+        rebuilt = materialize(_mart_rows(narrowed, threshold))
+        stored = self._marked(affected, narrowed["orders"])
 
         flag = high_value_flag(float(threshold))
-        marked = lookup(stored, affected.withColumn("affected", F.lit(True)), "order_id")
-        outdated = marked.where(F.col("affected") | (F.col(_FLAG) != flag)).drop("affected")
+        outdated = stored.where(F.col("affected") | (F.col(_FLAG) != flag)).drop("affected")
         changes = materialize(_monthly_differences(outdated, rebuilt))
-
-        months = self._table.partitions_of(changes)
-        if months:
-            others = without_key_in(stored.where(F.col(_MONTH).isin(months)), affected, "order_id")
-            self._table.replace_partitions(months, others.withColumn(_FLAG, flag).unionByName(rebuilt))
+        if months := self._table.partitions_of(changes):
+            others = stored.where(F.isnull("affected")).drop("affected").withColumn(_FLAG, flag)
+            self._table.replace_partitions(months, others.unionByName(self._table.clustered(rebuilt)))
         log.info("Rewrote %d month(s) of %s: %s", len(months), ORDER_PAYMENTS.name, ", ".join(months))
         return changes
 
+    def _marked(self, orders: DataFrame, their_exports: DataFrame) -> DataFrame:
+        """All stored rows, with ``affected`` true for some orders. They can lie only in the months of their exports."""
+        exported = their_exports.select(month_of(utc_date(read_time("order_purchase_timestamp"))).alias(_MONTH))
+        stored, may_hold = self.read(), F.col(_MONTH).isin([*self._table.partitions_of(exported), UNKNOWN])
+        searched = lookup(stored.where(may_hold), orders.withColumn("affected", F.lit(True)), "order_id")
+        return union_all([self._table.clustered(searched), stored.where(~may_hold)])
+
 
 def order_mart_incremental_refresh(
     spark: SparkSession,

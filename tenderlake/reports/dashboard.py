@@ -24,9 +24,8 @@ from tenderlake.reports.regions import cities_chart, states_chart
 from tenderlake.reports.segments import segment_chart
 from tenderlake.session import run_together
 from tenderlake.settings import Settings, resolve_settings
-from tenderlake.sinks.warehouse import create_database, quoted
+from tenderlake.sinks.database import Database
 from tenderlake.sources.lake import open_lake
-from tenderlake.sources.storage import StoragePath
 
 ALL = "all"
 
@@ -57,27 +56,12 @@ CHARTS = (
 )
 
 
-class DashboardTables:
+def dashboard_database(spark: SparkSession, settings: Settings) -> Database:
     """The catalog database ``<database>_dashboard``.
 
     It is apart from the warehouse because charts cover every mart row, including those the warehouse quarantines.
     """
-
-    def __init__(self, spark: SparkSession, settings: Settings):
-        self._spark = spark
-        self.database = f"{settings.database}_dashboard"
-        self._folder = StoragePath(spark, settings.warehouse_dir) / self.database
-        create_database(spark, self.database, self._folder)
-
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
-        return self._spark.table(quoted(self.database, name))
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return the stored rows."""
-        location = (self._folder / name).uri()
-        rows.write.saveAsTable(quoted(self.database, name), format="parquet", mode="overwrite", path=location)
-        return self.read(name)
+    return Database(spark, f"{settings.database}_dashboard", settings.warehouse_dir)
 
 
 def chart_points(read_mart: Callable[[str], DataFrame]) -> DataFrame:
@@ -97,7 +81,7 @@ def chart_points(read_mart: Callable[[str], DataFrame]) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, lake_dir: str, settings: Settings | None = None) -> DataFrame:
     """Store the three summary marts and then the five charts drawn from them, so all charts show one state."""
     settings = resolve_settings(spark, settings)
-    raw, tables, method = open_lake(spark, lake_dir), DashboardTables(spark, settings), settings.threshold_method
+    raw, tables, method = open_lake(spark, lake_dir), dashboard_database(spark, settings), settings.threshold_method
     threshold, addresses = run_together(
         spark, [partial(payment_threshold, raw, method), partial(segmented_profiles, raw, method)]
     )
@@ -134,4 +118,4 @@ def payment_cube(spark: SparkSession, lake_dir: str, settings: Settings | None =
     cells = persons.groupBy(*dimensions).agg(*sums(*measures), F.count_if(non_empty(PERSON)).alias("total_customers"))
     level = sum(F.isnull(dimension).cast("int") * weight for dimension, weight in dimensions.items())
     cube = cells.select(level.alias("rollup_level"), "*").fillna(ALL)
-    return DashboardTables(spark, resolve_settings(spark, settings)).replace("payment_cube", as_doubles(cube))
+    return dashboard_database(spark, resolve_settings(spark, settings)).replace("payment_cube", as_doubles(cube))

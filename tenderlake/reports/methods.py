@@ -29,6 +29,19 @@ def installment_chart(methods: DataFrame) -> DataFrame:
     return by_group.orderBy(F.desc("avg_payment_value"), "installment_group")
 
 
+def average_chart(payments: DataFrame) -> DataFrame:
+    """Payment types by their mean payment, from booked payments."""
+    by_type = payments.groupBy("payment_type").agg(*payment_measures())
+    return by_type.select("payment_type", "avg_payment_value").orderBy(F.desc("avg_payment_value"), "payment_type")
+
+
+def card_chart(payments: DataFrame) -> DataFrame:
+    """Card payments per installment group, from booked payments with their high-value flag."""
+    rate = F.avg("high_value_order_flag").alias("high_value_rate")
+    groups = payments.where(paid_by_card()).groupBy("installment_group").agg(*payment_measures(), rate)
+    return as_doubles(groups.orderBy("installment_group"))
+
+
 def revenue_by_payment_type(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Payment types ranked by the total value paid with them."""
     return revenue_chart(_payments(spark, lake_dir).withColumnRenamed("payment_value", "total_payment_value"))
@@ -36,8 +49,7 @@ def revenue_by_payment_type(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def avg_value_by_payment_type(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Payment types ranked by their mean payment."""
-    by_type = _payments(spark, lake_dir).groupBy("payment_type").agg(*payment_measures())
-    return by_type.select("payment_type", "avg_payment_value").orderBy(F.desc("avg_payment_value"), "payment_type")
+    return average_chart(_payments(spark, lake_dir))
 
 
 def avg_value_by_installment_group(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -48,9 +60,8 @@ def avg_value_by_installment_group(spark: SparkSession, lake_dir: str) -> DataFr
 def credit_card_installment_impact(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Number, size and high-value rate of credit-card payments in each installment group."""
     raw = open_lake(spark, lake_dir)
-    rate = F.avg(high_value_flag(payment_threshold(raw).value)).alias("high_value_rate")
-    groups = booked_payments(raw["order_payments"]).where(paid_by_card()).groupBy("installment_group")
-    return as_doubles(groups.agg(*payment_measures(), rate).orderBy("installment_group"))
+    flag = high_value_flag(payment_threshold(raw).value)
+    return card_chart(booked_payments(raw["order_payments"]).withColumn("high_value_order_flag", flag))
 
 
 def split_payment_combinations(spark: SparkSession, lake_dir: str) -> DataFrame:

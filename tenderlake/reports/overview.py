@@ -17,38 +17,33 @@ from tenderlake.sources.lake import RawTables, open_lake
 _MONTH = "order_purchase_month"
 
 
-def executive_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """One row: total and mean payment, high-value mart rows and persons, and the credit-card share of revenue."""
-    raw = open_lake(spark, lake_dir)
+def kpi_figures(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """The headline figures in one row, from booked payments and the rows of the customer mart."""
     value = total("payment_value")
-    payments = booked_payments(raw["order_payments"]).agg(
+    of_payments = payments.agg(
         value.alias("total_payment_value"),
         mean_amount(value, F.count("*")).alias("avg_payment_value"),
         ratio(100 * total("payment_value", where=paid_by_card()), value).alias("credit_card_share_pct"),
     )
-    customers = segmented_addresses(raw).where(is_high_value()).agg(
+    of_customers = customers.where(is_high_value()).agg(
         F.count("*").alias("high_value_rows"), F.count_distinct(PERSON).alias("high_value_customers")
     )
-    figures = as_doubles(side_by_side(payments, customers))
-    return figures.select("total_payment_value", "avg_payment_value", *customers.columns, "credit_card_share_pct")
+    figures = as_doubles(side_by_side(of_payments, of_customers))
+    return figures.select("total_payment_value", "avg_payment_value", *of_customers.columns, "credit_card_share_pct")
 
 
-def _monthly_totals(raw: RawTables) -> DataFrame:
-    """Value and orders per month of purchase. Undated and unmatched payments have the month null."""
-    paid = order_spend(booked_payments(raw["order_payments"]))
-    orders = paid.join(orders_with_dates(raw["orders"]), "order_id", "left")
-    return orders.groupBy(_MONTH).agg(*sums("total_payment_value", "total_orders"))
+def _monthly_totals(orders: DataFrame) -> DataFrame:
+    return orders.fillna(UNKNOWN, [_MONTH]).groupBy(_MONTH).agg(*sums("total_payment_value", "total_orders"))
 
 
-def monthly_payment_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Payment value and orders per month. Payments without a purchase date come last, as the month ``unknown``."""
-    months = _monthly_totals(open_lake(spark, lake_dir)).fillna(UNKNOWN, [_MONTH])
-    return as_doubles(months.orderBy(_MONTH))
+def trend_chart(orders: DataFrame) -> DataFrame:
+    """Value and orders per month, from the spend and the month of each order."""
+    return as_doubles(_monthly_totals(orders).orderBy(_MONTH))
 
 
-def monthly_growth_drivers(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each month's change in value, orders and value per order: is growth from more orders or from larger ones?"""
-    months = _monthly_totals(open_lake(spark, lake_dir)).where(F.isnotnull(_MONTH))
+def growth_chart(orders: DataFrame) -> DataFrame:
+    """Each known month against the one before, from the spend and the month of each order."""
+    months = _monthly_totals(orders).where(F.col(_MONTH) != UNKNOWN)
     months = months.withColumn("avg_order_payment", mean_amount("total_payment_value", "total_orders"))
 
     def change(measure: str) -> Column:
@@ -63,6 +58,27 @@ def monthly_growth_drivers(spark: SparkSession, lake_dir: str) -> DataFrame:
     return as_doubles(months.withColumns(changes).orderBy(_MONTH))
 
 
+def _orders_by_month(raw: RawTables) -> DataFrame:
+    paid = order_spend(booked_payments(raw["order_payments"]))
+    return paid.join(orders_with_dates(raw["orders"]), "order_id", "left")
+
+
+def executive_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """One row: total and mean payment, high-value mart rows and persons, and the credit-card share of revenue."""
+    raw = open_lake(spark, lake_dir)
+    return kpi_figures(booked_payments(raw["order_payments"]), segmented_addresses(raw))
+
+
+def monthly_payment_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Payment value and orders per month. Payments without a purchase date come last, as the month ``unknown``."""
+    return trend_chart(_orders_by_month(open_lake(spark, lake_dir)))
+
+
+def monthly_growth_drivers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each month's change in value, orders and value per order: is growth from more orders or from larger ones?"""
+    return growth_chart(_orders_by_month(open_lake(spark, lake_dir)))
+
+
 def payment_mix_shift(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Why the average payment moved from one month to the next: other payment types, or other sizes within a type?
 

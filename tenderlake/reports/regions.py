@@ -11,7 +11,7 @@ from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments, unique_orders
 from tenderlake.marts.customers import address_totals, segmented_addresses
 from tenderlake.marts.places import PLACE, place_totals, published_places, weighted
-from tenderlake.marts.rollup import account_spend, order_spend, state_spend
+from tenderlake.marts.rollup import account_spend, order_spend
 from tenderlake.marts.schemas import GEO_PAYMENTS
 from tenderlake.operators.quantiles import percentile
 from tenderlake.sinks.scratch import materialize
@@ -30,6 +30,31 @@ def cities_chart(places: DataFrame, limit: int = 10) -> DataFrame:
     return as_doubles(cities.orderBy(F.desc("high_value_customer_count"), *PLACE).limit(limit))
 
 
+def opportunity_table(places: DataFrame) -> DataFrame:
+    """Every city with its revenue per customer, from the summary per city."""
+    per_customer = mean_amount("total_payment_value", "total_customers").alias("revenue_per_customer")
+    return as_doubles(places.select(*GEO_PAYMENTS.columns, per_customer).orderBy(F.desc("total_payment_value"), *PLACE))
+
+
+def under_optimised_table(places: DataFrame, payments: DataFrame, percent: float = 80) -> DataFrame:
+    """The busy cities with a low average, from the stored summary per city and booked payments."""
+    busy = F.col("total_customers") >= percentile(places, "total_customers", percent).value
+    below_mean = F.col("avg_payment_value") < payments.agg(mean_amount(F.sum("payment_value"), F.count("*"))).scalar()
+    return GEO_PAYMENTS.conform(places.where(busy & below_mean)).orderBy(F.desc("total_customers"), *PLACE)
+
+
+def state_preference_chart(spend: DataFrame) -> DataFrame:
+    """Each state's payment types by their share of its value, from any spend with a state and a type."""
+    located = spend.where(non_empty("customer_state")).groupBy("customer_state", "payment_type")
+    state = Window.partitionBy("customer_state")
+    ranks = {
+        "value_share": ratio("total_payment_value", F.sum("total_payment_value").over(state)),
+        "preference_rank": F.row_number().over(state.orderBy(F.desc("total_payment_value"), "payment_type")),
+    }
+    ranked = located.agg(*sums("payments", "total_payment_value")).withColumns(ranks)
+    return as_doubles(ranked.orderBy("customer_state", "preference_rank"))
+
+
 def top_states_by_value(spark: SparkSession, lake_dir: str, limit: int = 10) -> DataFrame:
     """The states with the largest payment value, weighted as in the published summary per city."""
     addresses = weighted(address_totals(account_spend(open_lake(spark, lake_dir))))
@@ -43,21 +68,13 @@ def top_cities_by_high_value_customers(spark: SparkSession, lake_dir: str, limit
 
 def regional_opportunity(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The published summary per city with revenue per customer, largest value first."""
-    places = published_places(open_lake(spark, lake_dir)).select(
-        *GEO_PAYMENTS.columns, mean_amount("total_payment_value", "total_customers").alias("revenue_per_customer")
-    )
-    return as_doubles(places.orderBy(F.desc("total_payment_value"), *PLACE))
+    return opportunity_table(published_places(open_lake(spark, lake_dir)))
 
 
 def under_optimised_regions(spark: SparkSession, lake_dir: str, percent: float = 80) -> DataFrame:
     """Cities that reach a percentile in customers but whose average payment is below the mean of all payments."""
     raw = open_lake(spark, lake_dir)
-    places = materialize(published_places(raw))
-    value, payments = booked_payments(raw["order_payments"]).agg(total("payment_value"), F.count("*")).first()
-    busy = F.col("total_customers") >= percentile(places, "total_customers", percent).value
-    # Cross-multiplied, so that an average equal to the mean cannot slip below it by rounding.
-    below_mean = F.col("total_payment_value") * payments < F.col("payments") * F.lit(value)
-    return GEO_PAYMENTS.conform(places.where(busy & below_mean)).orderBy(F.desc("total_customers"), *PLACE)
+    return under_optimised_table(materialize(published_places(raw)), booked_payments(raw["order_payments"]), percent)
 
 
 def premium_regions(spark: SparkSession, lake_dir: str, percent: float = 80, min_customers: int = 5) -> DataFrame:
@@ -81,16 +98,7 @@ def premium_regions(spark: SparkSession, lake_dir: str, percent: float = 80, min
 
 def payment_preference_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Payment types ranked within each state by their share of its value."""
-    state = Window.partitionBy("customer_state")
-    ranked = state_spend(open_lake(spark, lake_dir), ["payment_type"]).select(
-        "customer_state",
-        "payment_type",
-        "payments",
-        "total_payment_value",
-        ratio("total_payment_value", F.sum("total_payment_value").over(state)).alias("value_share"),
-        F.row_number().over(state.orderBy(F.desc("total_payment_value"), "payment_type")).alias("preference_rank"),
-    )
-    return as_doubles(ranked.orderBy("customer_state", "preference_rank"))
+    return state_preference_chart(account_spend(open_lake(spark, lake_dir), ["payment_type"]))
 
 
 def lost_revenue_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:

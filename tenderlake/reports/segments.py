@@ -36,6 +36,31 @@ def segment_chart(customers: DataFrame) -> DataFrame:
     return as_doubles(segments.orderBy(F.desc("total_payment_value"), _SEGMENT))
 
 
+def preferred_type_chart(customers: DataFrame) -> DataFrame:
+    """High-value rows per preferred payment type, from the customer mart."""
+    by_type = customers.where(is_high_value()).groupBy("preferred_payment_type")
+    counted = by_type.agg(F.count("*").alias("total_customers"))
+    return counted.orderBy(F.desc("total_customers"), "preferred_payment_type")
+
+
+def behaviour_chart(spend: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each segment's use of each payment type, from any spend with a person and a type, and the customer mart."""
+    measures = sums("payments", "total_payment_value")
+    labelled = lookup(spend.where(non_empty(PERSON)), high_value_persons(customers), PERSON)
+    segment = F.when(F.col("is_high_value"), HIGH_VALUE).otherwise(REGULAR).alias(_SEGMENT)
+    derived = {
+        "avg_payment_value": mean_amount("total_payment_value", "payments"),
+        "value_share": ratio("total_payment_value", F.sum("total_payment_value").over(Window.partitionBy(_SEGMENT))),
+    }
+    totals = labelled.groupBy(segment, "payment_type").agg(*measures).withColumns(derived)
+    return as_doubles(totals.orderBy(_SEGMENT, "payment_type"))
+
+
+def top_customers_table(customers: DataFrame, limit: int = 10) -> DataFrame:
+    """The rows with the largest totals, from the customer mart."""
+    return CUSTOMER_VALUE.conform(customers.orderBy(F.desc("total_payment_value"), *ADDRESS).limit(limit))
+
+
 def segment_contribution(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What each segment contributes. A person counts once per address."""
     return segment_chart(customer_rows(segmented_addresses(open_lake(spark, lake_dir))))
@@ -43,25 +68,15 @@ def segment_contribution(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def high_value_preferred_payment(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How many high-value rows of the customer mart prefer each payment type."""
-    high_value = segmented_profiles(open_lake(spark, lake_dir)).where(is_high_value())
-    by_type = high_value.groupBy("preferred_payment_type").agg(F.count("*").alias("total_customers"))
-    return by_type.orderBy(F.desc("total_customers"), "preferred_payment_type")
+    return preferred_type_chart(segmented_profiles(open_lake(spark, lake_dir)))
 
 
 def segment_payment_behaviour(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Payments, value and share of value per segment and payment type. A person is high-value if any address is."""
     accounts = materialize(account_spend(open_lake(spark, lake_dir), ["payment_type"]).where(non_empty(PERSON)))
-    labelled = lookup(accounts, high_value_persons(segmented(address_totals(accounts))), PERSON)
-    segment = F.when(F.col("is_high_value"), HIGH_VALUE).otherwise(REGULAR).alias(_SEGMENT)
-    totals = labelled.groupBy(segment, "payment_type").agg(*sums("payments", "total_payment_value"))
-    derived = {
-        "avg_payment_value": mean_amount("total_payment_value", "payments"),
-        "value_share": ratio("total_payment_value", F.sum("total_payment_value").over(Window.partitionBy(_SEGMENT))),
-    }
-    return as_doubles(totals.withColumns(derived).orderBy(_SEGMENT, "payment_type"))
+    return behaviour_chart(accounts, segmented(address_totals(accounts)))
 
 
 def top_spending_customers(spark: SparkSession, lake_dir: str, limit: int = 10) -> DataFrame:
     """The rows of the customer mart with the largest totals."""
-    customers = customer_rows(segmented_profiles(open_lake(spark, lake_dir)))
-    return CUSTOMER_VALUE.conform(customers.orderBy(F.desc("total_payment_value"), *ADDRESS).limit(limit))
+    return top_customers_table(customer_rows(segmented_profiles(open_lake(spark, lake_dir))), limit)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,60 +93,52 @@ class KeyedTable:
 
 
 class PartitionedTable:
-    """A plain partitioned table that is changed by rewriting only some of its few partitions, such as months.
+    """A plain partitioned table that is changed by overwriting only some of its few partitions, such as months.
 
-    Spark's partition overwrite is not atomic, so a stop in the middle could lose a partition. New partitions are
-    therefore first written to a folder that readers ignore and noted as pending. A writer starts with
-    :meth:`finish_pending`, which completes a replacement that was stopped.
+    Spark swaps partitions in one by one, so a stop at that moment could lose one. The partitions are therefore
+    noted before they are touched, and the next writer has to restore those that are still :meth:`in_doubt`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
         self._spark, self._path, self._partition = spark, path, partition
         self._schema = StructType.fromDDL(schema)
-        self._staged = f"{path}/_staged"
-        self._pending = StoragePath(spark, path) / "_pending"
+        self._note = StoragePath(spark, path) / "_in_doubt"
 
     def exists(self) -> bool:
-        """Whether :meth:`overwrite` has ever been completed."""
-        return self._pending.exists()
+        """Whether :meth:`overwrite` has been completed."""
+        return self._note.exists()
+
+    def in_doubt(self) -> list[str]:
+        """The partitions of a replacement that was stopped."""
+        return self._note.read_text().splitlines()
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._path).select(*self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in these rows, sorted."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._partition).dropna().distinct().collect())
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by partition, to avoid small files. Unlike a repartition, this splits a large partition."""
+        return rows.hint("rebalance", self._partition)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start over with these rows."""
-        replace_folder(self._clustered(rows), self._path, [self._partition])
-        self._pending.write_text("")
+        replace_folder(self.clustered(rows.to(self._schema)), self._path, [self._partition])
+        self._note.write_text("")
 
-    def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(self, values: Sequence[str], rows: DataFrame) -> None:
         """Give these partitions the rows that belong to them. One for which there are no rows is removed."""
-        staged = replace_folder(self._clustered(rows.where(F.col(self._partition).isin(list(values)))), self._staged)
-        emptied = set(values) - set(self.partitions_of(staged))
-        self._pending.write_text(json.dumps({"emptied": sorted(emptied)}))
-        self.finish_pending()
-
-    def finish_pending(self) -> None:
-        """Put the staged partitions in place if that is still to be done. Doing so twice does no harm."""
-        note = self._pending.read_text()
-        if not note:
-            return
-        writer = self._scan(self._staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=self._partition)
-        for value in json.loads(note)["emptied"]:
+        written = Observation()
+        own = rows.where(F.col(self._partition).isin(list(values))).to(self._schema)
+        writer = own.observe(written, F.collect_set(self._partition).alias("values")).write.partitionBy(self._partition)
+        self._note.write_text("\n".join(values))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
+        for value in set(values) - set(written.get["values"]):
             self._clear_partition(value)
-        self._pending.write_text("")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by partition, to avoid small files. Unlike a repartition, this splits a large partition."""
-        return rows.to(self._schema).hint("rebalance", self._partition)
+        self._note.write_text("")
 
     def _clear_partition(self, value: str) -> None:
         """Overwrite one partition with no rows. A session of its own pins the overwrite mode that allows this."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -40,16 +39,14 @@ def land(
     files: DataFrame,
     records: DataFrame,
     path_of: Callable[[str], str],
-    *,
     at_least: Mapping[str, Sequence[str]] | None = None,
-    load_date: datetime.date | None = None,
 ) -> dict[str, int]:
     """Replace one Parquet folder per table with the records, matching columns by name. Returns rows per table.
 
     ``files`` has a row per file with ``table_name``, ``file``, ``columns``, whether its quotes are ``complete`` and
     the ``width`` of its widest record. ``records`` has ``table_name``, ``columns`` and ``fields``. Every file is
     checked before anything is written, so a malformed delivery leaves the lake as it was. The tables and columns
-    in ``at_least`` are written even if no file has them, and ``load_date`` is stamped on every row if given.
+    in ``at_least`` are written even if no file has them.
     """
     layouts = _checked_layouts(files)
     for table, needed in (at_least or {}).items():
@@ -57,8 +54,6 @@ def land(
 
     def write(table: str) -> int:
         rows = csv.select_fields(records.where(F.col("table_name") == table), layouts[table])
-        if load_date:
-            rows = rows.withColumn("load_date", F.lit(load_date))
         saved = Observation()
         rows.observe(saved, F.count("*").alias("rows")).write.parquet(path_of(table), mode="overwrite")
         log.info("Landed %d rows of %s in %s", saved.get["rows"], table, path_of(table))

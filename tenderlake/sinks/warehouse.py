@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tenderlake.errors import MissingInputError, SchemaMismatchError
 from tenderlake.marts.schemas import MARTS, Mart
 from tenderlake.operators.joins import union_all
-from tenderlake.sinks.folders import VersionedFolder
+from tenderlake.sinks.database import Database
 from tenderlake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -21,16 +21,6 @@ log = logging.getLogger(__name__)
 _LOADED, _QUARANTINED = "loaded", "quarantined"
 
 
-def quoted(*names: str) -> str:
-    """A dotted SQL identifier that is safe whatever the names contain."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
-
-
-def create_database(spark: SparkSession, database: str, folder: StoragePath) -> None:
-    """Create a database in a folder unless the catalog has it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{uri}}", uri=folder.uri())
-
-
 def _outcome(mart: Mart) -> Column:
     """Whether a row is loaded or, for a negative integer or a null outside the text columns, quarantined."""
     negative = [F.col(column) < 0 for column in mart.columns_of("int", "bigint")]
@@ -49,25 +39,23 @@ class LoadReport:
 class Warehouse:
     """The four mart tables of one database. They hold no nulls and no negative integers.
 
-    A load is written beside the rows that are in use, and the table is pointed at it only when it is complete, so
-    a query never finds a table empty or half filled. The tables are external Parquet tables under ``folder``, which
-    lets a later session attach them even without a metastore.
+    All that is known of them lies under ``folder``, so a later session can attach them even without a metastore.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark = spark
         self.database = database
-        self._folder = StoragePath(spark, folder) / database
+        self._tables = Database(spark, database, folder)
 
     def create(self) -> None:
         """Create the database and whichever tables are absent, and finish any load that was stopped at its end."""
         for mart in MARTS:
-            if self._was_loaded(mart) or not self._is_registered(mart):
+            if self._was_loaded(mart) or not self._tables.has_table(mart.name):
                 self._point_at_latest_load(mart)
 
     def attach(self) -> None:
         """Make an existing warehouse known to this session's catalog. Fails, naming them, if tables are absent."""
-        unregistered = [mart for mart in MARTS if not self._is_registered(mart)]
+        unregistered = [mart for mart in MARTS if not self._tables.has_table(mart.name)]
         absent = [mart.name for mart in unregistered if not self._was_loaded(mart)]
         if absent:
             raise MissingInputError(f"Database {self.database} lacks {', '.join(absent)}")
@@ -76,7 +64,7 @@ class Warehouse:
 
     def table(self, mart: Mart) -> DataFrame:
         """The rows of a table."""
-        return self.spark.table(self._name(mart))
+        return self._tables.read(mart.name)
 
     def quarantined(self, mart: Mart) -> DataFrame:
         """The rows that the latest load of a table refused."""
@@ -94,7 +82,7 @@ class Warehouse:
         # The row id lets a range boundary fall inside a run of equal sort keys, so a hot key spans many files.
         ordered = judged.repartitionByRange(*order, F.monotonically_increasing_id()).sortWithinPartitions(*order)
 
-        counts, loads = Observation(), self._loads(mart)
+        counts, loads = Observation(), self._tables.versions(mart.name)
         per_outcome = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (_LOADED, _QUARANTINED))
         loads.write(ordered.observe(counts, *per_outcome), loads.latest() + 1, partition_by=["outcome"])
         self._point_at_latest_load(mart)
@@ -110,29 +98,15 @@ class Warehouse:
         counts = union_all(self.table(mart).agg(F.lit(mart.name).alias("table_name"), rows) for mart in MARTS)
         return counts.withColumn("has_rows", F.col("row_count") > 0)
 
-    def _name(self, mart: Mart) -> str:
-        return quoted(self.database, mart.name)
-
-    def _is_registered(self, mart: Mart) -> bool:
-        return self.spark.catalog.tableExists(self._name(mart))
-
-    def _loads(self, mart: Mart) -> VersionedFolder:
-        return VersionedFolder(self.spark, str(self._folder / mart.name))
-
     def _was_loaded(self, mart: Mart) -> bool:
-        return self._loads(mart).latest() >= 0
+        return self._tables.versions(mart.name).latest() >= 0
 
     def _latest_rows(self, mart: Mart, outcome: str) -> StoragePath:
         """The folder with one outcome's rows of the latest load. It is created empty if there were none."""
-        loads = self._loads(mart)
+        loads = self._tables.versions(mart.name)
         folder = loads.folder(loads.latest()) / f"outcome={outcome}"
         folder.make_folder()
         return folder
 
     def _point_at_latest_load(self, mart: Mart) -> None:
-        if self._is_registered(mart):
-            statement = f"ALTER TABLE {self._name(mart)} SET LOCATION {{uri}}"
-        else:
-            create_database(self.spark, self.database, self._folder)
-            statement = f"CREATE TABLE {self._name(mart)} ({mart.ddl}) USING parquet LOCATION {{uri}}"
-        self.spark.sql(statement, uri=self._latest_rows(mart, _LOADED).uri())
+        self._tables.point_at(mart.name, mart.ddl, self._latest_rows(mart, _LOADED))

@@ -25,12 +25,16 @@ def file_label() -> Column:
     return F.format_string("%s of drop %d", "file_name", "drop_id")
 
 
+def is_known_file() -> Column:
+    """Whether a file has exactly the name of a required or an optional export."""
+    return F.col("file_name").isin([export_name(table) for table in KNOWN_TABLES])
+
+
 def delivery_status(files: DataFrame) -> DataFrame:
     """Per drop: the ``known_files`` it has, whether it is accepted and what it lacks. Only names are read."""
-    known = F.col("file_name").isin([export_name(table) for table in KNOWN_TABLES])
     drops = files.groupBy("drop_id").agg(
-        F.collect_set(F.when(known, F.col("file_name"))).alias("known_files"),
-        F.count_if(~known).alias("ignored_files"),
+        F.collect_set(F.when(is_known_file(), F.col("file_name"))).alias("known_files"),
+        F.count_if(~is_known_file()).alias("ignored_files"),
     )
 
     def absent(tables: Sequence[str]) -> Column:
@@ -47,9 +51,10 @@ def delivery_status(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_files(status: DataFrame) -> DataFrame:
-    """The keys of the files to land, from a :func:`delivery_status`."""
-    return status.where("accepted").select("drop_id", F.explode("known_files").alias("file_name"))
+def accepted_files(files: DataFrame, status: DataFrame) -> DataFrame:
+    """The files to land, given their :func:`delivery_status`. The refused ones are the smaller side to join."""
+    refused = status.where("NOT accepted").select("drop_id", F.explode("known_files").alias("file_name"))
+    return files.where(is_known_file()).join(refused, list(FILE_KEY), "left_anti")
 
 
 def decode_files(files: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from tenderlake.sources.storage import StoragePath
 log = logging.getLogger(__name__)
 
 _FILE_KEY = ["table_name", "file", "stitched"]
+# What is known of a file takes a few hundred bytes. Up to this many files, that is cheaper to send to every executor
+# than to shuffle the files' text.
+_MAX_BROADCAST_FILES = 500_000
 
 
 def find_exports(spark: SparkSession, input_dir: str) -> dict[str, str]:
@@ -120,11 +123,9 @@ def _summarise(records: DataFrame) -> DataFrame:
     return materialize(splits.groupBy(*_FILE_KEY).agg(*traits, F.min_by("first", "split").alias("first")))
 
 
-def _with_empty_files(files: DataFrame, texts: dict[str, DataFrame], exports: dict[str, str]) -> DataFrame:
+def _with_empty_files(files: DataFrame, paths: list[tuple[str, str]]) -> DataFrame:
     """Add a row without columns for each file, or export folder, in which no header was found."""
-    spark = files.sparkSession
-    paths = [(table, path) for table, text in texts.items() for path in text.inputFiles() or [exports[table]]]
-    listed = small_frame(spark, paths, "table_name string, file string")
+    listed = small_frame(files.sparkSession, paths, "table_name string, file string")
 
     def without_scheme(path: Column) -> Column:
         return F.regexp_replace(path, r"\A[^:/]+:/+", "")
@@ -139,6 +140,11 @@ def parse_exports(spark: SparkSession, exports: dict[str, str]) -> tuple[DataFra
     Each file has its own header and is read as UTF-8 if all of it is valid UTF-8, else as Latin-1.
     """
     texts = {table: spark.read.text(path, lineSep="\n", recursiveFileLookup=True) for table, path in exports.items()}
+    paths = [(table, path) for table, text in texts.items() for path in text.inputFiles() or [exports[table]]]
+
+    def with_file(rows: DataFrame, per_file: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(per_file) if len(paths) <= _MAX_BROADCAST_FILES else per_file, _FILE_KEY)
+
     lines = {table: _lines(table, text) for table, text in texts.items()}
     records = union_all(lines.values())
     summaries = _summarise(records)
@@ -152,13 +158,13 @@ def parse_exports(spark: SparkSession, exports: dict[str, str]) -> tuple[DataFra
     # share it are set apart once, and all but the first of them are data.
     like_header, at = F.col("fingerprint") == F.col("first"), F.struct("split", "line")
     record = csv.without_carriage_return(csv.decode(F.col("text"), F.col("utf8")))
-    described = _filled(records).join(summaries, _FILE_KEY).withColumn("record", record)
+    described = with_file(_filled(records), summaries).withColumn("record", record)
     lookalikes = materialize(described.where(like_header))
     columns = csv.normalise_names(csv.header_names(F.min_by("record", at))).alias("columns")
     files = materialize(lookalikes.groupBy(*summaries.columns).agg(columns, F.min(at).alias("header_at")))
 
-    unlike = _filled(records).join(files, _FILE_KEY).where(~like_header)
-    repeated = lookalikes.select(*records.columns).join(files, _FILE_KEY).where(at != F.col("header_at"))
+    unlike = with_file(_filled(records), files).where(~like_header)
+    repeated = with_file(lookalikes.select(*records.columns), files).where(at != F.col("header_at"))
     data = union_all([unlike, repeated]).withColumn("record", record)
     parsed = data.select("table_name", "columns", csv.split_fields(F.col("record")).alias("fields"))
-    return _with_empty_files(files, texts, exports), parsed
+    return _with_empty_files(files, paths), parsed

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
+from tenderlake.sources.storage import StoragePath
 
 
 def raw_table_path(lake_dir: str, table: str) -> str:
@@ -20,14 +21,14 @@ def raw_table_path(lake_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet table, with a plain error if it is not there."""
+    # A table that was landed day by day, or batch by batch, may have other columns in each part.
+    in_parts = bool(StoragePath(spark, path).names("{load_date,batch_id}=*"))
     try:
-        table = spark.read.parquet(path)
+        return spark.read.parquet(path, mergeSchema=in_parts)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(f"No Parquet table at {path}") from error
         raise
-    # A table that was landed batch by batch may have other columns in each batch.
-    return spark.read.parquet(path, mergeSchema=True) if "batch_id" in table.columns else table
 
 
 class RawTables:

@@ -12,7 +12,7 @@ from tenderlake.sinks.folders import replace_folder
 from tenderlake.sinks.incremental import BatchTable
 from tenderlake.sinks.landing import land
 from tenderlake.sinks.scratch import new_run_folder
-from tenderlake.sources.csv_drops import FILE_KEY, delivery_status, read_drops
+from tenderlake.sources.csv_drops import FILE_KEY, delivery_status, is_known_file, read_drops
 from tenderlake.sources.lake import raw_table_path
 from tenderlake.sources.manifest import KNOWN_TABLES, REQUIRED_TABLES, export_name
 from tenderlake.sources.storage import StoragePath
@@ -52,10 +52,9 @@ class DropLanding(StreamJob):
 
     def _due_in(self, batch_id: int, drops: DataFrame) -> DataFrame:
         """The files of these drops that this batch has to land, with the ``batch_id`` in which each arrived."""
-        name = F.col("file_name")
-        known = self._received.read().where(name.isin([export_name(table) for table in KNOWN_TABLES]))
-        arrivals = known.join(drops, "drop_id", "left_semi").groupBy(*FILE_KEY).agg(F.min("batch_id").alias("batch_id"))
-        required = F.when(name.isin([export_name(table) for table in REQUIRED_TABLES]), F.col("batch_id"))
+        known = self._received.read().where(is_known_file()).join(drops, "drop_id", "left_semi")
+        arrivals = known.groupBy(*FILE_KEY).agg(F.min("batch_id").alias("batch_id"))
+        required = F.when(F.col("file_name").isin([export_name(table) for table in REQUIRED_TABLES]), F.col("batch_id"))
         drop = Window.partitionBy("drop_id")
         complete = F.count(required).over(drop) == len(REQUIRED_TABLES)
         due_in = F.when(complete, F.greatest("batch_id", F.max(required).over(drop)))

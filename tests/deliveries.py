@@ -17,7 +17,7 @@ from tenderlake.sources.manifest import KNOWN_TABLES, REQUIRED_TABLES
 
 DROP_SCHEMA = pa.schema([("drop_id", pa.int64()), ("file_name", pa.string()), ("content", pa.binary())])
 
-_NAMES = ("Order Id", " review-score ", "REVIEW_COMMENT", "a.b`c", "two\nlines")
+_NAMES = ("Order Id", " review-score ", "REVIEW_COMMENT", "a.b`c", "PREÇO", "two\nlines")
 _VALUES = (
     "007", "2.0", " padded ", "", "NA", "#N/A N/A", " NA", "a,b", 'say "hi"', '5" nail', '"', "back\\slash\\",
     "café", "one\ntwo", "one\r\n\r\ntwo", '\n",\n', "x" * 300,
@@ -111,5 +111,5 @@ def odd_drops() -> dict[int, dict[str, bytes]]:
         for seed in range(1, 25)
     }
     drops[-100] = {"Orders.csv": b"order_id\n1\n", "notes.txt": b"", "order_reviews.csv": awkward_file(0)}
-    drops[-101] = {"orders.csv": b"\n\n", "customers.csv": b"Customer Id,customer-id,extra\n"}
+    drops[-101] = {"orders.csv": b"\n\n", "order_reviews.csv": b"", "customers.csv": b"Customer Id,customer-id,extra\n"}
     return drops

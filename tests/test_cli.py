@@ -51,6 +51,7 @@ def test_stages_run_one_by_one_from_settings_in_the_environment(run, settings, m
     assert run("validate")["has_rows"].to_pylist() == [True] * 4
     statement = "SELECT customer_id, customer_city, sum(payment_value) FROM finance_order_payments_mart GROUP BY ALL"
     assert_rows(run("sql", statement), [("007", "São Vale", 100.0)])
+    assert_rows(run("report", "revenue_by_payment_type"), [("credit_card", 80.5), ("voucher", 19.5)])
 
 
 def test_a_refresh_takes_its_settings_as_options(run, settings):

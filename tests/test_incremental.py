@@ -44,17 +44,15 @@ def test_a_keyed_table_counts_each_batch_once_through_repeats_and_compactions(sp
     assert len(list(tmp_path.iterdir())) == 4
 
 
-def test_a_stopped_partition_replacement_is_finished_by_the_next_writer(spark, tmp_path, monkeypatch):
+def test_only_the_named_partitions_are_replaced_or_emptied(spark, tmp_path):
     schema = "value int, month string"
     table = PartitionedTable(spark, str(tmp_path), schema, "month")
     table.overwrite(small_frame(spark, [(1, "kept"), (2, "replaced"), (3, "emptied")], schema))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "finish_pending", stop)
-        table.replace_partitions(["replaced", "emptied"], small_frame(spark, [(4, "replaced"), (5, "kept")], schema))
-    assert table.read().count() == 3
-
-    PartitionedTable(spark, str(tmp_path), schema, "month").finish_pending()
+    table.replace_partitions(["replaced", "emptied"], small_frame(spark, [(4, "replaced"), (5, "kept")], schema))
     assert_rows(table.read(), [(1, "kept"), (4, "replaced")])
+    table.replace_partitions(["replaced", "emptied"], table.clustered(table.read().where("value < 0")))
+    assert_rows(table.read(), [(1, "kept")])
+    assert table.in_doubt() == []
 
 
 def test_a_bucketed_copy_is_joined_without_a_shuffle_of_its_own(spark, capsys):
@@ -103,6 +101,24 @@ def test_an_update_touches_only_changed_months_and_removes_emptied_ones(spark, t
     assert parquet_files(folder) == updated
 
 
+def test_a_month_lost_in_a_stopped_update_is_restored(spark, tmp_path, monkeypatch):
+    lake = write_lake(
+        tmp_path / "lake",
+        orders=[order("o1", "c1"), order("late", "c1", loaded=LATER)],
+        order_payments=[payment("o1", "10"), payment("late", "20")],
+    )
+    raw, mart = open_lake(spark, lake), MonthlyPaymentMart(spark, str(tmp_path))
+    mart.initialise(raw.loaded_before(SINCE))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_clear_partition", stop)
+        mart.update(raw, SINCE)
+    # As if the stop had come between taking the old January away and putting the new one in place.
+    (tmp_path / ORDER_PAYMENTS.name / "order_purchase_month=2025-01").rename(tmp_path / "never put in place")
+
+    mart.update(raw, SINCE)
+    assert_rows(mart.read(), defined("order_payments_mart", lake))
+
+
 @pytest.mark.parametrize("lake", ["odd_lake", "empty_lake"])
 def test_the_merged_customer_mart_equals_a_full_build(spark, tmp_path, request, lake):
     lake_dir = request.getfixturevalue(lake)

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tenderlake.errors import MalformedFileError, MissingInputError
+from tenderlake.errors import MalformedFileError, MissingInputError, SchemaMismatchError
 from tenderlake.functions.csv_syntax import select_fields
 from tenderlake.plans.ingest import REVIEW_COLUMNS, csv_review_records, ingest_csv_drops, land_folder, profile_lake
 from tenderlake.quality.deliveries import csv_header_drift
 from tenderlake.session import session_options
 from tenderlake.sources.csv_drops import cut_into_blocks, parse_blocks, read_drops
-from tenderlake.sources.lake import raw_table_path
+from tenderlake.sources.lake import open_lake, raw_table_path
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 from tests.compare import assert_rows
 from tests.deliveries import (
@@ -26,6 +26,7 @@ from tests.deliveries import (
     write_drops,
     write_folder,
 )
+from tests.lakes import write_lake
 
 MALFORMED = {
     "has no header": b"\n\r\n",
@@ -128,13 +129,25 @@ def test_a_folder_is_landed_value_for_value_wherever_its_files_are_split(spark,
     assert "mql" not in saved
 
 
-def test_a_landed_folder_can_be_stamped_and_profiled(spark, tmp_path):
+def test_a_landed_table_is_profiled_in_code_points(spark, tmp_path):
     folder = write_folder(tmp_path / "input", required_files(orders="Id,Note\n007,NA\n8,\U0001f600 \n".encode()))
-    land_folder(spark, folder, str(tmp_path), load_date=date(2025, 1, 2))
-    assert_rows(
-        profile_lake(spark, str(tmp_path), ["orders"]),
-        [("orders", "id", 2, 0, 4), ("orders", "note", 2, 1, 2), ("orders", "load_date", 2, 0, 20)],
-    )
+    land_folder(spark, folder, str(tmp_path))
+    profile = profile_lake(spark, str(tmp_path), ["orders"])
+    assert_rows(profile, [("orders", "id", 2, 0, 4), ("orders", "note", 2, 1, 2)])
+
+
+def test_dated_loads_add_up_and_each_replaces_only_its_own_day(spark, tmp_path):
+    lake, monday, tuesday = str(tmp_path / "lake"), date(2025, 1, 6), date(2025, 1, 7)
+    loads = [(monday, b"order_id\n1\n"), (tuesday, b"order_id\nwrong\n"), (tuesday, b"note,order_id\nrush,2\n")]
+    for number, (day, orders) in enumerate(loads):
+        land_folder(spark, write_folder(tmp_path / str(number), required_files(orders=orders)), lake, day)
+    orders = open_lake(spark, lake)["orders"].select("order_id", "note", "load_date")
+    assert_rows(orders, [("1", None, monday), ("2", "rush", tuesday)])
+
+
+def test_a_dated_load_is_not_mixed_into_an_undated_table(spark, tmp_path):
+    with pytest.raises(SchemaMismatchError, match="not stored by load date"):
+        land_folder(spark, write_folder(tmp_path / "input", required_files()), write_lake(tmp_path), date(2025, 1, 6))
 
 
 def test_a_folder_without_required_files_is_refused_with_all_their_names(spark, tmp_path):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tenderlake.errors import MissingInputError
 from tenderlake.marts.build import read_marts, write_marts
 from tenderlake.marts.cleaning import clean_customers, clean_orders
 from tenderlake.marts.customers import customer_value_mart
@@ -11,6 +12,7 @@ from tenderlake.marts.payments import order_payments_mart, payment_base, payment
 from tenderlake.marts.places import geo_payment_summary, geo_payment_summary_corrected
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.reports.methods import revenue_by_payment_type
+from tenderlake.reports.stored import reports_on
 from tenderlake.sources.lake import open_lake
 from tests.compare import assert_rows, defined
 from tests.lakes import customer, item, order, payment, write_lake
@@ -107,12 +109,29 @@ def test_place_summary_weighs_by_addresses_unless_corrected(spark, lake):
     )
 
 
-def test_marts_built_together_equal_their_definitions(spark, odd_lake, tmp_path):
-    write_marts(spark, open_lake(spark, odd_lake), str(tmp_path))
-    for mart, rows in read_marts(spark, str(tmp_path)).items():
+@pytest.fixture(scope="module")
+def stored_marts(spark, odd_lake, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("marts"))
+    write_marts(spark, open_lake(spark, odd_lake), folder)
+    return read_marts(spark, folder)
+
+
+def test_marts_built_together_equal_their_definitions(stored_marts, odd_lake):
+    for mart, rows in stored_marts.items():
         assert_rows(rows, defined(mart.name.removeprefix("finance_"), odd_lake))
 
 
+def test_reports_from_the_stored_marts_equal_their_definitions(stored_marts, odd_lake):
+    for name, report in reports_on(stored_marts).items():
+        assert_rows(report(), defined(name, odd_lake))
+
+
+def test_unfinished_marts_are_not_read(spark, tmp_path):
+    (tmp_path / ORDER_PAYMENTS.name).mkdir()
+    with pytest.raises(MissingInputError, match=f"no complete {ORDER_PAYMENTS.name}, {CUSTOMER_VALUE.name}"):
+        read_marts(spark, str(tmp_path))
+
+
 def test_summaries_keep_the_cents_of_amounts_too_large_for_a_double(spark, tmp_path):
     payments = [payment("o1", "9999999999999999.99"), payment("o1", "-9999999999999999.98")] * 12
     lake = write_lake(tmp_path, customers=[customer("c1", "u1")], orders=[order("o1", "c1")], order_payments=payments)

@@ -45,7 +45,7 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_returns_the_rows_of_a_plain_join(spark, skewed_rows, how):
-    names = small_frame(spark, [("hot", "a"), ("hot", "b"), ("2", "c"), ("", "d"), (None, "e")], "key string, name string")
+    names = small_frame(spark, zip(["hot", "hot", "2", "", None], "abcde"), "key string, name string")
     assert_rows(lookup(skewed_rows, names, "key", how), skewed_rows.join(names, "key", how).toArrow())
 
 

@@ -13,6 +13,7 @@ from tenderlake.errors import MissingInputError, RefreshFailedError, SchemaMisma
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS
 from tenderlake.plans import refresh
 from tenderlake.plans.recovery import refresh_restart_after_stop
+from tenderlake.reports.dashboard import dashboard_refresh
 from tenderlake.session import session_options, small_frame
 from tenderlake.sinks import folders
 from tenderlake.sinks.jdbc import mirror_options
@@ -171,6 +172,14 @@ def test_a_restarted_refresh_ends_like_an_undisturbed_one(spark, odd_lake, caplo
     assert "Refresh failed without reloading" in caplog.text
 
 
+def test_dashboard_tables_are_replaced_and_can_be_queried_by_name(spark, settings, tmp_path):
+    for kind in ("voucher", "debit_card"):
+        dashboard_refresh(spark, write_lake(tmp_path / kind, order_payments=[payment("o1", "5", kind)]), settings)
+    database = f"{settings.database}_dashboard"
+    assert_rows(spark.sql(f"SELECT payment_type FROM {database}.finance_payment_method_summary"), [("debit_card",)])
+    assert_rows(spark.sql(f"SELECT label FROM {database}.charts"), [("debit_card",), ("No installment",)])
+
+
 def test_the_mirror_truncates_remote_tables_and_needs_an_address(settings):
     # The address and the credentials are made up for the test.
     remote = replace(settings, database="finance", jdbc_url="jdbc:example://host", jdbc_password="made-up")
