@@ -14,6 +14,7 @@ from tenderlake.marts.payments import match_payments, with_order_totals
 from tenderlake.marts.rollup import order_spend
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import percentile_band
+from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -113,7 +114,7 @@ def product_categories(raw: RawTables) -> DataFrame:
     local, english = "product_category_name", "product_category_name_english"
     products = smallest_name(raw["products"], "product_id", local)
     translations = smallest_name(raw["category_translation"], local, english)
-    translated = lookup(products, translations, local, skew_like=raw["products"])
+    translated = lookup(products, translations, local, hot=find_hot_keys(raw["products"], local))
     return translated.select("product_id", F.coalesce(english, local).alias("category"))
 
 
@@ -121,8 +122,8 @@ def category_installment_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Orders and value per product category and installment group, sharing each payment out by item price."""
     raw = open_lake(spark, lake_dir)
     items = raw["order_items"].select(text("order_id"), text("product_id"), amount("price"))
-    category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
-    priced = lookup(items.where("price > 0"), product_categories(raw), "product_id", skew_like=items)
+    category, staples = F.coalesce("category", F.lit(UNKNOWN)).alias("category"), find_hot_keys(items, "product_id")
+    priced = lookup(items.where("price > 0"), product_categories(raw), "product_id", hot=staples)
     shares = (
         priced.groupBy("order_id", category)
         .agg(*sums("price"))

@@ -14,6 +14,7 @@ from tenderlake.functions.periods import month_of, utc_date
 from tenderlake.functions.values import amount, integer, non_empty, read_time, text
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.selection import smallest_per_key
+from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 
@@ -64,7 +65,8 @@ def dated_orders(raw_orders: DataFrame) -> DataFrame:
 
 def with_customers(orders: DataFrame, raw: RawTables) -> DataFrame:
     """Rows of one order each with their account's person and address, or nulls if the account is unknown."""
-    return lookup(orders, unique_customers(raw["customers"]), "customer_id", skew_like=raw["orders"])
+    busy_accounts = find_hot_keys(raw["orders"], "customer_id")
+    return lookup(orders, unique_customers(raw["customers"]), "customer_id", hot=busy_accounts)
 
 
 def typed_payments(raw_payments: DataFrame, *keep: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tenderlake.marts.cleaning import booked_payments, item_totals, orders_with_
 from tenderlake.marts.schemas import ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import Percentile, percentile
+from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -40,7 +41,8 @@ def payment_threshold(raw: RawTables, method: str = "exact") -> Percentile:
 
 def match_payments(payments: DataFrame, orders: DataFrame, raw: RawTables) -> DataFrame:
     """Each payment with its row of ``orders`` and that order's customer, or nulls where there is none."""
-    return lookup(payments, with_customers(orders, raw), "order_id", skew_like=raw["order_payments"])
+    busy_orders = find_hot_keys(raw["order_payments"], "order_id")
+    return lookup(payments, with_customers(orders, raw), "order_id", hot=busy_orders)
 
 
 def with_order_totals(rows: DataFrame) -> DataFrame:

@@ -3,30 +3,49 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import paid_by_card, paid_in_installments
-from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, with_customers
+from tenderlake.functions.values import non_empty
+from tenderlake.marts.cleaning import booked_payments, item_totals, orders_with_dates, with_customers
+from tenderlake.marts.customers import address_totals, high_value_persons, segmented
 from tenderlake.marts.payments import with_order_totals
-from tenderlake.marts.rollup import order_spend
+from tenderlake.marts.rollup import PERSON, account_spend, order_spend
+from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables
 
-# Models learn from purchases before this day and are judged on those from it on.
+# Models learn from purchases before this day and are scored on those from it on.
 TRAINING_CUTOFF = datetime.date(2025, 7, 1)
 
 
-def paid_orders(raw: RawTables) -> DataFrame:
-    """One row per dated order with a payment: how it was paid, what its items cost and who placed it."""
+def _order_facts(raw: RawTables) -> DataFrame:
+    """One row per order id with a payment: how it was paid and what its items cost."""
     card_use = {
         "card_payments": paid_by_card().cast("int"),
         "card_plans": (paid_by_card() & paid_in_installments()).cast("int"),
     }
-    orders = (
+    return with_order_totals(
         order_spend(booked_payments(raw["order_payments"]), extra=card_use)
-        .join(dated_orders(raw["orders"]), "order_id")
         .join(item_totals(raw["order_items"]), "order_id", "left")
         .withColumns({"used_card": F.col("card_payments") > 0, "used_installments": F.col("card_plans") > 0})
     )
-    return with_customers(with_order_totals(orders), raw)
+
+
+def paid_orders(raw: RawTables) -> DataFrame:
+    """One row per dated order with a payment: how it was paid, what its items cost and who placed it."""
+    orders = _order_facts(raw).join(orders_with_dates(raw["orders"]), "order_id")
+    return with_customers(orders.where(F.isnotnull("order_purchase_date")), raw)
+
+
+def account_facts(raw: RawTables, facts: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Aggregates over the paid orders of each identified person's account, and the high-value persons.
+
+    Both come from one rollup. The aggregates see the columns of :func:`paid_orders` but the customer's, also for
+    undated orders.
+    """
+    accounts = account_spend(raw, orders=orders_with_dates(raw["orders"]), per_order=_order_facts(raw), carry=facts)
+    stored = materialize(accounts.where(non_empty(PERSON)))
+    return stored, high_value_persons(segmented(address_totals(stored)))

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tenderlake.functions.labels import is_lost
 from tenderlake.functions.money import as_doubles, mean_amount, ratio, sums, total
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.customers import high_value_persons, segmented_addresses
 from tenderlake.marts.rollup import PERSON
-from tenderlake.models.features import paid_orders
+from tenderlake.models.features import account_facts, paid_orders
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -112,13 +111,18 @@ def payment_option_revenue_uplift(spark: SparkSession, lake_dir: str, causal_sha
 
 def _high_value_habits(raw: RawTables) -> DataFrame:
     """Per high-value person: orders, yearly spend, the share that they finance and the risk that they have lapsed."""
-    habits = paid_orders(raw).groupBy(PERSON).agg(
-        *sums("total_orders", "total_payment_value"),
+    per_account = [
         F.count_if("used_installments").alias("financed_orders"),
         F.min("order_purchase_date").alias("first_day"),
         F.max("order_purchase_date").alias("last_day"),
+    ]
+    accounts, high_value = account_facts(raw, per_account)
+    habits = accounts.groupBy(PERSON).agg(
+        *sums("total_orders", "total_payment_value", "financed_orders"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
-    everyone = materialize(habits.join(high_value_persons(segmented_addresses(raw)), PERSON, "full").fillna(0))
+    everyone = materialize(habits.join(high_value, PERSON, "left"))
     valuable, orders = F.col("is_high_value"), F.col("total_orders")
     typical = ratio(total("financed_orders", where=valuable), total(orders, where=valuable))
     today, typical_share = everyone.agg(F.max("last_day"), F.zeroifnull(typical)).first()

@@ -16,10 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.money import as_doubles, ratio
-from tenderlake.functions.values import non_empty
-from tenderlake.marts.customers import high_value_persons, segmented_addresses
 from tenderlake.marts.rollup import PERSON
-from tenderlake.models.features import TRAINING_CUTOFF, paid_orders
+from tenderlake.models.features import TRAINING_CUTOFF, account_facts, paid_orders
 from tenderlake.operators.quantiles import rank_values
 from tenderlake.operators.selection import smallest_per_key
 from tenderlake.sinks.folders import replace_folder
@@ -113,18 +111,21 @@ def high_value_propensity(
     spark: SparkSession, lake_dir: str, output_dir: str | None = None, cutoff: datetime.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance that each person who first bought from ``cutoff`` on is high-value, from that first order alone."""
-    raw = open_lake(spark, lake_dir)
     features = ["basket_gap", "used_card", "used_installments"]
-    orders = paid_orders(raw).where(non_empty(PERSON)).withColumns(
-        {
-            "first_order_value": F.col("total_payment_value"),
-            "basket_gap": _log_size("total_order_value") - _log_size("total_payment_value"),
-        }
+    earliest_first = F.struct(
+        "order_purchase_timestamp",
+        "order_id",
+        "order_purchase_date",
+        F.col("total_payment_value").alias("first_order_value"),
+        (_log_size("total_order_value") - _log_size("total_payment_value")).alias("basket_gap"),
+        "used_card",
+        "used_installments",
     )
-    facts = ["order_purchase_date", "first_order_value", "customer_state", *features]
+    first_order = F.min(F.when(F.isnotnull("order_purchase_date"), earliest_first)).alias("order")
+    accounts, high_value = account_facts(open_lake(spark, lake_dir), [first_order])
     examples = (
-        smallest_per_key(orders.select(PERSON, "order_purchase_timestamp", "order_id", *facts), PERSON)
-        .join(high_value_persons(segmented_addresses(raw)), PERSON, "left")
+        smallest_per_key(accounts.where(F.isnotnull("order")).select(PERSON, "order.*", "customer_state"), PERSON)
+        .join(high_value, PERSON, "left")
         .fillna({"is_high_value": False})
         .withColumns({"size": _log_size("first_order_value"), "label": F.col("is_high_value").cast("double")})
     )

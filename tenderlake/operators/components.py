@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import lookup
+from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def _star_steps(edges: DataFrame) -> DataFrame:
     )
     # Small star: each node keeps one edge downwards, and its other lower neighbours are tied to the smallest.
     surplus = F.col("low") != F.col("smallest")
-    tied = lookup(lowered, _smallest_below(lowered, "high"), "high", skew_like=edges).select(
+    tied = lookup(lowered, _smallest_below(lowered, "high"), "high", hot=find_hot_keys(edges, "high")).select(
         F.when(surplus, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | surplus).alias("moved"),

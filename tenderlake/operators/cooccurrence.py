@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.money import ratio
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.selection import top_per_group
+from tenderlake.operators.skew import HotKeys, find_hot_keys
 from tenderlake.session import run_together
 from tenderlake.sinks.scratch import materialize
 
@@ -49,21 +50,21 @@ def _pair_counts(tile_pairs: DataFrame) -> DataFrame:
     return keyed.agg(F.count("*").alias("together"))
 
 
-def _for_both_items(pairs: DataFrame, per_item: DataFrame, memberships: DataFrame) -> DataFrame:
+def _for_both_items(pairs: DataFrame, per_item: DataFrame, hot_items: HotKeys) -> DataFrame:
     """Add the columns of a frame keyed by ``item`` for each item of a pair, with the suffixes ``_a`` and ``_b``."""
     for side in "ab":
-        key, renamed = f"item_{side}", per_item.toDF(*(f"{column}_{side}" for column in per_item.columns))
-        pairs = lookup(pairs, renamed, key, skew_like=memberships.withColumnRenamed("item", key))
+        renamed = per_item.toDF(*(f"{column}_{side}" for column in per_item.columns))
+        pairs = lookup(pairs, renamed, f"item_{side}", hot=hot_items)
     return pairs
 
 
-def _candidates(counts: DataFrame, held: DataFrame, memberships: DataFrame, minimum: int) -> DataFrame:
+def _candidates(counts: DataFrame, held: DataFrame, hot_items: HotKeys, minimum: int) -> DataFrame:
     """The pairs that can still reach the minimum, with the baskets held back for each of their items."""
     # An item has fewer than `minimum` baskets held back, which bounds these lists.
     held_lists = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
     both_hold = F.isnotnull("held_a") & F.isnotnull("held_b")
     at_most = F.col("together") + F.when(both_hold, F.least(F.size("held_a"), F.size("held_b"))).otherwise(0)
-    return _for_both_items(counts, held_lists, memberships).where(at_most >= minimum)
+    return _for_both_items(counts, held_lists, hot_items).where(at_most >= minimum)
 
 
 def _probed(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
@@ -87,14 +88,15 @@ def frequent_pairs(memberships: DataFrame, minimum: int, tile_size: int = TILE_S
     sizes, frequent = run_together(memberships.sparkSession, tallies)
 
     large = materialize(sizes.where(F.col("size") > tile_size))
-    in_large = lookup(memberships, large, "basket", "inner")
-    in_large = materialize(lookup(in_large, frequent, "item", "left_semi", skew_like=memberships))
+    hot_items, hot_baskets = find_hot_keys(memberships, "item"), find_hot_keys(memberships, "basket")
+    in_large = lookup(memberships, large, "basket", "inner", hot=hot_baskets)
+    in_large = materialize(lookup(in_large, frequent, "item", "left_semi", hot=hot_items))
     held = materialize(top_per_group(in_large, "item", [F.desc("size"), "basket"], minimum - 1, "rank"))
 
-    in_small = lookup(memberships, large, "basket", "left_anti")
+    in_small = lookup(memberships, large, "basket", "left_anti", hot=hot_baskets)
     not_held = in_large.join(held, ["basket", "item"], "left_anti")
     counts = _pair_counts(_whole_baskets(in_small).union(_tile_pairs(not_held, tile_size)))
-    pairs = _probed(materialize(_candidates(counts, held, memberships, minimum)), in_large)
+    pairs = _probed(materialize(_candidates(counts, held, hot_items, minimum)), in_large)
 
     lift = ratio("together", "baskets_a") * ratio(sizes.agg(F.count("*")).scalar(), "baskets_b")
-    return _for_both_items(pairs.where(F.col("together") >= minimum), frequent, memberships).withColumn("lift", lift)
+    return _for_both_items(pairs.where(F.col("together") >= minimum), frequent, hot_items).withColumn("lift", lift)

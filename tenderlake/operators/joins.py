@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.skew import find_hot_keys
+from tenderlake.operators.skew import HotKeys, find_hot_keys
 
 _SALT = "_salt"
 
@@ -19,18 +19,18 @@ def lookup(
     key: str,
     how: str = "left",
     *,
-    skew_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join any number of rows per text key to one or a few, spreading the rows of hot keys over many tasks.
 
-    The keys of ``rows`` are examined first. If ``rows`` is costly to compute, name in ``skew_like`` a stored table
+    The keys of ``rows`` are examined first. If ``rows`` is costly to compute, pass the ``hot`` keys of a stored table
     with about the same keys. Without hot keys this is a plain join, which reuses the partitioning of a dimension
     that was just aggregated. Whether a side is small enough to broadcast is left to Spark's size check.
     """
-    hot = find_hot_keys(rows if skew_like is None else skew_like, key)
-    joined, on = (rows.withColumn(_SALT, hot.salt()), [key, _SALT]) if hot else (rows, [key])
+    hot = hot or find_hot_keys(rows, key)
+    joined, on = (rows.withColumn(_SALT, hot.salt(key)), [key, _SALT]) if hot.values else (rows, [key])
     for dimension in dimensions if isinstance(dimensions, list) else [dimensions]:
-        joined = joined.join(dimension.withColumn(_SALT, hot.every_salt()) if hot else dimension, on, how)
+        joined = joined.join(dimension.withColumn(_SALT, hot.every_salt(key)) if hot.values else dimension, on, how)
     return joined.drop(_SALT)
 
 

@@ -23,26 +23,25 @@ _SAMPLED_PER_PIECE = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Values of the column ``key`` whose rows are to be spread over ``pieces`` tasks. ``''`` stands for null too."""
+    """Key values whose rows are to be spread over ``pieces`` tasks. ``''`` stands for null too."""
 
-    key: str
     values: frozenset[str]
     pieces: int
 
-    def _is_hot(self) -> Column:
-        return text(self.key).isin(sorted(self.values))
+    def _is_hot(self, key: str) -> Column:
+        return text(key).isin(sorted(self.values))
 
-    def salt(self) -> Column:
+    def salt(self, key: str) -> Column:
         """The piece of a row on the large side.
 
         It follows the row's partition, which spreads identical copies and, unlike a random number, stays the same
         when a lost task is run again.
         """
-        return F.when(self._is_hot(), F.spark_partition_id() % self.pieces).otherwise(0)
+        return F.when(self._is_hot(key), F.spark_partition_id() % self.pieces).otherwise(0)
 
-    def every_salt(self) -> Column:
+    def every_salt(self, key: str) -> Column:
         """A generator that repeats a row of the other side for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(), self.pieces - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self.pieces - 1).otherwise(0)))
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -51,16 +50,16 @@ def _is_small(rows: DataFrame) -> bool:
     return bool(files) and all(size <= SMALL_INPUT_BYTES for size in accumulate(sizes))
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
-    """The hot values of a key, or None if a shuffle is safe as it is.
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The hot values of a key. There are none if a shuffle is safe as it is.
 
     They are read off a sample whose size follows the number of shuffle partitions and not the data, so only a few
     keys per partition can come back. The sample decides where rows are sent, never which rows a join returns.
     """
     if _is_small(rows):
-        return None
+        return HotKeys(frozenset(), 1)
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = pieces * _SAMPLED_PER_PIECE
     sample = rows.select(text(key)).sample(wanted / max(rows.count(), wanted), seed=0)
     hot = dict(sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_PIECE).collect())
-    return HotKeys(key, frozenset(hot), math.ceil(max(hot.values()) / _SAMPLED_PER_PIECE)) if hot else None
+    return HotKeys(frozenset(hot), math.ceil(max(hot.values(), default=1) / _SAMPLED_PER_PIECE))

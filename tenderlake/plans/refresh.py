@@ -54,6 +54,11 @@ def load_warehouse(warehouse: Warehouse, marts: StoredMarts) -> None:
         raise RefreshFailedError(f"Refresh failed without reloading {stale}: {error}") from error
 
 
+def _awaiting_load(spark: SparkSession, settings: Settings) -> StoragePath:
+    """A note with the id of the run, if any, that has written all marts but has not loaded them yet."""
+    return StoragePath(spark, settings.marts_dir) / "_awaiting_load"
+
+
 def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredMarts:
     """Write the marts, reload the warehouse from them and, if one is set, mirror it to an external database.
 
@@ -61,7 +66,7 @@ def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredM
     all four were finished, which spares the joins.
     """
     spark = warehouse.spark
-    awaiting_load = StoragePath(spark, settings.marts_dir) / "_awaiting_load"
+    awaiting_load = _awaiting_load(spark, settings)
     if awaiting_load.read_text() == settings.run_id:
         log.info("Run %s goes on with the marts that it has already written", settings.run_id)
     else:
@@ -121,7 +126,8 @@ def run_stage(name: str, stage: Callable[[], Result], retry_delay: float) -> Res
 
 def _refresh(spark: SparkSession, settings: Settings, ingest: Callable[[], object]) -> DataFrame:
     warehouse, delay = open_warehouse(spark, settings), settings.retry_delay
-    run_stage("ingest", ingest, delay)
+    if _awaiting_load(spark, settings).read_text() != settings.run_id:
+        run_stage("ingest", ingest, delay)
     marts = run_stage("build", lambda: rebuild(open_lake(spark, settings.lake_dir), warehouse, settings), delay)
     return summarise(marts, run_stage("validate", lambda: validate(warehouse), delay))
 

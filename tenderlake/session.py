@@ -13,24 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SESSION_DEFAULTS = {
+# Options that can only be chosen when the application starts.
+_STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their generated code, and the default of 100 classes evicts it between jobs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Options that are set unless the cluster or the caller has chosen them.
+_DEFAULT_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that remembers every order of the last days outgrows the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Results do not depend on these defaults, so any other session works as well."""
-    builder = SparkSession.builder.appName("tenderlake").config(map={**SESSION_DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Results do not depend on its options, so any other session works as well."""
+    builder = SparkSession.builder.appName("tenderlake").config(map={**_STARTUP_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_OPTIONS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def partition_count(spark: SparkSession) -> int:

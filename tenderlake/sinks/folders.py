@@ -13,12 +13,16 @@ from tenderlake.sources.storage import StoragePath
 log = logging.getLogger(__name__)
 
 _VERSION_MARKER = "_version_"
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    # A row may hold a whole delivered file, so Parquet must not wait for a hundred rows before it measures a page.
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a folder's contents and return the stored rows. Without rows the schema is still stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -53,7 +53,7 @@ def test_lookup_spreads_hot_and_missing_keys_over_tasks(spark, skewed_rows):
     names = skewed_rows.groupBy("key").agg(F.min("id").alias("first_id"))
     with session_options(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16"}):
         assert skew.find_hot_keys(skewed_rows, "key").values == {"hot", ""}
-        assert skew.find_hot_keys(skewed_rows, "id") is None
+        assert not skew.find_hot_keys(skewed_rows, "id").values
         sizes = lookup(skewed_rows, names, "key").groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 6
 

@@ -17,7 +17,7 @@ from tenderlake.reports.dashboard import dashboard_refresh
 from tenderlake.session import session_options, small_frame
 from tenderlake.sinks import folders
 from tenderlake.sinks.jdbc import mirror_options
-from tenderlake.sinks.warehouse import LoadReport
+from tenderlake.sinks.warehouse import LoadReport, Warehouse
 from tenderlake.sources.lake import open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 from tests.compare import assert_rows, defined, tuples
@@ -164,6 +164,16 @@ def test_only_an_unfinished_run_of_the_same_id_keeps_its_marts(spark, settings,
         assert len(builds) == expected_builds
 
 
+def test_a_refresh_that_failed_while_loading_goes_on_without_its_input(spark, settings, odd_lake, monkeypatch):
+    def unavailable(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(RefreshFailedError):
+        patch.setattr(Warehouse, "load", unavailable)
+        refresh.finance_full_refresh(spark, odd_lake, settings)
+    assert refresh.finance_full_refresh(spark, settings.input_dir, settings).where("has_rows").count() == len(MARTS)
+
+
 def test_a_restarted_refresh_ends_like_an_undisturbed_one(spark, odd_lake, caplog):
     result = refresh_restart_after_stop(spark, odd_lake)
     before = {table: rows for table, rows, _ in tuples(defined("validate_warehouse_tables", odd_lake, "2025-01-01"))}
