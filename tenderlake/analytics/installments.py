@@ -9,8 +9,8 @@ from tenderlake.functions.labels import UNKNOWN, paid_by_card, paid_in_installme
 from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, whole_quotient
 from tenderlake.functions.periods import month_label, month_number
 from tenderlake.functions.values import amount, non_empty, text
-from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, order_accounts, smallest_name
-from tenderlake.marts.payments import match_payments, with_order_totals
+from tenderlake.marts.cleaning import booked_payments, dated_orders, item_totals, order_customers, smallest_name
+from tenderlake.marts.payments import with_order_totals
 from tenderlake.marts.rollup import order_spend
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import percentile_band
@@ -28,8 +28,9 @@ def card_charges(raw: RawTables) -> DataFrame:
 
 
 def located_card_charges(raw: RawTables) -> DataFrame:
-    """:func:`card_charges` with their customer, for those whose state is known."""
-    return match_payments(card_charges(raw), order_accounts(raw["orders"]), raw).where(non_empty("customer_state"))
+    """:func:`card_charges` with their customer's state, for those whose state is known."""
+    located = order_customers(raw, "customer_state").where(non_empty("customer_state"))
+    return lookup(card_charges(raw), located, "order_id", "inner", hot=find_hot_keys(raw["order_payments"], "order_id"))
 
 
 def _sample(belongs: Column) -> Column:

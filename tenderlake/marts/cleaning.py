@@ -14,7 +14,6 @@ from tenderlake.functions.periods import month_of, utc_date
 from tenderlake.functions.values import amount, integer, non_empty, read_time, text
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.selection import smallest_per_key
-from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 
@@ -41,10 +40,27 @@ def order_precedence() -> list[Column | str]:
     return ["customer_id", "order_status", untimed, "order_purchase_timestamp"]
 
 
+def _first_exports(exports: DataFrame, *keep: str) -> DataFrame:
+    return smallest_per_key(exports.select("order_id", *order_precedence(), *keep), "order_id").drop("untimed")
+
+
+def _with_dates(orders: DataFrame) -> DataFrame:
+    dated = orders.withColumn("order_purchase_date", utc_date("order_purchase_timestamp"))
+    return dated.withColumn("order_purchase_month", month_of("order_purchase_date"))
+
+
+def _with_customers(exports: DataFrame, raw: RawTables) -> DataFrame:
+    """Order exports with their account's person and address.
+
+    Customers are joined before one export of each order is chosen. That choice then leaves the orders partitioned
+    by their id, which saves the next join a shuffle.
+    """
+    return lookup(exports, unique_customers(raw["customers"]), "customer_id")
+
+
 def unique_orders(raw_orders: DataFrame) -> DataFrame:
     """One whole row per order, the first by :func:`order_precedence`."""
-    exports = typed_orders(raw_orders).select("order_id", *order_precedence())
-    return smallest_per_key(exports, "order_id").drop("untimed")
+    return _first_exports(typed_orders(raw_orders))
 
 
 def order_accounts(raw_orders: DataFrame) -> DataFrame:
@@ -52,21 +68,30 @@ def order_accounts(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.groupBy(text("order_id")).agg(F.min(text("customer_id")).alias("customer_id"))
 
 
+def order_customers(raw: RawTables, *columns: str) -> DataFrame:
+    """:func:`order_accounts` with these columns of the customer, which are null if the account is unknown."""
+    exports = _with_customers(raw["orders"].select(text("order_id"), text("customer_id")), raw)
+    return smallest_per_key(exports.select("order_id", "customer_id", *columns), "order_id")
+
+
 def orders_with_dates(raw_orders: DataFrame) -> DataFrame:
     """:func:`unique_orders` with the UTC day and month of purchase, which are null without a readable time."""
-    orders = unique_orders(raw_orders).withColumn("order_purchase_date", utc_date("order_purchase_timestamp"))
-    return orders.withColumn("order_purchase_month", month_of("order_purchase_date"))
+    return _with_dates(unique_orders(raw_orders))
 
 
-def dated_orders(raw_orders: DataFrame) -> DataFrame:
-    """The rows of :func:`orders_with_dates` that have a purchase time."""
-    return orders_with_dates(raw_orders).where(F.isnotnull("order_purchase_timestamp"))
+def order_details(raw: RawTables, *columns: str) -> DataFrame:
+    """:func:`orders_with_dates` with these columns of the customer, which are null if the account is unknown."""
+    return _with_dates(_first_exports(_with_customers(typed_orders(raw["orders"]), raw), *columns))
+
 
+def is_dated() -> Column:
+    """Whether an order has a readable purchase time."""
+    return F.isnotnull("order_purchase_timestamp")
 
-def with_customers(orders: DataFrame, raw: RawTables) -> DataFrame:
-    """Rows of one order each with their account's person and address, or nulls if the account is unknown."""
-    busy_accounts = find_hot_keys(raw["orders"], "customer_id")
-    return lookup(orders, unique_customers(raw["customers"]), "customer_id", hot=busy_accounts)
+
+def dated_orders(raw_orders: DataFrame) -> DataFrame:
+    """The rows of :func:`orders_with_dates` that have a purchase time."""
+    return orders_with_dates(raw_orders).where(is_dated())
 
 
 def typed_payments(raw_payments: DataFrame, *keep: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import HIGH_VALUE_PERCENTILE, UNKNOWN, UNKNOWN_DATE, high_value_flag
 from tenderlake.functions.money import as_doubles, mean_amount
-from tenderlake.marts.cleaning import booked_payments, item_totals, orders_with_dates, with_customers
+from tenderlake.marts.cleaning import booked_payments, item_totals, order_details
+from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.schemas import ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import Percentile, percentile
-from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -39,12 +39,6 @@ def payment_threshold(raw: RawTables, method: str = "exact") -> Percentile:
     return threshold
 
 
-def match_payments(payments: DataFrame, orders: DataFrame, raw: RawTables) -> DataFrame:
-    """Each payment with its row of ``orders`` and that order's customer, or nulls where there is none."""
-    busy_orders = find_hot_keys(raw["order_payments"], "order_id")
-    return lookup(payments, with_customers(orders, raw), "order_id", hot=busy_orders)
-
-
 def with_order_totals(rows: DataFrame) -> DataFrame:
     """Default the item and freight totals to 0 for orders without items, and add their sum."""
     items, freight = F.coalesce("total_item_value", F.lit(0)), F.coalesce("total_freight_value", F.lit(0))
@@ -54,7 +48,7 @@ def with_order_totals(rows: DataFrame) -> DataFrame:
 
 def payment_details(raw: RawTables) -> DataFrame:
     """Every booked payment with its order, its customer and the totals of the whole order."""
-    context = [with_customers(orders_with_dates(raw["orders"]), raw), item_totals(raw["order_items"])]
+    context = [order_details(raw, *ADDRESS), item_totals(raw["order_items"])]
     return with_order_totals(lookup(booked_payments(raw["order_payments"]), context, "order_id"))
 
 

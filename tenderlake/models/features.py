@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import paid_by_card, paid_in_installments
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.cleaning import booked_payments, item_totals, orders_with_dates, with_customers
+from tenderlake.marts.cleaning import booked_payments, is_dated, item_totals, order_details, orders_with_dates
 from tenderlake.marts.customers import address_totals, high_value_persons, segmented
 from tenderlake.marts.payments import with_order_totals
 from tenderlake.marts.rollup import PERSON, account_spend, order_spend
@@ -36,8 +36,7 @@ def _order_facts(raw: RawTables) -> DataFrame:
 
 def paid_orders(raw: RawTables) -> DataFrame:
     """One row per dated order with a payment: how it was paid, what its items cost and who placed it."""
-    orders = _order_facts(raw).join(orders_with_dates(raw["orders"]), "order_id")
-    return with_customers(orders.where(F.isnotnull("order_purchase_date")), raw)
+    return _order_facts(raw).join(order_details(raw, PERSON, "customer_state").where(is_dated()), "order_id")
 
 
 def account_facts(raw: RawTables, facts: Sequence[Column]) -> tuple[DataFrame, DataFrame]:

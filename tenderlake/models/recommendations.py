@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.values import non_empty, text
-from tenderlake.marts.cleaning import dated_orders, with_customers
+from tenderlake.marts.cleaning import is_dated, order_details
 from tenderlake.marts.customers import high_value_persons, segmented_addresses
 from tenderlake.marts.rollup import PERSON
 from tenderlake.models.features import TRAINING_CUTOFF
@@ -43,7 +43,7 @@ _PIECE = 1024
 
 def first_purchases(raw: RawTables) -> DataFrame:
     """When each identified person first bought each product."""
-    orders = with_customers(dated_orders(raw["orders"]), raw).where(non_empty(PERSON))
+    orders = order_details(raw, PERSON).where(is_dated() & non_empty(PERSON))
     items = raw["order_items"].where(non_empty("order_id") & non_empty("product_id"))
     return (
         lookup(items.select(text("order_id"), text("product_id")), orders, "order_id", "inner")

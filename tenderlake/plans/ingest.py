@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.errors import SchemaMismatchError
+from tenderlake.errors import MissingInputError, SchemaMismatchError
 from tenderlake.functions import csv_syntax as csv
 from tenderlake.functions.money import total
 from tenderlake.operators.joins import union_all
@@ -95,7 +96,7 @@ def report_deliveries(status: DataFrame) -> None:
 
 
 def _empty_table(spark: SparkSession, path: str) -> None:
-    if StoragePath(spark, path).exists():
+    with suppress(MissingInputError):
         replace_folder(small_frame(spark, [], read_table(spark, path).schema.toDDL()), path)
 
 

@@ -13,12 +13,12 @@ from tenderlake.marts.cleaning import (
     booked_payments,
     dated_orders,
     item_totals,
-    order_accounts,
+    order_customers,
     orders_with_dates,
     typed_payments,
 )
 from tenderlake.marts.customers import customer_rows, segmented_addresses
-from tenderlake.marts.payments import match_payments, method_totals
+from tenderlake.marts.payments import method_totals
 from tenderlake.marts.places import place_totals, weighted, with_weight
 from tenderlake.marts.rollup import PERSON, order_spend
 from tenderlake.operators.joins import lookup, side_by_side
@@ -75,7 +75,7 @@ def mart_totals(raw: RawTables) -> DataFrame:
         typed_payments(raw["order_payments"]).agg(
             total(value).alias("raw_value"), total(value, where=F.col("order_id") == "").alias("no_order_id_value")
         ),
-        match_payments(booked, order_accounts(raw["orders"]), raw).agg(
+        lookup(booked, order_customers(raw, PERSON, "customer_state"), "order_id").agg(
             total(value).alias("order_mart_value"),
             total(value, where=text(PERSON) == "").alias("no_person_value"),
             total(value, where=text("customer_state") == "").alias("no_state_value"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.money import sums
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.cleaning import booked_payments, dated_orders, order_accounts
-from tenderlake.marts.payments import match_payments
+from tenderlake.marts.cleaning import booked_payments, is_dated, order_customers, order_details
 from tenderlake.marts.rollup import PERSON
+from tenderlake.operators.joins import lookup
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import open_lake
 
@@ -36,8 +36,9 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def distinct_customers_approx(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store HyperLogLog sketches of the customers and orders of each state and month, and roll them up."""
     raw = open_lake(spark, lake_dir)
-    payments = match_payments(booked_payments(raw["order_payments"]), dated_orders(raw["orders"]), raw)
-    sketches = payments.where(non_empty(PERSON) & non_empty("customer_state")).groupBy(*_STATE_MONTH).agg(
+    known = is_dated() & non_empty(PERSON) & non_empty("customer_state")
+    orders = order_details(raw, PERSON, "customer_state").where(known)
+    sketches = lookup(booked_payments(raw["order_payments"]), orders, "order_id", "inner").groupBy(*_STATE_MONTH).agg(
         F.count("*").alias("payments"),
         F.hll_sketch_agg(PERSON, _LOG_REGISTERS).alias("customers"),
         F.hll_sketch_agg("order_id", _LOG_REGISTERS).alias("orders"),
@@ -48,9 +49,10 @@ def distinct_customers_approx(spark: SparkSession, lake_dir: str, output_dir: st
 def payment_quantiles_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Estimated percentiles of the payment value per state and payment type, for setting regional offer limits."""
     raw = open_lake(spark, lake_dir)
-    payments = match_payments(booked_payments(raw["order_payments"]), order_accounts(raw["orders"]), raw)
+    orders = order_customers(raw, "customer_state").where(non_empty("customer_state"))
+    payments = lookup(booked_payments(raw["order_payments"]), orders, "order_id", "inner")
     fractions = [percent / 100 for percent in _PERCENTS]
-    spread = payments.where(non_empty("customer_state")).groupBy("customer_state", "payment_type").agg(
+    spread = payments.groupBy("customer_state", "payment_type").agg(
         F.count("*").alias("payments"),
         F.percentile_approx(F.col("payment_value").cast("double"), fractions, _QUANTILE_ACCURACY).alias("spread"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tenderlake.errors import UsageError
 from tenderlake.settings import Settings
 
 MAX_CONNECTIONS = 32
@@ -25,5 +26,12 @@ def mirror_options(settings: Settings, table: str) -> dict[str, str]:
 
 
 def mirror(rows: DataFrame, settings: Settings, table: str) -> None:
-    """Replace a remote table's rows, straight from the executors. Its JDBC jar must be on Spark's class path."""
-    rows.write.format("jdbc").options(**mirror_options(settings, table)).mode("overwrite").save()
+    """Replace a remote table's rows, straight from the executors. Its JDBC jar must be on Spark's class path.
+
+    A database that Spark does not know how to truncate is refused, because Spark would drop its table instead.
+    """
+    options = mirror_options(settings, table)
+    dialects = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+    if not dialects.get(options["url"]).isCascadingTruncateTable().contains(False):
+        raise UsageError(f"Spark cannot truncate {options['dbtable']}: register a JdbcDialect for its database")
+    rows.write.format("jdbc").options(**options).mode("overwrite").save()

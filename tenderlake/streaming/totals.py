@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.labels import preference
 from tenderlake.functions.money import TOTAL, as_doubles, sums, total
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.cleaning import booked_payments, dated_orders, orders_with_dates, with_customers
+from tenderlake.marts.cleaning import booked_payments, is_dated, order_details
 from tenderlake.marts.payments import method_totals
 from tenderlake.marts.rollup import PERSON, order_spend, order_spend_by_type, spend_measures
 from tenderlake.sinks.folders import replace_folder
@@ -64,7 +64,7 @@ class DailyStateRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
         super().__init__(spark, folder)
         self._days = KeyedTable(spark, f"{folder}/daily_state_revenue", self._SCHEMA, self._KEYS)
-        orders = with_customers(dated_orders(raw["orders"]), raw).where(non_empty("customer_state"))
+        orders = order_details(raw, "customer_state").where(is_dated() & non_empty("customer_state"))
         self._orders = materialize_bucketed(orders.select("order_id", *self._KEYS), "order_id")
 
     def prepare(self, payments: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ class CustomerValue(StreamJob):
         super().__init__(spark, folder)
         self._customers = KeyedTable(spark, f"{folder}/customer_spend", self._SCHEMA, self._KEYS)
         self._paid_orders = BatchTable(spark, f"{folder}/paid_orders", f"order_id string, {self._SCHEMA}")
-        orders = with_customers(orders_with_dates(raw["orders"]), raw).where(non_empty(PERSON))
+        orders = order_details(raw, PERSON).where(non_empty(PERSON))
         purchased = F.col("order_purchase_date").alias("last_purchase_date")
         self._orders = materialize_bucketed(orders.select("order_id", PERSON, purchased), "order_id")
 

@@ -7,16 +7,17 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tenderlake.errors import MissingInputError, RefreshFailedError, SchemaMismatchError
+from tenderlake.errors import MissingInputError, RefreshFailedError, SchemaMismatchError, UsageError
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS
 from tenderlake.plans import refresh
 from tenderlake.plans.recovery import refresh_restart_after_stop
 from tenderlake.reports.dashboard import dashboard_refresh
 from tenderlake.session import session_options, small_frame
 from tenderlake.sinks import folders
-from tenderlake.sinks.jdbc import mirror_options
+from tenderlake.sinks.jdbc import mirror, mirror_options
 from tenderlake.sinks.warehouse import LoadReport, Warehouse
 from tenderlake.sources.lake import open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
@@ -199,3 +200,13 @@ def test_the_mirror_truncates_remote_tables_and_needs_an_address(settings):
     assert "made-up" not in repr(remote)
     with pytest.raises(MissingInputError, match="TENDERLAKE_JDBC_URL"):
         mirror_options(settings, "payments")
+
+
+def test_the_mirror_writes_only_where_spark_would_not_drop_the_table(spark, settings, monkeypatch):
+    # The addresses are made up for the test, and nothing connects to them.
+    writes = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: writes.append(writer))
+    mirror(spark.range(1), replace(settings, jdbc_url="jdbc:postgresql://host/finance"), "payments")
+    with pytest.raises(UsageError, match="cannot truncate"):
+        mirror(spark.range(1), replace(settings, jdbc_url="jdbc:example://host"), "payments")
+    assert len(writes) == 1
