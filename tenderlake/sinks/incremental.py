@@ -42,10 +42,12 @@ class KeyedTable:
     without gaps. Each builds on the one before it, so repeating the latest one has no further effect.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+    # Part of the stored layout: a table must always be opened with the number that it was written with.
+    compact_every = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._spark, self._schema, self._keys = spark, schema, list(keys)
-        self._compact_every = compact_every
-        self._batches = VersionedFolder(spark, path, keep=compact_every + 1)
+        self._batches = VersionedFolder(spark, path, keep=self.compact_every + 1)
 
     def next_batch(self) -> int:
         """The number of batches that have been applied."""
@@ -64,7 +66,7 @@ class KeyedTable:
         """Insert the rows with new keys and put the others in place of the stored ones."""
         stamp = F.lit(batch_id).cast("long")
         stamped = rows.to(StructType.fromDDL(self._schema)).withColumn("batch_id", stamp)
-        if batch_id and batch_id % self._compact_every == 0:
+        if batch_id and batch_id % self.compact_every == 0:
             history = self._scan(self._batches_before(batch_id)).union(stamped)
             stamped = self._newest(history).withColumn("batch_id", stamp)
         self._batches.write(stamped, batch_id)
@@ -80,7 +82,7 @@ class KeyedTable:
     def _batches_before(self, batch_id: int) -> range:
         """The batches that make up the table on which this batch builds, starting with a compacted one."""
         last = batch_id - 1
-        return range(max(last - last % self._compact_every, 0), batch_id)
+        return range(max(last - last % self.compact_every, 0), batch_id)
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         schema = f"{self._schema}, batch_id bigint"

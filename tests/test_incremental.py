@@ -31,9 +31,10 @@ def parquet_files(folder):
     return set(folder.rglob("*.parquet"))
 
 
-def test_a_keyed_table_counts_each_batch_once_through_repeats_and_compactions(spark, tmp_path):
+def test_a_keyed_table_counts_each_batch_once_through_repeats_and_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "compact_every", 3)
     schema = "total bigint, key string"
-    table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3), Counter()
+    table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), Counter()
     assert table.read().isEmpty()
     for batch_id, keys in enumerate(["ab", "bc", "", "cd", "a", "ae", "b"]):
         changes = small_frame(spark, [(1, key) for key in keys], schema)

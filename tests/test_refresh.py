@@ -109,6 +109,13 @@ def test_a_loaded_table_is_found_again_without_its_catalog_entry(spark, warehous
     assert stored_persons(warehouse) == ["latest"]
 
 
+def test_a_table_whose_folder_is_gone_can_be_reloaded(spark, warehouse, tmp_path):
+    spark.sql(f"ALTER TABLE {warehouse.database}.{CUSTOMER_VALUE.name} SET LOCATION '{tmp_path}/nowhere'")
+    warehouse.create()
+    load_customers(warehouse, customer_row("back"))
+    assert stored_persons(warehouse) == ["back"]
+
+
 @pytest.mark.parametrize("lake", ["odd_lake", "empty_lake"])
 def test_a_full_refresh_equals_a_build_from_the_plainly_read_files(spark, settings, tmp_path, request, lake):
     drops_dir = request.getfixturevalue(lake)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sources.lake import open_lake
 from tenderlake.streaming.alerts import HighValueAlerts, UnmatchedPayments
 from tenderlake.streaming.arrivals import DropLanding, stream_ingest_csv_drops
@@ -51,7 +52,8 @@ def run_until_stopped(job, inbox):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, odd_lake, tmp_path, name):
+def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, odd_lake, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(KeyedTable, "compact_every", 2)
     kind, inbox = JOBS[name], tmp_path / "inbox"
     lake = [open_lake(spark, odd_lake)] if kind in (DailyStateRevenue, CustomerValue) else []
     new_job = partial(kind, spark, str(tmp_path / "job"), *lake)
@@ -133,6 +135,19 @@ def test_streamed_drops_land_the_same_files_as_a_batch(spark, request, lake):
     assert_rows(stream_ingest_csv_drops(spark, drops_dir), [(table, files[table], records[table]) for table in files])
 
 
+def test_a_backfilled_job_goes_on_with_a_live_inbox(spark, tmp_path):
+    job, inbox = PaymentMethodTotals(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    one_payment = as_table("order_payments", [payment("o1", "5")])
+    replay(job, spark.createDataFrame(one_payment))
+    deliver(inbox, "order_payments", one_payment)
+    [query] = job.start(str(inbox), processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [("credit_card", "No installment", 2, 10.0, 5.0)])
+
+
 def test_a_job_that_has_state_refuses_a_replay(spark, odd_lake, tmp_path):
     (tmp_path / "checkpoints").mkdir()
     with pytest.raises(FileExistsError, match="twice"):
