@@ -77,10 +77,10 @@ class Warehouse:
         """
         if self.table(mart).dtypes != list(mart.columns.items()):
             raise SchemaMismatchError(f"Table {self.database}.{mart.name} exists with other columns than the mart's")
-        judged = mart.conform(rows).fillna("").withColumn("outcome", _outcome(mart))
+        filled = mart.conform(rows).fillna("").withColumn("outcome", _outcome(mart))
         order = ["outcome", *mart.sort_keys]
         # The row id lets a range boundary fall inside a run of equal sort keys, so a hot key spans many files.
-        ordered = judged.repartitionByRange(*order, F.monotonically_increasing_id()).sortWithinPartitions(*order)
+        ordered = filled.repartitionByRange(*order, F.monotonically_increasing_id()).sortWithinPartitions(*order)
 
         counts, loads = Observation(), self._tables.versions(mart.name)
         per_outcome = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (_LOADED, _QUARANTINED))

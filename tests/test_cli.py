@@ -71,6 +71,17 @@ def test_a_table_is_stored_and_then_updated(run, odd_lake, tmp_path):
     assert_rows(run(*command), run(*command, "--since", "2026-01-01"))
 
 
+def test_a_daily_delivery_is_merged_into_the_customer_mart(run, tmp_path):
+    lake = ["--lake-dir", str(tmp_path / "lake")]
+    ingest = ["ingest", "--input-dir", write_folder(tmp_path / "input", DELIVERY), *lake, "--load-date"]
+    update = ["update", "customers", *lake, "--state-dir", str(tmp_path / "kept")]
+    run(*ingest, "2026-01-31")
+    assert run(*update)["total_payment_value"].to_pylist() == [100.0]
+    run(*ingest, "2026-02-01")
+    changes = run(*update, "--since", "2026-02-01")
+    assert_rows(changes.select(["total_payment_value", "total_orders", "change_type"]), [(200.0, 1, "update")])
+
+
 def test_a_stream_job_takes_up_what_is_new_in_its_inbox(run, tmp_path):
     command = ["stream", "method-totals", "--inbox-dir", str(tmp_path), "--state-dir", str(tmp_path / "state")]
     (tmp_path / "order_payments").mkdir()

@@ -62,6 +62,8 @@ def test_complete_drops_are_landed_value_for_value(spark, odd_lake, tmp_path, ca
 def test_landing_drops_again_replaces_the_lake(spark, tmp_path):
     lake = str(tmp_path / "lake")
     ingest_csv_drops(spark, write_drops(tmp_path / "first", {1: required_files(mql=b"mql_id\nm1\n")}), lake)
+    # What a stopped write leaves behind must not get in the way.
+    Path(raw_table_path(lake, "sellers"), "_temporary").mkdir(parents=True)
     ingest_csv_drops(spark, write_drops(tmp_path / "second", {2: required_files(orders=b"order_id\n007\n")}), lake)
     assert_rows(pq.read_table(raw_table_path(lake, "orders")), [("007",)])
     assert_rows(pq.read_table(raw_table_path(lake, "mql")), [])
