@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.skew import find_hot_keys
-from tenderlake.sinks.scratch import materialize
+from tenderlake.sinks.scratch import alternating_store
 
 
 def _smallest_below(edges: DataFrame, end: str) -> DataFrame:
@@ -16,30 +16,41 @@ def _smallest_below(edges: DataFrame, end: str) -> DataFrame:
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. ``moved`` marks the edges that either step changed."""
+    """One large-star and one small-star step."""
     # Large star: the lower end of each edge moves on to that end's smallest neighbour.
     lowered = lookup(edges, _smallest_below(edges, "low"), "low").select(
-        "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
+        "high", F.coalesce("smallest", "low").alias("low")
     )
     # Small star: each node keeps one edge downwards, and its other lower neighbours are tied to the smallest.
     surplus = F.col("low") != F.col("smallest")
-    tied = lookup(lowered, _smallest_below(lowered, "high"), "high", hot=find_hot_keys(edges, "high")).select(
-        F.when(surplus, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("smallest").alias("low"),
-        (F.col("moved") | surplus).alias("moved"),
-    )
-    return tied.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    tied = lookup(lowered, _smallest_below(lowered, "high"), "high", hot=find_hot_keys(edges, "high"))
+    return tied.select(
+        F.when(surplus, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("smallest").alias("low")
+    ).distinct()
 
 
-def with_component(nodes: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
-    """Add to one row per ``node`` the smallest id that it reaches through ``links``, a frame of two text ids.
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that has an edge downwards has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("downwards", "node"))
+    degrees = ends.groupBy("node").agg(F.max("downwards").alias("downwards"), F.count("*").alias("degree"))
+    return degrees.where("downwards = 1 AND degree > 1").count() == 0
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """The smallest id (``root``) that each ``node`` reaches through a frame of two ids. Roots get no row themselves.
 
     The steps repeat until every component is a star around its smallest id. Their number grows with the logarithm
     of a chain's length, the edges never multiply, and no node's neighbours are gathered in one task.
     """
+    store = alternating_store(links.sparkSession)
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(edges.where("high != low").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_star_steps(edges))
-    roots = edges.select(F.col("high").alias(node), F.col("low").alias(component))
+    edges = store(edges.where("high != low"))
+    while not _are_stars(edges):
+        edges = store(_star_steps(edges))
+    return edges.toDF("node", "root")
+
+
+def with_component(nodes: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
+    """Add to one row per ``node`` the smallest id that it reaches through ``links``, its own included."""
+    roots = component_roots(links).toDF(node, component)
     return nodes.join(roots, node, "left").withColumn(component, F.coalesce(component, node))

@@ -4,16 +4,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.values import text
-from tenderlake.sources.storage import StoragePath
-
-# Input of this size is quickly dealt with by a single task, so it is not examined.
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 # A key is hot, and is cut into pieces, when it would fill more than a quarter of an average partition.
 _PIECES_PER_PARTITION = 4
@@ -44,20 +39,12 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self.pieces - 1).otherwise(0)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    sizes = (StoragePath.from_uri(rows.sparkSession, file).size() for file in files)
-    return bool(files) and all(size <= SMALL_INPUT_BYTES for size in accumulate(sizes))
-
-
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The hot values of a key. There are none if a shuffle is safe as it is.
 
     They are read off a sample whose size follows the number of shuffle partitions and not the data, so only a few
     keys per partition can come back. The sample decides where rows are sent, never which rows a join returns.
     """
-    if _is_small(rows):
-        return HotKeys(frozenset(), 1)
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = pieces * _SAMPLED_PER_PIECE
     sample = rows.select(text(key)).sample(wanted / max(rows.count(), wanted), seed=0)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,16 +43,24 @@ def new_transient_folder(spark: SparkSession) -> str:
     return f"{_transient_roots[shared]}/{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
     Unlike a cache, the copy survives the loss of any executor. It also cuts the lineage, lets later passes read
     single columns and tells the planner the true size of the data.
     """
-    spark = rows.sparkSession
-    path = new_transient_folder(spark)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_transient_folder(rows.sparkSession), partition_by)
+
+
+def alternating_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """Like :func:`materialize` for a loop whose every step reads only the one before. Two folders are used in turn."""
+    folders = cycle([new_transient_folder(spark), new_transient_folder(spark)])
+    return lambda rows: _stored(rows, next(folders))
 
 
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
