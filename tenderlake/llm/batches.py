@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -94,6 +96,11 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), work, schema)
 
 
+def file_system_of(location: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a location that Spark names, such as ``hdfs://host/a b``."""
+    return FileSystem.from_uri(quote(location, safe="/:@"))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

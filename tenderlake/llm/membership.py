@@ -44,3 +44,9 @@ def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join each wanted row to the text with its ``digest``. Texts that are not wanted stay out of the shuffle."""
     possible, _ = split_by_filter(texts.select("digest", "text"), wanted, "digest")
     return first_per_key(possible, "digest").join(wanted, "digest")
+
+
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most so many of these rows with distinct keys, chosen by hash and so independent of their partitioning."""
+    ticket = F.pmod(F.xxhash64(key), F.lit(max(1, rows.count())))
+    return rows.where(ticket < max_rows).orderBy(ticket, key).limit(max_rows)

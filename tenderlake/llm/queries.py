@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
 from tenderlake.llm.bpe import decode_ids, encode_texts
+from tenderlake.llm.embedding_duplicates import find_embedding_duplicates
 from tenderlake.llm.license_scan import find_licenses
+from tenderlake.llm.near_duplicates import find_near_duplicates
 from tenderlake.llm.packing import cut_pieces, pack_pieces
+from tenderlake.llm.quality_classifier import ABUSIVE, fit_grade_model, grade_documents, ratings_from_labels
 from tenderlake.llm.quality_rules import apply_rules, calibrate, text_statistics
 from tenderlake.llm.secret_samples import bootstrap_samples
 from tenderlake.llm.secret_scan import BASE_PATTERNS, find_secrets, fit_randomness_model
+from tenderlake.llm.url_filter import UrlRule, bootstrap_url_model, filter_urls
 from tenderlake.llm.vocabulary import Vocabulary, load_vocabulary
-from tenderlake.sinks.scratch import materialize
+from tenderlake.llm.warc_reader import read_warc
+from tenderlake.llm.warc_writer import write_warc
+from tenderlake.sinks.scratch import materialize, new_transient_folder
 from tenderlake.sources.lake import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +47,17 @@ def _vocabulary(tokenizer_dir: str | None) -> Vocabulary:
     return load_vocabulary(os.path.join(folder, VOCABULARY_FILE))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by a model that is trained on the crawl itself."""
+    pages = corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, bootstrap_url_model(pages), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, by five-word shingles with a Jaccard similarity of 0.75 or more."""
+    return find_near_duplicates(corpus_table(spark, data_dir, "documents"))
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes the base rules and the cutoffs certified for its language."""
     statistics = materialize(text_statistics(corpus_table(spark, data_dir, "documents")))
@@ -42,6 +66,13 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "risk_bound")
 
 
+def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = ABUSIVE) -> DataFrame:
+    """Each document's expected grade, from 0 for junk over 1 for abusive to 2 for good, and whether it is kept."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = fit_grade_model(docs, ratings_from_labels(corpus_table(spark, data_dir, "labels")))
+    return grade_documents(docs, model, min_grade).drop("score")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = _vocabulary(tokenizer_dir)
@@ -69,6 +100,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, by a cosine of 0.9 or more."""
+    return find_embedding_duplicates(corpus_table(spark, data_dir, "embeddings"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages and list what is read back. The archives are kept only if a folder is named for them."""
+    archive_dir = archive_dir or new_transient_folder(spark)
+    write_warc(corpus_table(spark, data_dir, "pages"), archive_dir)
+    records = read_warc(spark, archive_dir).where(F.isnull("problem"))
+    return records.select(
+        "page_id",
+        F.coalesce(F.length("payload"), "stated_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("stated_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, where its base phrases stand, and the score of its best span."""
 
