@@ -57,7 +57,7 @@ class Forest:
         return next(equal for equal in count() if binomial.at_most(equal, self.sketch_size, self.threshold) > allowed)
 
     def _survival(self, agreement: float) -> float:
-        """The chance that a pair with this share of equal tokens still shares a node of one tree at the planned depth."""
+        """The chance that a pair with this share of equal tokens shares a node of one tree at the planned depth."""
         extra, whole = math.modf(1 / self.threshold)
         chance = 1.0
         for _ in range(_PLANNED_DEPTH):

@@ -121,7 +121,8 @@ def find_embedding_duplicates(
     no other.
     """
     vector = F.col("embedding")
-    keyed = materialize(vectors.select("vec_id", vector, F.when(_has_direction(vector), digest(vector)).alias("digest")))
+    key = F.when(_has_direction(vector), digest(vector))
+    keyed = materialize(vectors.select("vec_id", vector, key.alias("digest")))
     vertices = distinct_vertices(keyed, "vec_id", "embedding")
     sample = bounded_sample(vertices, "digest", sample_rows).toArrow().sort_by("digest")["embedding"].combine_chunks()
     search = _Search(VectorIndex.fit(Vectors(sample), vertices.count(), threshold, recall), threshold)
@@ -132,8 +133,8 @@ def find_embedding_duplicates(
     keys = ["list", "member_block", "query_block"]
     found = materialize(map_groups(tiles, keys, search.compare, "vertex long, tied_to long, links long"))
 
-    counted = vertices.drop("embedding").join(found.groupBy("vertex").agg(F.sum("links").alias("links")), "vertex", "left")
-    groups = with_groups(counted, found.select("vertex", "tied_to"))
+    totals = found.groupBy("vertex").agg(F.sum("links").alias("links"))
+    groups = with_groups(vertices.drop("embedding").join(totals, "vertex", "left"), found.select("vertex", "tied_to"))
     component = F.coalesce("component_id", "vec_id")
     return lookup(keyed, groups, "digest").select(
         "vec_id",

@@ -17,7 +17,7 @@ from tenderlake.sinks.scratch import materialize
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the numbers below ``size``, the smallest that it reaches through these links. For one task's share."""
+    """For each number below ``size``, the smallest that it reaches through the links that one task holds."""
     labels = np.arange(size)
     while len(left):
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
@@ -52,7 +52,8 @@ def connect(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
             yield _as_stars(held)
 
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    return component_roots(map_batches(links.coalesce(tasks), contract, "vertex long, root long")).toDF("vertex", "root")
+    stars = map_batches(links.coalesce(tasks), contract, "vertex long, root long")
+    return component_roots(stars).toDF(*stars.columns)
 
 
 def distinct_vertices(rows: DataFrame, id_column: str, *payload: str) -> DataFrame:
@@ -77,4 +78,5 @@ def with_groups(vertices: DataFrame, links: DataFrame) -> DataFrame:
         F.min("first_id").alias("component_id"),
         F.min_by("vertex", F.struct(F.isnull("first_id"), "first_id", "digest")).alias("leader"),
     )
-    return lookup(rooted, leaders, "root").withColumn("leads", F.col("vertex") == F.col("leader")).drop("root", "leader")
+    leads = F.col("vertex") == F.col("leader")
+    return lookup(rooted, leaders, "root").withColumn("leads", leads).drop("root", "leader")

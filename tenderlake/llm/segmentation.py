@@ -37,7 +37,7 @@ class Segmenter:
         return self._costs.get(word, self._unknown_cost + _UNKNOWN_LETTER_COST * len(word))
 
     def split(self, letters: str) -> list[str]:
-        """The likeliest words that spell a run of letters, by the Viterbi algorithm. Ties go to the longer last word."""
+        """The likeliest words that spell a run of letters, by Viterbi search. Ties go to the longer last word."""
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):
             starts = range(max(0, end - _LONGEST_WORD), end)

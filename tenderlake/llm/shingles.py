@@ -48,7 +48,7 @@ def minwise_tokens(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def similar_pairs(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs among a few hundred non-empty sets whose Jaccard similarity reaches the threshold, in exact integers."""
+    """The pairs among a few hundred non-empty sets whose exact Jaccard similarity reaches the threshold."""
     sizes = np.array([len(shingles) for shingles in sets])
     elements = np.concatenate(sets)
     order = np.argsort(elements, kind="stable")

@@ -55,8 +55,11 @@ def _remoteness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
     """The nearest centroids of each point, in order."""
-    strips = (_remoteness(points[at : at + _STRIP_ROWS], centroids) for at in range(0, len(points), _STRIP_ROWS))
-    return np.vstack([far.argmin(1, keepdims=True) if count == 1 else far.argsort(1)[:, :count].copy() for far in strips])
+    nearest = np.empty((len(points), count), np.int64)
+    for at in range(0, len(points), _STRIP_ROWS):
+        far = _remoteness(points[at : at + _STRIP_ROWS], centroids)
+        nearest[at : at + _STRIP_ROWS] = far.argmin(1, keepdims=True) if count == 1 else far.argsort(1)[:, :count]
+    return nearest
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:

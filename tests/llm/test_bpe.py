@@ -20,7 +20,7 @@ from tenderlake.llm.vocabulary import load_vocabulary
 from tests.compare import assert_rows, run_sql, tuples
 from tests.llm.corpus import documents, prose, table
 
-PARTS = [" ", "\n", "\t", "\xa0", "\x1c", "\x85", "'", "'s", "'ll", "re", "a", "é", "中", "😀", "1", "²", "<|", "<|endoftext|>"]
+PARTS = [*" \n\t\xa0\x1c\x85'aé中😀1²", "'s", "'ll", "re", "<|", "<|endoftext|>"]
 
 
 def as_lists(ids, offsets):

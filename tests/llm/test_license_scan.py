@@ -38,7 +38,7 @@ def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark, tmp_pa
 
 
 def test_notices_survive_small_edits_but_not_the_loss_of_their_name(spark):
-    shifted = BSD.replace("source and", "source code and").replace("are permitted provided", "are hereby allowed provided")
+    shifted = BSD.replace("source and", "source code and").replace("permitted", "hereby allowed")
     halves = BSD.split(" ", 10)
     cases = {
         f"one two {BSD} three": [(2, 23, "bsd", 1.0)],

@@ -52,7 +52,8 @@ def test_sequences_hold_every_token_of_odd_documents(spark, vocabulary, tokenize
         for number, end in enumerate(range(len(ids) % 32 or 32, len(ids) + 1, 32)):
             wanted[key, number, max(0, end - 32), tuple(ids[max(0, end - 32) : end])] += 1
     stored = (sequences[one["sequence_id"]][one["offset"] :][: one["length"]] for one in pieces)
-    assert Counter((one["doc_id"], one["piece"], one["start"], tuple(ids)) for one, ids in zip(pieces, stored)) == wanted
+    found = Counter((one["doc_id"], one["piece"], one["start"], tuple(ids)) for one, ids in zip(pieces, stored))
+    assert found == wanted
 
 
 def test_shards_share_repeated_rows_and_waste_little(spark):

@@ -40,7 +40,8 @@ def test_odd_pages_come_back_with_repeated_payloads_stored_once(spark, tmp_path)
     shared, short, long = "é" * 50, "x" * 99, prose("long", 300_000)
     tricky = "\r\n\r\n" + plain(99).decode()
     rows = [(7, "u7", shared), (3, "u3", shared), (3, "u3", shared), (None, "u", shared), (4, None, short)]
-    rows += [(5, "", short), (6, "a b\r\nWARC-Type: x", None), (8, "ü" * 20_000, ""), (9, "u9", long), (10, "u", tricky)]
+    rows += [(5, "", short), (6, "a b\r\nWARC-Type: x", None), (8, "ü" * 20_000, "")]
+    rows += [(9, "u9", long), (10, "u10", tricky)]
     folder = str(tmp_path / "my archives")
     assert write_warc(table(spark, rows, PAGE_SCHEMA), folder) == len(rows)
 
