@@ -45,7 +45,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and correct ``n_chars``. Every row stays, and those without any are untouched."""
+    """Replace secrets by a placeholder and correct ``n_chars``. Every row stays; those without any are untouched."""
     redacted = redact_secrets(_with_row(docs, "text"), fit_randomness_model(bootstrap_samples(docs)), keep=["row"])
     n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
