@@ -56,7 +56,7 @@ def test_notices_survive_small_edits_but_not_the_loss_of_their_name(spark):
     found = find_licenses(documents(spark, enumerate(cases)), keep=["text"])
     notices = {
         text: [(one["start"], one["end"], one["label"], one["score"]) for one in spans if not one["base"]]
-        for text, spans in tuples(found)
+        for text, _, spans in tuples(found)
     }
     assert notices == cases
 

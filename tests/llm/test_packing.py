@@ -60,7 +60,9 @@ def test_shards_share_repeated_rows_and_waste_little(spark):
     lengths = [*np.random.default_rng(0).integers(1, 101, 4000).tolist(), *[37] * 2000]
     pieces = pack_pieces(table(spark, zip(lengths), "length long"), capacity=100, shard_pieces=1000).toArrow()
     filled = filled_lengths(pieces.to_pylist(), 100)
-    assert sum(filled) == sum(lengths) and len(filled) <= 1.03 * sum(lengths) / 100
+    # No sequence holds more than one piece over two thirds of it, or two over one third.
+    fewest_possible = sum((length > 33) + (length > 66) for length in lengths) / 2
+    assert sum(filled) == sum(lengths) and len(filled) <= 1.03 * fewest_possible
 
 
 def test_no_documents_give_no_pieces_and_unfit_pieces_are_refused(spark, vocabulary):
