@@ -14,12 +14,23 @@ from tenderlake.settings import Settings
 from tests.deliveries import odd_drops, read_drop_files, write_drops
 from tests.lakes import odd_tables, read_lake, write_lake
 
+# Plans are by far the largest events, and no test needs them from the log.
+_UNLOGGED_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """The time zone is deliberately not UTC, since no result may depend on it."""
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED_EVENTS),
+        "spark.eventLog.rolling.enabled": "false",
         "spark.log.level": "FATAL",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
@@ -32,6 +43,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample lakes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
