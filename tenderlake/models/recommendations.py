@@ -1,44 +1,43 @@
-"""Product recommendations from a nearest-neighbour model of what people buy next to each other.
+"""Product recommendations from groups of products that the same people buy.
 
-Each purchase is linked to the next few in the same person's history, so the work grows with the purchases and not
-with the square of a history. Whoever gets too few suggestions from the model gets the most-bought products that
-they do not have yet, so every list is full.
+Label propagation over all purchases finds the groups. A person's next purchase is then taken to come from a group as
+often as their earlier ones did, and to be a product of that group as often as everyone's were. Within a group the
+order of products is thus the same for all persons, so the exact best few are found without scoring every product.
 """
 
 from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.functions.money import ratio
 from tenderlake.functions.values import non_empty, text
 from tenderlake.marts.cleaning import is_dated, order_details
 from tenderlake.marts.customers import high_value_persons, segmented_addresses
 from tenderlake.marts.rollup import PERSON
 from tenderlake.models.features import TRAINING_CUTOFF
-from tenderlake.operators.joins import lookup, side_by_side
+from tenderlake.operators.joins import lookup, side_by_side, union_all
 from tenderlake.operators.quantiles import rank_values
 from tenderlake.operators.selection import top_per_group
+from tenderlake.operators.skew import HotKeys, find_hot_keys
 from tenderlake.session import run_together
 from tenderlake.sinks.folders import replace_folder
-from tenderlake.sinks.scratch import materialize, new_run_folder
+from tenderlake.sinks.scratch import alternating_store, materialize, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
 
 log = logging.getLogger(__name__)
 
-# The model: how far along a history purchases are linked, and how many neighbours describe a product.
-_CONTEXT = 3
-_NEIGHBOURS = 10
-# Added to a product's buyers, so that the links of a rarely bought product weigh less.
-_DAMPING = 10
-# The score of the most-bought product that a person lacks. The next ones get a half of it, a third and so on.
-_POPULARITY_SCORE = 0.01
-# Scores are decimals, so that their sums and ties do not depend on row order.
-_SCORE = "decimal(8,7)"
-# Long histories and long candidate lists are handled in pieces of this many products.
-_PIECE = 1024
+# Steps of label propagation. Only a share of the products moves in each, or two would swap their groups for ever.
+_STEPS = 5
+_MOVING_SHARE = 0.6
+# A person's taste is blended with everyone's as if this many typical purchases were theirs.
+PRIOR_PURCHASES = 4
+# A long range of places is dealt to tasks in stretches of this length.
+_PLACES_PER_STRETCH = 1024
 
 
 def first_purchases(raw: RawTables) -> DataFrame:
@@ -52,64 +51,89 @@ def first_purchases(raw: RawTables) -> DataFrame:
     )
 
 
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each product's ``buyers`` and its ``place`` from 0 by them, ties to the smallest id."""
-    standing = F.struct((-F.count("*")).alias("lead"), F.col("product_id")).alias("standing")
-    ranked = rank_values(history.groupBy("product_id").agg(standing), "standing")
-    return ranked.selectExpr("standing.product_id", "-standing.lead AS buyers", "below AS place")
-
-
-def _neighbours(history: DataFrame, persons: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each product its closest ``neighbour`` products, scored by the share of its buyers who link the two."""
-    scatter = F.xxhash64(PERSON, "product_id")
-    piece = F.pmod(scatter, F.ceil(F.col("owned") / _PIECE))
-    sequence = Window.partitionBy(PERSON, piece).orderBy("bought_at", scatter)
-    following = F.array(*(F.lead("product_id", step + 1).over(sequence) for step in range(_CONTEXT)))
-    links = (
-        lookup(history, persons.where("owned > 1"), PERSON, "inner")
-        .select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("next"))
-        .where(F.isnotnull("next"))
-        .select(F.stack(F.lit(2), "product_id", "next", "next", "product_id").alias("product_id", "neighbour"))
-        .groupBy("product_id", "neighbour")
-        .count()
+def _draw(step: int, *keys: str) -> Column:
+    """A number from 0 to 1 that is the same in every run."""
+    return F.pmod(F.xxhash64(F.lit(step), *keys), F.lit(1 << 20)) / (1 << 20)
+
+
+def _regrouped(purchases: DataFrame, step: int, hot_persons: HotKeys) -> DataFrame:
+    """Every buyer of a product votes for a favourite group, and the product joins the one with the most votes.
+
+    Counts are taken less what a group's ``share`` of all purchases would give by chance, so no group swallows the rest.
+    """
+    group, share = F.col("group"), F.col("share")
+    tastes = purchases.groupBy(PERSON, "owned", "group", "share").count()
+    liking = F.col("count") - F.col("owned") * share + _draw(step, PERSON, "group") / 5
+    taste, in_first_half = F.struct(liking.alias("liking"), group, share, "count"), _draw(step, "group", PERSON) < 0.5
+    # A product must not vote for itself, so each person names two favourites, from two random halves of their groups.
+    favourites = tastes.groupBy(PERSON).agg(
+        F.array(F.max(F.when(in_first_half, taste)), F.max(F.when(~in_first_half, taste))).alias("favourites")
     )
-    closest = top_per_group(links, "product_id", [F.desc("count"), "neighbour"], _NEIGHBOURS, "closeness")
-    score = (F.col("count") / (F.col("buyers") + _DAMPING)).cast(_SCORE)
-    return closest.join(popularity, "product_id").select("product_id", "neighbour", score.alias("score"))
+    vote = F.array_max(F.filter("favourites", lambda one: (one["group"] != group) | (one["count"] > 1)))
+    votes = lookup(purchases, favourites, PERSON, hot=hot_persons).groupBy(
+        "product_id", "buyers", "group", vote["group"].alias("vote"), vote["share"].alias("share")
+    )
+    surplus = F.struct(F.col("count") - F.col("buyers") * share, "vote")
+    elected = votes.count().groupBy("product_id", "buyers", "group").agg(F.max(surplus)["vote"].alias("vote"))
+    moves = F.when(_draw(step, "product_id") < _MOVING_SHARE, F.col("vote"))
+    return elected.select("product_id", "buyers", F.coalesce(moves, group).alias("group"))
+
+
+def product_groups(history: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``group`` and the ``volume`` of that group. A step is linear in the purchases."""
 
+    def with_volume(products: DataFrame) -> DataFrame:
+        return products.join(products.groupBy("group").agg(F.sum("buyers").alias("volume")), "group")
 
-def _most_bought_unowned(targets: DataFrame, history: DataFrame, popularity: DataFrame, wanted: int) -> DataFrame:
-    """The most-bought products that each target lacks. Someone who owns n finds them in the top n + ``wanted``."""
-    last_place, start = F.col("owned") + wanted - 1, F.col("start")
+    hot_persons, staples = find_hot_keys(history, PERSON), find_hot_keys(history, "product_id")
+    owned = history.groupBy(PERSON).agg(F.count("*").alias("owned"))
+    purchases = materialize(lookup(history.select(PERSON, "product_id"), owned, PERSON, hot=hot_persons))
+    store, share = alternating_store(history.sparkSession), ratio("volume", F.lit(purchases.count()))
+    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = store(buyers.withColumn("group", F.col("product_id")))
+    for step in range(_STEPS):
+        grouped = lookup(purchases, with_volume(products).withColumn("share", share), "product_id", hot=staples)
+        products = store(_regrouped(grouped, step, hot_persons))
+    return materialize(with_volume(products))
+
+
+def _most_bought_unowned(
+    holdings: DataFrame, owned: DataFrame, products: DataFrame, wanted: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """What each person lacks of the top ``held`` + ``wanted`` products, which includes the best ``wanted``."""
+    standing = F.struct((-F.col("buyers")).alias("lead"), "product_id", "buyers", "volume").alias("standing")
+    slot = F.concat_ws(":", "below", *by).alias("slot")
+    ranked = rank_values(products.select(*by, standing), "standing", by).select(slot, "standing.*").drop("lead")
+    last, start = F.col("held") + wanted - 1, F.col("start")
     places = (
-        targets.withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PIECE))))
-        .repartition(PERSON, "start")
-        .select(PERSON, F.explode(F.sequence(start, F.least(start + _PIECE - 1, last_place))).alias("place"))
+        holdings.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_STRETCH))))
+        .repartition(PERSON, *by, "start")
+        .withColumn("below", F.explode(F.sequence(start, F.least(start + _PLACES_PER_STRETCH - 1, last))))
+        .select(PERSON, "held", slot)
     )
-    unowned = lookup(places, popularity, "place", "inner").join(history, [PERSON, "product_id"], "left_anti")
-    return top_per_group(unowned, PERSON, ["place"], wanted, "position").select(PERSON, "product_id", "position")
+    return lookup(materialize(places), ranked, "slot", "inner").join(owned, [PERSON, "product_id"], "left_anti")
 
 
-def recommend(history: DataFrame, wanted_for: DataFrame, per_person: int) -> tuple[DataFrame, DataFrame]:
-    """The recommendations for the persons in ``wanted_for`` who have a history, and their most-bought baseline.
+def recommend(owned: DataFrame, products: DataFrame, per_person: int) -> tuple[DataFrame, DataFrame]:
+    """The recommendations for everyone with ``owned`` products, and their most-bought baseline.
 
-    ``history`` holds rows of :func:`first_purchases` and is read more than once.
+    A product scores its buyers times the sum of two rates: the person's purchases in its group per purchase of that
+    group, and the prior purchases per purchase of anything. Both frames are read more than once.
     """
-    persons = materialize(history.groupBy(PERSON).agg(F.count("*").alias("owned")))
-    popularity = materialize(_popularity(history))
-    targets = persons.join(wanted_for, PERSON, "left_semi")
-    owned = materialize(lookup(history, wanted_for, PERSON, "left_semi").select(PERSON, "product_id"))
-    baseline = materialize(_most_bought_unowned(targets, owned, popularity, per_person))
-
-    suggested = lookup(owned, _neighbours(history, persons, popularity), "product_id", "inner")
-    candidates = suggested.select(PERSON, F.col("neighbour").alias("product_id"), "score").union(
-        baseline.select(PERSON, "product_id", (_POPULARITY_SCORE / F.col("position")).cast(_SCORE))
-    )
-    scored = candidates.groupBy(PERSON, "product_id").agg(F.sum("score").cast("double").alias("score"))
-    unowned = scored.join(owned, [PERSON, "product_id"], "left_anti")
-    best = top_per_group(unowned, PERSON, [F.desc("score"), "product_id"], per_person, "position")
-    return best.select(PERSON, "position", "product_id", "score"), baseline
+
+    def best(candidates: DataFrame, figure: str) -> DataFrame:
+        return top_per_group(candidates, PERSON, [F.desc(figure), "product_id"], per_person, "position")
+
+    held, prior = F.count("*").alias("held"), PRIOR_PURCHASES / (products.agg(F.sum("buyers")).first()[0] or 1)
+    anywhere = _most_bought_unowned(owned.groupBy(PERSON).agg(held), owned, products, per_person)
+    baseline = materialize(best(anywhere, "buyers"))
+    per_group = lookup(owned, products, "product_id").groupBy(PERSON, "group").agg(held)
+    familiar = _most_bought_unowned(per_group, owned, products, per_person, ["group"])
+
+    candidates = union_all([familiar.withColumn("taste", ratio("held", "volume")), baseline])
+    score = F.max(F.col("buyers") * (F.zeroifnull("taste") + prior)).alias("score")
+    recommended = best(candidates.groupBy(PERSON, "product_id").agg(score), "score")
+    return recommended.select(PERSON, "position", "product_id", "score"), baseline
 
 
 def _hits(recommended: DataFrame, later: DataFrame, name: str) -> DataFrame:
@@ -133,7 +157,8 @@ def product_recommendations(
         spark, [lambda: materialize(first_purchases(raw)), lambda: segmented_addresses(raw)]
     )
     history, later = purchases.where(F.col("bought_on") < cutoff), purchases.where(F.col("bought_on") >= cutoff)
-    recommended, baseline = recommend(history, high_value_persons(addresses), per_person)
+    owned = lookup(history.select(PERSON, "product_id"), high_value_persons(addresses), PERSON, "left_semi")
+    recommended, baseline = recommend(materialize(owned), product_groups(history), per_person)
     stored = replace_folder(recommended, f"{output_dir}/recommendations")
 
     hits = side_by_side(_hits(stored, later, "hits"), _hits(baseline, later, "baseline_hits"))
