@@ -12,7 +12,6 @@ from tenderlake.marts.customers import high_value_persons, segmented_addresses
 from tenderlake.marts.rollup import PERSON
 from tenderlake.operators.cooccurrence import frequent_pairs
 from tenderlake.operators.joins import lookup
-from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -33,8 +32,8 @@ def products_bought_together(spark: SparkSession, lake_dir: str, min_orders: int
 
 def _high_value_orders(raw: RawTables) -> DataFrame:
     persons, customers, orders = high_value_persons(segmented_addresses(raw)), raw["customers"], raw["orders"]
-    accounts = lookup(unique_customers(customers), persons, PERSON, "inner", hot=find_hot_keys(customers, PERSON))
-    placed = lookup(order_accounts(orders), accounts, "customer_id", "inner", hot=find_hot_keys(orders, "customer_id"))
+    accounts = lookup(unique_customers(customers), persons, PERSON, "inner", hot=raw.hot_keys("customers", PERSON))
+    placed = lookup(order_accounts(orders), accounts, "customer_id", "inner", hot=raw.hot_keys("orders", "customer_id"))
     return placed.select("order_id", "is_high_value")
 
 
@@ -50,7 +49,7 @@ def seller_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
     sales = items.select(text("seller_id"), text("order_id"), amount("price")).groupBy("seller_id", "order_id")
     orders = [_high_value_orders(raw), _order_ratings(raw["order_reviews"])]
     scorecards = (
-        lookup(sales.agg(*sums("price")), orders, "order_id", hot=find_hot_keys(raw["order_items"], "order_id"))
+        lookup(sales.agg(*sums("price")), orders, "order_id", hot=raw.hot_keys("order_items", "order_id"))
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -14,7 +14,6 @@ from tenderlake.marts.payments import with_order_totals
 from tenderlake.marts.rollup import order_spend
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import percentile_band
-from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -30,7 +29,7 @@ def card_charges(raw: RawTables) -> DataFrame:
 def located_card_charges(raw: RawTables) -> DataFrame:
     """:func:`card_charges` with their customer's state, for those whose state is known."""
     located = order_customers(raw, "customer_state").where(non_empty("customer_state"))
-    return lookup(card_charges(raw), located, "order_id", "inner", hot=find_hot_keys(raw["order_payments"], "order_id"))
+    return lookup(card_charges(raw), located, "order_id", "inner", hot=raw.hot_keys("order_payments", "order_id"))
 
 
 def _sample(belongs: Column) -> Column:
@@ -115,7 +114,7 @@ def product_categories(raw: RawTables) -> DataFrame:
     local, english = "product_category_name", "product_category_name_english"
     products = smallest_name(raw["products"], "product_id", local)
     translations = smallest_name(raw["category_translation"], local, english)
-    translated = lookup(products, translations, local, hot=find_hot_keys(raw["products"], local))
+    translated = lookup(products, translations, local, hot=raw.hot_keys("products", local))
     return translated.select("product_id", F.coalesce(english, local).alias("category"))
 
 
@@ -123,7 +122,8 @@ def category_installment_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Orders and value per product category and installment group, sharing each payment out by item price."""
     raw = open_lake(spark, lake_dir)
     items = raw["order_items"].select(text("order_id"), text("product_id"), amount("price"))
-    category, staples = F.coalesce("category", F.lit(UNKNOWN)).alias("category"), find_hot_keys(items, "product_id")
+    category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
+    staples = raw.hot_keys("order_items", "product_id")
     priced = lookup(items.where("price > 0"), product_categories(raw), "product_id", hot=staples)
     shares = (
         priced.groupBy("order_id", category)

@@ -5,14 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
-from tenderlake.functions.values import AMOUNT
-from tenderlake.marts.customers import ADDRESS, address_profiles, customer_rows, segmented
+from tenderlake.marts.cleaning import booked_payments
+from tenderlake.marts.customers import customer_rows, segmented_profiles
 from tenderlake.marts.payments import order_payment_rows, payment_method_rows, payment_threshold
 from tenderlake.marts.places import place_totals, weighted
-from tenderlake.marts.rollup import order_spend_by_type
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS, PAYMENT_METHODS, Mart
 from tenderlake.session import run_together
 from tenderlake.sinks.folders import store
@@ -20,17 +18,6 @@ from tenderlake.sources.lake import RawTables
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 from tenderlake.sources.storage import StoragePath
 
-# A double has 15 reliable digits, so the published amounts tell their exact cents up to this size.
-_LARGEST_EXACT_DOUBLE = 1e13
-
-
-def _in_exact_cents(stored: DataFrame, computed: DataFrame) -> DataFrame:
-    """The stored payments with decimal values. Should one be too large for that, the rows are computed again."""
-    value = F.col("payment_value")
-    if stored.where(~value.between(-_LARGEST_EXACT_DOUBLE, _LARGEST_EXACT_DOUBLE)).count():
-        return computed
-    return stored.withColumn("payment_value", value.cast(AMOUNT))
-
 
 def _success_marker(spark: SparkSession, marts_dir: str, mart: Mart) -> StoragePath:
     """The customary sign of a complete folder. Not every cluster has Spark write it."""
@@ -40,26 +27,28 @@ def _success_marker(spark: SparkSession, marts_dir: str, mart: Mart) -> StorageP
 def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str = "exact") -> None:
     """Replace the folder of each mart.
 
-    The raw tables are joined once, for the payment mart. The three summaries are aggregated from a few of its stored
-    columns and share its thresholds, so the marts cannot disagree even when the thresholds are estimated.
+    Only the payment mart joins payment by payment. The summaries are summed in exact cents before each join, side by
+    side with it, and share its threshold, so the marts cannot disagree even when the thresholds are estimated.
     """
     raw.require(MART_INPUT_COLUMNS)
 
-    def write(mart: Mart, rows: DataFrame) -> DataFrame:
-        stored = store(mart.conform(rows), mart.name, marts_dir)
+    def write(mart: Mart, rows: DataFrame) -> None:
+        store(mart.conform(rows), mart.name, marts_dir)
         _success_marker(spark, marts_dir, mart).write_text("")
-        return stored
-
-    threshold = payment_threshold(raw, method).value
-    joined = order_payment_rows(raw, threshold)
-    payments = _in_exact_cents(write(ORDER_PAYMENTS, joined), joined)
-    addresses = segmented(address_profiles(order_spend_by_type(payments, keep=ADDRESS)), method)
-    summaries = {
-        CUSTOMER_VALUE: customer_rows(addresses),
-        PAYMENT_METHODS: payment_method_rows(payments, threshold),
-        GEO_PAYMENTS: place_totals(weighted(addresses)),
-    }
-    run_together(spark, [partial(write, mart, rows) for mart, rows in summaries.items()])
+
+    def write_all(marts: dict[Mart, DataFrame]) -> None:
+        run_together(spark, [partial(write, mart, rows) for mart, rows in marts.items()])
+
+    def write_payment_marts() -> None:
+        threshold = payment_threshold(raw, method).value
+        methods = payment_method_rows(booked_payments(raw["order_payments"]), threshold)
+        write_all({ORDER_PAYMENTS: order_payment_rows(raw, threshold), PAYMENT_METHODS: methods})
+
+    def write_customer_marts() -> None:
+        addresses = segmented_profiles(raw, method)
+        write_all({CUSTOMER_VALUE: customer_rows(addresses), GEO_PAYMENTS: place_totals(weighted(addresses))})
+
+    run_together(spark, [write_payment_marts, write_customer_marts])
 
 
 def read_marts(spark: SparkSession, marts_dir: str) -> dict[Mart, DataFrame]:

@@ -55,7 +55,7 @@ def _with_customers(exports: DataFrame, raw: RawTables) -> DataFrame:
     Customers are joined before one export of each order is chosen. That choice then leaves the orders partitioned
     by their id, which saves the next join a shuffle.
     """
-    return lookup(exports, unique_customers(raw["customers"]), "customer_id")
+    return lookup(exports, unique_customers(raw["customers"]), "customer_id", hot=raw.hot_keys("orders", "customer_id"))
 
 
 def unique_orders(raw_orders: DataFrame) -> DataFrame:

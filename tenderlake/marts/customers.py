@@ -29,6 +29,13 @@ log = logging.getLogger(__name__)
 ADDRESS = (PERSON, "customer_city", "customer_state")
 
 
+def with_owner(addresses: DataFrame) -> DataFrame:
+    """Add ``owner``, the key of windows by person. Unidentified customers are nobody, so each place stands alone."""
+    if "owner" in addresses.columns:
+        return addresses
+    return addresses.withColumn("owner", F.struct(PERSON, F.when(~non_empty(PERSON), F.xxhash64(*ADDRESS))))
+
+
 def address_totals(accounts: DataFrame) -> DataFrame:
     """Account-level spend summed per person and address. Accounts without a person share the person ``''``."""
     return accounts.where(F.isnotnull(PERSON)).groupBy(*ADDRESS).agg(*spend_measures())
@@ -43,12 +50,12 @@ def account_spend_by_type(raw: RawTables, orders: DataFrame | None = None, carry
 def address_profiles(spend_by_type: DataFrame) -> DataFrame:
     """:func:`address_totals` with the payment type on which the person spent the most over all addresses."""
     by_type = spend_by_type.where(F.isnotnull(PERSON)).groupBy(*ADDRESS, "payment_type").agg(*spend_measures())
-    spent_on_type = F.sum("total_payment_value").over(Window.partitionBy(PERSON, "payment_type"))
+    spent_on_type = F.sum("total_payment_value").over(Window.partitionBy("owner", "payment_type"))
     # One shuffle by person serves both windows and the aggregation between them.
-    rated = by_type.repartition(PERSON).withColumn("preference", preference(spent_on_type))
-    addresses = rated.groupBy(*ADDRESS).agg(*spend_measures(), F.min("preference").alias("preference"))
-    preferred = F.min("preference").over(Window.partitionBy(PERSON))["payment_type"]
-    return addresses.withColumn("preferred_payment_type", preferred).drop("preference")
+    rated = with_owner(by_type).repartition("owner").withColumn("preference", preference(spent_on_type))
+    addresses = rated.groupBy("owner", *ADDRESS).agg(*spend_measures(), F.min("preference").alias("preference"))
+    preferred = F.min("preference").over(Window.partitionBy("owner"))["payment_type"]
+    return addresses.withColumn("preferred_payment_type", preferred).drop("preference", "owner")
 
 
 def customer_threshold(addresses: DataFrame, method: str = "exact") -> Percentile:

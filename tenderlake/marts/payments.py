@@ -15,6 +15,7 @@ from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.schemas import ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import Percentile, percentile
+from tenderlake.session import run_together
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import RawTables, open_lake
 
@@ -48,8 +49,10 @@ def with_order_totals(rows: DataFrame) -> DataFrame:
 
 def payment_details(raw: RawTables) -> DataFrame:
     """Every booked payment with its order, its customer and the totals of the whole order."""
-    context = [order_details(raw, *ADDRESS), item_totals(raw["order_items"])]
-    return with_order_totals(lookup(booked_payments(raw["order_payments"]), context, "order_id"))
+    payments = booked_payments(raw["order_payments"])
+    searches = [lambda: order_details(raw, *ADDRESS), lambda: raw.hot_keys("order_payments", "order_id")]
+    orders, busy_orders = run_together(payments.sparkSession, searches)
+    return with_order_totals(lookup(payments, [orders, item_totals(raw["order_items"])], "order_id", hot=busy_orders))
 
 
 def order_payment_rows(raw: RawTables, threshold: Decimal) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.labels import is_high_value
 from tenderlake.functions.money import mean_amount, sums
 from tenderlake.functions.values import non_empty
-from tenderlake.marts.customers import segmented_addresses
+from tenderlake.marts.customers import segmented_addresses, with_owner
 from tenderlake.marts.rollup import PERSON, SPEND_MEASURES
 from tenderlake.marts.schemas import GEO_PAYMENTS
 from tenderlake.sinks.folders import store
@@ -19,8 +19,8 @@ PLACE = ("customer_state", "customer_city")
 
 def with_weight(addresses: DataFrame) -> DataFrame:
     """Add ``weight``: how many addresses the person has, or 1 for unidentified customers."""
-    known_addresses = F.count("*").over(Window.partitionBy(PERSON))
-    return addresses.withColumn("weight", F.when(non_empty(PERSON), known_addresses).otherwise(1))
+    known_addresses = F.count("*").over(Window.partitionBy("owner"))
+    return with_owner(addresses).withColumn("weight", F.when(non_empty(PERSON), known_addresses).otherwise(1))
 
 
 def weighted(addresses: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def weighted(addresses: DataFrame) -> DataFrame:
 
 def place_totals(addresses: DataFrame) -> DataFrame:
     """Segmented addresses summed per known state and city. A person who is high-value anywhere counts as such."""
-    anywhere = F.bool_or(is_high_value()).over(Window.partitionBy(PERSON))
-    located = addresses.withColumn("high_value_person", anywhere).where(non_empty("customer_state"))
+    anywhere = F.bool_or(is_high_value()).over(Window.partitionBy("owner"))
+    located = with_owner(addresses).withColumn("high_value_person", anywhere).where(non_empty("customer_state"))
     return located.groupBy(*PLACE).agg(
         F.count("*").alias("total_customers"),
         *sums(*SPEND_MEASURES),

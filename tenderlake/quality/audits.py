@@ -11,7 +11,6 @@ from tenderlake.functions.money import sums, total
 from tenderlake.functions.values import non_empty, read_amount, read_int, read_time, text
 from tenderlake.marts.cleaning import typed_customers, typed_orders, typed_payments
 from tenderlake.operators.joins import lookup, union_all
-from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.folders import store
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
@@ -79,7 +78,7 @@ def _order_facts(raw: RawTables, accounts: DataFrame) -> DataFrame:
     """One row per order id in any table. The counts of a table that does not name the id are null."""
     exported = _exports_per_key(typed_orders(raw["orders"]), "order_id", F.min("customer_id").alias("customer_id"))
     known = accounts.select("customer_id", F.lit(True).alias("known_account"))
-    orders = lookup(exported, known, "customer_id", hot=find_hot_keys(raw["orders"], "customer_id")).drop("customer_id")
+    orders = lookup(exported, known, "customer_id", hot=raw.hot_keys("orders", "customer_id")).drop("customer_id")
     payments = typed_payments(raw["order_payments"]).groupBy("order_id").agg(
         F.count("*").alias("payments"), F.count_distinct("payment_sequential").alias("sequentials")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
+from tenderlake.operators.skew import HotKeys, find_hot_keys
 from tenderlake.sources.storage import StoragePath
 
 
@@ -19,6 +20,12 @@ def raw_table_path(lake_dir: str, table: str) -> str:
     return f"{lake_dir}/raw_{table}.parquet"
 
 
+def last_landing(spark: SparkSession, lake_dir: str, *tables: str) -> list[int]:
+    """A stamp that changes whenever one of these tables is landed. No data file is listed for it."""
+    signs = ("_SUCCESS", "{load_date,batch_id}=*", "{load_date,batch_id}=*/_SUCCESS")
+    return [StoragePath(spark, raw_table_path(lake_dir, table)).last_change(*signs) for table in tables]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet table, with a plain error if it is not there."""
     # A table that was landed day by day, or batch by batch, may have other columns in each part.
@@ -36,10 +43,15 @@ class RawTables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
+        self._hot_keys = cache(lambda table, key: find_hot_keys(self[table], key))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def hot_keys(self, table: str, key: str) -> HotKeys:
+        """The hot values of a table's key. They are searched once, however many joins need them."""
+        return self._hot_keys(table, key)
+
     def replacing(self, **tables: DataFrame) -> RawTables:
         """The same lake with other rows for the named tables."""
         return RawTables(lambda table: tables[table] if table in tables else self[table])
@@ -52,6 +64,11 @@ class RawTables:
         """The rows that arrived on this day or later."""
         return RawTables(lambda table: self[table].where(F.col("load_date") >= day))
 
+    def loaded_on(self, days: Sequence[datetime.date], or_since: datetime.date) -> RawTables:
+        """The rows of some earlier loads and of all recent ones. A table stored by load date is read only there."""
+        wanted = F.col("load_date").isin(list(days)) | (F.col("load_date") >= or_since)
+        return RawTables(lambda table: self[table].where(wanted))
+
     def require(self, columns: Mapping[str, Sequence[str]]) -> None:
         """Fail, naming everything that is absent, unless each table exists and has the listed columns."""
         problems = []

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a frame reads, empty ones included. Their names stay in Spark's own file index."""
+    return len(rows._jdf.inputFiles())
 
 
 class StoragePath:
@@ -16,11 +19,6 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> StoragePath:
-        """The path behind a percent-encoded URI, as Spark reports its input files."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self._text
 
@@ -31,9 +29,11 @@ class StoragePath:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file."""
-        return self._files.getFileStatus(self._path).getLen()
+    def last_change(self, *patterns: str) -> int:
+        """When this path, or anything below it that matches a glob pattern, last changed, in milliseconds."""
+        paths = [self, *(self / pattern for pattern in patterns)]
+        found = (status for path in paths for status in self._files.globStatus(path._path) or [])
+        return max((status.getModificationTime() for status in found), default=0)
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""

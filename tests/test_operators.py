@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlake.catalog import QUERIES
+from tenderlake.marts.payments import payment_details
 from tenderlake.operators import skew
 from tenderlake.operators.components import with_component
 from tenderlake.operators.cooccurrence import frequent_pairs
@@ -19,13 +19,9 @@ from tenderlake.operators.quantiles import exact_percentiles, percentile, rank_v
 from tenderlake.operators.selection import top_per_group
 from tenderlake.session import session_options, small_frame
 from tenderlake.sinks.scratch import materialize
-from tests.compare import assert_rows, defined, tuples
-
-# Plans as for tables of any size: nothing is broadcast and no partitions are merged.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tenderlake.sources.lake import open_lake
+from tests.compare import AS_IF_LARGE, assert_rows, tuples
+from tests.metrics import measured
 
 
 def smallest_reachable(nodes, links):
@@ -58,11 +54,17 @@ def test_lookup_spreads_hot_and_missing_keys_over_tasks(spark, skewed_rows):
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 6
 
 
-@pytest.mark.parametrize("name", ["payment_base", "seller_scorecard", "raw_key_audit", "category_installment_mix"])
-def test_queries_give_the_same_rows_when_their_joins_are_salted(spark, odd_lake, monkeypatch, name):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    with session_options(spark, AS_IF_LARGE):
-        assert_rows(QUERIES[name](spark, odd_lake), defined(name, odd_lake))
+def test_a_hot_key_is_found_in_a_table_that_compresses_to_almost_nothing(spark):
+    key = F.when(F.col("id") < 1_000_000, "hot").otherwise(F.floor(F.col("id") / 5000).cast("string"))
+    assert skew.find_hot_keys(materialize(spark.range(3_000_000).select(key.alias("key"))), "key").values == {"hot"}
+
+
+def test_a_lake_searches_each_table_and_key_once(spark, odd_lake):
+    raw = open_lake(spark, odd_lake)
+    payment_details(raw)
+    with measured(spark) as again:
+        payment_details(raw)
+    assert again["jobs"] == 0 and "o0" in raw.hot_keys("order_payments", "order_id").values
 
 
 @pytest.mark.parametrize("largest_cents", [50, 10**7, 10**18 - 1])
