@@ -33,7 +33,7 @@ from tenderlake.sources.csv_drops import (
     parse_blocks,
     read_drops,
 )
-from tenderlake.sources.csv_folder import find_exports, parse_exports
+from tenderlake.sources.csv_folder import find_exports, parsed_exports
 from tenderlake.sources.lake import raw_table_path, read_table
 from tenderlake.sources.manifest import KNOWN_TABLES, export_name
 from tenderlake.sources.storage import StoragePath
@@ -62,8 +62,8 @@ def land_folder(
     Nothing is read if a required export is missing. The table of an absent optional export is left alone.
     """
     exports, path_of = find_exports(spark, input_dir), _destination(spark, lake_dir, load_date)
-    files, records = parse_exports(spark, exports)
-    return land(files, records, path_of)
+    with parsed_exports(spark, exports) as (files, records):
+        return land(files, records, path_of)
 
 
 def stage_files(files: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,20 +15,21 @@ from tenderlake.session import run_together
 
 log = logging.getLogger(__name__)
 
+MAX_COLUMNS = 10_000
+_DEFECTS_NAMED = 50
+
 
 def _checked_layouts(files: DataFrame) -> dict[str, list[str]]:
     """The columns of each table over all its files, in their usual order. Fails if any file is malformed."""
     defect = csv.defect(F.col("columns"), F.col("complete"), F.col("width"))
-    named = files.select(
-        "table_name",
-        F.concat("file", F.lit(" "), defect).alias("defect"),
-        F.posexplode_outer("columns").alias("position", "name"),
-    )
+    defects = files.select(F.concat("file", F.lit(" "), defect).alias("defect")).dropna().orderBy("defect")
+    if named := defects.take(_DEFECTS_NAMED):
+        raise MalformedFileError("; ".join(row.defect for row in named))
     # One row per column of the resulting schemas, however many files there are.
-    columns = named.groupBy("table_name", "name")
-    found = columns.agg(F.avg("position").alias("position"), F.min("defect").alias("defect")).collect()
-    if defects := sorted({column.defect for column in found if column.defect}):
-        raise MalformedFileError("; ".join(defects))
+    columns = files.select("table_name", F.posexplode("columns").alias("position", "name"))
+    found = columns.groupBy("table_name", "name").agg(F.avg("position").alias("position")).take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise MalformedFileError(f"The headers name over {MAX_COLUMNS} columns; some files seem to start with data")
     layouts: dict[str, list[str]] = {}
     for column in sorted(found, key=lambda column: (column.table_name, column.position, column.name)):
         layouts.setdefault(column.table_name, []).append(column.name)

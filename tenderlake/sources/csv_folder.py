@@ -1,12 +1,16 @@
 """A delivery that lies in a folder, where each export is a CSV file or a folder of CSV files of any size.
 
 Files are read as lines, so Spark splits even a single huge file over many tasks. Most files have one record per
-line and are read in place. Only files with line breaks inside quotes have their lines put back together.
+line and are read in place, twice: once to check them and once to land them. Only files with line breaks inside quotes
+have their lines put back together, which takes one more scan of their export if it has other files too.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,17 +18,16 @@ from pyspark.sql import functions as F
 from tenderlake.errors import MissingInputError
 from tenderlake.functions import csv_syntax as csv
 from tenderlake.operators.joins import union_all
-from tenderlake.session import small_frame
+from tenderlake.session import session_options, small_frame
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.manifest import KNOWN_TABLES, REQUIRED_TABLES, export_name
-from tenderlake.sources.storage import StoragePath
+from tenderlake.sources.storage import StoragePath, count_input_files
 
 log = logging.getLogger(__name__)
 
 _FILE_KEY = ["table_name", "file", "stitched"]
-# What is known of a file takes a few hundred bytes. Up to this many files, that is cheaper to send to every executor
-# than to shuffle the files' text.
-_MAX_BROADCAST_FILES = 500_000
+# A generated row id holds the row's number within its task in this many bits.
+_ROW_NUMBER_BITS = 33
 
 
 def find_exports(spark: SparkSession, input_dir: str) -> dict[str, str]:
@@ -44,7 +47,7 @@ def _lines(table: str, text: DataFrame) -> DataFrame:
     placed = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
+        (F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)).alias("line"),
         F.col("value").cast("binary").alias("text"),
     )
     return placed.withColumns({"table_name": F.lit(table), "stitched": F.lit(False)})
@@ -93,7 +96,7 @@ def _stitch(lines: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     in_split = Window.partitionBy("file", "split").orderBy("line")
     steps = lines.withColumns({"from_outside": ~csv.is_complete(text), "from_inside": ~csv.completes_record(text)})
-    followed = _follow_quotes(steps, in_split)
+    followed = _follow_quotes(materialize(steps), in_split)
 
     ends = (~F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))).cast("int")
     record = F.col("ended_before") + F.sum(ends).over(in_split) - ends
@@ -108,63 +111,69 @@ def _stitch(lines: DataFrame) -> DataFrame:
 
 
 def _filled(records: DataFrame) -> DataFrame:
-    """The records that are not empty lines, with a ``fingerprint`` of their text."""
-    return records.where(~F.col("text").cast("string").isin("", "\r")).withColumn("fingerprint", F.xxhash64("text"))
+    """The records that are not empty lines."""
+    return records.where(~F.col("text").cast("string").isin("", "\r"))
 
 
 def _summarise(records: DataFrame) -> DataFrame:
-    """Per file: its encoding, its quoting, its widest record and the fingerprint of its first record."""
+    """Per file: its encoding, its quoting, its widest record, and its ``header`` with the ``columns`` that it names."""
     text = F.col("text").cast("string")
-    measured = _filled(records).withColumns(
-        {"utf8": csv.is_utf8(text), "complete": csv.is_complete(text), "width": csv.count_fields(text)}
+    files = _filled(records).groupBy(*_FILE_KEY).agg(
+        # With a set among the aggregates, Spark keeps the header in an object instead of sorting all lines for it.
+        F.array_min(F.collect_set(csv.is_utf8(text))).alias("utf8"),
+        F.bool_and(csv.is_complete(text)).alias("complete"),
+        F.max(csv.count_fields(text)).alias("width"),
+        F.min(F.struct("split", "line", "text")).alias("header"),
     )
-    traits = [F.bool_and("utf8").alias("utf8"), F.bool_and("complete").alias("complete"), F.max("width").alias("width")]
-    splits = measured.groupBy(*_FILE_KEY, "split").agg(*traits, F.min_by("fingerprint", "line").alias("first"))
-    return materialize(splits.groupBy(*_FILE_KEY).agg(*traits, F.min_by("first", "split").alias("first")))
+    return materialize(files.withColumn("columns", csv.normalise_names(csv.header_names(_decoded("header.text")))))
 
 
-def _with_empty_files(files: DataFrame, paths: list[tuple[str, str]]) -> DataFrame:
-    """Add a row without columns for each file, or export folder, in which no header was found."""
+def _decoded(text: str) -> Column:
+    return csv.without_carriage_return(csv.decode(F.col(text), F.col("utf8")))
+
+
+def _empty_files(table: str, path: str, text: DataFrame, files: DataFrame) -> DataFrame:
+    """A row without columns for each file of a faulty export in which no header was found, or for its empty folder."""
+    paths = [(table, file) for file in text.inputFiles() or [path]]
     listed = small_frame(files.sparkSession, paths, "table_name string, file string")
 
-    def without_scheme(path: Column) -> Column:
-        return F.regexp_replace(path, r"\A[^:/]+:/+", "")
+    def without_scheme(file: Column) -> Column:
+        return F.regexp_replace(file, r"\A[^:/]+:/+", "")
 
     empty = listed.join(files, without_scheme(listed["file"]) == without_scheme(files["file"]), "left_anti")
-    return union_all([files, empty.withColumn("columns", F.array().cast("array<string>"))])
+    return empty.withColumn("columns", F.array().cast("array<string>"))
 
 
-def parse_exports(spark: SparkSession, exports: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """The files and the data records of the exports, in the form that the landing step takes.
-
-    Each file has its own header and is read as UTF-8 if all of it is valid UTF-8, else as Latin-1.
-    """
+def _parse(spark: SparkSession, exports: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     texts = {table: spark.read.text(path, lineSep="\n", recursiveFileLookup=True) for table, path in exports.items()}
-    paths = [(table, path) for table, text in texts.items() for path in text.inputFiles() or [exports[table]]]
-
-    def with_file(rows: DataFrame, per_file: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(per_file) if len(paths) <= _MAX_BROADCAST_FILES else per_file, _FILE_KEY)
-
     lines = {table: _lines(table, text) for table, text in texts.items()}
-    records = union_all(lines.values())
-    summaries = _summarise(records)
-    multi_line = summaries.where(~F.col("complete"))
-    if tables := [row.table_name for row in multi_line.select("table_name").distinct().collect()]:
-        stitched = _stitch(union_all(lines[table] for table in tables).join(multi_line, "file", "left_semi"))
-        records = records.unionByName(stitched)
-        summaries = summaries.where("complete").unionByName(_summarise(stitched))
-
-    # Line numbers hold only within one scan, so the header is recognised by its fingerprint. The few records that
-    # share it are set apart once, and all but the first of them are data.
-    like_header, at = F.col("fingerprint") == F.col("first"), F.struct("split", "line")
-    record = csv.without_carriage_return(csv.decode(F.col("text"), F.col("utf8")))
-    described = with_file(_filled(records), summaries).withColumn("record", record)
-    lookalikes = materialize(described.where(like_header))
-    columns = csv.normalise_names(csv.header_names(F.min_by("record", at))).alias("columns")
-    files = materialize(lookalikes.groupBy(*summaries.columns).agg(columns, F.min(at).alias("header_at")))
-
-    unlike = with_file(_filled(records), files).where(~like_header)
-    repeated = with_file(lookalikes.select(*records.columns), files).where(at != F.col("header_at"))
-    data = union_all([unlike, repeated]).withColumn("record", record)
-    parsed = data.select("table_name", "columns", csv.split_fields(F.col("record")).alias("fields"))
-    return _with_empty_files(files, paths), parsed
+    files = _summarise(union_all(lines.values()))
+    counts = Counter({row[:2]: row[2] for row in files.groupBy("table_name", "complete").count().collect()})
+    empty = [
+        _empty_files(table, exports[table], text, files)
+        for table, text in texts.items()
+        if counts[table, True] + counts[table, False] < max(1, count_input_files(text))
+    ]
+
+    records = [lines[table].where(F.lit(counts[table, True] > 0)) for table in exports]
+    if multi_line := [lines[table] for table in exports if counts[table, False]]:
+        records.append(_stitch(union_all(multi_line).join(files.where("NOT complete"), "file", "left_semi")))
+        files = files.where("complete").unionByName(_summarise(records[-1]))
+
+    is_header = (F.col("split") == F.col("header.split")) & (F.col("line") == F.col("header.line"))
+    data = _filled(union_all(records)).join(files, _FILE_KEY).where(~is_header)
+    parsed = data.select("table_name", "columns", csv.split_fields(_decoded("text")).alias("fields"))
+    return union_all([files, *empty]), parsed
+
+
+@contextmanager
+def parsed_exports(spark: SparkSession, exports: dict[str, str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The files and the data records of the exports, in the form that the landing step takes, for use in the block.
+
+    Each file has its own header and is read as UTF-8 if all of it is valid UTF-8, else as Latin-1. A header is known
+    by its line number, so all scans must deal the files to tasks alike. That would otherwise follow the number of
+    executors, and is therefore held fixed.
+    """
+    option = "spark.sql.files.minPartitionNum"
+    with session_options(spark, {option: spark.conf.get(option, None) or str(spark.sparkContext.defaultParallelism)}):
+        yield _parse(spark, exports)

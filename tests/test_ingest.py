@@ -27,6 +27,7 @@ from tests.deliveries import (
     write_folder,
 )
 from tests.lakes import write_lake
+from tests.metrics import measured
 
 MALFORMED = {
     "has no header": b"\n\r\n",
@@ -131,6 +132,23 @@ def test_a_folder_is_landed_value_for_value_wherever_its_files_are_split(spark,
     assert "mql" not in saved
 
 
+@pytest.mark.parametrize(("notes", "scans"), [([b"plain"], 2), ([b'"a\nb"'], 2), ([b"plain", b'"a\nb"'], 3)])
+def test_an_export_is_scanned_twice_unless_only_some_of_its_files_need_stitching(spark, tmp_path, notes, scans):
+    parts = {f"orders.csv/{at}.csv": b"id,note\n" + b"1,x\n" * 20_000 + b"2," + note for at, note in enumerate(notes)}
+    others = {name: content for name, content in required_files().items() if name != "orders.csv"}
+    with measured(spark) as figures:
+        saved = land_folder(spark, write_folder(tmp_path / "input", others | parts), str(tmp_path))
+    assert saved["orders"] == 20_001 * len(notes)
+    assert figures["text"] / sum(map(len, parts.values())) == pytest.approx(scans, abs=0.1)
+
+
+def test_files_that_start_with_data_cannot_widen_a_table_without_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tenderlake.sinks.landing.MAX_COLUMNS", 30)
+    parts = {f"mql.csv/{number}.csv": b"m%d,day %d\n" % (number, number) for number in range(20)}
+    with pytest.raises(MalformedFileError, match="start with data"):
+        land_folder(spark, write_folder(tmp_path / "input", required_files() | parts), str(tmp_path))
+
+
 def test_a_landed_table_is_profiled_in_code_points(spark, tmp_path):
     folder = write_folder(tmp_path / "input", required_files(orders="Id,Note\n007,NA\n8,\U0001f600 \n".encode()))
     land_folder(spark, folder, str(tmp_path))
