@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
 from tenderlake.functions.money import TOTAL, as_doubles
-from tenderlake.functions.values import non_empty, text
 from tenderlake.marts.customers import (
     ADDRESS,
-    account_spend_by_type,
     address_profiles,
     customer_rows,
     customer_threshold,
-    segmented_profiles,
+    segmented,
     with_segment,
 )
 from tenderlake.marts.rollup import PERSON
 from tenderlake.marts.schemas import CUSTOMER_VALUE
-from tenderlake.operators.joins import with_key_in
+from tenderlake.plans.spend_rollups import SpendRollups
 from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
@@ -34,31 +32,6 @@ _SCHEMA = (
 )
 
 
-def _linked(rows: DataFrame, keys: DataFrame, key: str, target: str) -> DataFrame:
-    """The ``target`` ids of all exported rows, kept or not, whose ``key`` is among ``keys``."""
-    return with_key_in(rows.select(text(key), text(target)), keys, key).select(target)
-
-
-def _affected_persons(raw: RawTables, later: RawTables) -> DataFrame:
-    """Everyone whom the later rows could give a payment to or take one from."""
-    orders = later["order_payments"].select(text("order_id")).union(later["orders"].select(text("order_id")))
-    accounts = _linked(raw["orders"], orders.where(non_empty("order_id")), "order_id", "customer_id")
-    accounts = accounts.union(later["customers"].select(text("customer_id")))
-    return _linked(raw["customers"], accounts, "customer_id", PERSON).where(non_empty(PERSON)).distinct()
-
-
-def _profiles_of(raw: RawTables, persons: DataFrame) -> DataFrame:
-    """The address profiles of some persons, computed from just the raw rows that can lead to them."""
-    accounts = materialize(_linked(raw["customers"], persons, PERSON, "customer_id").distinct())
-    orders = materialize(_linked(raw["orders"], accounts, "customer_id", "order_id").distinct())
-    reachable = raw.replacing(
-        customers=with_key_in(raw["customers"].withColumn("customer_id", text("customer_id")), accounts, "customer_id"),
-        orders=with_key_in(raw["orders"], orders, "order_id"),
-        order_payments=with_key_in(raw["order_payments"], orders, "order_id"),
-    )
-    return address_profiles(account_spend_by_type(reachable)).join(persons, PERSON, "left_semi")
-
-
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The addresses that were inserted, updated or deleted, with their newest figures."""
     both = old.select(*ADDRESS, F.struct(*_FIGURES).alias("old")).join(
@@ -76,11 +49,13 @@ class MergedCustomerMart:
     """The customer mart in a folder, where a merge writes only the rows that it changes.
 
     Each row keeps its exact total and its number of payments, so that the threshold and the changes are found to
-    the cent, and the kind of its latest change, so that a deleted row hides the earlier ones of its address.
+    the cent, and the kind of its latest change, so that a deleted row hides the earlier ones of its address. The
+    mart is written after the rollups that it is made from, so a merge that stops is simply run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, f"{folder}/{CUSTOMER_VALUE.name}", _SCHEMA, ADDRESS)
+        self._rollups = SpendRollups(spark, folder)
 
     def read(self) -> DataFrame:
         """The current rows with the published columns."""
@@ -88,20 +63,23 @@ class MergedCustomerMart:
 
     def initialise(self, raw: RawTables) -> None:
         """Store the first state, from all rows in the lake. Whatever the mart held before is replaced."""
-        changes = _changes(self._stored(), segmented_profiles(raw).where(non_empty(PERSON)))
-        self._table.upsert(changes, self._table.next_batch())
+        batch_id = self._table.next_compacted_batch()
+        self._rollups.initialise(raw, batch_id)
+        profiles = segmented(address_profiles(self._rollups.spend_by_type(batch_id)))
+        self._table.start_over(profiles.withColumn("change_type", F.lit("insert")), batch_id)
 
     def update(self, raw: RawTables, since: datetime.date) -> DataFrame:
         """Apply the rows loaded on or after ``since`` and return the mart rows that changed, with ``change_type``.
 
-        Affected persons are recomputed instead of incremented, so a rerun cannot count a payment twice. Everyone
-        else changes only if the new threshold moves them into the other segment.
+        Affected persons are recomputed from the sums of their accounts. Everyone else changes only if the new
+        threshold moves them into the other segment.
         """
-        if self._table.next_batch() == 0:
+        if (batch_id := self._table.next_batch()) == 0:
             raise MissingInputError(f"There is no first state of {CUSTOMER_VALUE.name} to update")
         stored = self._stored()
-        persons = materialize(_affected_persons(raw, raw.loaded_since(since)))
-        recomputed = materialize(_profiles_of(raw, persons))
+        persons = materialize(self._rollups.update(raw, since, batch_id))
+        their_spend = self._rollups.spend_by_type(batch_id).join(persons, PERSON, "left_semi")
+        recomputed = materialize(address_profiles(their_spend))
         others = stored.join(persons, PERSON, "left_anti")
         threshold = customer_threshold(others.drop(_SEGMENT).unionByName(recomputed)).value
 
@@ -109,7 +87,7 @@ class MergedCustomerMart:
         moved = relabelled.where(F.col("previous") != F.col(_SEGMENT)).drop("previous")
         changes = _changes(stored.join(persons, PERSON, "left_semi"), with_segment(recomputed, threshold))
         changes = materialize(changes.unionByName(moved.withColumn("change_type", F.lit("update"))))
-        self._table.upsert(changes, self._table.next_batch())
+        self._table.upsert(changes, batch_id)
         return as_doubles(customer_rows(changes).select(*CUSTOMER_VALUE.columns, "change_type"))
 
     def _stored(self) -> DataFrame:

@@ -7,15 +7,15 @@ import logging
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError
 from tenderlake.functions.labels import UNKNOWN, high_value_flag
-from tenderlake.functions.money import as_doubles, exact, total
+from tenderlake.functions.money import as_doubles, exact, sums, total
 from tenderlake.functions.periods import month_of, utc_date
-from tenderlake.functions.values import read_time, text
-from tenderlake.marts.cleaning import typed_customers, unique_customers
+from tenderlake.functions.values import non_empty, read_time, text
+from tenderlake.marts.cleaning import typed_customers
 from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.payments import order_payment_rows, payment_threshold
 from tenderlake.marts.schemas import ORDER_PAYMENTS
@@ -36,25 +36,47 @@ def _mart_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
     return ORDER_PAYMENTS.conform(order_payment_rows(raw, threshold))
 
 
-def _affected_orders(stored: DataFrame, raw: RawTables, later: RawTables) -> DataFrame:
-    """The orders that a later row names, and those whose account it gives another person or address."""
-    exported_again = with_key_in(typed_customers(raw["customers"]), typed_customers(later["customers"]), "customer_id")
-    accounts = unique_customers(exported_again).select("customer_id", F.struct(*ADDRESS).alias("address"))
-    readdressed = lookup(stored, materialize(accounts), "customer_id", "inner").where(
-        F.col("address") != F.struct(*ADDRESS)
-    )
-    naming = [readdressed, *(later[table] for table in _KEYED_BY_ORDER)]
-    return union_all(rows.select(text("order_id")) for rows in naming).distinct()
+class _LoadIndex:
+    """Which loads mention an order, or an order of an account. Ids are hashed; a collision costs a needless read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def record(self, raw: RawTables, mode: str) -> None:
+        """Note the ids in these rows. Noting them twice does no harm."""
+        sources = [*((table, "order_id") for table in _KEYED_BY_ORDER), ("orders", "customer_id")]
+        mentions = union_all(raw[table].select(self._hashed(key), "load_date") for table, key in sources)
+        mentions.distinct().write.parquet(self._path, mode=mode)
+
+    def pruned(self, raw: RawTables, ids: DataFrame, since: datetime.date) -> RawTables:
+        """The lake without the loads before ``since`` that mention none of the ids in a frame of one column."""
+        mentions = self._spark.read.schema("id bigint, load_date date").parquet(self._path)
+        days = mentions.join(ids.select(self._hashed(*ids.columns)), "id", "left_semi").select("load_date").distinct()
+        return raw.loaded_on([day for [day] in days.collect()], or_since=since)
+
+    @staticmethod
+    def _hashed(key: str) -> Column:
+        return F.xxhash64(F.lit(key), text(key)).alias("id")
+
+
+def _readdressed_accounts(raw: RawTables, since: datetime.date) -> DataFrame:
+    """The accounts whose deciding export was first loaded on or after a day."""
+    first = F.min(F.struct(*map(text, ADDRESS), "load_date"))["load_date"].alias("decided_on")
+    customers = raw["customers"].withColumn("customer_id", text("customer_id"))
+    exports = with_key_in(customers, customers.where(F.col("load_date") >= since), "customer_id")
+    return exports.groupBy("customer_id").agg(first).where(F.col("decided_on") >= since).select("customer_id")
 
 
 def _narrowed(raw: RawTables, orders: DataFrame) -> RawTables:
-    """The lake with only the payments, exports and items of some orders."""
+    """The lake with only the payments, exports, items and accounts of some orders."""
 
     def rows_of(table: str) -> DataFrame:
         return materialize(with_key_in(raw[table].select(*MART_INPUT_COLUMNS[table]), orders, "order_id"))
 
-    tables = run_together(orders.sparkSession, [partial(rows_of, table) for table in _KEYED_BY_ORDER])
-    return raw.replacing(**dict(zip(_KEYED_BY_ORDER, tables)))
+    found = run_together(orders.sparkSession, [partial(rows_of, table) for table in _KEYED_BY_ORDER])
+    tables = dict(zip(_KEYED_BY_ORDER, found))
+    accounts = tables["orders"].select(text("customer_id"))
+    return raw.replacing(customers=with_key_in(typed_customers(raw["customers"]), accounts, "customer_id"), **tables)
 
 
 def _monthly_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -69,6 +91,7 @@ class MonthlyPaymentMart:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = PartitionedTable(spark, f"{folder}/{ORDER_PAYMENTS.name}", ORDER_PAYMENTS.ddl, _MONTH)
+        self._index = _LoadIndex(spark, f"{folder}/load_index")
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -76,14 +99,15 @@ class MonthlyPaymentMart:
 
     def initialise(self, raw: RawTables) -> None:
         """Store the first state, from all rows in the lake. Whatever the mart held before is replaced."""
+        self._index.record(raw, "overwrite")
         self._table.overwrite(_mart_rows(raw, payment_threshold(raw).value))
 
     def update(self, raw: RawTables, since: datetime.date) -> DataFrame:
         """Apply the rows loaded on or after ``since`` and return ``rows_replaced`` for each month that changed.
 
-        Only affected orders are joined again, and only the months that can hold them are shuffled. All other rows
-        just have their flag checked against the new threshold. Months without a real change are not rewritten, so
-        applying the same rows twice writes nothing.
+        Only affected orders are joined again, from the loads that mention them, and only the months that can hold
+        them are shuffled. All other rows just have their flag checked against the new threshold. Months without a
+        real change are not rewritten, so applying the same rows twice leaves the mart's files as they are.
         """
         if not self._table.exists():
             raise MissingInputError(f"There is no first state of {ORDER_PAYMENTS.name} to update")
@@ -92,20 +116,30 @@ class MonthlyPaymentMart:
             log.warning("Restoring %s from the raw lake after a stopped update", ", ".join(in_doubt))
             self._table.replace_partitions(in_doubt, self._table.clustered(_mart_rows(raw, threshold)))
 
-        affected = materialize(_affected_orders(self.read(), raw, raw.loaded_since(since)))
-        narrowed = _narrowed(raw, affected)
+        self._index.record(raw.loaded_since(since), "append")
+        affected = materialize(self._affected_orders(raw, since))
+        narrowed = _narrowed(self._index.pruned(raw, affected, since).replacing(customers=raw["customers"]), affected)
         rebuilt = materialize(_mart_rows(narrowed, threshold))
         stored = self._marked(affected, narrowed["orders"])
 
         flag = high_value_flag(float(threshold))
-        outdated = stored.where(F.col("affected") | (F.col(_FLAG) != flag)).drop("affected")
-        changes = materialize(_monthly_differences(outdated, rebuilt))
+        others = stored.where(F.isnull("affected")).drop("affected")
+        reflagged = others.where(F.col(_FLAG) != flag).select(_MONTH, F.lit(1).alias("rows_replaced"))
+        differences = _monthly_differences(stored.where("affected").drop("affected"), rebuilt)
+        changes = materialize(differences.union(reflagged).groupBy(_MONTH).agg(*sums("rows_replaced")))
         if months := self._table.partitions_of(changes):
-            others = stored.where(F.isnull("affected")).drop("affected").withColumn(_FLAG, flag)
-            self._table.replace_partitions(months, others.unionByName(self._table.clustered(rebuilt)))
+            rows = others.withColumn(_FLAG, flag).unionByName(self._table.clustered(rebuilt))
+            self._table.replace_partitions(months, rows)
         log.info("Rewrote %d month(s) of %s: %s", len(months), ORDER_PAYMENTS.name, ", ".join(months))
         return changes
 
+    def _affected_orders(self, raw: RawTables, since: datetime.date) -> DataFrame:
+        """The orders that a later row names, and those whose account it gives another person or address."""
+        accounts, later = materialize(_readdressed_accounts(raw, since)), raw.loaded_since(since)
+        exports = self._index.pruned(raw, accounts, since)["orders"].select("order_id", text("customer_id"))
+        naming = [with_key_in(exports, accounts, "customer_id"), *(later[table] for table in _KEYED_BY_ORDER)]
+        return union_all(rows.where(non_empty("order_id")).select(text("order_id")) for rows in naming).distinct()
+
     def _marked(self, orders: DataFrame, their_exports: DataFrame) -> DataFrame:
         """All stored rows, with ``affected`` true for some orders. They can lie only in the months of their exports."""
         exported = their_exports.select(month_of(utc_date(read_time("order_purchase_timestamp"))).alias(_MONTH))

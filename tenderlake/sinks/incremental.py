@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,8 +39,8 @@ class KeyedTable:
     """A table with one row per key, for changes that are scattered over all keys. Keys must not be null.
 
     A batch stores only the rows that it inserts or updates, and readers take each key's newest row. Every
-    ``compact_every`` batches all rows are stored, so reading never goes far back. Batches are numbered from 0
-    without gaps. Each builds on the one before it, so repeating the latest one has no further effect.
+    ``compact_every`` batches all rows are stored, so reading never goes far back. Batches are numbered in turn.
+    Each builds on the one before it, so repeating the latest one has no further effect.
     """
 
     # Part of the stored layout: a table must always be opened with the number that it was written with.
@@ -53,22 +54,33 @@ class KeyedTable:
         """The number of batches that have been applied."""
         return self._batches.latest() + 1
 
-    def read(self) -> DataFrame:
-        """The current rows. The compacted ones are not shuffled as long as the changes since then are small."""
-        batch_ids = self._batches_before(self.next_batch())
+    def next_compacted_batch(self) -> int:
+        """The first batch from now on that stores all rows."""
+        return math.ceil(self.next_batch() / self.compact_every) * self.compact_every
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows now, or ``before`` a batch. Compacted ones are not shuffled while the changes since are small."""
+        batch_ids = self._batches_before(self.next_batch() if before is None else before)
         compacted, changes = self._scan(batch_ids[:1]).drop("batch_id"), self._scan(batch_ids[1:])
         if len(batch_ids) < 2:
             return compacted
         unchanged = compacted.join(changes, self._keys, "left_anti")
         return unchanged.unionByName(self._newest(changes)).select(*compacted.columns)
 
+    def rows_of(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows of some keys as they were ``before`` a batch, found in one scan."""
+        return self._newest(self._scan(self._batches_before(before)).join(keys, self._keys, "left_semi"))
+
+    def start_over(self, rows: DataFrame, batch_id: int) -> None:
+        """Hold just these rows from a :meth:`next_compacted_batch` on."""
+        self._batches.write(self._stamped(rows, batch_id), batch_id)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows with new keys and put the others in place of the stored ones."""
-        stamp = F.lit(batch_id).cast("long")
-        stamped = rows.to(StructType.fromDDL(self._schema)).withColumn("batch_id", stamp)
+        stamped = self._stamped(rows, batch_id)
         if batch_id and batch_id % self.compact_every == 0:
             history = self._scan(self._batches_before(batch_id)).union(stamped)
-            stamped = self._newest(history).withColumn("batch_id", stamp)
+            stamped = self._stamped(self._newest(history), batch_id)
         self._batches.write(stamped, batch_id)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
@@ -76,8 +88,10 @@ class KeyedTable:
 
         ``changes`` has one row per key and is read twice. ``combine`` must also return one row per key.
         """
-        stored = self._scan(self._batches_before(batch_id)).join(changes, self._keys, "left_semi")
-        self.upsert(combine(self._newest(stored).unionByName(changes)) if batch_id else changes, batch_id)
+        self.upsert(combine(self.rows_of(changes, batch_id).unionByName(changes)) if batch_id else changes, batch_id)
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.to(StructType.fromDDL(self._schema)).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     def _batches_before(self, batch_id: int) -> range:
         """The batches that make up the table on which this batch builds, starting with a compacted one."""

@@ -16,11 +16,13 @@ from tenderlake.plans.payment_updates import MonthlyPaymentMart, order_mart_incr
 from tenderlake.session import session_options, small_frame
 from tenderlake.sinks.incremental import KeyedTable, PartitionedTable
 from tenderlake.sinks.scratch import materialize_bucketed
-from tenderlake.sources.lake import open_lake
+from tenderlake.sources.lake import open_lake, raw_table_path
+from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 from tests.compare import assert_rows, defined, tuples
-from tests.lakes import customer, order, payment, write_lake
+from tests.lakes import customer, item, order, payment, write_lake
 
 SINCE, LATER = date(2025, 12, 1), date(2025, 12, 5)
+MARTS = [(MonthlyPaymentMart, "order_payments_mart"), (MergedCustomerMart, "customer_value_mart")]
 
 
 def stop(*_):
@@ -153,6 +155,39 @@ def test_a_late_customer_row_moves_payments_once_even_after_a_stop(spark, tmp_pa
     assert_rows(mart.read(), defined("customer_value_mart", lake))
 
 
+@pytest.mark.parametrize(("kind", "name"), MARTS)
+def test_an_update_opens_only_the_loads_that_hold_its_orders(spark, tmp_path, kind, name):
+    unrelated, related = date(2025, 1, 11), date(2025, 11, 20)
+    flat = write_lake(
+        tmp_path / "flat",
+        customers=[customer("c1", "u1")],
+        orders=[order("old", "c1", loaded=unrelated), order("recent", "c1", "2025-11-19", loaded=related)],
+        order_payments=[payment("old", "10"), *(payment("recent", "5", loaded=day) for day in (related, LATER))],
+        order_items=[item("old", "10", loaded=unrelated), item("recent", "10", loaded=related)],
+    )
+    for table in MART_INPUT_COLUMNS:
+        open_lake(spark, flat)[table].write.parquet(raw_table_path(str(tmp_path), table), partitionBy="load_date")
+    raw, mart = open_lake(spark, str(tmp_path)), kind(spark, str(tmp_path))
+    mart.initialise(raw.loaded_before(SINCE))
+    # These files are spoilt on purpose, so that reading them would fail.
+    for table in ("orders", "order_items"):
+        for file in parquet_files(tmp_path / f"raw_{table}.parquet/load_date={unrelated}"):
+            file.write_bytes(bytes(file.stat().st_size))
+    mart.update(raw, SINCE)
+    assert_rows(mart.read(), defined(name, flat))
+
+
+@pytest.mark.parametrize(("kind", "name"), MARTS)
+def test_a_mart_can_start_over_and_take_overlapping_updates(spark, odd_lake, tmp_path, monkeypatch, kind, name):
+    monkeypatch.setattr(KeyedTable, "compact_every", 2)
+    raw, mart, early = open_lake(spark, odd_lake), kind(spark, str(tmp_path)), date(2024, 12, 3)
+    mart.initialise(raw)
+    mart.initialise(raw.loaded_before(early))
+    mart.update(raw.loaded_before(SINCE), early)
+    mart.update(raw, date(2025, 7, 1))
+    assert_rows(mart.read(), defined(name, odd_lake))
+
+
 @pytest.mark.parametrize("mart", [MonthlyPaymentMart, MergedCustomerMart])
 def test_a_mart_without_a_first_state_cannot_be_updated(spark, odd_lake, tmp_path, mart):
     with pytest.raises(MissingInputError, match="no first state"):
