@@ -63,12 +63,16 @@ def alternating_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: _stored(rows, next(folders))
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like :func:`materialize` for one row per ``key``, in buckets, so that no later join on the key shuffles them."""
+def materialize_bucketed(rows: DataFrame, key: str, folder: str | None = None) -> DataFrame:
+    """Like :func:`materialize` for one row per ``key``, in buckets, so that no later join on the key shuffles them.
+
+    Buckets are sorted, so a filter on the key skips most of their pages. A transient ``folder`` can be used again.
+    """
     spark = rows.sparkSession
     buckets, name = partition_count(spark), f"tenderlake_{uuid.uuid4().hex}"
-    location = StoragePath(spark, new_transient_folder(spark)).uri()
-    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=location)
+    location = StoragePath(spark, folder or new_transient_folder(spark)).uri()
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", mode="overwrite", path=location)
     # Spark takes the bucketing from the catalog when the table is opened. The files outlive the catalog entry.
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

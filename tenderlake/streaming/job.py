@@ -35,6 +35,8 @@ class StreamJob(ABC):
 
     sources: tuple[str, ...] = ("order_payments",)
     output_mode = "append"
+    # A backlog is worked off in batches of about this size, oldest files first.
+    batch_bytes = 64 * 1024**3
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,10 +58,14 @@ class StreamJob(ABC):
         """The job's streaming queries by name."""
         return {"main": self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)}
 
-    def start(self, inbox_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job in the background with a Spark trigger such as ``processingTime="1 minute"``."""
+    def start(self, inbox_dir: str, at_once: bool = False, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start the job in the background with a Spark trigger such as ``processingTime="1 minute"``.
+
+        ``at_once`` takes all waiting files as one batch, for a caller that has sized the delivery itself.
+        """
+        reading = {"recursiveFileLookup": True} | ({} if at_once else {"maxBytesPerTrigger": self.batch_bytes})
         streams = [
-            self.spark.readStream.schema(STREAM_SCHEMAS[name]).parquet(f"{inbox_dir}/{name}", recursiveFileLookup=True)
+            self.spark.readStream.schema(STREAM_SCHEMAS[name]).options(**reading).parquet(f"{inbox_dir}/{name}")
             for name in self.sources
         ]
         options = {
@@ -74,9 +80,9 @@ class StreamJob(ABC):
                 for name, writer in self.writers(*streams).items()
             ]
 
-    def run(self, inbox_dir: str, every: str | None = None) -> None:
+    def run(self, inbox_dir: str, every: str | None = None, at_once: bool = False) -> None:
         """Process what has arrived since the last run and stop, or go on at an interval such as ``"1 minute"``."""
-        queries = self.start(inbox_dir, processingTime=every) if every else self.start(inbox_dir, availableNow=True)
+        queries = self.start(inbox_dir, at_once, **({"processingTime": every} if every else {"availableNow": True}))
         try:
             running = queries
             while running:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,13 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlake.functions.money import total
+from tenderlake.functions.values import text
 from tenderlake.operators.joins import union_all
 from tenderlake.session import run_together
 from tenderlake.sinks.scratch import new_transient_folder
 from tenderlake.sources.storage import StoragePath
 from tenderlake.streaming.job import STREAM_SCHEMAS, StreamJob
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+
+
+def _delivery_count(job: StreamJob, tables: Sequence[DataFrame]) -> int:
+    """Enough deliveries for one to hold about a batch's bytes."""
+    sizes = union_all(
+        table.select(sum(F.octet_length(text(name)) for name in table.columns).alias("size")) for table in tables
+    )
+    return max(MIN_DELIVERIES, math.ceil(sizes.agg(total("size")).first()[0] / job.batch_bytes))
 
 
 def _by_load_date(tables: Sequence[DataFrame], deliveries: int) -> Column:
@@ -25,8 +36,8 @@ def _by_load_date(tables: Sequence[DataFrame], deliveries: int) -> Column:
     return F.lit(0) if first is None else F.floor((day - first).cast("long") * deliveries / (last - first + 1))
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES, scatter_by: Sequence[str] = ()) -> None:
-    """Feed a new job every row of some tables, one for each of its sources, in several deliveries.
+def replay(job: StreamJob, *tables: DataFrame, scatter_by: Sequence[str] = ()) -> None:
+    """Feed a new job every row of some tables, one for each of its sources, in deliveries sized by bytes.
 
     Rows arrive in ``load_date`` order or, for tables without one, spread by a hash of the ``scatter_by`` columns.
     Each delivery is moved into an inbox and the job catches up from its checkpoint, as a scheduled run would.
@@ -35,12 +46,14 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES, sca
     spark = job.spark
     if (StoragePath(spark, job.folder) / "checkpoints").exists():
         raise FileExistsError(f"{job.folder} already holds a stream's state; replaying into it would count rows twice")
+    schemas = (StructType.fromDDL(STREAM_SCHEMAS[source]) for source in job.sources)
+    tables = [rows.to(schema) for rows, schema in zip(tables, schemas, strict=True)]
+    deliveries = _delivery_count(job, tables)
     delivery = F.pmod(F.xxhash64(*scatter_by), F.lit(deliveries)) if scatter_by else _by_load_date(tables, deliveries)
     pending, inbox = (StoragePath(spark, new_transient_folder(spark)) for _ in range(2))
 
     def cut(source: str, rows: DataFrame) -> None:
-        numbered = rows.to(StructType.fromDDL(STREAM_SCHEMAS[source])).withColumn("delivery", delivery)
-        numbered.write.parquet(str(pending / source), partitionBy="delivery")
+        rows.withColumn("delivery", delivery).write.parquet(str(pending / source), partitionBy="delivery")
         (inbox / source).make_folder()
 
     run_together(spark, [partial(cut, source, rows) for source, rows in zip(job.sources, tables, strict=True)])
@@ -49,4 +62,4 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES, sca
         for source in due:
             (pending / f"{source}/delivery={number}").move_to(inbox / f"{source}/{number}")
         if due:
-            job.run(str(inbox))
+            job.run(str(inbox), at_once=True)

@@ -2,12 +2,12 @@
 
 No payment is too late to count, so these jobs use no watermark and accept rows in any order. Where payments meet
 their orders, they do so batch by batch, after being summed per order: a join in the stream itself would send all
-payments of one order to one task.
+payments of one order to one task. A payment whose order or customer has not been landed yet waits for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import preference
@@ -16,12 +16,14 @@ from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments, is_dated, order_details
 from tenderlake.marts.payments import method_totals
 from tenderlake.marts.rollup import PERSON, order_spend, order_spend_by_type, spend_measures
-from tenderlake.sinks.folders import replace_folder
-from tenderlake.sinks.incremental import BatchTable, KeyedTable
-from tenderlake.sinks.scratch import materialize_bucketed, new_run_folder
+from tenderlake.operators.joins import union_all
+from tenderlake.session import small_frame
+from tenderlake.sinks.folders import VersionedFolder
+from tenderlake.sinks.incremental import KeyedTable
+from tenderlake.sinks.scratch import new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
-from tenderlake.sources.storage import StoragePath
 from tenderlake.streaming.job import GRACE_DAYS, StreamJob
+from tenderlake.streaming.order_matching import OrderMatcher
 from tenderlake.streaming.replay import replay
 
 
@@ -36,24 +38,23 @@ class PaymentMethodTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._summary = f"{folder}/payment_method_totals"
-        StoragePath(spark, self._summary).make_folder()
+        self._summaries = VersionedFolder(spark, f"{folder}/payment_method_totals")
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         return as_doubles(method_totals(booked_payments(payments)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        replace_folder(batch, self._summary)
+        # A repeated batch gets a version of its own too, so the one that readers see is never written to.
+        self._summaries.write(batch, self._summaries.latest() + 1)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self._summary)
+        if (version := self._summaries.latest()) < 0:
+            return small_frame(self.spark, [], self._SCHEMA)
+        return self.spark.read.schema(self._SCHEMA).parquet(str(self._summaries.folder(version)))
 
 
 class DailyStateRevenue(StreamJob):
-    """Payments per day of purchase and state. A late payment restates its day, and only changed days are written.
-
-    Orders and customers are taken from ``raw`` once, when the job is created, and no batch shuffles them again.
-    """
+    """Payments per day of purchase and state. A late payment restates its day, and only changed days are written."""
 
     _KEYS = ("order_purchase_date", "customer_state")
     _SCHEMA = (
@@ -61,11 +62,14 @@ class DailyStateRevenue(StreamJob):
         "late_payments bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
+    def __init__(self, spark: SparkSession, folder: str, lake_dir: str):
         super().__init__(spark, folder)
         self._days = KeyedTable(spark, f"{folder}/daily_state_revenue", self._SCHEMA, self._KEYS)
+        self._orders = OrderMatcher(spark, folder, lake_dir, self._located_orders)
+
+    def _located_orders(self, raw: RawTables) -> DataFrame:
         orders = order_details(raw, "customer_state").where(is_dated() & non_empty("customer_state"))
-        self._orders = materialize_bucketed(orders.select("order_id", *self._KEYS), "order_id")
+        return orders.select("order_id", *self._KEYS)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         return booked_payments(payments, "load_date").drop("payment_sequential", "payment_type", "installment_group")
@@ -73,8 +77,7 @@ class DailyStateRevenue(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = F.datediff("load_date", "order_purchase_date") > GRACE_DAYS
         increments = (
-            order_spend(batch, ["load_date"])
-            .join(self._orders, "order_id")
+            self._orders.match(order_spend(batch, ["load_date"]), batch_id)
             .groupBy(*self._KEYS)
             .agg(*sums("payments", "total_payment_value"), total("payments", where=late).alias("late_payments"))
         )
@@ -90,36 +93,39 @@ class DailyStateRevenue(StreamJob):
 class CustomerValue(StreamJob):
     """Each person's spending, orders, preferred payment type and last purchase.
 
-    The stored table has a row per person and payment type, which is all that a later batch needs. A second table
-    lists the orders paid so far, so an order paid across batches counts once and no row grows with a person's
-    orders. Orders and customers are taken from ``raw`` once, when the job is created.
+    The stored table has a row per person and payment type, which is all that a later batch needs. Spark's state store
+    counts the payments of each order, so an order paid across batches counts once and no row grows with a person's
+    orders.
     """
 
+    output_mode = "update"
     _KEYS = (PERSON, "payment_type")
     _SCHEMA = (
         f"{PERSON} string, payment_type string, payments bigint, total_orders bigint, total_payment_value {TOTAL}, "
         "max_installments int, last_purchase_date date"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, raw: RawTables):
+    def __init__(self, spark: SparkSession, folder: str, lake_dir: str):
         super().__init__(spark, folder)
         self._customers = KeyedTable(spark, f"{folder}/customer_spend", self._SCHEMA, self._KEYS)
-        self._paid_orders = BatchTable(spark, f"{folder}/paid_orders", f"order_id string, {self._SCHEMA}")
+        self._orders = OrderMatcher(spark, folder, lake_dir, self._identified_orders)
+
+    @staticmethod
+    def _identified_orders(raw: RawTables) -> DataFrame:
         orders = order_details(raw, PERSON).where(non_empty(PERSON))
-        purchased = F.col("order_purchase_date").alias("last_purchase_date")
-        self._orders = materialize_bucketed(orders.select("order_id", PERSON, purchased), "order_id")
+        return orders.select("order_id", PERSON, F.col("order_purchase_date").alias("last_purchase_date"))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return booked_payments(payments).select("order_id", "payment_type", "payment_installments", "payment_value")
+        booked = booked_payments(payments).select("order_id", "payment_type", "payment_installments", "payment_value")
+        return union_all([booked, booked.groupBy("order_id").agg(F.count("*").alias("payments_so_far"))])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        paid = self._paid_orders.append(order_spend_by_type(batch).join(self._orders, "order_id"), batch_id)
-        # Cut down to this batch's orders first, the earlier batches are only scanned as long as this one is small.
-        earlier = self._paid_orders.read().where(F.col("batch_id") < batch_id).join(paid, "order_id", "left_semi")
-        counted = earlier.select("order_id").distinct().withColumn("counted", F.lit(True))
-        new_orders = F.when(F.col("counted"), 0).otherwise(F.col("total_orders"))
-        increments = paid.join(counted, "order_id", "left").withColumn("total_orders", new_orders)
-        self._customers.merge(self._add_up(increments), self._add_up, batch_id)
+        rows, is_count = self.work_table("rows", batch), F.isnotnull("payments_so_far")
+        spend = order_spend_by_type(rows.where(~is_count))
+        is_new = F.sum("payments").over(Window.partitionBy("order_id")) == F.col("payments_so_far")
+        counted = spend.join(rows.where(is_count).select("order_id", "payments_so_far"), "order_id")
+        paid = counted.withColumn("total_orders", F.col("total_orders") * is_new.cast("int")).select(*spend.columns)
+        self._customers.merge(self._add_up(self._orders.match(paid, batch_id)), self._add_up, batch_id)
 
     @staticmethod
     def _measures() -> list[Column]:
@@ -144,15 +150,13 @@ def stream_payment_method_totals(spark: SparkSession, lake_dir: str, output_dir:
 
 def stream_daily_state_revenue(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed payments into totals per day of purchase and state and return the final days."""
-    raw = open_lake(spark, lake_dir)
-    job = DailyStateRevenue(spark, output_dir or new_run_folder(spark, "daily_state_revenue"), raw)
-    replay(job, raw["order_payments"])
+    job = DailyStateRevenue(spark, output_dir or new_run_folder(spark, "daily_state_revenue"), lake_dir)
+    replay(job, open_lake(spark, lake_dir)["order_payments"])
     return job.read()
 
 
 def stream_customer_value(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed payments into each person's spending and return the final figures."""
-    raw = open_lake(spark, lake_dir)
-    job = CustomerValue(spark, output_dir or new_run_folder(spark, "customer_value"), raw)
-    replay(job, raw["order_payments"])
+    job = CustomerValue(spark, output_dir or new_run_folder(spark, "customer_value"), lake_dir)
+    replay(job, open_lake(spark, lake_dir)["order_payments"])
     return job.read()

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenderlake.sinks import folders
 from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sources.lake import open_lake
 from tenderlake.streaming.alerts import HighValueAlerts, UnmatchedPayments
@@ -17,7 +18,7 @@ from tenderlake.streaming.replay import replay
 from tenderlake.streaming.totals import CustomerValue, DailyStateRevenue, PaymentMethodTotals
 from tests.compare import assert_rows, defined
 from tests.deliveries import files_to_land, required_files, write_drops
-from tests.lakes import as_table, order, payment
+from tests.lakes import as_table, customer, order, payment, write_lake
 
 JOBS = {
     "stream_payment_method_totals": PaymentMethodTotals,
@@ -55,7 +56,7 @@ def run_until_stopped(job, inbox):
 def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, odd_lake, tmp_path, monkeypatch, name):
     monkeypatch.setattr(KeyedTable, "compact_every", 2)
     kind, inbox = JOBS[name], tmp_path / "inbox"
-    lake = [open_lake(spark, odd_lake)] if kind in (DailyStateRevenue, CustomerValue) else []
+    lake = [odd_lake] if kind in (DailyStateRevenue, CustomerValue) else []
     new_job = partial(kind, spark, str(tmp_path / "job"), *lake)
 
     job = new_job()
@@ -74,6 +75,50 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, odd_lake,
     assert_rows(job.read(), defined(name, odd_lake))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_state_revenue", "stream_customer_value"])
+def test_a_payment_that_comes_before_its_order_is_counted_once(spark, tmp_path, name):
+    payments = [payment("late", "7"), payment("o1", "1"), payment("never", "9"), payment("late", "2", "voucher")]
+    known = {"customers": [customer("c1", "u1")], "order_payments": payments}
+    lake, inbox = write_lake(tmp_path / "lake", orders=[order("o1", "c1")], **known), tmp_path / "inbox"
+    new_job = partial(JOBS[name], spark, str(tmp_path / "job"), lake)
+
+    def pay(job, *rows):
+        deliver(inbox, "order_payments", as_table("order_payments", rows))
+        job.run(str(inbox))
+        return sum(job.read().toArrow()["total_payment_value"].to_pylist())
+
+    running = new_job()
+    assert pay(running, *payments[:2]) == 1
+    write_lake(tmp_path / "lake", orders=[order("o1", "c1"), order("late", "c1")], **known)
+    assert pay(running, payments[2]) == 8
+    assert pay(new_job(), payments[3]) == 10
+    assert_rows(new_job().read(), defined(name, lake))
+
+
+def test_a_backlog_is_taken_in_batches_and_the_summary_is_never_seen_empty(spark, tmp_path, monkeypatch):
+    job, inbox, seen = PaymentMethodTotals(spark, str(tmp_path / "job")), tmp_path / "inbox", []
+    job.batch_bytes, write = 1, folders.replace_folder
+
+    def write_and_look_half_way(rows, path, partition_by):
+        write(spark.range(0), path)
+        seen.append([row.payments for row in job.read().collect()])
+        write(rows, path, partition_by)
+
+    monkeypatch.setattr(folders, "replace_folder", write_and_look_half_way)
+    for _ in range(3):
+        deliver(inbox, "order_payments", as_table("order_payments", [payment("o1", "5")]))
+    job.run(str(inbox))
+    assert seen == [[], [1], [2]] and job.read().first().payments == 3
+
+
+def test_a_larger_table_is_replayed_in_more_deliveries(spark, tmp_path):
+    job = PaymentMethodTotals(spark, str(tmp_path))
+    job.batch_bytes = 20
+    payments = [payment("o1", "5", loaded=date(2025, 1, day)) for day in range(1, 6)]
+    replay(job, spark.createDataFrame(as_table("order_payments", payments)))
+    assert len(list(tmp_path.glob("checkpoints/main/commits/[0-9]"))) == job.read().first().payments == 5
+
+
 def test_hourly_orders_set_rows_aside_and_survive_a_purchase_in_the_far_future(spark, tmp_path):
     job, inbox = HourlyOrders(spark, str(tmp_path / "job")), tmp_path / "inbox"
     first = [order("o1", "c1"), order("ahead", "c1", "2099-01-01 00:30:00"), order(None, "c1"), order("o2", "c1", "?")]
