@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions.labels import is_lost
-from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, total, whole_quotient
+from tenderlake.functions.labels import is_high_value, is_lost
+from tenderlake.functions.money import as_doubles, exact, mean_amount, ratio, sums, total
 from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments, unique_orders
 from tenderlake.marts.customers import address_totals, segmented_addresses
-from tenderlake.marts.places import PLACE, place_totals, published_places, weighted
-from tenderlake.marts.rollup import account_spend, order_spend
+from tenderlake.marts.places import PLACE, published_places, weighted
+from tenderlake.marts.rollup import PERSON, account_spend, order_spend
 from tenderlake.marts.schemas import GEO_PAYMENTS
 from tenderlake.operators.quantiles import percentile
 from tenderlake.sinks.scratch import materialize
@@ -77,23 +77,24 @@ def under_optimised_regions(spark: SparkSession, lake_dir: str, percent: float =
     return under_optimised_table(materialize(published_places(raw)), booked_payments(raw["order_payments"]), percent)
 
 
-def premium_regions(spark: SparkSession, lake_dir: str, percent: float = 80, min_customers: int = 5) -> DataFrame:
-    """Cities whose revenue per customer reaches a percentile, as the places to try a premium offer first.
+def premium_regions(spark: SparkSession, lake_dir: str, prior_customers: int = 10) -> DataFrame:
+    """All cities, ranked by how many of their customers are high-value, as the places to try a premium offer first.
 
-    Each payment counts once, and only cities with ``min_customers`` or more are compared, in whole cents, so that
-    neither a move nor a lone large buyer makes a city look rich.
+    ``premium_score`` is that share after adding ``prior_customers`` typical customers to each city. One buyer, however
+    large, counts once, so they move it by less than one over that number. ``largest_buyer_share`` shows how far
+    ``revenue_per_customer`` rests on a single person. Each payment counts once, and unidentified customers not at all.
     """
-    places = place_totals(segmented_addresses(open_lake(spark, lake_dir)))
-    cents = whole_quotient(F.col("total_payment_value") * 100, F.col("total_customers"))
-    compared = materialize(places.where(F.col("total_customers") >= min_customers).withColumn("cents", cents))
-    premium = compared.where(F.col("cents") >= percentile(compared, "cents", percent).value).select(
-        *PLACE,
-        "total_customers",
-        "total_payment_value",
-        mean_amount("total_payment_value", "total_customers").alias("revenue_per_customer"),
-        ratio("high_value_customer_count", "total_customers").alias("high_value_share"),
+    customers = segmented_addresses(open_lake(spark, lake_dir)).where(non_empty(PERSON) & non_empty("customer_state"))
+    count, high_value, value = F.count("*"), F.count_if(is_high_value()), F.sum("total_payment_value")
+    national_share = customers.agg(F.zeroifnull(ratio(high_value, count))).first()[0]
+    cities = customers.groupBy(*PLACE).agg(
+        count.alias("total_customers"),
+        high_value.alias("high_value_customers"),
+        mean_amount(value, count).alias("revenue_per_customer"),
+        F.when(value > 0, ratio(F.max("total_payment_value"), value)).alias("largest_buyer_share"),
+        ratio(high_value + prior_customers * national_share, count + prior_customers).alias("premium_score"),
     )
-    return as_doubles(premium.orderBy(F.desc("revenue_per_customer"), *PLACE))
+    return cities.orderBy(F.desc("premium_score"), *PLACE)
 
 
 def payment_preference_by_state(spark: SparkSession, lake_dir: str) -> DataFrame:

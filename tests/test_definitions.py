@@ -1,10 +1,13 @@
 """Every query that has a SQL definition returns the rows of that definition."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tenderlake.catalog import QUERIES
 from tenderlake.definitions import defined_names
-from tests.compare import assert_rows, defined
+from tenderlake.session import session_options
+from tenderlake.sinks.scratch import materialize
+from tests.compare import AS_IF_LARGE, assert_rows, defined
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
@@ -20,7 +23,7 @@ SORTED_BY = {
     "net_revenue_bridge": "order_purchase_month",
     "payment_mix_shift": "order_purchase_month payment_type",
     "payment_preference_by_state": "customer_state preference_rank",
-    "premium_regions": "-revenue_per_customer customer_state customer_city",
+    "premium_regions": "-premium_score customer_state customer_city",
     "regional_opportunity": "-total_payment_value customer_state customer_city",
     "revenue_by_payment_type": "-total_payment_value payment_type",
     "segment_contribution": "-total_payment_value customer_value_segment",
@@ -34,11 +37,29 @@ SORTED_BY = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Print the plan of every frame that is stored, since a stored result shows nothing of how it was made."""
+    create = DataFrameWriter.__init__
+
+    def explain_and_create(writer, rows):
+        rows.explain()
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_create)
+
+
+def test_a_cross_join_is_seen_behind_a_stored_result(spark, capsys, explained_writes):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert "BroadcastNestedLoopJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, odd_lake, name, capsys):
-    result = QUERIES[name](spark, odd_lake)
-    result.explain()
-    plan, rows = capsys.readouterr().out, result.toArrow()
+def test_query_matches_its_definition(spark, odd_lake, name, capsys, explained_writes):
+    with session_options(spark, AS_IF_LARGE):
+        result = QUERIES[name](spark, odd_lake)
+        result.explain()
+        plan, rows = capsys.readouterr().out, result.toArrow()
 
     assert rows.num_rows > 0
     assert_rows(rows, defined(name, odd_lake))
