@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.errors import UsageError
 from tenderlake.functions.money import as_doubles, mean_amount, ratio, total
 from tenderlake.functions.periods import month_label, month_number
 from tenderlake.marts.cleaning import dated_orders
@@ -54,6 +55,8 @@ def state_forecast_backtest(spark: SparkSession, lake_dir: str, held_out: int =
     ``trend_error`` sums the forecast's absolute errors, and ``flat_error`` those of repeating the last known month.
     Where the trend does no better, its forecast is a poor yardstick. States without earlier sales are not listed.
     """
+    if held_out < 1:
+        raise UsageError("held_out must be at least one month")
     sales, months = _monthly_sales(open_lake(spark, lake_dir))
     forecasts = trend_forecast(sales, months[:-held_out], held_out).join(sales, ["customer_state", "month"], "left")
     actual = F.zeroifnull("total_payment_value")

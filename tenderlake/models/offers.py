@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlake.errors import UsageError
 from tenderlake.functions.labels import is_lost
 from tenderlake.functions.money import as_doubles, mean_amount, ratio, sums, total
 from tenderlake.functions.values import non_empty
@@ -22,8 +23,6 @@ from tenderlake.sources.lake import RawTables, open_lake
 _DAYS_PER_YEAR = 365
 # A person's habits are blended with those of all high-value persons as if this many typical orders were theirs.
 _PRIOR_ORDERS = 2
-# A history shorter than this is not scaled up to a yearly rate any further.
-_SHORTEST_HISTORY_DAYS = 180
 
 
 @dataclass(frozen=True)
@@ -40,13 +39,22 @@ class Offer:
 
 @dataclass(frozen=True)
 class OfferTerms:
-    """The assumed gross margin on sales, and the three offers."""
+    """The assumed gross margin on sales, and the three offers.
+
+    A person who has been a customer for less than ``shortest_history_days`` is taken to have needed that long for
+    their orders, so that a first purchase last week does not count as fifty a year.
+    """
 
     margin: float = 0.30
+    shortest_history_days: int = 180
     cashback: Offer = Offer(lift=0.10, cost=0.015)
     installments: Offer = Offer(lift=0.15, cost=0.025)
     loyalty: Offer = Offer(lift=0.10, cost=0.012)
 
+    def __post_init__(self) -> None:
+        if self.shortest_history_days < 1:
+            raise UsageError("shortest_history_days must be at least 1")
+
 
 def _basket_lift(card_orders: DataFrame) -> DataFrame:
     """One value: how much larger the same person's baskets are with installments than without, never below 0."""
@@ -109,7 +117,7 @@ def payment_option_revenue_uplift(spark: SparkSession, lake_dir: str, causal_sha
     return as_doubles(states.orderBy(F.desc("revenue_uplift"), "customer_state"))
 
 
-def _high_value_habits(raw: RawTables) -> DataFrame:
+def _high_value_habits(raw: RawTables, shortest_history_days: int) -> DataFrame:
     """Per high-value person: orders, yearly spend, the share that they finance and the risk that they have lapsed."""
     per_account = [
         F.count_if("used_installments").alias("financed_orders"),
@@ -127,7 +135,7 @@ def _high_value_habits(raw: RawTables) -> DataFrame:
     typical = ratio(total("financed_orders", where=valuable), total(orders, where=valuable))
     today, typical_share = everyone.agg(F.max("last_day"), F.zeroifnull(typical)).first()
 
-    known_days = F.greatest(F.datediff(F.lit(today), "first_day"), F.lit(_SHORTEST_HISTORY_DAYS))
+    known_days = F.greatest(F.datediff(F.lit(today), "first_day"), F.lit(shortest_history_days))
     missed_orders = F.datediff(F.lit(today), "last_day") * orders / known_days - 1
     return everyone.where(valuable).select(
         PERSON,
@@ -138,14 +146,13 @@ def _high_value_habits(raw: RawTables) -> DataFrame:
     )
 
 
-def personalised_payment_offers(spark: SparkSession, lake_dir: str, terms: OfferTerms | None = None) -> DataFrame:
+def personalised_payment_offers(spark: SparkSession, lake_dir: str, terms: OfferTerms = OfferTerms()) -> DataFrame:
     """For each high-value person, the offer with the largest expected yearly profit, and the figures behind it.
 
     Interest-free installments appeal to the spend that the person tends to finance, cashback to the spend that they
     pay up front, and a loyalty reward to the spend at risk: ``lapse_risk`` grows once they have been quiet for
-    longer than their usual time between orders.
+    longer than their usual time between orders. Where even the best offer earns nothing, ``worthwhile`` is false.
     """
-    terms = terms or OfferTerms()
     profit_rates = {
         "cashback": (1 - F.col("financed_share")) * terms.cashback.net_return(terms.margin),
         "installments": F.col("financed_share") * terms.installments.net_return(terms.margin),
@@ -153,5 +160,6 @@ def personalised_payment_offers(spark: SparkSession, lake_dir: str, terms: Offer
     }
     rated = (F.struct(rate.alias("rate"), F.lit(offer).alias("offer")) for offer, rate in profit_rates.items())
     best = F.greatest(*rated)
-    persons = _high_value_habits(open_lake(spark, lake_dir))
-    return persons.withColumns({"offer": best["offer"], "expected_profit": best["rate"] * F.col("yearly_spend")})
+    profit = best["rate"] * F.col("yearly_spend")
+    persons = _high_value_habits(open_lake(spark, lake_dir), terms.shortest_history_days)
+    return persons.withColumns({"offer": best["offer"], "expected_profit": profit, "worthwhile": profit > 0})

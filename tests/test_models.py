@@ -1,5 +1,6 @@
 """Fitted models against brute-force fits, and predictions against held-out purchases."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -13,21 +14,11 @@ from tenderlake.models.features import TRAINING_CUTOFF
 from tenderlake.models.least_squares import installment_effect_regression
 from tenderlake.models.offers import Offer, OfferTerms, payment_option_revenue_uplift, personalised_payment_offers
 from tenderlake.models.propensity import high_value_propensity, installment_propensity
-from tenderlake.models.recommendations import product_recommendations
+from tenderlake.models.recommendations import PRIOR_PURCHASES, product_groups, product_recommendations, recommend
 from tenderlake.models.tiers import customer_value_tiers
+from tenderlake.session import small_frame
 from tests.compare import assert_rows, defined, tuples
-from tests.lakes import customer, item, order, payment, write_lake
-
-
-def purchases_lake(folder, purchases):
-    """A lake with one card order for each ``(person, state, day, value, installments)`` and maybe a status."""
-    tables = defaultdict(list)
-    for number, (person, state, day, value, installments, *status) in enumerate(purchases):
-        tables["customers"].append(customer(person, person, state=state))
-        tables["orders"].append(order(f"o{number}", person, day, *status))
-        tables["order_payments"].append(payment(f"o{number}", str(value), installments=str(installments)))
-        tables["order_items"].append(item(f"o{number}", str(value), product=f"p{number % 3}"))
-    return write_lake(folder, **tables)
+from tests.lakes import purchases_lake
 
 
 def area_under_curve(scores, labels):
@@ -103,6 +94,18 @@ def test_later_labels_do_not_enter_training_and_unknown_states_are_scored(spark,
     assert probabilities(6) == pytest.approx([small, large])
 
 
+def test_the_labels_of_scored_persons_do_not_enter_training(spark, tmp_path):
+    training = [(f"u{number}", "AA", "2025-01-01", min(10 * number, 90), 1) for number in range(1, 15)]
+
+    def scored(second_order):
+        later = [("new", "AA", "2025-08-01", 15, 1), ("new", "AA", "2025-09-01", second_order, 1)]
+        return high_value_propensity(spark, purchases_lake(tmp_path / str(second_order), training + later)).first()
+
+    regular, valuable = scored(1), scored(500)
+    assert (regular.is_high_value, valuable.is_high_value) == (False, True)
+    assert valuable.probability == pytest.approx(regular.probability)
+
+
 def test_clusters_are_compact_and_can_be_rebuilt_from_what_is_saved(spark, data_dir, tmp_path):
     lake = str(data_dir / "sf0.01")
     clustered = customer_behaviour_clusters(spark, lake, str(tmp_path)).toArrow()
@@ -153,6 +156,27 @@ def test_recommendations_are_new_to_each_person_and_beat_the_most_bought(spark,
         assert hits >= 1.1 * baseline_hits
 
 
+def test_recommendations_equal_a_scoring_of_all_products_even_for_a_huge_history(spark):
+    chance, owned = random.Random(0), {"wholesaler": set(range(1100)), "has nearly all": set(range(1197))}
+    for number in range(600):
+        shelf = 20 * chance.randrange(60)
+        owned[f"u{number}"] = {0, *chance.sample(range(shelf, shelf + 20), chance.randint(1, 12))}
+    owned = {person: {f"p{number}" for number in numbers} for person, numbers in owned.items()}
+    pairs = [(person, product) for person in owned for product in owned[person]]
+    history = small_frame(spark, pairs, "customer_unique_id string, product_id string")
+    groups = product_groups(history)
+    products = {row.product_id: row for row in groups.collect()}
+    assert len({row.group for row in products.values()}) < len(products) / 2
+
+    expected = []
+    for person, own in owned.items():
+        held = Counter(products[product].group for product in own)
+        rates = {name: held[row.group] / row.volume + PRIOR_PURCHASES / len(pairs) for name, row in products.items()}
+        best = sorted((-products[name].buyers * rate, name) for name, rate in rates.items() if name not in own)[:5]
+        expected += [(person, position, name, -score) for position, (score, name) in enumerate(best, 1)]
+    assert_rows(recommend(history, groups, 5)[0], expected)
+
+
 def test_uplift_goes_to_the_state_that_lags_behind(spark, tmp_path):
     day = "2025-01-01"
     leading = [("u1", "AA", day, 70, 1), ("u1", "AA", day, 105, 6)]
@@ -169,13 +193,21 @@ def test_offers_follow_habits_and_terms(spark, tmp_path):
     purchases += [("quiet", "AA", months[0], 100, 1)] * 12 + [("small", "AA", months[0], 5, 1)]
     lake = purchases_lake(tmp_path, purchases)
 
-    def offers(terms=None):
+    def offers(terms=OfferTerms()):
         return dict(tuples(personalised_payment_offers(spark, lake, terms).select("customer_unique_id", "offer")))
 
     assert offers() == {"financer": "installments", "payer": "cashback", "quiet": "loyalty"}
     assert offers(OfferTerms(installments=Offer(lift=0.01, cost=0.05)))["financer"] == "cashback"
 
 
+def test_losing_offers_are_marked_and_a_short_history_is_stretched_as_stated(spark, tmp_path):
+    lake = purchases_lake(tmp_path, [("u1", "AA", day, 50, 1) for day in ("2025-01-01", "2025-01-11")])
+    usual = personalised_payment_offers(spark, lake).first()
+    costly = personalised_payment_offers(spark, lake, OfferTerms(margin=0.01, shortest_history_days=1)).first()
+    assert (usual.worthwhile, costly.worthwhile) == (True, False)
+    assert (usual.yearly_spend, costly.yearly_spend) == pytest.approx((100 * 365 / 180, 100 * 365 / 10))
+
+
 def test_every_high_value_person_gets_one_offer(spark, odd_lake):
     offers = personalised_payment_offers(spark, odd_lake).where("offer IS NOT NULL AND expected_profit >= 0")
     persons = defined("persons", odd_lake).filter(pc.field("is_high_value"))
