@@ -7,7 +7,9 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,7 @@ from tenderlake.reports.stored import reports_on
 from tenderlake.session import build_session, small_frame
 from tenderlake.settings import ENV_PREFIX, Settings
 from tenderlake.sinks.database import quoted
+from tenderlake.sinks.warehouse import Warehouse
 from tenderlake.sources.csv_drops import read_drops
 from tenderlake.sources.lake import open_lake
 from tenderlake.streaming.alerts import HighValueAlerts, UnmatchedPayments
@@ -74,9 +77,15 @@ def _build(spark: SparkSession, settings: Settings, _: Namespace) -> DataFrame:
     return build_finance_marts(spark, settings.lake_dir, settings.require("lake_dir", "marts_dir", "warehouse_dir"))
 
 
+def _existing_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
+    warehouse = open_warehouse(spark, settings.require("warehouse_dir"))
+    warehouse.attach()
+    return warehouse
+
+
 def _validate(spark: SparkSession, settings: Settings, _: Namespace) -> DataFrame:
     """Count the rows of each table of an existing warehouse."""
-    return validate(open_warehouse(spark, settings.require("warehouse_dir")))
+    return validate(_existing_warehouse(spark, settings))
 
 
 def _refresh(spark: SparkSession, settings: Settings, arguments: Namespace) -> DataFrame:
@@ -89,7 +98,7 @@ def _refresh(spark: SparkSession, settings: Settings, arguments: Namespace) -> D
 
 def _sql(spark: SparkSession, settings: Settings, arguments: Namespace) -> DataFrame:
     """Run a SQL statement on the warehouse tables."""
-    open_warehouse(spark, settings.require("warehouse_dir")).attach()
+    _existing_warehouse(spark, settings).require_tables()
     spark.sql(f"USE {quoted(settings.database)}")
     return spark.sql(arguments.statement)
 
@@ -102,16 +111,29 @@ def _report(spark: SparkSession, settings: Settings, arguments: Namespace) -> Da
     return reports[arguments.name]()
 
 
+def _scalar_types(name: str, annotation: str, default: object) -> dict[str, str]:
+    """The annotation of a parameter or, if it is a record, of each value in it, under names like ``terms.margin``."""
+    if not is_dataclass(default):
+        return {name: annotation} if annotation in _PARAMETER_READERS else {}
+    parts = (_scalar_types(f"{name}.{part.name}", part.type, getattr(default, part.name)) for part in fields(default))
+    return reduce(or_, parts)
+
+
+def _with_value(record: object, path: Sequence[str], value: object) -> object:
+    return replace(record, **{path[0]: _with_value(getattr(record, path[0]), path[1:], value)}) if path else value
+
+
 def _query_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
     """Typed keyword arguments from ``name=value`` texts."""
     optional = list(inspect.signature(query).parameters.values())[2:]
-    readers = {p.name: _PARAMETER_READERS[p.annotation] for p in optional if p.annotation in _PARAMETER_READERS}
-    parameters = {}
+    types = reduce(or_, (_scalar_types(one.name, one.annotation, one.default) for one in optional), {})
+    parameters = {one.name: one.default for one in optional}
     for name, _, value in (assignment.partition("=") for assignment in assignments):
-        if name not in readers:
-            raise UsageError(f"{query.__name__} has no parameter {name}; it takes: {', '.join(readers) or 'none'}")
+        if name not in types:
+            raise UsageError(f"{query.__name__} has no parameter {name}; it takes: {', '.join(types) or 'none'}")
+        parameter, *path = name.split(".")
         try:
-            parameters[name] = readers[name](value)
+            parameters[parameter] = _with_value(parameters[parameter], path, _PARAMETER_READERS[types[name]](value))
         except ValueError as error:
             raise UsageError(f"Cannot read {name}: {error}") from error
     return parameters
@@ -144,8 +166,7 @@ def _stream(spark: SparkSession, settings: Settings, arguments: Namespace) -> Da
     if arguments.job in STREAM_JOBS:
         job = STREAM_JOBS[arguments.job](spark, arguments.state_dir)
     else:
-        raw = open_lake(spark, settings.require("lake_dir").lake_dir)
-        job = STREAM_JOBS_ON_LAKE[arguments.job](spark, arguments.state_dir, raw)
+        job = STREAM_JOBS_ON_LAKE[arguments.job](spark, arguments.state_dir, settings.require("lake_dir").lake_dir)
     job.run(arguments.inbox_dir, arguments.every)
     return job.read()
 

@@ -23,6 +23,10 @@ class Database:
         self._spark, self._name = spark, name
         self._folder = StoragePath(spark, folder) / name
 
+    def exists(self) -> bool:
+        """Whether the catalog knows this database."""
+        return self._spark.catalog.databaseExists(quoted(self._name))
+
     def has_table(self, table: str) -> bool:
         """Whether the catalog knows this table."""
         return self._spark.catalog.tableExists(quoted(self._name, table))

@@ -54,13 +54,18 @@ class Warehouse:
                 self._point_at_latest_load(mart)
 
     def attach(self) -> None:
-        """Make an existing warehouse known to this session's catalog. Fails, naming them, if tables are absent."""
-        unregistered = [mart for mart in MARTS if not self._tables.has_table(mart.name)]
-        absent = [mart.name for mart in unregistered if not self._was_loaded(mart)]
-        if absent:
+        """Make the loaded tables known to a catalog that has never heard of the database, as without a metastore.
+
+        A catalog that knows the database is left as it is, so a table that was dropped from it stays absent.
+        """
+        if not self._tables.exists():
+            for mart in filter(self._was_loaded, MARTS):
+                self._point_at_latest_load(mart)
+
+    def require_tables(self) -> None:
+        """Fail, naming them, if the catalog lacks any of the four tables."""
+        if absent := [mart.name for mart in MARTS if not self._tables.has_table(mart.name)]:
             raise MissingInputError(f"Database {self.database} lacks {', '.join(absent)}")
-        for mart in unregistered:
-            self._point_at_latest_load(mart)
 
     def table(self, mart: Mart) -> DataFrame:
         """The rows of a table."""
@@ -92,8 +97,8 @@ class Warehouse:
         return report
 
     def row_counts(self) -> DataFrame:
-        """``table_name``, ``row_count`` and ``has_rows`` of each stored table."""
-        self.attach()
+        """``table_name``, ``row_count`` and ``has_rows`` of each stored table. Nothing is changed."""
+        self.require_tables()
         rows = F.count("*").alias("row_count")
         counts = union_all(self.table(mart).agg(F.lit(mart.name).alias("table_name"), rows) for mart in MARTS)
         return counts.withColumn("has_rows", F.col("row_count") > 0)

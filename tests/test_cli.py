@@ -66,6 +66,12 @@ def test_a_query_is_run_by_name_with_typed_parameters(run, odd_lake):
     assert_rows(checked, defined("check_required_files", odd_lake))
 
 
+def test_values_inside_a_parameter_are_set_by_dotted_names(run, odd_lake):
+    terms = ["terms.margin=0.01", "terms.cashback.cost=0"]
+    offers = run("query", "personalised_payment_offers", *terms, "--lake-dir", odd_lake)
+    assert set(offers["offer"].to_pylist()) == {"cashback"}
+
+
 def test_a_table_is_stored_and_then_updated(run, odd_lake, tmp_path):
     command = ["update", "orders", "--lake-dir", odd_lake, "--state-dir", str(tmp_path)]
     assert_rows(run(*command), run(*command, "--since", "2026-01-01"))
@@ -98,6 +104,7 @@ def test_a_stream_job_takes_up_what_is_new_in_its_inbox(run, tmp_path):
         ("query revenue", "no query revenue"),
         ("query top_states_by_value top=3", "it takes: limit"),
         ("query top_states_by_value limit=many", "Cannot read limit"),
+        ("query state_forecast_backtest held_out=0 --lake-dir lake", "at least one month"),
     ],
 )
 def test_a_mistake_ends_with_a_message_and_status_1(spark, caplog, arguments, message):

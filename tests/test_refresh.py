@@ -1,5 +1,6 @@
 """The warehouse and the refresh that fills it."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tenderlake.cli import main
 from tenderlake.errors import MissingInputError, RefreshFailedError, SchemaMismatchError, UsageError
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS
 from tenderlake.plans import refresh
@@ -101,12 +103,24 @@ def test_validation_reports_empty_tables_and_names_absent_ones(spark, warehouse)
         refresh.validate(warehouse)
 
 
-def test_a_loaded_table_is_found_again_without_its_catalog_entry(spark, warehouse):
+def test_validation_does_not_bring_back_a_loaded_table_that_was_dropped(spark, warehouse, settings, caplog):
+    load_customers(warehouse, customer_row("loaded"))
+    spark.sql(f"DROP TABLE {warehouse.database}.{CUSTOMER_VALUE.name}")
+    tables = spark.catalog.listTables(warehouse.database)
+    with pytest.raises(MissingInputError, match=f"lacks {CUSTOMER_VALUE.name}$"):
+        refresh.validate(warehouse)
+    assert main(["validate", "--database", settings.database, "--warehouse-dir", settings.warehouse_dir], spark) == 1
+    assert f"lacks {CUSTOMER_VALUE.name}" in caplog.text
+    assert spark.catalog.listTables(warehouse.database) == tables
+
+
+def test_a_loaded_table_is_found_again_by_a_catalog_without_the_database(spark, warehouse, settings):
     load_customers(warehouse, customer_row("earlier"))
     load_customers(warehouse, customer_row("latest"))
-    spark.sql(f"DROP TABLE {warehouse.database}.{CUSTOMER_VALUE.name}")
-    warehouse.attach()
-    assert stored_persons(warehouse) == ["latest"]
+    unknown = Warehouse(spark, f"{settings.database}_copy", settings.warehouse_dir)
+    shutil.copytree(Path(settings.warehouse_dir, settings.database), Path(settings.warehouse_dir, unknown.database))
+    unknown.attach()
+    assert stored_persons(unknown) == ["latest"]
 
 
 def test_a_table_whose_folder_is_gone_can_be_reloaded(spark, warehouse, tmp_path):
