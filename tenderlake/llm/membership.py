@@ -13,7 +13,7 @@ _BITS_PER_KEY = 3
 
 
 def _word_and_bits(key: str) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(F.col(key).cast("string"))
     places = (F.shiftrightunsigned(hashed, 58 - 6 * index).bitwiseAND(63) for index in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
     return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda left, right: left.bitwiseOR(right), bits)

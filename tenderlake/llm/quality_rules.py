@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.values import text
 from tenderlake.llm import binomial
 from tenderlake.llm.columns import WORD, computed_once, matches
+from tenderlake.llm.membership import split_by_filter
 from tenderlake.session import small_frame
 
 MIN_WORDS = 10
@@ -174,6 +175,12 @@ def calibrate(
     return {tally.stratum: _certify(tally, candidates, terms, error / len(tallies)) for tally in tallies}
 
 
+def labelled_statistics(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Enough statistics for :func:`calibrate`: most documents without a label are passed over, and none is shuffled."""
+    possible, _ = split_by_filter(docs.select("doc_id", stratum, "text"), labels, "doc_id")
+    return text_statistics(possible, ["doc_id", stratum])
+
+
 def apply_rules(
     statistics: DataFrame,
     certificates: dict[str | None, Certificate],
