@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.near_duplicates import drop_near_duplicates
 from tenderlake.llm.quality_classifier import ABUSIVE, fit_grade_model, grade_documents, ratings_from_labels
-from tenderlake.llm.quality_rules import apply_rules, calibrate, text_statistics
+from tenderlake.llm.quality_rules import apply_rules, calibrate, labelled_statistics, text_statistics
 from tenderlake.llm.queries import corpus_table, packing_plan
 from tenderlake.llm.secret_samples import bootstrap_samples
 from tenderlake.llm.secret_scan import fit_randomness_model, redact_secrets
@@ -26,8 +26,8 @@ def _with_row(docs: DataFrame, *needed: str) -> DataFrame:
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, as null and empty texts do, or its language's cutoffs. Repeats stay repeated."""
-    holdout = text_statistics(corpus_table(spark, sf_dir, "documents"))
-    certificates = calibrate(holdout, corpus_table(spark, sf_dir, "labels"))
+    labels = corpus_table(spark, sf_dir, "labels")
+    certificates = calibrate(labelled_statistics(corpus_table(spark, sf_dir, "documents"), labels), labels)
     statistics = text_statistics(_with_row(docs, "text", "lang"), keep=["row", "lang"])
     return apply_rules(statistics, certificates).where("kept").select("row.*")
 
