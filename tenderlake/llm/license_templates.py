@@ -51,7 +51,7 @@ TEMPLATES = (
     Template("reserved", "all rights reserved", base=True),
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
     Template("apache-2.0", "SPDX-License-Identifier: Apache-2.0", "apache 2"),
-    Template("mit", "under the MIT License", "mit"),
+    Template("mit", "under the MIT License", "mit license"),
     Template("mit", "SPDX-License-Identifier: MIT", "mit"),
     Template(
         "mit",
