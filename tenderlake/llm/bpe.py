@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.values import text
 from tenderlake.llm.batches import Columns, map_values, offsets_of, owners_of, pack, unpack
+from tenderlake.llm.columns import valid_text
 from tenderlake.llm.pretokenizer import word_bounds
 from tenderlake.llm.vocabulary import Vocabulary
 
@@ -242,7 +242,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
         ids, offsets = encoder.encode(texts)
         return pack_ids(ids, offsets), np.diff(offsets)
 
-    return map_values(docs, text("text"), encode, "ids binary, n_tokens long", keep)
+    return map_values(docs, valid_text("text"), encode, "ids binary, n_tokens long", keep)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -8,18 +8,25 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.functions.values import text
+
 # White space is the blank and the characters 9 to 13, nothing beyond ASCII.
 WORD = r"\S+"
 
 
-def ascii_lower(text: Column) -> Column:
+def valid_text(column: str) -> Column:
+    """Text that Python can decode, under its own name: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text(column)).alias(column)
+
+
+def ascii_lower(value: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.translate(value, ascii_uppercase, ascii_lowercase)
 
 
-def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+def matches(value: Column | str, pattern: str, group: int = 0) -> Column:
     """Every leftmost, non-overlapping match."""
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+    return F.regexp_extract_all(value, F.lit(pattern), group)
 
 
 def digest(value: Column) -> Column:

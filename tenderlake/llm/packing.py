@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.values import text
 from tenderlake.llm.batches import Columns, map_batches, map_groups, offsets_of, owners_of, pack, portions
 from tenderlake.llm.bpe import Encoder
+from tenderlake.llm.columns import valid_text
 from tenderlake.llm.vocabulary import Vocabulary
 from tenderlake.sinks.scratch import materialize
 
@@ -47,7 +47,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
             closed = np.insert(ids, offsets[1:], end_id)
             yield portion["doc_id"].take(owners), pieces, ends - lengths, lengths, pack(closed, offsets_of(lengths))
 
-    texts = docs.select(F.col("doc_id").cast("long"), text("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text("text"))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

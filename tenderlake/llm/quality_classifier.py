@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.values import text
 from tenderlake.llm.batches import Columns, hash_strings, map_values, owners_of, pack, scramble, split_words, unpack
+from tenderlake.llm.columns import valid_text
 from tenderlake.llm.membership import bounded_sample
 from tenderlake.llm.ordinal import SparseRows, fit_cumulative_link
 
@@ -88,7 +88,8 @@ def fit_grade_model(
         .groupBy("doc_id", "grade")
         .agg(F.min("text").alias("text"))
     )
-    packed = map_values(sample, text("text"), _packed_features, "columns binary, values binary", ["doc_id", "grade"])
+    added = "columns binary, values binary"
+    packed = map_values(sample, valid_text("text"), _packed_features, added, ["doc_id", "grade"])
     table = packed.where(F.length("columns") > 0).toArrow().sort_by("doc_id")
     (columns, offsets), (values, _) = (unpack(table[name].combine_chunks()) for name in ("columns", "values"))
     features = SparseRows(len(table), owners_of(offsets // 4), columns.view(np.int32).astype(int), values.view("f4"))
@@ -121,6 +122,6 @@ def grade_documents(
     expected = sum(rise * chance for rise, chance in zip(rises, reaching.values(), strict=True))
     tail = next((chance for grade, chance in reaching.items() if grade >= min_grade), F.lit(0.0))
     expected, tail = (expected, tail) if model.grades else (unknown, unknown)
-    return map_values(docs, text("text"), score, "score double", keep).withColumns(
+    return map_values(docs, valid_text("text"), score, "score double", keep).withColumns(
         {"expected_grade": expected, "tail_probability": tail, "kept": F.coalesce(tail >= min_chance, F.lit(True))}
     )

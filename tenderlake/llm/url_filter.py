@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.values import text
 from tenderlake.llm.batches import Columns, map_values
-from tenderlake.llm.columns import ascii_lower
+from tenderlake.llm.columns import ascii_lower, valid_text
 from tenderlake.llm.segmentation import Segmenter, fit_segmenter
 from tenderlake.sinks.scratch import materialize
 
@@ -74,7 +73,7 @@ def _bucket(word: str) -> int:
 
 
 def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
-    host, path = (F.regexp_extract(text("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    host, path = (F.regexp_extract(valid_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     return pages.select(*carried, ascii_lower(host).alias("host"), path.alias("path"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.values import text
 from tenderlake.llm.batches import Columns, file_system_of, map_batches, portions
-from tenderlake.llm.columns import computed_once
+from tenderlake.llm.columns import computed_once, valid_text
 from tenderlake.llm.membership import first_per_key, split_by_filter
 from tenderlake.llm.warc_format import gzip_member
 from tenderlake.operators.joins import lookup, union_all
@@ -29,7 +29,8 @@ _URL_ESCAPES = {code: quote(chr(code)) for code in range(ord(" ") + 1)}
 
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """One row per page. A revisit has no ``payload`` and ``refers_to`` a page. Unique payloads are not shuffled."""
-    rows = pages.select(F.col("page_id").cast("long"), "url", text("html").cast("binary").alias("payload"))
+    url = F.when(F.isnotnull("url"), valid_text("url")).alias("url")
+    rows = pages.select(F.col("page_id").cast("long"), url, text("html").cast("binary").alias("payload"))
     rows = computed_once(rows, digest=F.sha2("payload", 256), size=F.length("payload"))
     rows = rows.withColumn("shareable", F.when(F.col("size") >= min_revisit_bytes, F.col("digest")))
 

@@ -80,6 +80,11 @@ def test_odd_rows_are_encoded_and_come_back(spark, vocabulary, tokenizer):
     assert decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary).count() == 0
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement_character(spark, vocabulary):
+    broken = spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text")
+    assert_rows(decode_ids(encode_texts(broken, vocabulary), vocabulary), [(1, "a\ufffdb")])
+
+
 def test_arbitrary_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     chance = random.Random(0)
     lists = [chance.choices([*range(90, 260), 50256, 70_000], k=12) for _ in range(200)]
