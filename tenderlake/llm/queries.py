@@ -147,3 +147,20 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The packing plan of all documents."""
     return packing_plan(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_verdicts,
+        near_duplicate_groups,
+        quality_rule_verdicts,
+        quality_grades,
+        bpe_round_trip,
+        secret_spans,
+        embedding_groups,
+        warc_round_trip,
+        license_labels,
+        packed_documents,
+    )
+}

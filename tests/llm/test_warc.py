@@ -9,7 +9,7 @@ from itertools import accumulate, pairwise
 import pyarrow as pa
 import pytest
 
-from tenderlake.llm.queries import warc_round_trip
+from tenderlake.llm.__main__ import main
 from tenderlake.llm.warc_format import Archive, Gap, Record, gzip_member
 from tenderlake.llm.warc_reader import quarantined_gaps, read_warc, restore_revisits
 from tenderlake.llm.warc_writer import write_warc
@@ -118,6 +118,7 @@ def test_splitting_a_file_changes_neither_records_nor_gaps(spark, tmp_path, spli
     assert_rows(quarantined_gaps(rows).drop("file"), gaps)
 
 
-def test_the_sample_crawl_comes_back_as_defined(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    assert_rows(warc_round_trip(spark, folder), defined("warc_round_trip", folder))
+def test_the_sample_crawl_comes_back_as_defined_from_the_command_line(spark, data_dir, tmp_path):
+    folder, output = str(data_dir / "sf0.01"), str(tmp_path / "result")
+    main(["warc_round_trip", folder, output])
+    assert_rows(spark.read.parquet(output), defined("warc_round_trip", folder))
