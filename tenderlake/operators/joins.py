@@ -34,11 +34,6 @@ def lookup(
     return joined.drop(_SALT)
 
 
-def with_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``keys``."""
-    return lookup(rows, keys.select(key).distinct(), key, "left_semi")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

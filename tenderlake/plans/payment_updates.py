@@ -19,7 +19,7 @@ from tenderlake.marts.cleaning import typed_customers
 from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.payments import order_payment_rows, payment_threshold
 from tenderlake.marts.schemas import ORDER_PAYMENTS
-from tenderlake.operators.joins import lookup, union_all, with_key_in
+from tenderlake.operators.joins import union_all
 from tenderlake.session import run_together
 from tenderlake.sinks.incremental import PartitionedTable
 from tenderlake.sinks.scratch import materialize, new_run_folder
@@ -62,21 +62,25 @@ class _LoadIndex:
 def _readdressed_accounts(raw: RawTables, since: datetime.date) -> DataFrame:
     """The accounts whose deciding export was first loaded on or after a day."""
     first = F.min(F.struct(*map(text, ADDRESS), "load_date"))["load_date"].alias("decided_on")
-    customers = raw["customers"].withColumn("customer_id", text("customer_id"))
-    exports = with_key_in(customers, customers.where(F.col("load_date") >= since), "customer_id")
+    exported = materialize(raw.loaded_since(since)["customers"].select(text("customer_id")).distinct())
+    exports = raw["customers"].withColumn("customer_id", text("customer_id")).join(exported, "customer_id", "left_semi")
     return exports.groupBy("customer_id").agg(first).where(F.col("decided_on") >= since).select("customer_id")
 
 
 def _narrowed(raw: RawTables, orders: DataFrame) -> RawTables:
-    """The lake with only the payments, exports, items and accounts of some orders."""
+    """The lake with only the payments, exports, items and accounts of some orders.
+
+    The keys are stored and distinct, so Spark broadcasts them if they are few and otherwise splits a skewed partition.
+    """
 
     def rows_of(table: str) -> DataFrame:
-        return materialize(with_key_in(raw[table].select(*MART_INPUT_COLUMNS[table]), orders, "order_id"))
+        return materialize(raw[table].select(*MART_INPUT_COLUMNS[table]).join(orders, "order_id", "left_semi"))
 
     found = run_together(orders.sparkSession, [partial(rows_of, table) for table in _KEYED_BY_ORDER])
     tables = dict(zip(_KEYED_BY_ORDER, found))
-    accounts = tables["orders"].select(text("customer_id"))
-    return raw.replacing(customers=with_key_in(typed_customers(raw["customers"]), accounts, "customer_id"), **tables)
+    accounts = materialize(tables["orders"].select(text("customer_id")).distinct())
+    customers = typed_customers(raw["customers"]).join(accounts, "customer_id", "left_semi")
+    return raw.replacing(customers=customers, **tables)
 
 
 def _monthly_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -137,15 +141,15 @@ class MonthlyPaymentMart:
         """The orders that a later row names, and those whose account it gives another person or address."""
         accounts, later = materialize(_readdressed_accounts(raw, since)), raw.loaded_since(since)
         exports = self._index.pruned(raw, accounts, since)["orders"].select("order_id", text("customer_id"))
-        naming = [with_key_in(exports, accounts, "customer_id"), *(later[table] for table in _KEYED_BY_ORDER)]
+        naming = [exports.join(accounts, "customer_id", "left_semi"), *(later[table] for table in _KEYED_BY_ORDER)]
         return union_all(rows.where(non_empty("order_id")).select(text("order_id")) for rows in naming).distinct()
 
     def _marked(self, orders: DataFrame, their_exports: DataFrame) -> DataFrame:
         """All stored rows, with ``affected`` true for some orders. They can lie only in the months of their exports."""
         exported = their_exports.select(month_of(utc_date(read_time("order_purchase_timestamp"))).alias(_MONTH))
         stored, may_hold = self.read(), F.col(_MONTH).isin([*self._table.partitions_of(exported), UNKNOWN])
-        searched = lookup(stored.where(may_hold), orders.withColumn("affected", F.lit(True)), "order_id")
-        return union_all([self._table.clustered(searched), stored.where(~may_hold)])
+        searched = stored.where(may_hold).join(orders.withColumn("affected", F.lit(True)), "order_id", "left")
+        return union_all([materialize(self._table.clustered(searched)), stored.where(~may_hold)])
 
 
 def order_mart_incremental_refresh(

@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.eventLog.enabled": "true",
         "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED_EVENTS),
         "spark.eventLog.rolling.enabled": "false",
+        # Vectored reads do not show in the bytes that tasks report.
+        "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
         "spark.log.level": "FATAL",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",

@@ -19,7 +19,8 @@ from tenderlake.sinks.scratch import materialize_bucketed
 from tenderlake.sources.lake import open_lake, raw_table_path
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 from tests.compare import assert_rows, defined, tuples
-from tests.lakes import customer, item, order, payment, write_lake
+from tests.lakes import COLUMNS, customer, item, order, payment, write_lake
+from tests.metrics import measured
 
 SINCE, LATER = date(2025, 12, 1), date(2025, 12, 5)
 MARTS = [(MonthlyPaymentMart, "order_payments_mart"), (MergedCustomerMart, "customer_value_mart")]
@@ -188,6 +189,34 @@ def test_a_mart_can_start_over_and_take_overlapping_updates(spark, odd_lake, tmp
     assert_rows(mart.read(), defined(name, odd_lake))
 
 
+@pytest.fixture(scope="module")
+def dated_lake(spark, tmp_path_factory):
+    """100,000 orders of 10,000 accounts, in fifty weekly loads up to the first day that is to be merged."""
+    folder, number = str(tmp_path_factory.mktemp("dated")), F.col("id")
+    day, account = F.date_sub(F.lit(SINCE), 7 * (number / 2000).cast("int")), F.hex(F.xxhash64(number % 10_000))
+    order_id, price = F.hex(F.xxhash64(number)), (number % 97).cast("string")
+    tables = {
+        "customers": (range(90_000, 100_000), customer(account, account, loaded=day)),
+        "orders": (range(100_000), order(order_id, account, day.cast("string"), approved="", loaded=day)),
+        "order_payments": (range(100_000), payment(order_id, price, loaded=day)),
+        "order_items": (range(100_000), item(order_id, price, loaded=day)),
+    }
+    for table, (numbers, row) in tables.items():
+        rows = spark.range(numbers.start, numbers.stop).select(*map(F.lit, row)).toDF(*COLUMNS[table].split())
+        rows.write.parquet(raw_table_path(folder, table), partitionBy="load_date")
+    return folder
+
+
+@pytest.mark.parametrize("kind", [MonthlyPaymentMart, MergedCustomerMart])
+def test_merging_one_load_reads_and_shuffles_less_than_a_full_build(spark, dated_lake, tmp_path, kind):
+    raw, mart = open_lake(spark, dated_lake), kind(spark, str(tmp_path))
+    with measured(spark) as build:
+        mart.initialise(raw.loaded_before(SINCE))
+    with measured(spark) as update:
+        assert not mart.update(raw, SINCE).isEmpty()
+    assert update["read"] < build["read"] and update["shuffled"] < build["shuffled"] / 4
+
+
 @pytest.mark.parametrize("mart", [MonthlyPaymentMart, MergedCustomerMart])
 def test_a_mart_without_a_first_state_cannot_be_updated(spark, odd_lake, tmp_path, mart):
     with pytest.raises(MissingInputError, match="no first state"):
