@@ -17,7 +17,7 @@ from tenderlake.llm.quality_classifier import ABUSIVE, fit_grade_model, grade_do
 from tenderlake.llm.quality_rules import apply_rules, calibrate, text_statistics
 from tenderlake.llm.secret_samples import bootstrap_samples
 from tenderlake.llm.secret_scan import BASE_PATTERNS, find_secrets, fit_randomness_model
-from tenderlake.llm.url_filter import UrlRule, bootstrap_url_model, filter_urls
+from tenderlake.llm.url_filter import UrlRule, filter_urls, fit_url_model, label_by_words, page_lexicon, url_words
 from tenderlake.llm.vocabulary import Vocabulary, load_vocabulary
 from tenderlake.llm.warc_reader import read_warc
 from tenderlake.llm.warc_writer import write_warc
@@ -50,7 +50,10 @@ def _vocabulary(tokenizer_dir: str | None) -> Vocabulary:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules or else by a model that is trained on the crawl itself."""
     pages = corpus_table(spark, data_dir, "pages")
-    return filter_urls(pages, bootstrap_url_model(pages), URL_RULES)
+    urls = url_words(pages, page_lexicon(pages))
+    verdicts = filter_urls(urls, fit_url_model(label_by_words(urls)), URL_RULES)
+    host_words = F.concat_ws(" ", "host_words").alias("host_words")
+    return verdicts.select("page_id", "host", "path", "rule", "verdict", "block_probability", host_words)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +109,15 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive all pages and list what is read back. The archives are kept only if a folder is named for them."""
+    """Archive all pages and list what is read back, or fail at any damage. Name a folder to keep the archives."""
     archive_dir = archive_dir or new_transient_folder(spark)
     write_warc(corpus_table(spark, data_dir, "pages"), archive_dir)
-    records = read_warc(spark, archive_dir).where(F.isnull("problem"))
-    return records.select(
+    damage = F.raise_error(F.format_string("%s is damaged at byte %d: %s", "file", "start", "problem"))
+    return read_warc(spark, archive_dir).select(
         "page_id",
         F.coalesce(F.length("payload"), "stated_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), F.substring_index("stated_digest", ":", -1)).alias("payload_digest"),
-        "record_type",
+        F.when(F.isnull("problem"), F.col("record_type")).otherwise(damage).alias("record_type"),
         "refers_to",
     )
 

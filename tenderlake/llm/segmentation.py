@@ -1,65 +1,88 @@
-"""Splitting concatenated names into words under a unigram model."""
+"""Splitting concatenated names into words under a unigram model.
+
+The lexicon holds every word of a corpus, so it stays a table. Each distinct run of letters is joined to the words
+that occur inside it, and a task then searches the run with just those.
+"""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Mapping
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.llm.columns import matches
+from tenderlake.llm.batches import Columns, map_batches
+from tenderlake.llm.columns import digest, matches
+from tenderlake.operators.joins import lookup
+from tenderlake.session import small_frame
+from tenderlake.sinks.scratch import materialize
 
+# A longer run of letters is taken to be several words.
 _LONGEST_WORD = 24
 # An unknown word is as rare as the rarest known one, and ten times rarer for each of its letters.
 _UNKNOWN_LETTER_COST = math.log(10)
 # Words that must be known count as at least one in so many.
 _VOUCHED_RARITY = 10_000
-_REMEMBERED_RUNS = 100_000
-_LETTERS = re.compile(r"[^\W\d_]+")
-
-
-class Segmenter:
-    """Knows the cost, or negative log-probability, of each word."""
-
-    def __init__(self, counts: Mapping[str, int], vouched: Iterable[str] = ()):
-        total = max(sum(counts.values()), _VOUCHED_RARITY)
-        self._unknown_cost = math.log(total)
-        self._costs = {word: math.log(total / count) for word, count in counts.items()}
-        for word in vouched:
-            self._costs[word] = min(self.cost(word), math.log(_VOUCHED_RARITY))
-        self._seen: dict[str, list[str]] = {}
-
-    def cost(self, word: str) -> float:
-        """The negative log-probability of a word, known or not."""
-        return self._costs.get(word, self._unknown_cost + _UNKNOWN_LETTER_COST * len(word))
-
-    def split(self, letters: str) -> list[str]:
-        """The likeliest words that spell a run of letters, by Viterbi search. Ties go to the longer last word."""
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(0, end - _LONGEST_WORD), end)
-            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-    def words(self, name: str) -> list[str]:
-        """The words of a host or path, in lower case. Percent escapes are decoded; digits and signs only separate."""
-        if len(self._seen) > _REMEMBERED_RUNS:
-            self._seen.clear()
-        runs = _LETTERS.findall(unquote(name).lower())
-        self._seen.update((run, self.split(run)) for run in runs if run not in self._seen)
-        return [word for run in runs for word in self._seen[run]]
-
-
-def fit_segmenter(texts: DataFrame, vouched: Iterable[str] = (), max_words: int = 100_000) -> Segmenter:
-    """Count the words of every whole ``text``. The ``max_words`` commonest are known; others are priced by length."""
-    counts = texts.select(F.explode(matches(F.lower("text"), r"\p{L}+")).alias("word")).groupBy("word").count()
-    commonest = counts.where(F.length("word") <= _LONGEST_WORD).orderBy(F.desc("count"), "word").limit(max_words)
-    table = commonest.toArrow().to_pydict()
-    return Segmenter(dict(zip(table["word"], table["count"], strict=True)), vouched)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ``cost``, or negative log-probability, of each ``word``, and the cost of a word seen once."""
+
+    costs: DataFrame
+    rarest_cost: float
+
+
+def letter_runs(value: Column) -> Column:
+    """The runs of letters in a text, in lower case."""
+    return matches(F.lower(value), r"\p{L}+")
+
+
+def fit_lexicon(texts: DataFrame, vouched: Iterable[str] = ()) -> Lexicon:
+    """Count all words of every whole ``text``. The ``vouched`` ones are known even if no text has them."""
+    words = texts.select(F.explode(letter_runs(F.col("text"))).alias("word")).where(F.length("word") <= _LONGEST_WORD)
+    counts = materialize(words.groupBy("word").count())
+    total = max(counts.agg(F.sum("count")).first()[0] or 0, _VOUCHED_RARITY)
+    added = [(word, math.log(_VOUCHED_RARITY)) for word in vouched]
+    costs = counts.select("word", F.log(total / F.col("count")).alias("cost"))
+    return Lexicon(costs.union(small_frame(texts.sparkSession, added, "word string, cost double")), math.log(total))
+
+
+def likeliest_words(letters: str, costs: Mapping[str, float], rarest_cost: float) -> list[str]:
+    """The cheapest words that spell a run of letters, by Viterbi search. Ties go to the longer last word."""
+
+    def cost(word: str) -> float:
+        return costs.get(word, rarest_cost + _UNKNOWN_LETTER_COST * len(word))
+
+    best = [(0.0, 0)]
+    for end in range(1, len(letters) + 1):
+        starts = range(max(0, end - _LONGEST_WORD), end)
+        best.append(min((best[start][0] + cost(letters[start:end]), start) for start in starts))
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def segment_runs(runs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``words`` of each distinct ``run``."""
+    rarest_cost = lexicon.rarest_cost
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            known = ({entry["word"]: entry["cost"] for entry in row.as_py() or []} for row in batch["known"])
+            pairs = zip(batch["run"].to_pylist(), known, strict=True)
+            yield batch["run"], [likeliest_words(run, costs, rarest_cost) for run, costs in pairs]
+
+    distinct = materialize(runs.select("run").distinct().withColumn("key", digest(F.col("run"))))
+    windows = F.array_distinct(matches("run", f"(?=(.{{1,{_LONGEST_WORD}}}))", 1))
+    prefixes = F.transform(F.sequence(F.lit(1), F.length("window")), lambda length: F.left("window", length))
+    pieces = distinct.select("key", F.explode(windows).alias("window")).select("key", F.explode(prefixes).alias("word"))
+    # Of two entries for a word, the cheaper comes last and so prevails.
+    entries = F.sort_array(F.collect_set(F.struct("cost", "word")), asc=False)
+    known = lookup(pieces, lexicon.costs, "word", "inner").groupBy("key").agg(entries.alias("known"))
+    return map_batches(distinct.join(known, "key", "left"), segment, "run string, words array<string>")

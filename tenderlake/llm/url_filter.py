@@ -1,24 +1,22 @@
 """Allowing or blocking URLs: by explicit rules first, and otherwise by the words in their host and path.
 
-Names such as ``bestonlinecasino`` are split into words, and multinomial naive Bayes weighs the words. Judging needs
-no shuffle, so a host with a third of all pages costs no more than any other.
+Names such as ``bestonlinecasino`` are split into words, and multinomial naive Bayes weighs the words. URLs that differ
+only in digits and signs have one shape, which is split and scored once. Neither model has to fit on one machine.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import Columns, map_values
-from tenderlake.llm.columns import ascii_lower, valid_text
-from tenderlake.llm.segmentation import Segmenter, fit_segmenter
+from tenderlake.llm.columns import ascii_lower, digest, valid_text
+from tenderlake.llm.segmentation import Lexicon, fit_lexicon, letter_runs, segment_runs
+from tenderlake.operators.joins import lookup
+from tenderlake.session import small_frame
 from tenderlake.sinks.scratch import materialize
 
 # Words that mark adult, gambling, drug-selling, advertising and fraudulent sites.
@@ -30,8 +28,6 @@ UNWANTED_WORDS = """
     keygen malware payday phishing scam spam warez
 """.split()
 
-# Words are counted in this many hashed buckets, which bounds the model without leaving any word out.
-_BUCKETS = 1 << 20
 _SMOOTHING = 0.01
 # Even a blocked URL is largely made of words that any URL has, so this share of its model is that of allowed ones.
 _ORDINARY_SHARE = 0.5
@@ -56,73 +52,72 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log-odds of blocking before any word is seen, and what each bucket of words adds to them."""
+    """The log-odds of blocking before any word is seen, and the ``weight`` that each ``word`` adds to them."""
 
-    segmenter: Segmenter
     prior: float
-    weights: dict[int, float]
+    weights: DataFrame
 
-    def block_probability(self, words: Sequence[str]) -> float:
-        """The chance that a URL with these words is to be blocked. Unseen words say nothing; no known word gives 0."""
-        known = [self.weights[bucket] for bucket in map(_bucket, words) if bucket in self.weights]
-        return (1 + math.tanh((self.prior + sum(known)) / 2)) / 2 if known else 0.0
 
+def page_lexicon(pages: DataFrame, unwanted: Iterable[str] = UNWANTED_WORDS) -> Lexicon:
+    """The words in the visible text of every page's ``html``, and the unwanted ones."""
+    markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>"
+    return fit_lexicon(pages.select(F.regexp_replace("html", markup, " ").alias("text")), unwanted)
 
-def _bucket(word: str) -> int:
-    return zlib.crc32(word.encode()) % _BUCKETS
 
+def url_words(pages: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """The ``host``, ``path``, ``shape``, ``host_words`` and ``path_words`` of each ``url``, stored.
 
-def _parsed(pages: DataFrame, *carried: Column | str) -> DataFrame:
+    Percent escapes are decoded for the words. A null URL, or one without ``://``, has an empty host and path.
+    """
     host, path = (F.regexp_extract(valid_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    return pages.select(*carried, ascii_lower(host).alias("host"), path.alias("path"))
+    runs = F.array(*(letter_runs(F.coalesce(F.try_url_decode(part), part)) for part in (host, path)))
+    urls = pages.select(F.struct(*keep), ascii_lower(host), path, runs).toDF("carried", "host", "path", "runs")
+    urls = materialize(urls.withColumn("shape", digest(F.col("runs"))))
+
+    parts = urls.select("shape", "runs").distinct().select("shape", F.posexplode("runs").alias("part", "runs"))
+    places = materialize(parts.select("shape", "part", F.posexplode("runs").alias("place", "run")))
+
+    def words_of(part: int) -> Column:
+        found = F.collect_list(F.when(F.col("part") == part, F.struct("place", "words")))
+        return F.flatten(F.sort_array(found)["words"])
 
+    names = ("host_words", "path_words")
+    segmented = lookup(places, segment_runs(places, lexicon), "run")
+    shapes = segmented.groupBy("shape").agg(*(words_of(part).alias(name) for part, name in enumerate(names)))
+    words = (F.coalesce(name, F.array()).alias(name) for name in names)
+    return materialize(lookup(urls, shapes, "shape").select("carried.*", "host", "path", "shape", *words))
 
-def url_words(pages: DataFrame, segmenter: Segmenter, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``host`` of each ``url``, with its ``host_words`` and ``path_words``."""
 
-    def segment(addresses: pa.Array) -> Columns:
-        hosts, _, paths = zip(*(address.partition("/") for address in addresses.to_pylist()), strict=True)
-        return list(map(segmenter.words, hosts)), list(map(segmenter.words, paths))
+def label_by_words(urls: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Add ``blocked`` to rows of :func:`url_words`, for a crawl that has no labels.
 
-    added = "host_words array<string>, path_words array<string>"
-    return map_values(_parsed(pages, *keep), F.concat("host", "path"), segment, added, [*keep, "host"])
+    A URL is an example to block if its host holds an unwanted word, and one to allow if it holds none anywhere. The
+    model learns from these which other words tell the two apart.
+    """
+    marked = F.lit(list(unwanted)).cast("array<string>")
+    in_host, in_path = (F.arrays_overlap(words, marked) for words in ("host_words", "path_words"))
+    return urls.withColumn("blocked", F.when(in_host, True).when(~in_path, False))
 
 
-def fit_url_model(examples: DataFrame, segmenter: Segmenter, unwanted: Iterable[str] = ()) -> UrlModel:
+def fit_url_model(examples: DataFrame, unwanted: Iterable[str] = UNWANTED_WORDS) -> UrlModel:
     """Train on all rows of :func:`url_words` that have a label ``blocked``.
 
     A word counts once per URL, and URLs with the same words count once, so that neither a large site nor an endless
     path speaks for its whole class. Each ``unwanted`` word counts as seen once more in a blocked URL.
     """
-    labelled = examples.select("blocked", F.array_union("host_words", "path_words").alias("words"))
-    distinct = materialize(labelled.where(F.isnotnull("blocked")).distinct())
-    urls = dict(distinct.groupBy("blocked").count().collect())
-    words = distinct.select(F.col("blocked").cast("int"), F.explode("words").alias("word"))
-    tallies = words.groupBy("blocked", (F.crc32("word") % _BUCKETS).alias("bucket")).count().toArrow()
-
-    counts = np.zeros((2, _BUCKETS))
-    counts[tallies["blocked"].to_numpy(), tallies["bucket"].to_numpy()] = tallies["count"].to_numpy()
-    counts[1, list(map(_bucket, unwanted))] += 1
-    seen = np.flatnonzero(counts.any(0))
-    smoothed = counts[:, seen] + _SMOOTHING
-    allowed, blocked = smoothed / smoothed.sum(1, keepdims=True)
-    weights = np.log(_ORDINARY_SHARE + (1 - _ORDINARY_SHARE) * blocked / allowed)
-    prior = math.log((urls.get(True, 0) + 1) / (urls.get(False, 0) + 1))
-    return UrlModel(segmenter, prior, dict(zip(seen.tolist(), weights.tolist(), strict=True)))
-
-
-def bootstrap_url_model(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> UrlModel:
-    """A model for a crawl (``url``, ``html``) that has no labelled URLs.
-
-    The words come from the visible text of all pages. A URL is an example to block if its host holds an unwanted word,
-    and one to allow if it holds none anywhere; the model learns from them which other words tell the two apart.
-    """
-    markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>"
-    segmenter = fit_segmenter(pages.select(F.regexp_replace("html", markup, " ").alias("text")), unwanted)
-    marked = F.lit(list(unwanted)).cast("array<string>")
-    in_host, in_path = (F.arrays_overlap(words, marked) for words in ("host_words", "path_words"))
-    examples = url_words(pages, segmenter).withColumn("blocked", F.when(in_host, True).when(~in_path, False))
-    return fit_url_model(examples, segmenter, unwanted)
+    blocked = F.col("blocked")
+    labelled = examples.select(blocked, F.array_union("host_words", "path_words").alias("words"))
+    distinct = materialize(labelled.where(blocked.isNotNull()).distinct())
+    seeds = small_frame(examples.sparkSession, [(True, word) for word in unwanted], "blocked boolean, word string")
+    per_class = (F.count_if(blocked).alias("in_blocked"), F.count_if(~blocked).alias("in_allowed"))
+    counts = materialize(seeds.union(distinct.select(blocked, F.explode("words"))).groupBy("word").agg(*per_class))
+
+    smoothed = [F.col("in_blocked") + _SMOOTHING, F.col("in_allowed") + _SMOOTHING]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    if_blocked, if_allowed = (count / total for count, total in zip(smoothed, totals, strict=True))
+    weight = F.log(_ORDINARY_SHARE + (1 - _ORDINARY_SHARE) * if_blocked / if_allowed)
+    blocked_urls, allowed_urls = distinct.agg(*per_class).first()
+    return UrlModel(math.log((blocked_urls + 1) / (allowed_urls + 1)), counts.select("word", weight.alias("weight")))
 
 
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
@@ -134,34 +129,17 @@ def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*map(if_fitting, ordered), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def filter_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), keep: Sequence[str] = ("page_id",)
-) -> DataFrame:
-    """``host``, ``path``, ``rule``, ``verdict``, ``block_probability`` and ``host_words`` for each ``url``.
+def filter_urls(urls: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ()) -> DataFrame:
+    """Add ``rule``, ``verdict`` and ``block_probability`` to the rows of :func:`url_words`.
 
     The longest fitting rule decides, and of equally long ones that which blocks. Without a rule, a URL is blocked if
-    that is likelier than not. A null URL, or one without ``://``, has an empty host and path and is allowed. Rules
-    become part of the plan, so they suit a list of exceptions and not a blocklist of millions.
+    that is likelier than not. Words that the model has not seen say nothing, and a URL with no others is allowed.
+    Rules become part of the plan, so they suit a list of exceptions and not a blocklist of millions.
     """
-
-    def score(addresses: pa.Array) -> Columns:
-        chances, spelt = [], []
-        for address in addresses.to_pylist():
-            host, _, path = address.partition("/")
-            host_words = model.segmenter.words(host)
-            chances.append(model.block_probability(host_words + model.segmenter.words(path)))
-            spelt.append(" ".join(host_words))
-        return chances, spelt
-
-    parsed = _parsed(pages, F.struct(*keep).alias("others"))
-    added = "block_probability double, host_words string"
-    rule, likelier = _longest_fitting(rules), F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
-    return map_values(parsed, F.concat("host", "path"), score, added, parsed.columns).select(
-        "others.*",
-        "host",
-        "path",
-        rule["name"].alias("rule"),
-        F.coalesce(rule["verdict"], likelier).alias("verdict"),
-        "block_probability",
-        "host_words",
-    )
+    shapes = urls.select("shape", F.concat("host_words", "path_words").alias("words")).distinct()
+    words = materialize(shapes.select("shape", F.explode("words").alias("word")))
+    scored = lookup(words, model.weights, "word", "inner").groupBy("shape").agg(F.sum("weight").alias("evidence"))
+    chance, rule = F.zeroifnull(1 / (1 + F.exp(-model.prior - F.col("evidence")))), _longest_fitting(rules)
+    verdict = F.coalesce(rule["verdict"], F.when(chance > 0.5, "block").otherwise("allow"))
+    judged = {"rule": rule["name"], "verdict": verdict, "block_probability": chance}
+    return lookup(urls, scored, "shape").withColumns(judged).drop("shape", "evidence")

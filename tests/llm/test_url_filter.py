@@ -7,44 +7,57 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from tenderlake.llm.queries import URL_RULES, url_verdicts
-from tenderlake.llm.segmentation import Segmenter
-from tenderlake.llm.url_filter import UrlRule, bootstrap_url_model, filter_urls, fit_url_model, url_words
+from tenderlake.llm.segmentation import fit_lexicon, likeliest_words
+from tenderlake.llm.url_filter import UrlRule, filter_urls, fit_url_model, label_by_words, page_lexicon, url_words
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import table
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 
 
+def judged(pages, rules):
+    urls = url_words(pages, page_lexicon(pages))
+    return filter_urls(urls, fit_url_model(label_by_words(urls)), rules)
+
+
 def test_viterbi_finds_the_cheapest_of_all_segmentations():
     chance = random.Random(0)
-    segmenter = Segmenter({"".join(chance.choices("abc", k=size)): chance.randint(1, 9000) for size in [1, 2, 3] * 5})
+    costs = {"".join(chance.choices("abc", k=size)): chance.uniform(1, 9) for size in [1, 2, 3, 3] * 3}
+
+    def cost(words):
+        return sum(costs.get(word, 9 + math.log(10) * len(word)) for word in words)
+
     for letters in ("".join(chance.choices("abc", k=8)) for _ in range(40)):
         cuts = ((0, *inner, 8) for count in range(8) for inner in combinations(range(1, 8), count))
-        cheapest = min(sum(segmenter.cost(letters[a:b]) for a, b in pairwise(cut)) for cut in cuts)
-        words = segmenter.split(letters)
-        assert "".join(words) == letters and sum(map(segmenter.cost, words)) == pytest.approx(cheapest)
+        cheapest = min(cost(letters[start:end] for start, end in pairwise(cut)) for cut in cuts)
+        words = likeliest_words(letters, costs, 9)
+        assert "".join(words) == letters and cost(words) == pytest.approx(cheapest)
 
 
-def test_known_words_are_cut_out_of_unknown_ones():
-    segmenter = Segmenter({"best": 50, "on": 900, "line": 30, "online": 40, "café": 5}, vouched=["casino"])
-    assert segmenter.words("BestOnlineCasino24.xqzvcaf%C3%A9") == ["best", "online", "casino", "xqzv", "café"]
+def test_known_words_are_cut_out_of_unknown_ones(spark):
+    lexicon = fit_lexicon(table(spark, [("Best on line, online café. " * 9,)], "text string"), vouched=["casino"])
+    pages = table(spark, [(1, "http://BestOnlineCasino24.example/xqzvcaf%C3%A9", "")], PAGE_SCHEMA)
+    words = url_words(pages, lexicon).select("host_words", "path_words")
+    assert tuples(words) == [(["best", "online", "casino", "example"], ["xqzv", "café"])]
 
 
 def test_unseen_combinations_of_words_are_classified(spark):
     themes = {True: "lucky spin bonus wager payout".split(), False: "garden recipe school museum weather".split()}
-    segmenter = Segmenter(dict.fromkeys([*themes[True], *themes[False], "my", "top"], 100))
-    urls = [
+    lexicon = fit_lexicon(table(spark, zip([*themes[True], *themes[False], "my", "top"]), "text string"))
+    rows = [
         (f"http://{prefix}{first}{second}.example.org/{third}/1", blocked)
         for blocked, words in themes.items()
         for prefix, first, second, third in product(["my", "top"], words, words, ["news", *words[:1]])
     ]
-    random.Random(0).shuffle(urls)
-    training, held_out = (table(spark, part, "url string, blocked boolean") for part in (urls[:60], urls[60:]))
-    model = fit_url_model(url_words(training, segmenter, ["blocked"]), segmenter)
-    verdicts = filter_urls(held_out, model, keep=["blocked"]).select("blocked", "verdict")
-    assert set(tuples(verdicts)) == {(True, "block"), (False, "allow")}
-    once, twice, thrice = (math.log(1 / model.block_probability(["garden"] * times) - 1) for times in (1, 2, 3))
-    assert thrice - twice == pytest.approx(twice - once) and twice > once
+    random.Random(0).shuffle(rows)
+    pages = table(spark, [(at, *row) for at, row in enumerate(rows)], "page_id long, url string, blocked boolean")
+    urls = url_words(pages, lexicon, keep=["page_id", "blocked"])
+    model = fit_url_model(urls.where("page_id < 60"), unwanted=[])
+    held_out, weights = filter_urls(urls.where("page_id >= 60"), model).collect(), dict(model.weights.collect())
+    assert {(url.blocked, url.verdict) for url in held_out} == {(True, "block"), (False, "allow")}
+    for url in held_out:
+        odds = math.exp(model.prior + sum(weights.get(word, 0) for word in url.host_words + url.path_words))
+        assert url.block_probability == pytest.approx(odds / (1 + odds))
 
 
 def test_the_longest_rule_decides_and_odd_urls_have_defined_parts(spark):
@@ -66,13 +79,13 @@ def test_the_longest_rule_decides_and_odd_urls_have_defined_parts(spark):
     ]
     pages = table(spark, [(None, url, url and "<p>a grand day</p><script>x") for url, *_ in cases], PAGE_SCHEMA)
     rules = [*URL_RULES, UrlRule("allow", "org", "/tie"), UrlRule("block", "org", "/tie")]
-    verdicts = filter_urls(pages, bootstrap_url_model(pages), rules).select("host", "path", "rule", "verdict")
+    verdicts = judged(pages, rules).select("host", "path", "rule", "verdict")
     assert_rows(verdicts, [case[1:] for case in cases])
 
 
 def test_no_pages_give_no_verdicts(spark):
     pages = table(spark, [], PAGE_SCHEMA)
-    assert filter_urls(pages, bootstrap_url_model(pages), URL_RULES).count() == 0
+    assert judged(pages, URL_RULES).count() == 0
 
 
 def test_the_model_blocks_just_the_shady_hosts_of_the_sample_crawl(spark, data_dir):
