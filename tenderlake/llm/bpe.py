@@ -50,19 +50,18 @@ class Merges:
     def __init__(self, vocabulary: Vocabulary):
         self._size = len(vocabulary.spellings)
         self._left, self._right, self._results = np.ascontiguousarray(vocabulary.merges.T, np.int64)
-        merged = self._results
+        self._byte_ids, ranks = vocabulary.byte_ids, np.arange(len(self._results))
         self._pairs = pd.Index(self._left * self._size + self._right)
+        self._rank_of = dict(zip(self._pairs.tolist(), ranks.tolist(), strict=True))
         self._born = np.full(self._size, -1)
-        self._born[merged] = np.arange(len(merged))
-        self._rank_of = dict(zip(self._pairs.tolist(), range(len(merged)), strict=True))
-        self._merged, self._byte_ids = merged.tolist(), vocabulary.byte_ids.tolist()
+        self._born[self._results] = ranks
 
         # A token encodes to itself if its halves do and nothing joins across them before their own merge.
         self.is_sound = np.ones(self._size, bool)
-        spoilt = ~self.compatible(self._left, self._right, np.arange(len(merged)))
-        while self.is_sound[merged[spoilt]].any():
-            self.is_sound[merged[spoilt]] = False
-            spoilt = ~(self.is_sound[self._left] & self.is_sound[self._right])
+        spoilt = self._results[~self.compatible(self._left, self._right, ranks)]
+        while self.is_sound[spoilt].any():
+            self.is_sound[spoilt] = False
+            spoilt = self._results[~(self.is_sound[self._left] & self.is_sound[self._right])]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * self._size + right)
@@ -88,7 +87,7 @@ class Merges:
 
     def apply_to_many(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge short words exactly, one merge in each per step. Returns their tokens and each word's offsets."""
-        merged, is_token = np.take(self._byte_ids, data), np.ones(len(data), bool)
+        merged, is_token = self._byte_ids[data], np.ones(len(data), bool)
         places, lengths = np.arange(len(data)), np.diff(offsets)
         is_last = np.zeros(len(data), bool)
         is_last[offsets[1:] - 1] = True
@@ -111,7 +110,7 @@ class Merges:
     def apply_to_one(self, word: bytes) -> list[int]:
         """Merge a word of any length exactly, in n log n steps, with a heap over a linked list."""
         size, rank_of = self._size, self._rank_of.get
-        tokens: list[int | None] = [self._byte_ids[byte] for byte in word]
+        tokens: list[int | None] = self._byte_ids[np.frombuffer(word, np.uint8)].tolist()
         end = len(tokens)
         following, preceding = list(range(1, end + 1)), list(range(-1, end))
         ranks = [rank_of(left * size + right) for left, right in pairwise(tokens)] + [None]
@@ -122,7 +121,7 @@ class Merges:
             if ranks[place] != rank:
                 continue
             absorbed = following[place]
-            tokens[place], tokens[absorbed] = self._merged[rank], None
+            tokens[place], tokens[absorbed] = int(self._results[rank]), None
             ranks[place] = ranks[absorbed] = None
             following[place] = following[absorbed]
             preceding[following[place]] = place
@@ -166,13 +165,12 @@ class Encoder:
             goes_on = np.flatnonzero((edges >= 0) & (cursors < ends))
             starts, cursors, ends, nodes = starts[goes_on], cursors[goes_on], ends[goes_on], edges[goes_on] + 1
 
-        is_taken = np.zeros(len(data), bool)
-        cursors, ends = offsets[:-1], offsets[1:]
-        while len(cursors):
-            is_taken[cursors] = True
-            goes_on = stops[cursors] < ends
-            cursors, ends = stops[cursors[goes_on]], ends[goes_on]
-        return longest[is_taken], offsets_of(is_taken)[offsets]
+        # Each token leads to the next. Doubling the stride finds all of even the longest word in a few steps.
+        is_taken, strides = np.zeros(len(data) + 1, bool), np.append(stops, len(data))
+        is_taken[offsets] = True
+        while not is_taken[reached := strides[is_taken]].all():
+            is_taken[reached], strides = True, strides[strides]
+        return longest[is_taken[:-1]], offsets_of(is_taken)[offsets]
 
     def verify(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Whether each word's tokens are its BPE encoding."""
