@@ -35,14 +35,15 @@ def _sketched(keyed: DataFrame, forest: Forest, shingle_words: int) -> DataFrame
         tokens = minwise_tokens(sets, forest.sketch_size)
         return list(map(len, sets)), pack(tokens.ravel(), forest.sketch_size * np.arange(len(sets) + 1))
 
-    return materialize(map_values(keyed, F.col("text"), sketch, "n_shingles long, sketch binary", ["doc_id", "digest"]))
+    sized, keep = keyed.withColumn("n_bytes", F.octet_length("text")), ["doc_id", "digest", "n_bytes"]
+    return materialize(map_values(sized, F.col("text"), sketch, "n_shingles long, sketch binary", keep))
 
 
 def _grouped_texts(keyed: DataFrame, sketched: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
-    vertices = distinct_vertices(sketched, "doc_id", "n_shingles", "sketch")
+    vertices = distinct_vertices(sketched, "doc_id", "n_bytes", "sketch")
     verifier = Verifier(forest.threshold, shingle_words, block_size=2 * forest.leaf_size)
     links = confirmed_links(candidate_ties(vertices, forest), vertices, keyed, verifier)
-    return with_groups(vertices.drop("n_shingles", "sketch"), links)
+    return with_groups(vertices.drop("n_bytes", "sketch"), links)
 
 
 def find_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_words: int = 5) -> DataFrame:

@@ -25,8 +25,8 @@ from tenderlake.llm.shingles import shingle_sets, similar_pairs
 from tenderlake.operators.joins import lookup
 from tenderlake.sinks.scratch import materialize
 
-# A text counts towards the size of a block once, or once for every so many shingles if that is more.
-_SHINGLES_PER_WEIGHT = 4096
+# A text counts towards the size of a block once, or once for every so many bytes if that is more.
+_BYTES_PER_WEIGHT = 16 * 1024
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def _one_of(blocks: str) -> Column:
 
 def _blocks(ties: DataFrame, vertices: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     """Each candidate's text in its ``block`` of the neighbourhood ``root``, and the hub's in every block."""
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_WEIGHT, F.lit(1.0)).alias("weight")
+    weight = F.greatest(F.col("n_bytes") / _BYTES_PER_WEIGHT, F.lit(1.0)).alias("weight")
     members = materialize(
         ties.groupBy("vertex")
         .agg(F.sum("mates").alias("mates"))
