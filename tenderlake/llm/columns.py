@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tenderlake.functions.values import text
 
@@ -34,6 +36,13 @@ def digest(value: Column) -> Column:
     return F.substring(F.sha2(value.cast("string"), 256), 1, 32)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A small table of settings as a constant of the plan, which needs neither Python workers nor Arrow."""
+    struct = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
 

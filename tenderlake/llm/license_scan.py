@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.values import text
-from tenderlake.llm.columns import ascii_lower, computed_once, digest, matches
+from tenderlake.llm.columns import ascii_lower, computed_once, digest, literal_table, matches
 from tenderlake.llm.license_templates import LICENSE_WORD, TEMPLATES, Template
 from tenderlake.llm.membership import texts_of
 from tenderlake.operators.joins import lookup
-from tenderlake.session import small_frame
 from tenderlake.sinks.scratch import materialize
 
 # Templates are broadcast, so their size is checked.
-MAX_TEMPLATE_WORDS = 1_000_000
+MAX_TEMPLATE_WORDS = 200_000
 _MAX_DRIFT = 8
 # Words are spelt as single characters from here on, so that the edit distance of strings compares words.
 _FIRST_SYMBOL = 0x10000
@@ -43,7 +42,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], k: int,
         symbols = [chr(_FIRST_SYMBOL + place) for place in range(len(words) + 1)]
         terms = (width, edits, min(edits, _MAX_DRIFT), min_votes)
         rows.append((number, template.label, template.base, words, template.required.split(), symbols, *terms))
-    return small_frame(
+    return literal_table(
         spark,
         rows,
         "template int, label string, base boolean, wording array<string>, required array<string>, "

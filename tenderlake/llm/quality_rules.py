@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.values import text
 from tenderlake.llm import binomial
-from tenderlake.llm.columns import WORD, computed_once, matches
+from tenderlake.llm.columns import WORD, computed_once, literal_table, matches
 from tenderlake.llm.membership import split_by_filter
-from tenderlake.session import small_frame
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -191,7 +190,7 @@ def apply_rules(
 
     A ratio equal to its cutoff passes. In a stratum without a certificate only the base rules reject.
     """
-    certified = small_frame(
+    certified = literal_table(
         statistics.sparkSession,
         [(name, [one.cutoffs.get(rule.name) for rule in rules], one.risk_bound) for name, one in certificates.items()],
         "certified_stratum string, cutoffs array<double>, risk_bound double",
