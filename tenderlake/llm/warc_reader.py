@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import PORTION_BYTES, Columns, file_system_of, map_batches
+from tenderlake.llm.membership import first_per_key, split_by_filter
 from tenderlake.llm.warc_format import Archive, Gap, Record
 from tenderlake.operators.joins import lookup
 from tenderlake.sinks.scratch import materialize
@@ -129,6 +130,6 @@ def restore_revisits(rows: DataFrame) -> DataFrame:
     """The records, with each revisit's ``payload`` taken from its response. It stays null if that one was lost."""
     records = materialize(rows.where(F.isnull("problem")))
     is_revisit = F.col("record_type") == "revisit"
-    payloads = records.where(~is_revisit).groupBy("stated_digest").agg(F.first("payload").alias("payload"))
-    restored = lookup(records.where(is_revisit).drop("payload"), payloads, "stated_digest")
-    return records.where(~is_revisit).unionByName(restored)
+    revisits, others = records.where(is_revisit).drop("payload"), records.where(~is_revisit)
+    revisited, _ = split_by_filter(others.select("stated_digest", "payload"), revisits, "stated_digest")
+    return others.unionByName(lookup(revisits, first_per_key(revisited, "stated_digest"), "stated_digest"))
