@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, however many keys there are, which bounds its broadcast.
-_FILTER_WORDS = 1 << 22
+# The filter has at most this many 64-bit words, however many keys there are, so its broadcast stays below 100 MB.
+_FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 3
 
 
@@ -22,7 +22,7 @@ def _word_and_bits(key: str) -> tuple[Column, Column]:
 def split_by_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among ``keys``, and those whose key is null or surely is not. Neither is shuffled.
 
-    This is a blocked Bloom filter. Beyond some 50 million keys it lets ever more rows into the first frame, which
+    This is a blocked Bloom filter. Beyond some ten million keys it lets ever more rows into the first frame, which
     costs time but never rows, provided that an exact step follows.
     """
     word, bits = _word_and_bits(key)
