@@ -19,14 +19,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import binomial
 from tenderlake.llm.batches import Columns, map_batches, map_groups, offsets_of, owners_of, scramble, unpack
 from tenderlake.llm.graph import smallest_reachable
 from tenderlake.llm.shingles import TOKEN_TYPE
-from tenderlake.operators.joins import lookup, union_all
+from tenderlake.operators.joins import union_all
+from tenderlake.operators.skew import find_hot_keys
 from tenderlake.sinks.scratch import materialize
 
 # Members descend this many levels between two shuffles.
@@ -117,9 +118,17 @@ class Forest:
 
 
 def _in_company(paths: DataFrame, leaf_size: int) -> DataFrame:
-    """The members of nodes that have several, each with its ``chunk`` of the node's ``chunks``."""
-    sizes = paths.groupBy("node").count().where("count > 1")
-    shared = lookup(paths, sizes.select("node", F.ceil(F.col("count") / leaf_size).alias("chunks")), "node", "inner")
+    """The members of nodes that have several, each with its ``chunk`` of the node's ``chunks``.
+
+    One shuffle counts ordinary nodes in place. The few that would overload a task are counted apart.
+    """
+    hot_nodes = sorted(map(int, find_hot_keys(paths, "node").values))
+    is_hot = F.col("node").isin(hot_nodes)
+    counted = paths.where(~is_hot).withColumn("count", F.count("*").over(Window.partitionBy("node")))
+    if hot_nodes:
+        crowded = paths.where(is_hot)
+        counted = counted.unionByName(crowded.join(F.broadcast(crowded.groupBy("node").count()), "node"))
+    shared = counted.where("count > 1").withColumn("chunks", F.ceil(F.col("count") / leaf_size)).drop("count")
     return shared.withColumn("chunk", F.pmod(F.xxhash64("node", "vertex"), F.col("chunks")))
 
 
