@@ -3,6 +3,9 @@
 Equal vectors collapse first. Every distinct vector is then a coded member of one list and a query to several. A list
 is cut into tiles of bounded size, so a crowded one is shared by many tasks. In a tile, table look-ups select
 candidates and exact cosines decide. Tiles return link counts and a spanning forest, never the pairs themselves.
+
+A crowd of near copies would still cost its square. But the vectors close around a centroid, the list's core, are all
+linked with each other by the triangle inequality, so they are counted and need to meet only the other vectors.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlake.functions.money import total
 from tenderlake.llm.batches import Columns, map_batches, map_groups, pack, unpack
 from tenderlake.llm.columns import digest
 from tenderlake.llm.graph import distinct_vertices, smallest_reachable, with_groups
@@ -37,9 +41,12 @@ class _Search:
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             rows = np.arange(len(batch) + 1)
-            lists, codes, errors = self.index.encode(Vectors(batch["embedding"]).units(rows[:-1], self.index.width))
+            vectors = Vectors(batch["embedding"])
+            points = vectors.units(rows[:-1], self.index.width)
+            lists, codes, errors = self.index.encode(points)
+            is_core = self.index.in_core(points, lists[:, 0], self.threshold) & (vectors.lengths == self.index.length)
             probed = pa.ListArray.from_arrays(rows * lists.shape[1], lists.ravel())
-            yield *batch.columns, probed, pack(codes.ravel(), rows * codes.shape[1]), errors
+            yield *batch.columns, lists[:, 0], is_core, probed, pack(codes.ravel(), rows * codes.shape[1]), errors
 
     def _links(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rows of linked members and queries. A pair that meets in two lists is given by one of them only."""
@@ -81,26 +88,31 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
-    """Each block of a list's members together with each block of its queries."""
-    shared = ("vertex", "copies", "embedding", F.col("lists")[0].alias("home"))
-    queries = coded.select(*shared, F.explode("lists").alias("list"))
-    members = coded.select(*shared, "lists", "codes", "error").withColumn("list", F.col("home"))
+    """Each block of a list's members with each block of its queries, unless both are core blocks, numbered below 0."""
+    queries = coded.withColumn("list", F.explode("lists")).drop("lists", "codes", "error")
+    at_home = F.col("home") == F.col("list")
+    in_core = at_home & F.col("is_core")
+    kinds = {"member_blocks": at_home & ~in_core, "query_blocks": ~in_core, "core_blocks": in_core}
+    counts = (F.ceil(F.count_if(among) / block_rows).alias(name) for name, among in kinds.items())
     # One row per list, and the sample bounds the number of lists.
-    blocks = F.broadcast(
-        queries.groupBy("list")
-        .agg(
-            F.ceil(F.count_if(F.col("home") == F.col("list")) / block_rows).alias("member_blocks"),
-            F.ceil(F.count("*") / block_rows).alias("query_blocks"),
-        )
-        .where("member_blocks > 0")
-    )
+    plans = F.broadcast(queries.groupBy("list").agg(*counts))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = rows.join(blocks, "list").withColumn(own, F.pmod(F.xxhash64("vertex"), F.col(f"{own}s")))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        ticket, core_blocks = F.xxhash64("vertex"), F.col("core_blocks")
+        block = F.when(in_core, -1 - F.pmod(ticket, core_blocks)).otherwise(F.pmod(ticket, F.col(f"{own}s")))
+        first, last = F.when(in_core, 0).otherwise(-core_blocks), F.col(f"{other}s") - 1
+        partners = F.explode(F.when(first <= last, F.sequence(first, last)))
+        return rows.join(plans, "list").withColumn(own, block).withColumn(other, partners).drop(*kinds)
+
+    members = dealt(coded.withColumn("list", F.col("home")), "member_block", "query_block")
+    return union_all([members, dealt(queries, "query_block", "member_block")])
 
-    sides = [dealt(members, "member_block", "query_block"), dealt(queries, "query_block", "member_block")]
-    return union_all(sides).drop("member_blocks", "query_blocks")
+
+def _core_links(coded: DataFrame) -> DataFrame:
+    core = coded.where("is_core")
+    per_list = core.groupBy("home").agg(F.min("vertex").alias("tied_to"), F.sum("copies").alias("rows"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return core.join(F.broadcast(per_list), "home").select("vertex", "tied_to", links)
 
 
 def find_embedding_duplicates(
@@ -128,10 +140,10 @@ def find_embedding_duplicates(
     search = _Search(VectorIndex.fit(Vectors(sample), vertices.count(), threshold, recall), threshold)
 
     plain = vertices.select("vertex", "copies", "embedding")
-    schema = StructType([*plain.schema, *StructType.fromDDL("lists array<int>, codes binary, error float")])
-    tiles = _tiles(materialize(map_batches(plain, search.encode, schema)), block_rows)
-    keys = ["list", "member_block", "query_block"]
-    found = materialize(map_groups(tiles, keys, search.compare, "vertex long, tied_to long, links long"))
+    encoding = StructType.fromDDL("home int, is_core boolean, lists array<int>, codes binary, error float")
+    coded = materialize(map_batches(plain, search.encode, StructType([*plain.schema, *encoding])))
+    keys, schema = ["list", "member_block", "query_block"], "vertex long, tied_to long, links long"
+    found = materialize(map_groups(_tiles(coded, block_rows), keys, search.compare, schema).union(_core_links(coded)))
 
     totals = found.groupBy("vertex").agg(F.sum("links").alias("links"))
     groups = with_groups(vertices.drop("embedding").join(totals, "vertex", "left"), found.select("vertex", "tied_to"))
@@ -142,3 +154,34 @@ def find_embedding_duplicates(
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
+
+
+def measure_recall(
+    vectors: DataFrame, found: DataFrame, threshold: float = 0.9, every: int = 50, block_rows: int = 4096
+) -> float:
+    """The share of true links that a result has, for the vectors whose id is divisible by ``every``; 1 if none exist.
+
+    Those vectors are compared with all rows, block by block, so this costs far more than the search itself.
+    """
+
+    def count_links(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        held, asks = Vectors(batch["embedding"]), batch["asks"].to_numpy(zero_copy_only=False)
+        for start, end in pairwise(bounds):
+            queries, others = (start + np.flatnonzero(side[start:end]) for side in (asks, ~asks))
+            strips = np.array_split(queries, 1 + len(queries) // _QUERIES_PER_STRIP)
+            yield ([np.count_nonzero(held.cosines(strip, others) >= threshold) for strip in strips],)
+
+    is_query = F.col("vec_id") % every == 0
+    rows = vectors.where(_has_direction(F.col("embedding"))).select("vec_id", "embedding")
+    rows = materialize(rows.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id())))
+    query_count, row_count = rows.agg(F.count_if(is_query), F.count("*")).first()
+    blocks = {"query_block": 1 + query_count // block_rows, "row_block": 1 + row_count // block_rows}
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.withColumns({own: F.pmod("ticket", F.lit(blocks[own])), "asks": F.lit(own == "query_block")})
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+    tiles = union_all([dealt(rows.where(is_query), *blocks), dealt(rows, *reversed(blocks))])
+    matches = map_groups(tiles, list(blocks), count_links, "links long").agg(total("links")).first()[0]
+    true_links = matches - query_count
+    return found.where(is_query).agg(total("n_links")).first()[0] / true_links if true_links > 0 else 1.0

@@ -62,9 +62,16 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.nd
     return nearest
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's steps from the first points, which are in random order. A centroid without points stays put."""
-    centroids = points[:count].copy()
+def _apart(points: np.ndarray, threshold: float) -> np.ndarray:
+    """The points that are no near copy of an earlier one, so that a crowd seeds one list and not many."""
+    starts = range(0, len(points), _STRIP_ROWS)
+    copies = [np.tril(points[at : at + _STRIP_ROWS] @ points.T >= threshold, at - 1).any(1) for at in starts]
+    return points[~np.concatenate(copies)]
+
+
+def _k_means(points: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Lloyd's steps. A centroid without points stays put."""
+    centroids = seeds.copy()
     for _ in range(_K_MEANS_STEPS):
         homes = _nearest(points, centroids)[:, 0]
         sizes = np.bincount(homes, minlength=len(centroids))
@@ -97,24 +104,27 @@ def _probes_needed(points: np.ndarray, centroids: np.ndarray, threshold: float,
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroid of each list, a codebook per subspace of the residuals, and how many lists a query visits."""
+    """The usual length of a vector, each list's centroid, a codebook per subspace, and the lists a query visits."""
 
+    length: int
     centroids: np.ndarray
     codebooks: np.ndarray
     probes: int
 
     @classmethod
     def fit(cls, sample: Vectors, total_rows: int, threshold: float, recall: float) -> VectorIndex:
-        """Fit on a sample in random order. There are √rows lists, as far as the sample can support them."""
+        """Fit on a sample in random order. There are up to √rows lists, as far as the sample can support them."""
         if not len(sample.lengths):
-            return cls(np.zeros((1, _SUBSPACE_WIDTH), np.float32), np.zeros((1, 1, _SUBSPACE_WIDTH), np.float32), 1)
-        width = _SUBSPACE_WIDTH * math.ceil(np.median(sample.lengths) / _SUBSPACE_WIDTH)
-        points = sample.units(np.arange(len(sample.lengths)), width)
-        centroids = _k_means(points, max(1, min(math.isqrt(total_rows), len(points) // _ROWS_PER_CENTROID)))
+            origin = np.zeros((1, _SUBSPACE_WIDTH), np.float32)
+            return cls(0, origin, origin[None], 1)
+        length = math.ceil(np.median(sample.lengths))
+        points = sample.units(np.arange(len(sample.lengths)), _SUBSPACE_WIDTH * math.ceil(length / _SUBSPACE_WIDTH))
+        lists = max(1, min(math.isqrt(total_rows), len(points) // _ROWS_PER_CENTROID))
+        centroids = _k_means(points, _apart(points[:lists], threshold))
         some = points[: _CODES * _ROWS_PER_CENTROID]
         residuals = some - centroids[_nearest(some, centroids)[:, 0]]
-        codebooks = np.stack([_k_means(subspace, _CODES) for subspace in _subspaces(residuals)])
-        return cls(centroids, codebooks, _probes_needed(points, centroids, threshold, recall))
+        codebooks = np.stack([_k_means(subspace, subspace[:_CODES]) for subspace in _subspaces(residuals)])
+        return cls(length, centroids, codebooks, _probes_needed(points, centroids, threshold, recall))
 
     @property
     def width(self) -> int:
@@ -129,6 +139,11 @@ class VectorIndex:
         errors = np.sqrt(np.square(residuals - np.take_along_axis(self.codebooks, codes, 1)).sum((0, 2)))
         return lists, codes[:, :, 0].T.astype(np.uint8), errors
 
+    def in_core(self, points: np.ndarray, homes: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether each point is within half the threshold's angle of its centroid. Any two such points are linked."""
+        centres = self.centroids[homes]
+        return (points * centres).sum(1) > (math.sqrt((1 + threshold) / 2) + _SLACK) * np.linalg.norm(centres, axis=1)
+
     def may_be_within(
         self, radius: float, queries: np.ndarray, list_id: int, codes: np.ndarray, errors: np.ndarray
     ) -> np.ndarray:

@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from tenderlake.llm.embedding_duplicates import find_embedding_duplicates
+from tenderlake.llm.embedding_duplicates import find_embedding_duplicates, measure_recall
 from tenderlake.llm.vector_index import VectorIndex, Vectors
 from tests.compare import assert_rows
 from tests.llm.corpus import groups_of, table
+from tests.metrics import measured
 
 
 def vectors(spark, rows, kind="float"):
@@ -45,6 +46,25 @@ def test_recall_is_high_and_nothing_below_the_threshold_is_linked(spark):
     assert all(component in group for component, group in zip(components, true_groups, strict=True))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark):
+    chance = np.random.default_rng(2)
+    spread = units(chance.normal(size=(200, 32)))
+    crowd = turned(np.tile(spread[0], (6000, 1)), chance.uniform(0.99, 1, 6000), chance)
+    points = np.vstack([spread, crowd]).astype(np.float32)
+    with measured(spark) as figures:
+        found = find_embedding_duplicates(vectors(spark, enumerate(points.tolist())), sample_rows=1000, block_rows=64)
+    wanted = [(at, 0, at, True) if 0 < at < 200 else (at, 6000, 0, at == 0) for at in range(len(points))]
+    assert_rows(found, wanted)
+    # Comparing the crowd would send each of its vectors to 2 * 6000 / 64 tiles.
+    assert figures["shuffled"] < 30 * points.nbytes
+
+
+def test_recall_is_measured_on_every_fiftieth_vector_against_all(spark):
+    rows = [(at, np.eye(4)[at % 4].tolist()) for at in range(120)] + [(150, None)]
+    found = table(spark, [(0, 29), (1, 0), (50, 29), (100, 0), (150, 0)], "vec_id long, n_links long")
+    assert measure_recall(vectors(spark, rows), found, block_rows=2) == 2 / 3
+
+
 def test_table_lookups_keep_every_close_pair_and_few_others():
     chance = np.random.default_rng(1)
     points = units(chance.normal(size=(2000, 32))).astype(np.float32)
