@@ -29,5 +29,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             text_stages.add(event["Stage Info"]["Stage ID"])
         if task := event.get("Task Metrics"):
             read = task["Input Metrics"]["Bytes Read"]
-            figures.update(read=read, text=read * (event["Stage ID"] in text_stages))
+            # A stage may unite text and Parquet scans. Only the latter come in batches.
+            is_text = event["Stage ID"] in text_stages and "number of input batches" not in str(event["Task Info"])
+            figures.update(read=read, text=read * is_text)
             figures.update(shuffled=task["Shuffle Write Metrics"]["Shuffle Bytes Written"])
