@@ -18,16 +18,25 @@ _REMEMBERED_STEPS = 10
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of ``size`` rows, as the row, the column and the value of each entry. Entries in one place add up."""
+    """A matrix as the column and value of each entry, row after row. Entries in one place add up."""
 
-    size: int
-    rows: np.ndarray
+    offsets: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.size)
+        terms, is_filled = weights[self.columns], np.diff(self.offsets) > 0
+        terms *= self.values
+        products = np.zeros(len(is_filled))
+        products[is_filled] = np.add.reduceat(terms, self.offsets[:-1][is_filled])
+        return products
+
+    def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
+        """The sum of the rows, each times its factor."""
+        terms = np.repeat(factors, np.diff(self.offsets))
+        terms *= self.values
+        return np.bincount(self.columns, terms, width)
 
 
 def _log_logistic(values: np.ndarray) -> np.ndarray:
@@ -54,8 +63,8 @@ def penalised_loss(
     by_lower, by_upper = 1 / within - np.exp(log_above), np.exp(log_below) - 1 / within
     by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
     by_raw = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.exp(_log_logistic(raw[1:]))])
-    by_entry = features.values * -(by_lower + by_upper)[features.rows]
-    return loss, np.concatenate([by_raw, np.bincount(features.columns, by_entry, len(weights)) + ridge * weights])
+    by_weight = ridge * weights - features.transposed_times(by_lower + by_upper, len(weights))
+    return loss, np.concatenate([by_raw, by_weight])
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
@@ -93,12 +102,12 @@ def fit_cumulative_link(
     cuts, weights = levels.max(initial=0), np.zeros(width)
     if not cuts:
         return weights, np.zeros(0)
-    used, columns = np.unique(features.columns, return_inverse=True)
-    scales = np.ones(len(used))
+    used = np.bincount(features.columns, minlength=width) > 0
+    columns, scales = (np.cumsum(used) - 1)[features.columns], np.ones(used.sum())
     for _ in range(2):
-        scaled = SparseRows(features.size, features.rows, columns, features.values * scales[columns])
+        scaled = SparseRows(features.offsets, columns, features.values * scales.astype(np.float32)[columns])
         loss = partial(penalised_loss, features=scaled, levels=levels, ridge=ridge)
-        fitted = _minimise(loss, np.zeros(cuts + len(used)), steps)
+        fitted = _minimise(loss, np.zeros(cuts + len(scales)), steps)
         weights[used] = fitted[cuts:] * scales
         scales = np.sqrt(np.abs(weights[used]) / (np.abs(weights).max() or 1))
     return weights, _thresholds(fitted[:cuts])

@@ -64,13 +64,13 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     entries = [owners * FEATURES + (hashes.view(np.int64) & (FEATURES - 1)) for hashes in families]
     entries, counts = np.unique(np.concatenate(entries), return_counts=True)
     rows, columns = np.divmod(entries, FEATURES)
-    return SparseRows(len(texts), rows, columns, np.sqrt(counts / np.diff(offsets)[rows]))
+    shares = counts / np.diff(offsets)[rows]
+    return SparseRows(np.searchsorted(rows, range(len(offsets))), columns.astype("i4"), np.sqrt(shares, dtype="f4"))
 
 
 def _packed_features(texts: pa.Array) -> Columns:
     features = hashed_features(texts)
-    offsets = np.searchsorted(features.rows, np.arange(features.size + 1))
-    return pack(features.columns.astype(np.int32), offsets), pack(features.values.astype(np.float32), offsets)
+    return pack(features.columns, features.offsets), pack(features.values, features.offsets)
 
 
 def fit_grade_model(
@@ -92,7 +92,7 @@ def fit_grade_model(
     packed = map_values(sample, valid_text("text"), _packed_features, added, ["doc_id", "grade"])
     table = packed.where(F.length("columns") > 0).toArrow().sort_by("doc_id")
     (columns, offsets), (values, _) = (unpack(table[name].combine_chunks()) for name in ("columns", "values"))
-    features = SparseRows(len(table), owners_of(offsets // 4), columns.view(np.int32).astype(int), values.view("f4"))
+    features = SparseRows(offsets // 4, columns.view("i4"), values.view("f4"))
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     weights, thresholds = fit_cumulative_link(features, levels, FEATURES, ridge, steps)
     return GradeModel(weights.astype(np.float32), grades.astype(float).tolist(), thresholds.tolist())
@@ -115,7 +115,7 @@ def grade_documents(
 
     def score(texts: pa.Array) -> Columns:
         features = hashed_features(texts)
-        return (np.where(np.bincount(features.rows, minlength=features.size) > 0, features.times(weights), -np.inf),)
+        return (np.where(np.diff(features.offsets) > 0, features.times(weights), -np.inf),)
 
     reaching, unknown = _chances_of_reaching(model), F.lit(None).cast("double")
     rises = np.diff(model.grades, prepend=0).tolist()

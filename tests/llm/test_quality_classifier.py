@@ -18,7 +18,7 @@ def simulated(rows):
     chance = np.random.default_rng(0)
     values = chance.normal(size=(rows, 3))
     levels = np.searchsorted(THRESHOLDS, values @ WEIGHTS + chance.logistic(size=rows))
-    return SparseRows(rows, np.repeat(np.arange(rows), 3), np.tile(np.arange(3), rows), values.ravel()), levels
+    return SparseRows(3 * np.arange(rows + 1), np.tile(np.arange(3), rows), values.ravel()), levels
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
