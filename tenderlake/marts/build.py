@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlake.errors import MissingInputError
 from tenderlake.marts.cleaning import booked_payments
 from tenderlake.marts.customers import customer_rows, segmented_profiles
-from tenderlake.marts.payments import order_payment_rows, payment_method_rows, payment_threshold
+from tenderlake.marts.payments import details_and_threshold, order_payment_rows, payment_method_rows
 from tenderlake.marts.places import place_totals, weighted
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS, PAYMENT_METHODS, Mart
 from tenderlake.session import run_together
@@ -40,9 +40,9 @@ def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str
         run_together(spark, [partial(write, mart, rows) for mart, rows in marts.items()])
 
     def write_payment_marts() -> None:
-        threshold = payment_threshold(raw, method).value
+        details, threshold = details_and_threshold(raw, method)
         methods = payment_method_rows(booked_payments(raw["order_payments"]), threshold)
-        write_all({ORDER_PAYMENTS: order_payment_rows(raw, threshold), PAYMENT_METHODS: methods})
+        write_all({ORDER_PAYMENTS: order_payment_rows(details, threshold), PAYMENT_METHODS: methods})
 
     def write_customer_marts() -> None:
         addresses = segmented_profiles(raw, method)

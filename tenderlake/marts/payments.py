@@ -55,8 +55,8 @@ def payment_details(raw: RawTables) -> DataFrame:
     return with_order_totals(lookup(payments, [orders, item_totals(raw["order_items"])], "order_id", hot=busy_orders))
 
 
-def order_payment_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
-    """The rows of the payment mart.
+def order_payment_rows(details: DataFrame, threshold: Decimal) -> DataFrame:
+    """The rows of the payment mart, from those of :func:`payment_details`.
 
     ``price`` and ``freight_value`` repeat the totals of the whole order on each of its payments, so adding them up
     overcounts. The flag rates the single payment, not the order.
@@ -68,7 +68,13 @@ def order_payment_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
         "freight_value": F.col("total_freight_value"),
         "high_value_order_flag": high_value_flag(threshold),
     }
-    return payment_details(raw).withColumns(published)
+    return details.withColumns(published)
+
+
+def details_and_threshold(raw: RawTables, method: str = "exact") -> tuple[DataFrame, Decimal]:
+    """What the payment mart is made from. The joins' hot keys are searched while the threshold is found."""
+    steps = [lambda: payment_details(raw), lambda: payment_threshold(raw, method).value]
+    return tuple(run_together(raw["order_payments"].sparkSession, steps))
 
 
 def method_totals(payments: DataFrame, *extra: Column) -> DataFrame:
@@ -95,15 +101,13 @@ def order_payments_mart(
     spark: SparkSession, lake_dir: str, output_dir: str | None = None, method: str = "exact"
 ) -> DataFrame:
     """Build and store the payment mart: every payment with its context and its high-value flag."""
-    raw = open_lake(spark, lake_dir)
-    payments = order_payment_rows(raw, payment_threshold(raw, method).value)
+    payments = order_payment_rows(*details_and_threshold(open_lake(spark, lake_dir), method))
     return store(ORDER_PAYMENTS.conform(payments), ORDER_PAYMENTS.name, output_dir)
 
 
 def order_payments_mart_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The rows of the payment mart, flagged against an estimated threshold, which is logged."""
-    raw = open_lake(spark, lake_dir)
-    return ORDER_PAYMENTS.conform(order_payment_rows(raw, payment_threshold(raw, "approx").value))
+    return ORDER_PAYMENTS.conform(order_payment_rows(*details_and_threshold(open_lake(spark, lake_dir), "approx")))
 
 
 def payment_method_summary(

@@ -17,7 +17,7 @@ from tenderlake.functions.periods import month_of, utc_date
 from tenderlake.functions.values import non_empty, read_time, text
 from tenderlake.marts.cleaning import typed_customers
 from tenderlake.marts.customers import ADDRESS
-from tenderlake.marts.payments import order_payment_rows, payment_threshold
+from tenderlake.marts.payments import order_payment_rows, payment_details, payment_threshold
 from tenderlake.marts.schemas import ORDER_PAYMENTS
 from tenderlake.operators.joins import union_all
 from tenderlake.session import run_together
@@ -33,7 +33,7 @@ _KEYED_BY_ORDER = ("order_payments", "orders", "order_items")
 
 
 def _mart_rows(raw: RawTables, threshold: Decimal) -> DataFrame:
-    return ORDER_PAYMENTS.conform(order_payment_rows(raw, threshold))
+    return ORDER_PAYMENTS.conform(order_payment_rows(payment_details(raw), threshold))
 
 
 class _LoadIndex:
