@@ -6,13 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tenderlake.analytics import approvals, assortment, geography, identities, installments, lifecycle, monitoring
-from tenderlake.marts import cleaning, customers, payments, places, thresholds
+from tenderlake.analytics import (
+    acquisition,
+    approvals,
+    assortment,
+    geography,
+    identities,
+    installments,
+    lifecycle,
+    monitoring,
+)
+from tenderlake.marts import address_history, cleaning, customers, payments, places, thresholds
 from tenderlake.models import clusters, forecast, least_squares, offers, propensity, recommendations, tiers
 from tenderlake.plans import customer_updates, ingest, latest_orders, payment_updates, recovery, refresh
-from tenderlake.quality import audits, deliveries, reconciliation
+from tenderlake.quality import audits, city_names, deliveries, reconciliation
 from tenderlake.reports import dashboard, estimates, methods, overview, regions, segments
-from tenderlake.streaming import alerts, arrivals, hourly_orders, totals
+from tenderlake.streaming import alerts, arrivals, hourly_orders, payment_matching, totals
 
 Query = Callable[..., DataFrame]
 
@@ -41,6 +50,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         customers.preferred_payment,
         customers.customer_value_mart,
         customers.customer_value_mart_approx,
+        address_history.customer_address_history,
         places.geo_payment_summary,
         places.geo_payment_summary_corrected,
         thresholds.high_value_thresholds,
@@ -77,6 +87,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         deliveries.csv_header_drift,
         audits.raw_value_audit,
         audits.raw_key_audit,
+        city_names.city_name_resolution,
         reconciliation.order_payment_reconciliation,
         reconciliation.mart_totals_reconciliation,
         reconciliation.month_close_restatement,
@@ -99,6 +110,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         geography.high_value_campaign_zones,
         assortment.products_bought_together,
         assortment.seller_scorecard,
+        acquisition.seller_acquisition_funnel,
     ),
     "Streams": (
         arrivals.stream_ingest_csv_drops,
@@ -108,6 +120,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         hourly_orders.stream_hourly_orders,
         alerts.stream_high_value_alerts,
         alerts.stream_unmatched_payments,
+        payment_matching.stream_payment_matching,
     ),
     "Models": (
         tiers.customer_value_tiers,

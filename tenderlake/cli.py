@@ -37,6 +37,7 @@ from tenderlake.sources.lake import open_lake
 from tenderlake.streaming.alerts import HighValueAlerts, UnmatchedPayments
 from tenderlake.streaming.arrivals import DropLanding
 from tenderlake.streaming.hourly_orders import HourlyOrders
+from tenderlake.streaming.payment_matching import PaymentMatching
 from tenderlake.streaming.totals import CustomerValue, DailyStateRevenue, PaymentMethodTotals
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ STREAM_JOBS = {
     "hourly-orders": HourlyOrders,
     "high-value-alerts": HighValueAlerts,
     "unmatched-payments": UnmatchedPayments,
+    "payment-matching": PaymentMatching,
 }
 STREAM_JOBS_ON_LAKE = {"daily-revenue": DailyStateRevenue, "customer-value": CustomerValue}
 

@@ -18,9 +18,9 @@ from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 
 
-def typed_customers(raw_customers: DataFrame) -> DataFrame:
-    """Every exported customer row, cleaned."""
-    return raw_customers.select(*map(text, MART_INPUT_COLUMNS["customers"]))
+def typed_customers(raw_customers: DataFrame, *keep: str) -> DataFrame:
+    """Every exported customer row, cleaned, plus the raw columns in ``keep``."""
+    return raw_customers.select(*map(text, MART_INPUT_COLUMNS["customers"]), *keep)
 
 
 def unique_customers(raw_customers: DataFrame) -> DataFrame:

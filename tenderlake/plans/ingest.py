@@ -20,7 +20,7 @@ from tenderlake.errors import MissingInputError, SchemaMismatchError
 from tenderlake.functions import csv_syntax as csv
 from tenderlake.functions.money import total
 from tenderlake.operators.joins import union_all
-from tenderlake.session import small_frame
+from tenderlake.session import run_together, small_frame
 from tenderlake.sinks.folders import replace_folder
 from tenderlake.sinks.landing import land
 from tenderlake.sinks.scratch import materialize, new_run_folder, new_transient_folder
@@ -31,10 +31,11 @@ from tenderlake.sources.csv_drops import (
     delivery_status,
     file_label,
     parse_blocks,
+    read_columns,
     read_drops,
 )
 from tenderlake.sources.csv_folder import find_exports, parsed_exports
-from tenderlake.sources.lake import raw_table_path, read_table
+from tenderlake.sources.lake import RawTables, raw_table_path, read_table
 from tenderlake.sources.manifest import KNOWN_TABLES, export_name
 from tenderlake.sources.storage import StoragePath
 
@@ -123,6 +124,21 @@ def land_drops(
     return files.select("drop_id", "table_name", "encoding", column_names, "row_count", "null_count")
 
 
+def delivered_tables(drops: DataFrame, columns: Mapping[str, Sequence[str]]) -> RawTables:
+    """Some columns of some tables, as all complete drops would land them. Each file is decoded and parsed once.
+
+    A table that no drop holds is empty, and a column that a file lacks is null.
+    """
+    files = accepted_files(drops, delivery_status(drops)).where(F.col("file_name").isin(*map(export_name, columns)))
+    blocks = materialize(cut_into_blocks(files), ["file_name"])
+
+    def parse(table: str) -> DataFrame:
+        return materialize(read_columns(blocks.where(F.col("file_name") == export_name(table)), columns[table]))
+
+    parsed = run_together(drops.sparkSession, [partial(parse, table) for table in columns])
+    return RawTables(dict(zip(columns, parsed, strict=True)).__getitem__)
+
+
 def profile_lake(spark: SparkSession, lake_dir: str, tables: Sequence[str]) -> DataFrame:
     """Rows, nulls and characters in each column of landed tables: control totals to compare with the sender's."""
 
@@ -156,8 +172,4 @@ def csv_review_records(spark: SparkSession, drops_dir: str) -> DataFrame:
     An empty file has no records. A malformed one fails the query and is named.
     """
     files = read_drops(spark, drops_dir).where(F.col("file_name") == export_name("order_reviews"))
-    records = parse_blocks(cut_into_blocks(files))
-    defect = csv.defect(F.col("columns"), F.col("complete"), F.size("fields"))
-    failure = F.raise_error(F.concat_ws(" ", file_label(), defect))
-    is_record = F.when(F.isnull(defect) | (F.size("columns") == 0), ~F.col("blank")).otherwise(failure)
-    return csv.select_fields(records.where(is_record), REVIEW_COLUMNS, "drop_id")
+    return read_columns(cut_into_blocks(files), REVIEW_COLUMNS, "drop_id")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlake.session import small_frame
 from tenderlake.sinks.scratch import new_run_folder
 from tenderlake.sources.storage import StoragePath
 
@@ -40,6 +41,7 @@ class VersionedFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        self._spark = spark
         self._root = StoragePath(spark, path)
         self._keep = keep
 
@@ -47,10 +49,16 @@ class VersionedFolder:
         """Where a version lies."""
         return self._root / f"slot_{version % self._keep}"
 
-    def latest(self) -> int:
-        """The newest complete version, -1 before the first."""
-        markers = self._root.names(f"*/{_VERSION_MARKER}*")
-        return max((int(marker.removeprefix(_VERSION_MARKER)) for marker in markers), default=-1)
+    def latest(self, before: int | None = None) -> int:
+        """The newest complete version, or the newest ``before`` another one. It is -1 if there is none."""
+        versions = (int(marker.removeprefix(_VERSION_MARKER)) for marker in self._root.names(f"*/{_VERSION_MARKER}*"))
+        return max((version for version in versions if before is None or version < before), default=-1)
+
+    def read(self, version: int, schema: str) -> DataFrame:
+        """The rows of a version. Version -1 has none."""
+        if version < 0:
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(str(self.folder(version)))
 
     def write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Store a version. Writing the same version again replaces it."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderlake.session import small_frame
+from tenderlake.session import partition_count, small_frame
 from tenderlake.sinks.folders import VersionedFolder, replace_folder
+from tenderlake.sinks.scratch import materialize_bucketed, read_bucketed
 from tenderlake.sources.storage import StoragePath
 
 
@@ -35,6 +37,31 @@ class BatchTable:
         return max((int(folder.removeprefix("batch_id=")) for folder in folders), default=-1)
 
 
+class BucketedLog:
+    """An append-only table with few rows per key, bucketed so that finding keys in it never shuffles or sorts it.
+
+    It has a folder per batch. Writing a batch again replaces it, so nothing is doubled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self._spark, self._path, self.key = spark, path, key
+        self._layout = StoragePath(spark, path) / "_layout"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch. Batch 0 fixes the columns and the number of buckets for good."""
+        if batch_id == 0:
+            self._layout.write_text(json.dumps([rows.schema.toNullable().toDDL(), partition_count(self._spark)]))
+        _, buckets = json.loads(self._layout.read_text())
+        materialize_bucketed(rows, self.key, f"{self._path}/batch_{batch_id}", buckets)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some keys, which may repeat. They are found in one scan and stay partitioned by key."""
+        schema, buckets = json.loads(self._layout.read_text())
+        stored = read_bucketed(self._spark, self._path, schema, self.key, buckets)
+        wanted = keys.select(self.key).distinct().repartition(buckets, self.key)
+        return stored.join(wanted.hint("shuffle_hash"), self.key, "left_semi")
+
+
 class KeyedTable:
     """A table with one row per key, for changes that are scattered over all keys. Keys must not be null.
 

@@ -63,17 +63,30 @@ def alternating_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: _stored(rows, next(folders))
 
 
-def materialize_bucketed(rows: DataFrame, key: str, folder: str | None = None) -> DataFrame:
-    """Like :func:`materialize` for one row per ``key``, in buckets, so that no later join on the key shuffles them.
+def materialize_bucketed(rows: DataFrame, key: str, folder: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Like :func:`materialize` for few rows per ``key``, in buckets, so that no later join on the key shuffles them.
 
     Buckets are sorted, so a filter on the key skips most of their pages. A transient ``folder`` can be used again.
     """
     spark = rows.sparkSession
-    buckets, name = partition_count(spark), f"tenderlake_{uuid.uuid4().hex}"
+    buckets, name = buckets or partition_count(spark), f"tenderlake_{uuid.uuid4().hex}"
     location = StoragePath(spark, folder or new_transient_folder(spark)).uri()
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, format="parquet", mode="overwrite", path=location)
-    # Spark takes the bucketing from the catalog when the table is opened. The files outlive the catalog entry.
+    return _detached(spark, name)
+
+
+def read_bucketed(spark: SparkSession, folder: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """What :func:`materialize_bucketed` wrote into the subfolders of a folder, as one bucketed table."""
+    name = f"tenderlake_{uuid.uuid4().hex}"
+    location = StoragePath(spark, folder).uri().replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"OPTIONS (recursiveFileLookup true) CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+    return _detached(spark, name)
+
+
+def _detached(spark: SparkSession, name: str) -> DataFrame:
+    """Open an external table and drop its catalog entry. The frame keeps the bucketing, and the files stay."""
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored

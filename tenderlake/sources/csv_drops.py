@@ -96,3 +96,14 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         "complete": F.col("complete") & csv.is_complete(record),
     }
     return records.withColumns(parsed).drop("record")
+
+
+def read_columns(blocks: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """The text of the named columns in every record, null where its file lacks one, after the columns in ``keep``.
+
+    An empty file has no records. A malformed one fails the job and is named.
+    """
+    defect = csv.defect(F.col("columns"), F.col("complete"), F.size("fields"))
+    failure = F.raise_error(F.concat_ws(" ", file_label(), defect))
+    is_record = F.when(F.isnull(defect) | (F.size("columns") == 0), ~F.col("blank")).otherwise(failure)
+    return csv.select_fields(parse_blocks(blocks).where(is_record), columns, *keep)

@@ -19,6 +19,9 @@ STREAM_SCHEMAS = {
     "orders": (
         "order_id string, customer_id string, order_status string, order_purchase_timestamp string, load_date date"
     ),
+    "customers": (
+        "customer_id string, customer_unique_id string, customer_city string, customer_state string, load_date date"
+    ),
     "csv_drops": "drop_id bigint, file_name string, content binary",
 }
 

@@ -17,7 +17,6 @@ from tenderlake.marts.cleaning import booked_payments, is_dated, order_details
 from tenderlake.marts.payments import method_totals
 from tenderlake.marts.rollup import PERSON, order_spend, order_spend_by_type, spend_measures
 from tenderlake.operators.joins import union_all
-from tenderlake.session import small_frame
 from tenderlake.sinks.folders import VersionedFolder
 from tenderlake.sinks.incremental import KeyedTable
 from tenderlake.sinks.scratch import new_run_folder
@@ -48,9 +47,7 @@ class PaymentMethodTotals(StreamJob):
         self._summaries.write(batch, self._summaries.latest() + 1)
 
     def read(self) -> DataFrame:
-        if (version := self._summaries.latest()) < 0:
-            return small_frame(self.spark, [], self._SCHEMA)
-        return self.spark.read.schema(self._SCHEMA).parquet(str(self._summaries.folder(version)))
+        return self._summaries.read(self._summaries.latest(), self._SCHEMA)
 
 
 class DailyStateRevenue(StreamJob):

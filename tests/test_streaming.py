@@ -14,6 +14,7 @@ from tenderlake.sources.lake import open_lake
 from tenderlake.streaming.alerts import HighValueAlerts, UnmatchedPayments
 from tenderlake.streaming.arrivals import DropLanding, stream_ingest_csv_drops
 from tenderlake.streaming.hourly_orders import HourlyOrders
+from tenderlake.streaming.payment_matching import PaymentMatching
 from tenderlake.streaming.replay import replay
 from tenderlake.streaming.totals import CustomerValue, DailyStateRevenue, PaymentMethodTotals
 from tests.compare import assert_rows, defined
@@ -27,10 +28,11 @@ JOBS = {
     "stream_hourly_orders": HourlyOrders,
     "stream_high_value_alerts": HighValueAlerts,
     "stream_unmatched_payments": UnmatchedPayments,
+    "stream_payment_matching": PaymentMatching,
 }
 
-# Where each stream is cut, as shares of its rows. The cuts fall inside days, and the two streams take turns to lead.
-CUTS = {"order_payments": (0, 0.45, 0.5, 1), "orders": (0, 0.2, 0.85, 1)}
+# Where each stream is cut, as shares of its rows. The cuts fall inside days, and the streams take turns to lead.
+CUTS = {"order_payments": (0, 0.45, 0.5, 1), "orders": (0, 0.2, 0.85, 1), "customers": (0, 0.6, 0.7, 1)}
 
 
 def deliver(inbox, source, rows):
@@ -70,7 +72,7 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, odd_lake,
             job = new_job()
         else:
             job.run(str(inbox))
-    if kind is UnmatchedPayments:
+    if kind in (UnmatchedPayments, PaymentMatching):
         job.close()
     assert_rows(job.read(), defined(name, odd_lake))
 

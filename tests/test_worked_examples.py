@@ -1,13 +1,17 @@
 """Reports on a few made-up rows whose results were worked out by hand."""
 
+from datetime import date
+
 import pytest
 
 from tenderlake.analytics.installments import installment_uptake_by_basket
+from tenderlake.marts.address_history import customer_address_history
 from tenderlake.models.forecast import state_forecast_backtest
+from tenderlake.quality.city_names import city_name_resolution
 from tenderlake.reports.overview import payment_mix_shift
 from tenderlake.reports.regions import premium_regions
 from tests.compare import assert_rows, tuples
-from tests.lakes import order, payment, purchases_lake, write_lake
+from tests.lakes import customer, order, payment, purchases_lake, write_lake
 
 DAY = "2025-01-01"
 
@@ -54,3 +58,41 @@ def test_a_backtest_does_not_see_the_months_that_it_holds_out(spark, tmp_path):
     ]
     errors = state_forecast_backtest(spark, purchases_lake(tmp_path, purchases), held_out=2)
     assert_rows(errors, [("RISING", 90.0, 90.0, 0.0, 30.0), ("STALLING", 60.0, 90.0, 30.0, 0.0)])
+
+
+def test_a_return_to_an_earlier_address_is_a_new_version(spark, tmp_path):
+    loads = [(5, "alpha"), (5, "beta"), (7, "alpha"), (10, "beta"), (20, "alpha")]
+    purchases = {"2025-01-01": "1", "2025-01-09 23:59:59": "2", "2025-01-20": "4", "2026-01-01": "-8", "never": "16"}
+    lake = write_lake(
+        tmp_path,
+        customers=[customer("c", "u", city, loaded=date(2025, 1, day)) for day, city in loads],
+        orders=[order(time, "c", time) for time in purchases] + [order("stray", "unknown account")],
+        order_payments=[payment(time, value) for time, value in purchases.items()] + [payment("stray", "32")],
+    )
+    expected = [
+        ("c", 1, "u", "alpha", "AA", date(2025, 1, 5), date(2025, 1, 10), 2, 3.0),
+        ("c", 2, "u", "beta", "AA", date(2025, 1, 10), date(2025, 1, 20), 0, 0.0),
+        ("c", 3, "u", "alpha", "AA", date(2025, 1, 20), None, 2, -4.0),
+    ]
+    assert_rows(customer_address_history(spark, lake, str(tmp_path / "out")), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "customer_address_history")), expected)
+
+
+def test_only_case_accents_unicode_form_and_outer_spaces_are_folded(spark, tmp_path):
+    # The spellings of each city, the standard one first.
+    cities = [
+        [("AA", "são"), ("aa ", " SÃO"), ("AA", "são"), ("AA", "sao ")],
+        [("AA", "οδός"), ("AA", "ΟΔΟΣ")],
+        [("AA", "İzmir"), ("AA", "izmir")],
+        [("AA", "한"), ("AA", "한")],
+        *([place] for place in [("BB", "são"), ("AA", "sao\t"), ("AA", "saø"), ("AA", "क"), ("AA", "का"), ("AA", " ")]),
+    ]
+    places = [place for city in cities for place in [city[0], *city]] + [("AA", ""), (None, "são")]
+    lake = write_lake(
+        tmp_path,
+        customers=[customer(f"c{at}", "u" if at else "", city, state) for at, (state, city) in enumerate(places)],
+        orders=[order(f"o{at}", f"c{at}") for at in range(len(places))],
+        order_payments=[payment(f"o{at}", "1") for at in range(len(places))],
+    )
+    expected = [(*place, *city[0], len(city), 1, len(city) + 1.0) for city in cities for place in city]
+    assert_rows(city_name_resolution(spark, lake), expected)
