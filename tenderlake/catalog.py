@@ -17,7 +17,16 @@ from tenderlake.analytics import (
     monitoring,
 )
 from tenderlake.marts import address_history, cleaning, customers, payments, places, thresholds
-from tenderlake.models import clusters, forecast, least_squares, offers, propensity, recommendations, tiers
+from tenderlake.models import (
+    clusters,
+    forecast,
+    future_value,
+    least_squares,
+    offers,
+    propensity,
+    recommendations,
+    tiers,
+)
 from tenderlake.plans import customer_updates, ingest, latest_orders, payment_updates, recovery, refresh
 from tenderlake.quality import audits, city_names, deliveries, reconciliation
 from tenderlake.reports import dashboard, estimates, methods, overview, regions, segments
@@ -128,6 +137,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         least_squares.installment_effect_regression,
         forecast.state_revenue_forecast,
         forecast.state_forecast_backtest,
+        future_value.customer_future_value,
         propensity.high_value_propensity,
         propensity.installment_propensity,
         recommendations.product_recommendations,
