@@ -35,23 +35,17 @@ _PRIOR_ORDERS = 20
 _PRIOR_BASKETS = 3
 
 
-def _standing(day: Column, months: int) -> Column:
+def _standing(day: Column) -> Column:
     """Aggregate: how a person had bought before a day, null if not at all.
 
-    ``band`` is 0 for one order, 1 for two or three, 2 for four to seven, and so on. ``pace`` counts the orders of the
-    last ``months``, but is at least 1, since lapsed customers do come back.
+    ``band`` is 0 for one order, 1 for two or three, 2 for four to seven, and so on.
     """
-    purchased = F.col("order_purchase_date")
-
-    def orders_since(start: Column) -> Column:
-        return total("total_orders", where=(start <= purchased) & (purchased < day))
-
-    orders = total("total_orders", where=purchased < day)
+    days_ago = F.datediff(day, "order_purchase_date")
+    orders = total("total_orders", where=days_ago > 0)
     standing = F.struct(
         orders.alias("orders"),
         (F.length(F.bin(orders)) - 1).alias("band"),
-        (orders_since(F.date_sub(day, _ACTIVE_DAYS)) > 0).alias("is_active"),
-        F.greatest(orders_since(F.add_months(day, -months)), F.lit(1)).alias("pace"),
+        F.bool_or(days_ago.between(1, _ACTIVE_DAYS)).alias("is_active"),
     )
     return F.when(orders > 0, standing)
 
@@ -68,30 +62,30 @@ def _histories(raw: RawTables, cutoff: datetime.date, months: int) -> DataFrame:
     days = account_spend(raw, ["order_purchase_date"], orders=dated_orders(raw["orders"])).where(non_empty(PERSON))
     persons = days.groupBy(PERSON).agg(
         *(total("total_payment_value", where=within).alias(name) for name, within in periods.items()),
-        _standing(earlier, months).alias("earlier"),
-        _standing(now, months).alias("now"),
+        _standing(earlier).alias("earlier"),
+        _standing(now).alias("now"),
     )
     return persons.where(F.isnotnull("now"))
 
 
 def _repeat_rates(histories: DataFrame) -> DataFrame:
-    """The coming orders per unit of pace (``rate``), by ``band`` and ``is_active``. There are at most 63 bands.
+    """The coming orders per past order (``rate``), by ``band`` and ``is_active``. There are at most 63 bands.
 
     A band's level is learnt as a whole, leaning on the band below. Activity only divides that level among its members,
     because the share of inactive customers grows with the age of the shop and would drag every forecast down. If
-    nobody had bought a horizon earlier, customers are taken to keep their pace.
+    nobody had bought a horizon earlier, customers are taken to order as often again.
     """
     past, followed, present = Counter(), Counter(), Counter()
     learnt = histories.where(F.isnotnull("earlier")).groupBy("earlier.band", "earlier.is_active")
     new_orders = F.col("now.orders") - F.col("earlier.orders")
-    for band, active, pace, orders in learnt.agg(F.sum("earlier.pace"), F.sum(new_orders)).collect():
-        past[band, active], followed[band, active] = pace, orders
-    for band, active, pace in histories.groupBy("now.band", "now.is_active").agg(F.sum("now.pace")).collect():
-        present[band, active] = pace
+    for band, active, before, after in learnt.agg(F.sum("earlier.orders"), F.sum(new_orders)).collect():
+        past[band, active], followed[band, active] = before, after
+    for band, active, orders in histories.groupBy("now.band", "now.is_active").agg(F.sum("now.orders")).collect():
+        present[band, active] = orders
 
     def shrunk(cells: list[tuple[int, bool]], prior: float) -> float:
-        pace, orders = (sum(counts[cell] for cell in cells) for counts in (past, followed))
-        return (orders + _PRIOR_ORDERS * prior) / (pace + _PRIOR_ORDERS)
+        before, after = (sum(counts[cell] for cell in cells) for counts in (past, followed))
+        return (after + _PRIOR_ORDERS * prior) / (before + _PRIOR_ORDERS)
 
     level, rates = followed.total() / past.total() if past else 1.0, []
     for band in range(max((band + 1 for band, _ in present), default=0)):
@@ -149,7 +143,7 @@ def customer_future_value(
     histories = materialize(_histories(open_lake(spark, lake_dir), cutoff, months))
     rates, order_value = run_together(spark, [lambda: _repeat_rates(histories), lambda: _order_value(histories)])
     rated = histories.select("*", "now.band", "now.is_active").join(F.broadcast(rates), ["band", "is_active"])
-    expected = (F.col("rate") * F.col("now.pace") * order_value).alias("expected_value")
+    expected = (F.col("rate") * F.col("now.orders") * order_value).alias("expected_value")
     scores = as_doubles(rated.select(PERSON, "history_value", "recent_value", "actual_value", expected, "band"))
 
     output_dir = output_dir or new_run_folder(spark, "customer_future_value")

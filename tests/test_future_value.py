@@ -56,7 +56,7 @@ def test_purchases_from_the_cutoff_on_change_no_forecast(spark, tmp_path):
     assert forecasts(spark, tmp_path / "with", HISTORY + later) == without
 
 
-def test_customers_of_a_new_shop_are_taken_to_keep_their_pace(spark, tmp_path):
+def test_customers_of_a_new_shop_are_taken_to_order_as_often_again(spark, tmp_path):
     purchases = [(person, "AA", "2025-05-01", 10, 1) for person in ("once", "twice", "twice")]
     assert forecasts(spark, tmp_path, purchases) == pytest.approx({"once": 10, "twice": 20})
 
