@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 
 _REMEMBERED_STEPS = 10
+_FITS = 3
 
 
 @dataclass(frozen=True)
@@ -96,15 +97,15 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` weights and the ascending thresholds for rows whose levels run from 0 without gaps.
 
-    A second fit penalises each weight the less, the larger it came out in the first (adaptive ridge). The few words
-    that decide a grade then stand out from the many that happen to occur beside them.
+    Each further fit penalises a weight the less, the larger it came out in the one before (adaptive ridge). The few
+    words that decide a grade then stand out from the many that happen to occur beside them.
     """
     cuts, weights = levels.max(initial=0), np.zeros(width)
     if not cuts:
         return weights, np.zeros(0)
     used = np.bincount(features.columns, minlength=width) > 0
     columns, scales = (np.cumsum(used) - 1)[features.columns], np.ones(used.sum())
-    for _ in range(2):
+    for _ in range(_FITS):
         scaled = SparseRows(features.offsets, columns, features.values * scales.astype(np.float32)[columns])
         loss = partial(penalised_loss, features=scaled, levels=levels, ridge=ridge)
         fitted = _minimise(loss, np.zeros(cuts + len(scales)), steps)

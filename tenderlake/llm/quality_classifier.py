@@ -23,6 +23,7 @@ from tenderlake.llm.ordinal import SparseRows, fit_cumulative_link
 
 FEATURES = 1 << 18
 JUNK, ABUSIVE, GOOD = range(3)
+_ROOT_LETTERS = 4
 
 # How a word ends: each sign for itself, all digits alike, and all letters and bytes beyond ASCII alike.
 _ENDINGS = np.array(
@@ -47,20 +48,23 @@ def ratings_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """The square root of the share of a text's words with each stem and with each shape, sorted by text.
+    """The square root of the share of a text's words with each stem, each root and each shape, sorted by text.
 
-    A stem is the word in lower case without the signs around it. A shape tells how the word ends, how long it is,
-    whether it is in capitals and whether it repeats the word before.
+    A stem is the word in lower case without the signs around it. Its first letters are the root, through which
+    inflected and compound forms share a weight, even those that no rated text holds. A shape tells how the word ends,
+    how long it is unless it ends in a sign, whether it is in capitals and whether it repeats the word before.
     """
     words, offsets = split_words(texts)
     spellings, indices, owners = words.dictionary, words.indices.to_numpy(), owners_of(offsets)
-    stems = hash_strings(pc.utf8_lower(pc.ascii_trim(spellings, punctuation)))
+    bare = pc.utf8_lower(pc.ascii_trim(spellings, punctuation))
+    stems, roots = hash_strings(bare), scramble(hash_strings(pc.utf8_slice_codeunits(bare, 0, _ROOT_LETTERS)))
     data, ends = unpack(spellings)
     shouted = pc.utf8_is_upper(spellings).to_numpy(zero_copy_only=False)
-    shapes = _ENDINGS[data[ends[1:] - 1]] << 8 | np.log2(np.diff(ends)).astype(int) << 2 | shouted << 1
+    endings, lengths = _ENDINGS[data[ends[1:] - 1]], np.log2(np.diff(ends)).astype(int)
+    shapes = endings << 8 | np.where(endings > 1, 0, lengths) << 2 | shouted << 1
     repeats = (np.diff(indices, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
 
-    families = (stems[indices], scramble((shapes[indices] + repeats + 1).astype(np.uint64)))
+    families = (stems[indices], roots[indices], scramble((shapes[indices] + repeats + 1).astype(np.uint64)))
     entries = [owners * FEATURES + (hashes.view(np.int64) & (FEATURES - 1)) for hashes in families]
     entries, counts = np.unique(np.concatenate(entries), return_counts=True)
     rows, columns = np.divmod(entries, FEATURES)
@@ -109,7 +113,8 @@ def grade_documents(
     """``score``, ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and ``kept`` for each ``text``.
 
     A chance equal to ``min_chance`` keeps. A null text, or one without words, surely has the lowest grade. A model
-    that saw no ratings has no opinion: both figures are null and every row is kept.
+    that saw no ratings has no opinion: both figures are null and every row is kept. One that saw only grades below
+    ``min_grade`` keeps nothing.
     """
     weights = model.weights
 

@@ -13,7 +13,7 @@ from tenderlake.llm.embedding_duplicates import find_embedding_duplicates
 from tenderlake.llm.license_scan import find_licenses
 from tenderlake.llm.near_duplicates import find_near_duplicates
 from tenderlake.llm.packing import cut_pieces, pack_pieces
-from tenderlake.llm.quality_classifier import ABUSIVE, fit_grade_model, grade_documents, ratings_from_labels
+from tenderlake.llm.quality_classifier import GOOD, fit_grade_model, grade_documents, ratings_from_labels
 from tenderlake.llm.quality_rules import apply_rules, calibrate, text_statistics
 from tenderlake.llm.secret_samples import bootstrap_samples
 from tenderlake.llm.secret_scan import BASE_PATTERNS, find_secrets, fit_randomness_model
@@ -69,7 +69,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "risk_bound")
 
 
-def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = ABUSIVE) -> DataFrame:
+def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = GOOD) -> DataFrame:
     """Each document's expected grade, from 0 for junk over 1 for abusive to 2 for good, and whether it is kept."""
     docs = corpus_table(spark, data_dir, "documents")
     model = fit_grade_model(docs, ratings_from_labels(corpus_table(spark, data_dir, "labels")))

@@ -57,10 +57,10 @@ def test_every_stage_takes_an_empty_table(spark, data_dir):
         assert docs.isEmpty()
 
 
-def test_the_whole_run_packs_good_documents_once_and_no_junk(spark, folder):
+def test_the_whole_run_packs_good_documents_once_and_no_junk_or_abuse(spark, folder):
     packed = corpus_pipeline.run(spark, folder).where("piece = 0").select("doc_id", "piece")
     labelled = corpus_table(spark, folder, "documents").join(corpus_table(spark, folder, "labels"), "doc_id", "left")
     docs = labelled.join(packed, "doc_id", "left").toPandas()
     stayed = docs.piece.notna()
     assert docs.text[stayed].is_unique and not stayed[docs.quality == 0].any()
-    assert stayed[docs.quality == 1].mean() > 0.8
+    assert stayed[(docs.quality == 1) & (docs.toxic == 0)].mean() > 0.8 and not stayed[docs.toxic == 1].any()

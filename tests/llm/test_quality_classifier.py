@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.membership import bounded_sample
 from tenderlake.llm.ordinal import SparseRows, fit_cumulative_link, penalised_loss
-from tenderlake.llm.quality_classifier import ABUSIVE, fit_grade_model, grade_documents, ratings_from_labels
+from tenderlake.llm.quality_classifier import ABUSIVE, GOOD, fit_grade_model, grade_documents, ratings_from_labels
 from tenderlake.llm.queries import corpus_table
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, prose, table
@@ -38,10 +38,19 @@ def test_held_out_documents_are_graded_in_order(spark, data_dir):
     docs, labels = (corpus_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels"))
     ratings, held_out = ratings_from_labels(labels), F.col("doc_id") % 4 == 0
     model = fit_grade_model(docs, ratings.where(~held_out), max_rows=2000)
-    graded = grade_documents(docs.where(held_out), model, ABUSIVE).join(ratings, "doc_id").toPandas()
+    graded = grade_documents(docs.where(held_out), model, GOOD).join(ratings, "doc_id").toPandas()
     assert model.grades == [0, 1, 2] and model.thresholds == sorted(model.thresholds)
     assert graded[graded.grade == 2].kept.mean() >= 0.995 and graded[graded.grade == 0].kept.mean() <= 0.02
-    assert (graded.expected_grade.round() == graded.grade).mean() >= 0.95
+    assert graded[graded.grade == ABUSIVE].kept.mean() <= 0.1
+    assert (graded.expected_grade.round() == graded.grade).mean() >= 0.97
+
+
+def test_an_unseen_form_of_an_abusive_word_is_rejected(spark):
+    # The insult is made up, and each text has another form of it.
+    rows = [(key, f"{prose(key // 2, 30)} {'blarg' if key % 2 else 'plain'}{key}") for key in range(100, 202)]
+    ratings = table(spark, [(key, ABUSIVE if key % 2 else GOOD) for key, _ in rows[:-2]], "doc_id long, grade int")
+    graded = grade_documents(documents(spark, rows[-2:]), fit_grade_model(documents(spark, rows), ratings), GOOD)
+    assert_rows(graded.select("doc_id", "kept"), [(200, True), (201, False)])
 
 
 def test_odd_rows_have_defined_results(spark):
