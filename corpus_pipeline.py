@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm.near_duplicates import drop_near_duplicates
-from tenderlake.llm.quality_classifier import ABUSIVE, fit_grade_model, grade_documents, ratings_from_labels
+from tenderlake.llm.quality_classifier import GOOD, fit_grade_model, grade_documents, ratings_from_labels
 from tenderlake.llm.quality_rules import apply_rules, calibrate, labelled_statistics, text_statistics
 from tenderlake.llm.queries import corpus_table, packing_plan
 from tenderlake.llm.secret_samples import bootstrap_samples
@@ -33,10 +33,10 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def filter_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is likelier junk than not, as texts without words are. Without any junk to learn from, keep all."""
+    """Drop what is likelier junk or abusive than good, as texts without words are. If no label is bad, keep all."""
     ratings = ratings_from_labels(corpus_table(spark, sf_dir, "labels"))
     model = fit_grade_model(corpus_table(spark, sf_dir, "documents"), ratings)
-    return grade_documents(_with_row(docs, "text"), model, ABUSIVE, keep=["row"]).where("kept").select("row.*")
+    return grade_documents(_with_row(docs, "text"), model, GOOD, keep=["row"]).where("kept").select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
