@@ -85,7 +85,8 @@ def test_only_case_accents_unicode_form_and_outer_spaces_are_folded(spark, tmp_p
         [("AA", "οδός"), ("AA", "ΟΔΟΣ")],
         [("AA", "İzmir"), ("AA", "izmir")],
         [("AA", "한"), ("AA", "한")],
-        *([place] for place in [("BB", "são"), ("AA", "sao\t"), ("AA", "saø"), ("AA", "क"), ("AA", "का"), ("AA", " ")]),
+        *([place] for place in [("BB", "são"), ("AA", "sao\t"), ("AA", "saø"), ("AA", "क"), ("AA", "का")]),
+        [("AA", " ")],
     ]
     places = [place for city in cities for place in [city[0], *city]] + [("AA", ""), (None, "são")]
     lake = write_lake(
