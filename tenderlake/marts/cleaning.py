@@ -12,7 +12,6 @@ from tenderlake.functions.labels import installment_group
 from tenderlake.functions.money import as_doubles
 from tenderlake.functions.periods import month_of, utc_date
 from tenderlake.functions.values import amount, integer, non_empty, read_time, text
-from tenderlake.operators.joins import lookup
 from tenderlake.operators.selection import smallest_per_key
 from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
@@ -53,9 +52,13 @@ def _with_customers(exports: DataFrame, raw: RawTables) -> DataFrame:
     """Order exports with their account's person and address.
 
     Customers are joined before one export of each order is chosen. That choice then leaves the orders partitioned
-    by their id, which saves the next join a shuffle.
+    by their id, which saves the next join a shuffle. The few hot accounts are broadcast to their orders, since
+    salting them would shuffle all customers a second time.
     """
-    return lookup(exports, unique_customers(raw["customers"]), "customer_id", hot=raw.hot_keys("orders", "customer_id"))
+    is_hot = raw.hot_keys("orders", "customer_id").is_hot("customer_id")
+    usual, hot = (unique_customers(raw["customers"].where(side)) for side in (~is_hot, is_hot))
+    joined = exports.where(~is_hot).join(usual, "customer_id", "left")
+    return joined.union(exports.where(is_hot).join(F.broadcast(hot), "customer_id", "left"))
 
 
 def unique_orders(raw_orders: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.money import ratio
@@ -23,10 +24,10 @@ from tenderlake.models.features import TRAINING_CUTOFF
 from tenderlake.operators.joins import lookup, side_by_side, union_all
 from tenderlake.operators.quantiles import rank_values
 from tenderlake.operators.selection import top_per_group
-from tenderlake.operators.skew import HotKeys, find_hot_keys
-from tenderlake.session import run_together
+from tenderlake.operators.skew import combine_by_key, find_hot_keys
+from tenderlake.session import partition_count, run_together
 from tenderlake.sinks.folders import replace_folder
-from tenderlake.sinks.scratch import alternating_store, materialize, new_run_folder
+from tenderlake.sinks.scratch import DENSE_CODEC, alternating_store, materialize, materialize_bucketed, new_run_folder
 from tenderlake.sources.lake import RawTables, open_lake
 
 log = logging.getLogger(__name__)
@@ -36,19 +37,36 @@ _STEPS = 5
 _MOVING_SHARE = 0.6
 # A person's taste is blended with everyone's as if this many typical purchases were theirs.
 PRIOR_PURCHASES = 4
-# A long range of places is dealt to tasks in stretches of this length.
-_PLACES_PER_STRETCH = 1024
+# Tables get more buckets as they grow, so that a task can sort its bucket in memory.
+_ROWS_PER_BUCKET = 1_000_000
+_UNRANKED = 1 << 62
+
+
+def _bucket_count(spark: SparkSession, rows: int) -> int:
+    return max(partition_count(spark), rows // _ROWS_PER_BUCKET)
 
 
 def first_purchases(raw: RawTables) -> DataFrame:
-    """When each identified person first bought each product."""
+    """The day on which each identified person first bought each product, stored in buckets by person."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(PERSON, "product_id").agg(F.min("bought_on").alias("bought_on"))
+
     orders = order_details(raw, PERSON).where(is_dated() & non_empty(PERSON))
-    items = raw["order_items"].where(non_empty("order_id") & non_empty("product_id"))
-    return (
-        lookup(items.select(text("order_id"), text("product_id")), orders, "order_id", "inner")
-        .groupBy(PERSON, "product_id")
-        .agg(F.min("order_purchase_timestamp").alias("bought_at"), F.min("order_purchase_date").alias("bought_on"))
-    )
+    named = raw["order_items"].where(non_empty("order_id") & non_empty("product_id"))
+    items = named.select(text("order_id"), text("product_id"))
+    hot = {
+        "order_id": find_hot_keys(items, "order_id"),
+        "customer_id": raw.hot_keys("orders", "customer_id"),
+        PERSON: raw.hot_keys("customers", PERSON),
+    }
+    joined = lookup(items, orders, "order_id", "inner", hot=hot["order_id"])
+    bought = joined.withColumnRenamed("order_purchase_date", "bought_on")
+    # Unlike a chain of ORs, this is not split and pushed below the joins, so hot and other rows share their shuffles.
+    is_hot = F.greatest(*(keys.is_hot(key) for key, keys in hot.items()))
+    buckets = _bucket_count(items.sparkSession, raw["order_items"].count())
+    firsts = combine_by_key(bought, PERSON, is_hot, earliest, buckets)
+    return materialize_bucketed(firsts, PERSON, buckets=buckets, codec=DENSE_CODEC)
 
 
 def _draw(step: int, *keys: str) -> Column:
@@ -56,88 +74,182 @@ def _draw(step: int, *keys: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(step), *keys), F.lit(1 << 20)) / (1 << 20)
 
 
-def _regrouped(purchases: DataFrame, step: int, hot_persons: HotKeys) -> DataFrame:
-    """Every buyer of a product votes for a favourite group, and the product joins the one with the most votes.
+def _votes(usual: DataFrame, heavy: DataFrame, step: int, share: Column) -> DataFrame:
+    """Every buyer of a product that may move votes for a favourite group.
 
-    Counts are taken less what a group's ``share`` of all purchases would give by chance, so no group swallows the rest.
+    ``usual`` purchases are partitioned by person. The ``heavy`` ones, of a few hot persons, stay where they are.
     """
-    group, share = F.col("group"), F.col("share")
-    tastes = purchases.groupBy(PERSON, "owned", "group", "share").count()
-    liking = F.col("count") - F.col("owned") * share + _draw(step, PERSON, "group") / 5
-    taste, in_first_half = F.struct(liking.alias("liking"), group, share, "count"), _draw(step, "group", PERSON) < 0.5
+    liking = F.col("count") - F.col("owned") * share + _draw(step, PERSON, "group_id") / 5
+    taste = F.struct(liking.alias("liking"), "group", "volume", "count")
     # A product must not vote for itself, so each person names two favourites, from two random halves of their groups.
-    favourites = tastes.groupBy(PERSON).agg(
-        F.array(F.max(F.when(in_first_half, taste)), F.max(F.when(~in_first_half, taste))).alias("favourites")
-    )
-    vote = F.array_max(F.filter("favourites", lambda one: (one["group"] != group) | (one["count"] > 1)))
-    votes = lookup(purchases, favourites, PERSON, hot=hot_persons).groupBy(
-        "product_id", "buyers", "group", vote["group"].alias("vote"), vote["share"].alias("share")
+    in_first_half = _draw(step, "group_id", PERSON) < 0.5
+    halves = {"one": F.max(F.when(in_first_half, taste)), "other": F.max(F.when(~in_first_half, taste))}
+
+    counted = usual.withColumn("count", F.count("*").over(Window.partitionBy("person", "group")))
+    favourites = (
+        heavy.groupBy("person", PERSON, "owned", "group", "group_id", "volume")
+        .count()
+        .groupBy("person")
+        .agg(*(best.alias(half) for half, best in halves.items()))
     )
-    surplus = F.struct(F.col("count") - F.col("buyers") * share, "vote")
-    elected = votes.count().groupBy("product_id", "buyers", "group").agg(F.max(surplus)["vote"].alias("vote"))
-    moves = F.when(_draw(step, "product_id") < _MOVING_SHARE, F.col("vote"))
-    return elected.select("product_id", "buyers", F.coalesce(moves, group).alias("group"))
+    voters = [
+        counted.withColumns({half: best.over(Window.partitionBy("person")) for half, best in halves.items()}),
+        heavy.join(F.broadcast(favourites), "person"),
+    ]
+    options = (F.when((one["group"] != F.col("group")) | (one["count"] > 1), one) for one in map(F.col, halves))
+    cast = union_all(voters).select("product", F.greatest(*options).alias("vote"))
+    return cast.select("product", F.col("vote.group").alias("vote"), "vote.volume").dropna()
 
 
-def product_groups(history: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, its ``group`` and the ``volume`` of that group. A step is linear in the purchases."""
+def _regrouped(products: DataFrame, votes: DataFrame, is_staple: Column, share: Column) -> DataFrame:
+    """Each product joins the group with the most votes, or stays where it is if it got none."""
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product", "vote", "volume").agg(F.sum("count").alias("count"))
 
-    def with_volume(products: DataFrame) -> DataFrame:
-        return products.join(products.groupBy("group").agg(F.sum("buyers").alias("volume")), "group")
+    tallies = combine_by_key(votes.withColumn("count", F.lit(1)), "product", is_staple, tally)
+    elected = F.max(F.struct(F.col("count") - F.col("buyers") * share, "vote"))["vote"]
+    ballots = products.join(tallies, "product", "left").groupBy("product", "buyers")
+    return ballots.agg(F.coalesce(elected, F.min("group")).alias("group"))
 
-    hot_persons, staples = find_hot_keys(history, PERSON), find_hot_keys(history, "product_id")
-    owned = history.groupBy(PERSON).agg(F.count("*").alias("owned"))
-    purchases = materialize(lookup(history.select(PERSON, "product_id"), owned, PERSON, hot=hot_persons))
-    store, share = alternating_store(history.sparkSession), ratio("volume", F.lit(purchases.count()))
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = store(buyers.withColumn("group", F.col("product_id")))
+
+def product_groups(history: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``group`` and the ``volume`` of that group.
+
+    Purchases are stored by product once, so a step shuffles just one narrow row to each buyer and at most one back.
+    In these, ``person``, ``product`` and ``group`` are numbers, the last two in the order of their ids. Counts are
+    taken less what a group's share of all purchases would give by chance, so no group swallows the rest.
+    """
+    spark, total = history.sparkSession, history.count()
+    buckets, share, store = _bucket_count(spark, total), ratio("volume", F.lit(total)), alternating_store(spark)
+    bucketed = partial(materialize_bucketed, buckets=buckets, codec=DENSE_CODEC)
+    is_heavy, is_staple = (find_hot_keys(history, key).is_hot(key) for key in (PERSON, "product_id"))
+
+    # Someone with a single product has no other to vote for, and gets no number.
+    voters = history.groupBy(PERSON).agg(F.count("*").alias("owned")).where("owned > 1")
+    voters = materialize(voters.withColumn("person", F.monotonically_increasing_id()), codec=DENSE_CODEC)
+    persons, heavy_persons = bucketed(voters, "person"), F.broadcast(voters.where(is_heavy))
+    numbered = history.join(voters, PERSON, "left").select("product_id", "person")
+    of_others = bucketed(numbered.where(~is_staple), "product_id")
+    of_staples = materialize(numbered.where(is_staple)).where(is_staple)
+
+    buyers = union_all(purchases.groupBy("product_id").count() for purchases in (of_others, of_staples))
+    ranked = rank_values(buyers, "product_id", weight="count")
+    catalog = bucketed(ranked.selectExpr("below AS product", "product_id", "ties AS buyers"), "product")
+    by_heavy_person = F.col("person").isin([row.person for row in heavy_persons.collect()])
+    for_staple = F.col("product").isin([row.product for row in catalog.where(is_staple).collect()])
+
+    def described(products: DataFrame) -> DataFrame:
+        names = catalog.select("product", "product_id")
+        groups = products.groupBy("group").agg(F.sum("buyers").alias("volume"))
+        return products.join(names, "product").join(groups.join(names.toDF("group", "group_id"), "group"), "group")
+
+    products = store(catalog.select("product", "buyers", F.col("product").alias("group")))
     for step in range(_STEPS):
-        grouped = lookup(purchases, with_volume(products).withColumn("share", share), "product_id", hot=staples)
-        products = store(_regrouped(grouped, step, hot_persons))
-    return materialize(with_volume(products))
+        moving = F.when(_draw(step, "product_id") < _MOVING_SHARE, F.col("product")).alias("product")
+        labels = bucketed(described(products).select("product_id", moving, "group", "group_id", "volume"), "product_id")
+        sides = [(of_others, labels), (of_staples, F.broadcast(labels.where(is_staple)))]
+        labelled = union_all(purchases.join(side, "product_id").drop("product_id") for purchases, side in sides)
+        usual = labelled.where(~by_heavy_person).repartition(buckets, "person").join(persons, "person")
+        heavy = labelled.where(by_heavy_person).join(heavy_persons, "person")
+        products = store(_regrouped(products, _votes(usual, heavy, step, share), for_staple, share))
+    return materialize(described(products).selectExpr("group_id AS group", "product_id", "buyers", "volume"))
 
 
-def _most_bought_unowned(
-    holdings: DataFrame, owned: DataFrame, products: DataFrame, wanted: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """What each person lacks of the top ``held`` + ``wanted`` products, which includes the best ``wanted``."""
-    standing = F.struct((-F.col("buyers")).alias("lead"), "product_id", "buyers", "volume").alias("standing")
-    slot = F.concat_ws(":", "below", *by).alias("slot")
-    ranked = rank_values(products.select(*by, standing), "standing", by).select(slot, "standing.*").drop("lead")
-    last, start = F.col("held") + wanted - 1, F.col("start")
-    places = (
-        holdings.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_STRETCH))))
-        .repartition(PERSON, *by, "start")
-        .withColumn("below", F.explode(F.sequence(start, F.least(start + _PLACES_PER_STRETCH - 1, last))))
-        .select(PERSON, "held", slot)
+def _ranked(products: DataFrame) -> DataFrame:
+    """Each product's ``place`` by buyers, from 0, and its ``slot`` when the groups stand in a row, each in that order.
+
+    Its group has ``length`` slots from ``start`` on, and the product in the first of them has ``lead`` buyers.
+    """
+
+    def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+        standing = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row")).alias("standing")
+        return rank_values(rows.select(standing), "standing").select("standing.row.*", F.col("below").alias(name))
+
+    placed = numbered(products, "place", -F.col("buyers"), "product_id")
+    slotted = materialize(numbered(placed, "slot", "group", "place"))
+    extent = [F.min("slot").alias("start"), F.count("*").alias("length"), F.max("buyers").alias("lead")]
+    return materialize(lookup(slotted, slotted.groupBy("group").agg(*extent), "group", "inner").drop("group"))
+
+
+def _gaps(holdings: DataFrame, place: Column, by: Sequence[str], wanted: int) -> DataFrame:
+    """Per ``by``, how many products of a ranking are ``held``, and its first ``wanted`` places that are ``free``.
+
+    ``below`` counts the held products ahead of each one, so its place less that number counts the free ones ahead.
+    The n-th free place is n plus the held products with at most n free places ahead.
+    """
+    runs = holdings.groupBy(*by, F.least(place - F.col("below"), F.lit(wanted)).alias("ahead")).count()
+    lists = runs.groupBy(*by).agg(
+        F.sum("count").alias("held"), F.collect_list(F.struct("ahead", "count")).alias("runs")
     )
-    return lookup(materialize(places), ranked, "slot", "inner").join(owned, [PERSON, "product_id"], "left_anti")
+
+    def free_place(nth: Column) -> Column:
+        passed = F.filter("runs", lambda run: run["ahead"] <= nth)
+        return F.aggregate(passed, nth.cast("long"), lambda reached, run: reached + run["count"])
+
+    return lists.select(*by, "held", F.transform(F.sequence(F.lit(0), F.lit(wanted - 1)), free_place).alias("free"))
+
+
+def _within_reach(gaps: DataFrame, rate: Column, wanted: int) -> DataFrame:
+    """Leave out the free places of a person's groups that cannot be among their best ``wanted``.
+
+    Nothing in a group scores above its leader. So each unowned leader that beats this one takes a position from it.
+    """
+    rated = gaps.withColumn("ceiling", F.col("lead") * rate)
+    leaders, person = F.count_if(F.col("free")[0] == 0), Window.partitionBy(PERSON).orderBy(F.desc("ceiling"))
+    beaten_by = leaders.over(person) - leaders.over(person.rangeBetween(Window.currentRow, Window.currentRow))
+    reachable = rated.withColumn("positions", F.greatest(wanted - beaten_by, F.lit(0)).cast("int"))
+    return reachable.withColumn("free", F.slice("free", 1, F.col("positions"))).select(*gaps.columns)
 
 
 def recommend(owned: DataFrame, products: DataFrame, per_person: int) -> tuple[DataFrame, DataFrame]:
     """The recommendations for everyone with ``owned`` products, and their most-bought baseline.
 
     A product scores its buyers times the sum of two rates: the person's purchases in its group per purchase of that
-    group, and the prior purchases per purchase of anything. Both frames are read more than once.
+    group, and the prior purchases per purchase of anything. ``owned`` holds each person's product once. Both frames
+    are read more than once.
     """
 
-    def best(candidates: DataFrame, figure: str) -> DataFrame:
-        return top_per_group(candidates, PERSON, [F.desc(figure), "product_id"], per_person, "position")
-
-    held, prior = F.count("*").alias("held"), PRIOR_PURCHASES / (products.agg(F.sum("buyers")).first()[0] or 1)
-    anywhere = _most_bought_unowned(owned.groupBy(PERSON).agg(held), owned, products, per_person)
-    baseline = materialize(best(anywhere, "buyers"))
-    per_group = lookup(owned, products, "product_id").groupBy(PERSON, "group").agg(held)
-    familiar = _most_bought_unowned(per_group, owned, products, per_person, ["group"])
-
-    candidates = union_all([familiar.withColumn("taste", ratio("held", "volume")), baseline])
-    score = F.max(F.col("buyers") * (F.zeroifnull("taste") + prior)).alias("score")
-    recommended = best(candidates.groupBy(PERSON, "product_id").agg(score), "score")
-    return recommended.select(PERSON, "position", "product_id", "score"), baseline
+    def best(candidates: DataFrame, figure: str, limit: int = per_person) -> DataFrame:
+        return top_per_group(candidates, PERSON, [F.desc(figure), "product_id"], limit, "position")
+
+    prior = PRIOR_PURCHASES / (products.agg(F.sum("buyers")).first()[0] or 1)
+    rate = ratio("held", "volume") + prior
+    ranked, is_heavy = _ranked(products), find_hot_keys(owned, PERSON).is_hot(PERSON)
+    holdings = lookup(owned.select(PERSON, "product_id"), ranked, "product_id").drop("product_id", "buyers")
+    # An owned product that is not ranked stands behind all that are.
+    holdings = holdings.fillna({"place": _UNRANKED})
+    buckets = _bucket_count(owned.sparkSession, owned.count())
+    usual = materialize_bucketed(holdings.where(~is_heavy), PERSON, buckets=buckets, codec=DENSE_CODEC)
+    heavy = materialize(holdings.where(is_heavy)).where(is_heavy)
+
+    def gaps(order: str, place: Column, *by: str) -> list[DataFrame]:
+        """Of the usual persons, counted inside their bucket, and of the hot ones, counted over many tasks."""
+        below = F.row_number().over(Window.partitionBy(*by).orderBy(order)) - 1
+        counted = [usual.withColumn("below", below), rank_values(heavy, order, by)]
+        return [_gaps(rows, place, by, per_person) for rows in counted]
+
+    places = union_all(gaps("place", F.col("place"), PERSON)).select(PERSON, F.explode("free").alias("place"))
+    anywhere = lookup(materialize(places), ranked.select("place", "product_id", "buyers"), "place", "inner")
+    baseline = materialize(best(anywhere.drop("place"), "buyers"))
+
+    of_usual, of_heavy = gaps("slot", F.col("slot") - F.col("start"), PERSON, "start", "length", "lead", "volume")
+    free = union_all([_within_reach(of_usual, rate, per_person), of_heavy]).withColumn("free", F.explode("free"))
+    slots = materialize(free.where("free < length").selectExpr(PERSON, "held", "start + free AS slot"))
+    familiar = lookup(slots, ranked.select("slot", "product_id", "buyers", "volume"), "slot", "inner")
+
+    candidates = union_all([familiar.withColumn("rate", rate), baseline.withColumn("rate", F.lit(prior))])
+    scored = candidates.select(PERSON, "product_id", (F.col("buyers") * F.col("rate")).alias("score"))
+    # A product is a candidate at most twice.
+    leading = best(scored, "score", 2 * per_person).groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
+    return best(leading, "score").select(PERSON, "position", "product_id", "score"), baseline
 
 
 def _hits(recommended: DataFrame, later: DataFrame, name: str) -> DataFrame:
-    return recommended.join(later, [PERSON, "product_id"], "left_semi").agg(F.count_distinct(PERSON).alias(name))
+    """Joining on the person alone leaves the ``later`` purchases in their buckets."""
+    lists = recommended.groupBy(PERSON).agg(F.collect_list("product_id").alias("offered"))
+    taken = later.join(lists, PERSON).where(F.array_contains("offered", F.col("product_id")))
+    return taken.agg(F.count_distinct(PERSON).alias(name))
 
 
 def product_recommendations(
@@ -153,12 +265,10 @@ def product_recommendations(
     products alone.
     """
     raw, output_dir = open_lake(spark, lake_dir), output_dir or new_run_folder(spark, "recommendations")
-    purchases, addresses = run_together(
-        spark, [lambda: materialize(first_purchases(raw)), lambda: segmented_addresses(raw)]
-    )
+    purchases, addresses = run_together(spark, [lambda: first_purchases(raw), lambda: segmented_addresses(raw)])
     history, later = purchases.where(F.col("bought_on") < cutoff), purchases.where(F.col("bought_on") >= cutoff)
-    owned = lookup(history.select(PERSON, "product_id"), high_value_persons(addresses), PERSON, "left_semi")
-    recommended, baseline = recommend(materialize(owned), product_groups(history), per_person)
+    owned = history.select(PERSON, "product_id").join(high_value_persons(addresses), PERSON, "left_semi")
+    recommended, baseline = recommend(materialize(owned, codec=DENSE_CODEC), product_groups(history), per_person)
     stored = replace_folder(recommended, f"{output_dir}/recommendations")
 
     hits = side_by_side(_hits(stored, later, "hits"), _hits(baseline, later, "baseline_hits"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,8 @@ class HotKeys:
     values: frozenset[str]
     pieces: int
 
-    def _is_hot(self, key: str) -> Column:
+    def is_hot(self, key: str) -> Column:
+        """Whether a row has one of these keys."""
         return text(key).isin(sorted(self.values))
 
     def salt(self, key: str) -> Column:
@@ -32,11 +34,11 @@ class HotKeys:
         It follows the row's partition, which spreads identical copies and, unlike a random number, stays the same
         when a lost task is run again.
         """
-        return F.when(self._is_hot(key), F.spark_partition_id() % self.pieces).otherwise(0)
+        return F.when(self.is_hot(key), F.spark_partition_id() % self.pieces).otherwise(0)
 
     def every_salt(self, key: str) -> Column:
         """A generator that repeats a row of the other side for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self.pieces - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(key), self.pieces - 1).otherwise(0)))
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -50,3 +52,15 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     sample = rows.select(text(key)).sample(wanted / max(rows.count(), wanted), seed=0)
     hot = dict(sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_PIECE).collect())
     return HotKeys(frozenset(hot), math.ceil(max(hot.values(), default=1) / _SAMPLED_PER_PIECE))
+
+
+def combine_by_key(
+    rows: DataFrame, key: str, is_hot: Column, combine: Callable[[DataFrame], DataFrame], partitions: int | None = None
+) -> DataFrame:
+    """Aggregate by ``key`` and further columns in one shuffle, which leaves the result partitioned by ``key`` alone.
+
+    Hot rows are aggregated once more beforehand, on the map side, so ``combine`` must accept its own result.
+    """
+    collapsed = combine(rows.where(is_hot))
+    both = rows.where(~is_hot).select(*collapsed.columns).union(collapsed)
+    return combine(both.repartition(partitions, key) if partitions else both.repartition(key))

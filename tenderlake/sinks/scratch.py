@@ -13,6 +13,9 @@ from tenderlake.errors import MissingInputError
 from tenderlake.session import partition_count
 from tenderlake.sources.storage import StoragePath
 
+# For large copies that consist mostly of ids, which Spark's default codec barely compresses.
+DENSE_CODEC = "zstd"
+
 _transient_roots: dict[str, str] = {}
 
 
@@ -43,18 +46,18 @@ def new_transient_folder(spark: SparkSession) -> str:
     return f"{_transient_roots[shared]}/{uuid.uuid4().hex}"
 
 
-def _stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+def _stored(rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
     Unlike a cache, the copy survives the loss of any executor. It also cuts the lineage, lets later passes read
     single columns and tells the planner the true size of the data.
     """
-    return _stored(rows, new_transient_folder(rows.sparkSession), partition_by)
+    return _stored(rows, new_transient_folder(rows.sparkSession), partition_by, codec)
 
 
 def alternating_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
@@ -63,7 +66,9 @@ def alternating_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: _stored(rows, next(folders))
 
 
-def materialize_bucketed(rows: DataFrame, key: str, folder: str | None = None, buckets: int | None = None) -> DataFrame:
+def materialize_bucketed(
+    rows: DataFrame, key: str, folder: str | None = None, buckets: int | None = None, codec: str | None = None
+) -> DataFrame:
     """Like :func:`materialize` for few rows per ``key``, in buckets, so that no later join on the key shuffles them.
 
     Buckets are sorted, so a filter on the key skips most of their pages. A transient ``folder`` can be used again.
@@ -72,6 +77,8 @@ def materialize_bucketed(rows: DataFrame, key: str, folder: str | None = None, b
     buckets, name = buckets or partition_count(spark), f"tenderlake_{uuid.uuid4().hex}"
     location = StoragePath(spark, folder or new_transient_folder(spark)).uri()
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    if codec:
+        writer = writer.option("compression", codec)
     writer.saveAsTable(name, format="parquet", mode="overwrite", path=location)
     return _detached(spark, name)
 

@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.catalog import TOPICS
 from tenderlake.models.clusters import customer_behaviour_clusters
@@ -16,9 +17,11 @@ from tenderlake.models.offers import Offer, OfferTerms, payment_option_revenue_u
 from tenderlake.models.propensity import high_value_propensity, installment_propensity
 from tenderlake.models.recommendations import PRIOR_PURCHASES, product_groups, product_recommendations, recommend
 from tenderlake.models.tiers import customer_value_tiers
-from tenderlake.session import small_frame
-from tests.compare import assert_rows, defined, tuples
+from tenderlake.session import session_options, small_frame
+from tenderlake.sinks.scratch import materialize
+from tests.compare import AS_IF_LARGE, assert_rows, defined, tuples
 from tests.lakes import purchases_lake
+from tests.metrics import measured
 
 
 def area_under_curve(scores, labels):
@@ -177,6 +180,17 @@ def test_recommendations_equal_a_scoring_of_all_products_even_for_a_huge_history
     assert_rows(recommend(history, groups, 5)[0], expected)
 
 
+def test_recommending_shuffles_few_bytes_per_purchase(spark):
+    person = F.floor(F.col("id") / 12)
+    on_shelf = person % 30 * 20 + F.pmod(F.xxhash64("id"), F.lit(20))
+    ids = (F.md5(number.cast("string")).substr(1, 16) for number in (person, on_shelf))
+    pairs = tuples(spark.range(60_000).select(*ids).toDF("person", "product").distinct())
+    history = materialize(small_frame(spark, pairs, "customer_unique_id string, product_id string"))
+    with session_options(spark, AS_IF_LARGE), measured(spark) as run:
+        assert len(tuples(recommend(history, product_groups(history), 5)[0])) == 5 * 5000
+    assert run["shuffled"] < 400 * len(pairs)
+
+
 def test_uplift_goes_to_the_state_that_lags_behind(spark, tmp_path):
     day = "2025-01-01"
     leading = [("u1", "AA", day, 70, 1), ("u1", "AA", day, 105, 6)]

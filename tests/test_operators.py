@@ -54,6 +54,15 @@ def test_lookup_spreads_hot_and_missing_keys_over_tasks(spark, skewed_rows):
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 6
 
 
+def test_combining_by_key_equals_a_plain_aggregation(skewed_rows):
+    def summed(rows):
+        return rows.groupBy("key", "parity").agg(F.sum("id").alias("id"))
+
+    rows = skewed_rows.withColumn("parity", F.col("id") % 2)
+    is_hot = skew.find_hot_keys(rows, "key").is_hot("key")
+    assert_rows(skew.combine_by_key(rows, "key", is_hot, summed), summed(rows).toArrow())
+
+
 def test_a_hot_key_is_found_in_a_table_that_compresses_to_almost_nothing(spark):
     key = F.when(F.col("id") < 1_000_000, "hot").otherwise(F.floor(F.col("id") / 5000).cast("string"))
     assert skew.find_hot_keys(materialize(spark.range(3_000_000).select(key.alias("key"))), "key").values == {"hot"}
