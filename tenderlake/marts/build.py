@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.errors import MissingInputError
-from tenderlake.marts.cleaning import booked_payments
-from tenderlake.marts.customers import customer_rows, segmented_profiles
+from tenderlake.marts.customers import customer_rows, payment_profiles, segmented
 from tenderlake.marts.payments import details_and_threshold, order_payment_rows, payment_method_rows
 from tenderlake.marts.places import place_totals, weighted
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS, PAYMENT_METHODS, Mart
 from tenderlake.session import run_together
 from tenderlake.sinks.folders import store
+from tenderlake.sinks.scratch import DENSE_CODEC, materialize
 from tenderlake.sources.lake import RawTables
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
 from tenderlake.sources.storage import StoragePath
@@ -27,10 +27,12 @@ def _success_marker(spark: SparkSession, marts_dir: str, mart: Mart) -> StorageP
 def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str = "exact") -> None:
     """Replace the folder of each mart.
 
-    Only the payment mart joins payment by payment. The summaries are summed in exact cents before each join, side by
-    side with it, and share its threshold, so the marts cannot disagree even when the thresholds are estimated.
+    The raw tables are joined once, and all marts are made from a copy of that join which still holds exact cents.
+    They share their thresholds too, so they cannot disagree even when those are estimated.
     """
     raw.require(MART_INPUT_COLUMNS)
+    joined, threshold = details_and_threshold(raw, method)
+    details = materialize(joined.drop("order_purchase_timestamp"), codec=DENSE_CODEC)
 
     def write(mart: Mart, rows: DataFrame) -> None:
         store(mart.conform(rows), mart.name, marts_dir)
@@ -40,12 +42,11 @@ def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str
         run_together(spark, [partial(write, mart, rows) for mart, rows in marts.items()])
 
     def write_payment_marts() -> None:
-        details, threshold = details_and_threshold(raw, method)
-        methods = payment_method_rows(booked_payments(raw["order_payments"]), threshold)
+        methods = payment_method_rows(details, threshold)
         write_all({ORDER_PAYMENTS: order_payment_rows(details, threshold), PAYMENT_METHODS: methods})
 
     def write_customer_marts() -> None:
-        addresses = segmented_profiles(raw, method)
+        addresses = segmented(payment_profiles(details), method)
         write_all({CUSTOMER_VALUE: customer_rows(addresses), GEO_PAYMENTS: place_totals(weighted(addresses))})
 
     run_together(spark, [write_payment_marts, write_customer_marts])

@@ -20,6 +20,7 @@ from tenderlake.marts.cleaning import booked_payments
 from tenderlake.marts.rollup import PERSON, account_spend, order_spend_by_type, spend_measures
 from tenderlake.marts.schemas import CUSTOMER_VALUE
 from tenderlake.operators.quantiles import Percentile, percentile
+from tenderlake.operators.skew import combine_by_key, find_hot_keys
 from tenderlake.sinks.folders import store
 from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import RawTables, open_lake
@@ -47,17 +48,37 @@ def account_spend_by_type(raw: RawTables, orders: DataFrame | None = None, carry
     return account_spend(raw, ["payment_type"], orders=orders, per_order=per_order, carry=carry)
 
 
-def address_profiles(spend_by_type: DataFrame) -> DataFrame:
-    """:func:`address_totals` with the payment type on which the person spent the most over all addresses."""
-    by_type = spend_by_type.where(F.isnotnull(PERSON)).groupBy(*ADDRESS, "payment_type").agg(*spend_measures())
+def _profiles(by_type: DataFrame) -> DataFrame:
+    """``by_type`` is partitioned by ``owner``, which serves both windows and the aggregation between them."""
     spent_on_type = F.sum("total_payment_value").over(Window.partitionBy("owner", "payment_type"))
-    # One shuffle by person serves both windows and the aggregation between them.
-    rated = with_owner(by_type).repartition("owner").withColumn("preference", preference(spent_on_type))
+    rated = by_type.withColumn("preference", preference(spent_on_type))
     addresses = rated.groupBy("owner", *ADDRESS).agg(*spend_measures(), F.min("preference").alias("preference"))
     preferred = F.min("preference").over(Window.partitionBy("owner"))["payment_type"]
     return addresses.withColumn("preferred_payment_type", preferred).drop("preference", "owner")
 
 
+def address_profiles(spend_by_type: DataFrame) -> DataFrame:
+    """:func:`address_totals` with the payment type on which the person spent the most over all addresses."""
+    by_type = spend_by_type.where(F.isnotnull(PERSON)).groupBy(*ADDRESS, "payment_type").agg(*spend_measures())
+    return _profiles(with_owner(by_type).repartition("owner"))
+
+
+def payment_profiles(details: DataFrame) -> DataFrame:
+    """:func:`address_profiles` in one shuffle, from stored payments that are already joined to their customers."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("owner", *ADDRESS, "payment_type").agg(*spend_measures())
+
+    measures = {
+        "payments": F.lit(1),
+        "total_orders": F.col("first_of_order").cast("int"),
+        "total_payment_value": F.col("payment_value"),
+        "max_installments": F.col("payment_installments"),
+    }
+    spend = details.where(F.isnotnull(PERSON)).withColumns(measures)
+    return _profiles(combine_by_key(with_owner(spend), "owner", find_hot_keys(spend, PERSON).is_hot(PERSON), summed))
+
+
 def customer_threshold(addresses: DataFrame, method: str = "exact") -> Percentile:
     """The total from which an identified person's address is high-value."""
     threshold = percentile(addresses.where(non_empty(PERSON)), "total_payment_value", HIGH_VALUE_PERCENTILE, method)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import HIGH_VALUE_PERCENTILE, UNKNOWN, UNKNOWN_DATE, high_value_flag
@@ -15,6 +16,7 @@ from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.schemas import ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import Percentile, percentile
+from tenderlake.operators.skew import HotKeys
 from tenderlake.session import run_together
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import RawTables, open_lake
@@ -47,12 +49,37 @@ def with_order_totals(rows: DataFrame) -> DataFrame:
     return rows.withColumns(totals)
 
 
+def _with_first_marks(payments: DataFrame, busy_orders: HotKeys) -> DataFrame:
+    """Mark one payment of each order as ``first_of_order``, and one of each of its methods as ``first_of_method``.
+
+    A hot order is marked in pieces first, and only the payments that were marked there meet in one task.
+    """
+    method, first = F.struct(*METHOD), F.col("first_of_method")
+    order = [*METHOD, *(column for column in payments.columns if column not in ("order_id", *METHOD))]
+
+    def marked(rows: DataFrame, *piece: Column) -> DataFrame:
+        window = Window.partitionBy("order_id", *piece).orderBy(*order)
+        opens_method, opens_order = ~method.eqNullSafe(F.lag(method).over(window)), F.row_number().over(window) == 1
+        return rows.withColumns({"first_of_method": first & opens_method, "first_of_order": first & opens_order})
+
+    unmarked = payments.withColumn("first_of_method", F.lit(True))
+    if not busy_orders.values:
+        return marked(unmarked)
+    pieces = marked(unmarked.withColumn("piece", busy_orders.salt("order_id")), F.col("piece"))
+    return marked(pieces, F.when(~first, F.col("piece"))).drop("piece")
+
+
 def payment_details(raw: RawTables) -> DataFrame:
-    """Every booked payment with its order, its customer and the totals of the whole order."""
+    """Every booked payment with its order, its customer and the totals of the whole order.
+
+    Counting ``first_of_order`` or ``first_of_method`` gives distinct orders. Spark skips these marks if nobody does.
+    """
     payments = booked_payments(raw["order_payments"])
     searches = [lambda: order_details(raw, *ADDRESS), lambda: raw.hot_keys("order_payments", "order_id")]
     orders, busy_orders = run_together(payments.sparkSession, searches)
-    return with_order_totals(lookup(payments, [orders, item_totals(raw["order_items"])], "order_id", hot=busy_orders))
+    busy_orders = replace(busy_orders, values=busy_orders.values - {""})
+    marked = _with_first_marks(payments, busy_orders)
+    return with_order_totals(lookup(marked, [orders, item_totals(raw["order_items"])], "order_id", hot=busy_orders))
 
 
 def order_payment_rows(details: DataFrame, threshold: Decimal) -> DataFrame:
@@ -84,9 +111,10 @@ def method_totals(payments: DataFrame, *extra: Column) -> DataFrame:
 
 def payment_method_rows(payments: DataFrame, threshold: Decimal) -> DataFrame:
     """The rows of the method summary. An order counts under each method it used; the flag count is of payments."""
+    orders = F.count_if("first_of_method") if "first_of_method" in payments.columns else F.count_distinct("order_id")
     return method_totals(
         payments,
-        F.count_distinct("order_id").alias("total_orders"),
+        orders.alias("total_orders"),
         F.sum(high_value_flag(threshold)).alias("high_value_order_count"),
     )
 

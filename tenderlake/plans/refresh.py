@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 from collections.abc import Callable, Mapping
@@ -38,13 +39,21 @@ def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
     return Warehouse(spark, settings.database, settings.warehouse_dir)
 
 
-def load_warehouse(warehouse: Warehouse, marts: StoredMarts) -> None:
-    """Create what is absent and reload every table. A table whose load fails keeps its earlier rows."""
+def load_warehouse(warehouse: Warehouse, marts: StoredMarts, run_id: str | None = None) -> None:
+    """Create what is absent and reload every table. A table whose load fails keeps its earlier rows.
+
+    A restart under the same ``run_id`` keeps each table that still holds what the run loaded from the same files.
+    """
     warehouse.create()
     reloaded = []
 
     def load(mart: Mart) -> None:
-        warehouse.load(mart, marts[mart])
+        source = hashlib.sha256(repr((run_id, sorted(marts[mart].inputFiles()))).encode()).hexdigest()
+        if run_id and warehouse.holds(mart, source):
+            log.info("Run %s has already loaded %s", run_id, mart.name)
+        else:
+            warehouse.load(mart, marts[mart])
+            warehouse.note_source(mart, source)
         reloaded.append(mart)
 
     try:
@@ -63,7 +72,7 @@ def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredM
     """Write the marts, reload the warehouse from them and, if one is set, mirror it to an external database.
 
     After a stop at any point it only has to be started again. Under the same ``run_id`` it then keeps the marts if
-    all four were finished, which spares the joins.
+    all four were finished, which spares the joins, and loads only the tables that are still stale.
     """
     spark = warehouse.spark
     awaiting_load = _awaiting_load(spark, settings)
@@ -75,7 +84,7 @@ def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredM
         write_marts(spark, raw, settings.marts_dir, settings.threshold_method)
         awaiting_load.write_text(settings.run_id)
     marts = read_marts(spark, settings.marts_dir)
-    load_warehouse(warehouse, marts)
+    load_warehouse(warehouse, marts, settings.run_id)
     if settings.jdbc_url:
         for mart in marts:
             mirror(warehouse.table(mart), settings, mart.name)

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.session import small_frame
-from tenderlake.sinks.scratch import new_run_folder
+from tenderlake.sinks.scratch import DENSE_CODEC, new_run_folder
 from tenderlake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
 _VERSION_MARKER = "_version_"
 _WRITE_OPTIONS = {
+    "compression": DENSE_CODEC,
     "partitionOverwriteMode": "static",
     # A row may hold a whole delivered file, so Parquet must not wait for a hundred rows before it measures a page.
     "parquet.page.size.row.check.min": "1",

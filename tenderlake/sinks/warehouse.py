@@ -96,6 +96,14 @@ class Warehouse:
         log.info("%s.%s: %d rows loaded, %d quarantined", self.database, mart.name, report.loaded, report.quarantined)
         return report
 
+    def holds(self, mart: Mart, source: str) -> bool:
+        """Whether the latest load of a table was noted to come from this source."""
+        return self._was_loaded(mart) and self._source_note(mart).read_text() == source
+
+    def note_source(self, mart: Mart, source: str) -> None:
+        """Note where the latest load of a table came from. The note lies with those rows and ends with them."""
+        self._source_note(mart).write_text(source)
+
     def row_counts(self) -> DataFrame:
         """``table_name``, ``row_count`` and ``has_rows`` of each stored table. Nothing is changed."""
         self.require_tables()
@@ -106,6 +114,10 @@ class Warehouse:
     def _was_loaded(self, mart: Mart) -> bool:
         return self._tables.versions(mart.name).latest() >= 0
 
+    def _source_note(self, mart: Mart) -> StoragePath:
+        loads = self._tables.versions(mart.name)
+        return loads.folder(loads.latest()) / "_source"
+
     def _latest_rows(self, mart: Mart, outcome: str) -> StoragePath:
         """The folder with one outcome's rows of the latest load. It is created empty if there were none."""
         loads = self._tables.versions(mart.name)

@@ -13,9 +13,11 @@ from tenderlake.marts.places import geo_payment_summary, geo_payment_summary_cor
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.reports.methods import revenue_by_payment_type
 from tenderlake.reports.stored import reports_on
+from tenderlake.session import session_options
 from tenderlake.sources.lake import open_lake
-from tests.compare import assert_rows, defined
+from tests.compare import AS_IF_LARGE, assert_rows, defined
 from tests.lakes import customer, item, order, payment, write_lake
+from tests.metrics import measured
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +128,16 @@ def test_reports_from_the_stored_marts_equal_their_definitions(stored_marts, odd
         assert_rows(report(), defined(name, odd_lake))
 
 
+def test_all_marts_share_the_joins_of_the_payment_mart(spark, data_dir, tmp_path):
+    lake = str(data_dir / "sf0.01")
+    with session_options(spark, AS_IF_LARGE):
+        with measured(spark) as one:
+            order_payments_mart(spark, lake)
+        with measured(spark) as four:
+            write_marts(spark, open_lake(spark, lake), str(tmp_path))
+    assert four["shuffled"] < 1.6 * one["shuffled"]
+
+
 def test_unfinished_marts_are_not_read(spark, tmp_path):
     (tmp_path / ORDER_PAYMENTS.name).mkdir()
     with pytest.raises(MissingInputError, match=f"no complete {ORDER_PAYMENTS.name}, {CUSTOMER_VALUE.name}"):

@@ -204,6 +204,34 @@ def test_a_restarted_refresh_ends_like_an_undisturbed_one(spark, odd_lake, caplo
     assert "Refresh failed without reloading" in caplog.text
 
 
+def test_a_restart_loads_only_the_tables_that_are_still_stale(spark, empty_lake, monkeypatch):
+    loads, load = [], Warehouse.load
+
+    def counted_load(warehouse, mart, rows):
+        loads.append(mart)
+        return load(warehouse, mart, rows)
+
+    monkeypatch.setattr(Warehouse, "load", counted_load)
+    refresh_restart_after_stop(spark, empty_lake)
+    assert [loads.count(mart) for mart in MARTS] == [2, 2, 2, 2]
+
+
+def test_a_restart_reloads_a_table_if_it_or_its_mart_has_changed(spark, warehouse, tmp_path):
+    def stored_mart(person):
+        rows = small_frame(spark, [customer_row(person)], CUSTOMER_VALUE.ddl)
+        return {CUSTOMER_VALUE: folders.replace_folder(rows, str(tmp_path / "mart"))}
+
+    marts = stored_mart("first")
+    refresh.load_warehouse(warehouse, marts, "monday")
+    for other_loads in (1, 2):
+        for _ in range(other_loads):
+            load_customers(warehouse, customer_row("from elsewhere"))
+        refresh.load_warehouse(warehouse, marts, "monday")
+        assert stored_persons(warehouse) == ["first"]
+    refresh.load_warehouse(warehouse, stored_mart("rebuilt"), "monday")
+    assert stored_persons(warehouse) == ["rebuilt"]
+
+
 def test_dashboard_tables_are_replaced_and_can_be_queried_by_name(spark, settings, tmp_path):
     for kind in ("voucher", "debit_card"):
         dashboard_refresh(spark, write_lake(tmp_path / kind, order_payments=[payment("o1", "5", kind)]), settings)
