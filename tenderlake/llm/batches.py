@@ -16,21 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenderlake.session import set_unless_chosen
+
 PORTION_BYTES = 2 * 1024 * 1024
+# Just under two portions, because Spark closes a batch only after the row that fills it.
+BATCH_BYTES = 4_000_000
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and NumPy would keep what those have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Like ``mapInArrow`` for a function that yields plain columns, which are converted to the types of the schema."""
+    """Like ``mapInArrow`` for a function that yields plain columns, which are converted to the types of the schema.
+
+    An executor holds each batch several times outside its heap, so batches are limited to ``BATCH_BYTES`` unless the
+    session has a limit of its own. Spark reads that option only when the job runs, so it stays set.
+    """
+    set_unless_chosen(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        _release_freed_memory()
 
     convert.__name__ = work.__name__
     return rows.mapInArrow(convert, struct)

@@ -39,10 +39,15 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or join a session. Results do not depend on its options, so any other session works as well."""
     builder = SparkSession.builder.appName("tenderlake").config(map={**_STARTUP_OPTIONS, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _DEFAULT_OPTIONS.items():
+    set_unless_chosen(spark, _DEFAULT_OPTIONS)
+    return spark
+
+
+def set_unless_chosen(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set those of the session options that neither the cluster nor the caller has set."""
+    for name, value in options.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def partition_count(spark: SparkSession) -> int:
