@@ -42,11 +42,11 @@ def write_marts(spark: SparkSession, raw: RawTables, marts_dir: str, method: str
         run_together(spark, [partial(write, mart, rows) for mart, rows in marts.items()])
 
     def write_payment_marts() -> None:
-        methods = payment_method_rows(details, threshold)
-        write_all({ORDER_PAYMENTS: order_payment_rows(details, threshold), PAYMENT_METHODS: methods})
+        methods = payment_method_rows(details, threshold.value)
+        write_all({ORDER_PAYMENTS: order_payment_rows(details, threshold.value), PAYMENT_METHODS: methods})
 
     def write_customer_marts() -> None:
-        addresses = segmented(payment_profiles(details), method)
+        addresses = segmented(payment_profiles(details, threshold.count), method)
         write_all({CUSTOMER_VALUE: customer_rows(addresses), GEO_PAYMENTS: place_totals(weighted(addresses))})
 
     run_together(spark, [write_payment_marts, write_customer_marts])

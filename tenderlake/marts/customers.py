@@ -63,8 +63,11 @@ def address_profiles(spend_by_type: DataFrame) -> DataFrame:
     return _profiles(with_owner(by_type).repartition("owner"))
 
 
-def payment_profiles(details: DataFrame) -> DataFrame:
-    """:func:`address_profiles` in one shuffle, from stored payments that are already joined to their customers."""
+def payment_profiles(details: DataFrame, payment_count: int | None = None) -> DataFrame:
+    """:func:`address_profiles` in one shuffle, from stored payments that are already joined to their customers.
+
+    A known ``payment_count`` saves the search for hot persons a pass over them.
+    """
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("owner", *ADDRESS, "payment_type").agg(*spend_measures())
@@ -76,7 +79,8 @@ def payment_profiles(details: DataFrame) -> DataFrame:
         "max_installments": F.col("payment_installments"),
     }
     spend = details.where(F.isnotnull(PERSON)).withColumns(measures)
-    return _profiles(combine_by_key(with_owner(spend), "owner", find_hot_keys(spend, PERSON).is_hot(PERSON), summed))
+    is_hot = find_hot_keys(spend, PERSON, payment_count).is_hot(PERSON)
+    return _profiles(combine_by_key(with_owner(spend), "owner", is_hot, summed))
 
 
 def customer_threshold(addresses: DataFrame, method: str = "exact") -> Percentile:

@@ -16,7 +16,7 @@ from tenderlake.marts.customers import ADDRESS
 from tenderlake.marts.schemas import ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.operators.joins import lookup
 from tenderlake.operators.quantiles import Percentile, percentile
-from tenderlake.operators.skew import HotKeys
+from tenderlake.operators.skew import HotKeys, find_hot_keys
 from tenderlake.session import run_together
 from tenderlake.sinks.folders import store
 from tenderlake.sources.lake import RawTables, open_lake
@@ -69,13 +69,14 @@ def _with_first_marks(payments: DataFrame, busy_orders: HotKeys) -> DataFrame:
     return marked(pieces, F.when(~first, F.col("piece"))).drop("piece")
 
 
-def payment_details(raw: RawTables) -> DataFrame:
+def payment_details(raw: RawTables, hot: HotKeys | None = None) -> DataFrame:
     """Every booked payment with its order, its customer and the totals of the whole order.
 
     Counting ``first_of_order`` or ``first_of_method`` gives distinct orders. Spark skips these marks if nobody does.
+    Pass the ``hot`` order ids of the payments if they are already known.
     """
     payments = booked_payments(raw["order_payments"])
-    searches = [lambda: order_details(raw, *ADDRESS), lambda: raw.hot_keys("order_payments", "order_id")]
+    searches = [lambda: order_details(raw, *ADDRESS), lambda: hot or raw.hot_keys("order_payments", "order_id")]
     orders, busy_orders = run_together(payments.sparkSession, searches)
     busy_orders = replace(busy_orders, values=busy_orders.values - {""})
     marked = _with_first_marks(payments, busy_orders)
@@ -98,10 +99,15 @@ def order_payment_rows(details: DataFrame, threshold: Decimal) -> DataFrame:
     return details.withColumns(published)
 
 
-def details_and_threshold(raw: RawTables, method: str = "exact") -> tuple[DataFrame, Decimal]:
-    """What the payment mart is made from. The joins' hot keys are searched while the threshold is found."""
-    steps = [lambda: payment_details(raw), lambda: payment_threshold(raw, method).value]
-    return tuple(run_together(raw["order_payments"].sparkSession, steps))
+def details_and_threshold(raw: RawTables, method: str = "exact") -> tuple[DataFrame, Percentile]:
+    """What the payment mart is made from.
+
+    Hot accounts are searched while the threshold is found. Hot orders wait for it, because it counts the payments.
+    """
+    steps = [lambda: raw.hot_keys("orders", "customer_id"), lambda: payment_threshold(raw, method)]
+    _, threshold = run_together(raw["order_payments"].sparkSession, steps)
+    busy_orders = find_hot_keys(booked_payments(raw["order_payments"]), "order_id", threshold.count)
+    return payment_details(raw, busy_orders), threshold
 
 
 def method_totals(payments: DataFrame, *extra: Column) -> DataFrame:
@@ -129,13 +135,15 @@ def order_payments_mart(
     spark: SparkSession, lake_dir: str, output_dir: str | None = None, method: str = "exact"
 ) -> DataFrame:
     """Build and store the payment mart: every payment with its context and its high-value flag."""
-    payments = order_payment_rows(*details_and_threshold(open_lake(spark, lake_dir), method))
+    details, threshold = details_and_threshold(open_lake(spark, lake_dir), method)
+    payments = order_payment_rows(details, threshold.value)
     return store(ORDER_PAYMENTS.conform(payments), ORDER_PAYMENTS.name, output_dir)
 
 
 def order_payments_mart_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The rows of the payment mart, flagged against an estimated threshold, which is logged."""
-    return ORDER_PAYMENTS.conform(order_payment_rows(*details_and_threshold(open_lake(spark, lake_dir), "approx")))
+    details, threshold = details_and_threshold(open_lake(spark, lake_dir), "approx")
+    return ORDER_PAYMENTS.conform(order_payment_rows(details, threshold.value))
 
 
 def payment_method_summary(

@@ -41,15 +41,20 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(key), self.pieces - 1).otherwise(0)))
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
     """The hot values of a key. There are none if a shuffle is safe as it is.
 
     They are read off a sample whose size follows the number of shuffle partitions and not the data, so only a few
     keys per partition can come back. The sample decides where rows are sent, never which rows a join returns.
+
+    Sizing the sample takes a pass of its own unless ``row_count`` is given. That may be the count from before a
+    filter, in which case a key is measured against all of those rows.
     """
+    if row_count is None:
+        row_count = rows.count()
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = pieces * _SAMPLED_PER_PIECE
-    sample = rows.select(text(key)).sample(wanted / max(rows.count(), wanted), seed=0)
+    sample = rows.select(text(key)).sample(wanted / max(row_count, wanted), seed=0)
     hot = dict(sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_PIECE).collect())
     return HotKeys(frozenset(hot), math.ceil(max(hot.values(), default=1) / _SAMPLED_PER_PIECE))
 

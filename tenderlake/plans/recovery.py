@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import RefreshFailedError
-from tenderlake.functions.money import as_doubles, exact, total
-from tenderlake.marts.schemas import MARTS, Mart
-from tenderlake.operators.joins import union_all
+from tenderlake.functions.money import as_doubles
+from tenderlake.marts.schemas import Mart
 from tenderlake.plans.refresh import open_warehouse, rebuild, validate
 from tenderlake.settings import Settings
 from tenderlake.sinks.warehouse import LoadReport, Warehouse
@@ -59,12 +58,7 @@ def refresh_restart_after_stop(
             raise
         log.error("%s", failure)
     rebuild(raw, warehouse, settings)
-    after = validate(warehouse).select("table_name", F.col("row_count").alias("rows_after"))
-
-    values = union_all(
-        warehouse.table(mart).agg(
-            F.lit(mart.name).alias("table_name"), total(exact(mart.value_column)).alias("value_after")
-        )
-        for mart in MARTS
+    after = validate(warehouse, with_value=True).select(
+        "table_name", F.col("row_count").alias("rows_after"), F.col("value").alias("value_after")
     )
-    return as_doubles(before.join(after, "table_name").join(values, "table_name"))
+    return as_doubles(before.join(after, "table_name"))

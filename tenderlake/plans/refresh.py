@@ -92,12 +92,16 @@ def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredM
     return marts
 
 
-def validate(warehouse: Warehouse) -> DataFrame:
-    """Count and log the rows of each table. An empty table is reported; an absent one is an error."""
-    counts = warehouse.row_counts().collect()
-    for table, rows, has_rows in counts:
+def validate(warehouse: Warehouse, with_value: bool = False) -> DataFrame:
+    """Count and log the rows of each table. An empty table is reported; an absent one is an error.
+
+    ``with_value`` adds each table's payment ``value``, summed in the same pass.
+    """
+    tables = warehouse.row_counts(with_value)
+    counts = tables.collect()
+    for table, rows, has_rows, *_ in counts:
         log.log(logging.INFO if has_rows else logging.WARNING, "%s.%s holds %d rows", warehouse.database, table, rows)
-    return small_frame(warehouse.spark, counts, "table_name string, row_count bigint, has_rows boolean")
+    return small_frame(warehouse.spark, counts, ", ".join(f"{column} {kind}" for column, kind in tables.dtypes))
 
 
 def summarise(marts: StoredMarts, validated: DataFrame) -> DataFrame:

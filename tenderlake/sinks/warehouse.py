@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import MissingInputError, SchemaMismatchError
+from tenderlake.functions.money import exact, total
 from tenderlake.marts.schemas import MARTS, Mart
 from tenderlake.operators.joins import union_all
 from tenderlake.sinks.database import Database
@@ -104,12 +105,19 @@ class Warehouse:
         """Note where the latest load of a table came from. The note lies with those rows and ends with them."""
         self._source_note(mart).write_text(source)
 
-    def row_counts(self) -> DataFrame:
-        """``table_name``, ``row_count`` and ``has_rows`` of each stored table. Nothing is changed."""
+    def row_counts(self, with_value: bool = False) -> DataFrame:
+        """``table_name``, ``row_count`` and ``has_rows`` of each stored table. Nothing is changed.
+
+        ``with_value`` adds ``value``, the sum of the table's payment value, in the same pass.
+        """
         self.require_tables()
-        rows = F.count("*").alias("row_count")
-        counts = union_all(self.table(mart).agg(F.lit(mart.name).alias("table_name"), rows) for mart in MARTS)
-        return counts.withColumn("has_rows", F.col("row_count") > 0)
+        counts = [F.count("*").alias("row_count"), (F.count("*") > 0).alias("has_rows")]
+
+        def counted(mart: Mart) -> DataFrame:
+            value = [total(exact(mart.value_column)).alias("value")] if with_value else []
+            return self.table(mart).agg(F.lit(mart.name).alias("table_name"), *counts, *value)
+
+        return union_all(map(counted, MARTS))
 
     def _was_loaded(self, mart: Mart) -> bool:
         return self._tables.versions(mart.name).latest() >= 0

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: its ``jobs``, and the bytes ``read``, read as ``text`` and ``shuffled``."""
+    """Once the block has ended: its ``jobs``, ``rows`` read, and the bytes ``read``, as ``text`` and ``shuffled``."""
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{spark.sparkContext.applicationId}*")
     listeners, figures, text_stages = spark.sparkContext._jsc.sc().listenerBus(), Counter(), set()
     listeners.waitUntilEmpty()
@@ -31,5 +31,5 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             read = task["Input Metrics"]["Bytes Read"]
             # A stage may unite text and Parquet scans. Only the latter come in batches.
             is_text = event["Stage ID"] in text_stages and "number of input batches" not in str(event["Task Info"])
-            figures.update(read=read, text=read * is_text)
+            figures.update(read=read, text=read * is_text, rows=task["Input Metrics"]["Records Read"])
             figures.update(shuffled=task["Shuffle Write Metrics"]["Shuffle Bytes Written"])

@@ -68,6 +68,13 @@ def test_a_hot_key_is_found_in_a_table_that_compresses_to_almost_nothing(spark):
     assert skew.find_hot_keys(materialize(spark.range(3_000_000).select(key.alias("key"))), "key").values == {"hot"}
 
 
+@pytest.mark.parametrize("row_count", [30_000, 45_000])
+def test_hot_keys_are_found_in_one_pass_if_the_rows_are_already_counted(spark, skewed_rows, row_count):
+    with measured(spark) as search:
+        assert skew.find_hot_keys(skewed_rows, "key", row_count).values == {"hot", ""}
+    assert search["rows"] == 30_000
+
+
 def test_a_lake_searches_each_table_and_key_once(spark, odd_lake):
     raw = open_lake(spark, odd_lake)
     payment_details(raw)
