Gather addresses by person once per mart build

Symptom: warehouse_full_reload grouped all addresses by person for the customer mart and then again for the mart per city.
Evidence: At 10 times sf0.1, the second grouping shuffled and sorted 459,021 addresses (24.5 MB) only to count each person's addresses and to see whether any of them is high-value.
Fix: The window that picks the preferred payment type now also keeps each person's address count and largest total, so the mart per city is a plain aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1164 -> 1219 s, shuffle 3.95 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6667 -> 4708 s, shuffle 23.27 -> 21.82 GB, spill 0.00 -> 0.00 GB, read 22.69 -> 22.32 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1061 -> 1285 s, shuffle 3.95 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions.labels import HIGH_VALUE_PERCENTILE, is_high_value, preference, value_segment
+from tenderlake.functions.labels import HIGH_VALUE, HIGH_VALUE_PERCENTILE, is_high_value, preference, value_segment
 from tenderlake.functions.money import mean_amount, sums
 from tenderlake.functions.values import non_empty
 from tenderlake.marts.cleaning import booked_payments
@@ -48,13 +48,18 @@ def account_spend_by_type(raw: RawTables, orders: DataFrame | None = None, carry
     return account_spend(raw, ["payment_type"], orders=orders, per_order=per_order, carry=carry)
 
 
-def _profiles(by_type: DataFrame) -> DataFrame:
-    """``by_type`` is partitioned by ``owner``, which serves both windows and the aggregation between them."""
+def _profiles(by_type: DataFrame, **per_person: Column) -> DataFrame:
+    """``by_type`` is partitioned by ``owner``, which serves both windows and the aggregation between them.
+
+    ``per_person`` adds aggregates over all addresses of a person, which share the second window.
+    """
     spent_on_type = F.sum("total_payment_value").over(Window.partitionBy("owner", "payment_type"))
     rated = by_type.withColumn("preference", preference(spent_on_type))
     addresses = rated.groupBy("owner", *ADDRESS).agg(*spend_measures(), F.min("preference").alias("preference"))
-    preferred = F.min("preference").over(Window.partitionBy("owner"))["payment_type"]
-    return addresses.withColumn("preferred_payment_type", preferred).drop("preference", "owner")
+    person = Window.partitionBy("owner")
+    preferred = F.min("preference").over(person)["payment_type"]
+    figures = {name: aggregate.over(person) for name, aggregate in per_person.items()}
+    return addresses.withColumns({"preferred_payment_type": preferred, **figures}).drop("preference", "owner")
 
 
 def address_profiles(spend_by_type: DataFrame) -> DataFrame:
@@ -66,7 +71,8 @@ def address_profiles(spend_by_type: DataFrame) -> DataFrame:
 def payment_profiles(details: DataFrame, payment_count: int | None = None) -> DataFrame:
     """:func:`address_profiles` in one shuffle, from stored payments that are already joined to their customers.
 
-    A known ``payment_count`` saves the search for hot persons a pass over them.
+    A known ``payment_count`` saves the search for hot persons a pass over them. Each address also gets the number of
+    its person's ``known_addresses`` and the ``largest_total`` among them, which save the place mart a shuffle.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -80,7 +86,8 @@ def payment_profiles(details: DataFrame, payment_count: int | None = None) -> Da
     }
     spend = details.where(F.isnotnull(PERSON)).withColumns(measures)
     is_hot = find_hot_keys(spend, PERSON, payment_count).is_hot(PERSON)
-    return _profiles(combine_by_key(with_owner(spend), "owner", is_hot, summed))
+    by_type = combine_by_key(with_owner(spend), "owner", is_hot, summed)
+    return _profiles(by_type, known_addresses=F.count("*"), largest_total=F.max("total_payment_value"))
 
 
 def customer_threshold(addresses: DataFrame, method: str = "exact") -> Percentile:
@@ -91,7 +98,13 @@ def customer_threshold(addresses: DataFrame, method: str = "exact") -> Percentil
 
 
 def with_segment(addresses: DataFrame, threshold: Decimal) -> DataFrame:
-    """Add or renew ``customer_value_segment``. It is null for the spend of unidentified customers."""
+    """Add or renew ``customer_value_segment``. It is null for the spend of unidentified customers.
+
+    Addresses that carry their person's ``largest_total`` also learn whether that is a ``high_value_person``.
+    """
+    if "largest_total" in addresses.columns:
+        anywhere = value_segment(F.col("largest_total"), threshold) == HIGH_VALUE
+        addresses = addresses.withColumn("high_value_person", non_empty(PERSON) & anywhere)
     segment = value_segment(F.col("total_payment_value"), threshold)
     return addresses.withColumn("customer_value_segment", F.when(non_empty(PERSON), segment))
 

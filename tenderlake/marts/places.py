@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.labels import is_high_value
@@ -17,9 +17,14 @@ from tenderlake.sources.lake import RawTables, open_lake
 PLACE = ("customer_state", "customer_city")
 
 
+def _per_person(addresses: DataFrame, column: str, aggregate: Column) -> Column:
+    """An aggregate over all addresses of a person. It takes a shuffle unless they already carry it as ``column``."""
+    return F.col(column) if column in addresses.columns else aggregate.over(Window.partitionBy("owner"))
+
+
 def with_weight(addresses: DataFrame) -> DataFrame:
     """Add ``weight``: how many addresses the person has, or 1 for unidentified customers."""
-    known_addresses = F.count("*").over(Window.partitionBy("owner"))
+    known_addresses = _per_person(addresses, "known_addresses", F.count("*"))
     return with_owner(addresses).withColumn("weight", F.when(non_empty(PERSON), known_addresses).otherwise(1))
 
 
@@ -35,7 +40,7 @@ def weighted(addresses: DataFrame) -> DataFrame:
 
 def place_totals(addresses: DataFrame) -> DataFrame:
     """Segmented addresses summed per known state and city. A person who is high-value anywhere counts as such."""
-    anywhere = F.bool_or(is_high_value()).over(Window.partitionBy("owner"))
+    anywhere = _per_person(addresses, "high_value_person", F.bool_or(is_high_value()))
     located = with_owner(addresses).withColumn("high_value_person", anywhere).where(non_empty("customer_state"))
     return located.groupBy(*PLACE).agg(
         F.count("*").alias("total_customers"),

@@ -5,8 +5,12 @@ import datetime
 import pytest
 
 from tenderlake.marts.build import write_marts
+from tenderlake.marts.customers import payment_profiles, segmented
+from tenderlake.marts.payments import payment_details
+from tenderlake.marts.places import place_totals, weighted
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, ORDER_PAYMENTS, PAYMENT_METHODS
 from tenderlake.plans.recovery import refresh_restart_after_stop
+from tenderlake.sinks.scratch import materialize
 from tenderlake.sources.lake import open_lake
 from tests.compare import assert_rows
 from tests.lakes import customer, order, payment, purchases_lake, write_lake
@@ -66,3 +70,13 @@ def test_a_drill_sums_its_tables_while_it_validates_them(spark, untidy_lake):
             ],
         )
     assert afterwards["rows"] == 0
+
+
+def test_the_place_mart_does_not_gather_addresses_by_person_again(spark, untidy_lake, capsys):
+    details = materialize(payment_details(open_lake(spark, untidy_lake)))
+    places = GEO_PAYMENTS.conform(place_totals(weighted(segmented(payment_profiles(details)))))
+    places.explain()
+    plan = capsys.readouterr().out
+    # The mover is high-value only at an address without a state. The guest spent more, but is nobody.
+    assert_rows(places, [("AA", "alpha", 2, 2, 540.4, 108.08, 1), ("AA", "beta", 1, 1, 7.0, 7.0, 0)])
+    assert plan.count("Exchange") == 1 and "Window" not in plan
