@@ -6,7 +6,7 @@ import datetime
 import logging
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.errors import RefreshFailedError
@@ -29,10 +29,10 @@ class _StoppingWarehouse(Warehouse):
         super().__init__(spark, settings.database, settings.warehouse_dir)
         self._loads_left = threading.Semaphore(loads)
 
-    def load(self, mart: Mart, rows: DataFrame) -> LoadReport:
+    def load(self, mart: Mart, rows: DataFrame, *measures: Column) -> LoadReport:
         if not self._loads_left.acquire(blocking=False):
             raise InterruptedError("stopped by the recovery drill")
-        return super().load(mart, rows)
+        return super().load(mart, rows, *measures)
 
 
 def refresh_restart_after_stop(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.errors import RefreshFailedError
 from tenderlake.functions.labels import is_high_value
-from tenderlake.functions.money import as_doubles, exact, total
+from tenderlake.functions.money import TOTAL, as_doubles, exact, total
 from tenderlake.marts.build import read_marts, write_marts
 from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, ORDER_PAYMENTS, PAYMENT_METHODS, Mart
 from tenderlake.operators.joins import union_all
@@ -22,7 +22,7 @@ from tenderlake.plans.ingest import land_drops, land_folder
 from tenderlake.session import run_together, small_frame
 from tenderlake.settings import Settings, resolve_settings
 from tenderlake.sinks.jdbc import mirror
-from tenderlake.sinks.warehouse import Warehouse
+from tenderlake.sinks.warehouse import LoadReport, Warehouse
 from tenderlake.sources.csv_drops import read_drops
 from tenderlake.sources.lake import RawTables, open_lake
 from tenderlake.sources.manifest import MART_INPUT_COLUMNS
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 StoredMarts = Mapping[Mart, DataFrame]
+Loads = Mapping[Mart, LoadReport]
 
 
 def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
@@ -39,20 +40,39 @@ def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
     return Warehouse(spark, settings.database, settings.warehouse_dir)
 
 
-def load_warehouse(warehouse: Warehouse, marts: StoredMarts, run_id: str | None = None) -> None:
+def _summary_measures(mart: Mart) -> list[Column]:
+    """Aggregates over a mart's rows: their number, their value and their high-value count."""
+    high_value = {
+        ORDER_PAYMENTS: "high_value_order_flag",
+        CUSTOMER_VALUE: is_high_value().cast("int"),
+        PAYMENT_METHODS: "high_value_order_count",
+        GEO_PAYMENTS: "high_value_customer_count",
+    }
+    return [
+        F.count("*").alias("row_count"),
+        total(exact(mart.value_column)).alias("total_payment_value"),
+        total(high_value[mart]).alias("high_value_count"),
+    ]
+
+
+def load_warehouse(
+    warehouse: Warehouse, marts: StoredMarts, run_id: str | None = None, for_summary: bool = False
+) -> Loads:
     """Create what is absent and reload every table. A table whose load fails keeps its earlier rows.
 
     A restart under the same ``run_id`` keeps each table that still holds what the run loaded from the same files.
+    Each load that took place is reported, and ``for_summary`` has it measure what :func:`summarise` needs.
     """
     warehouse.create()
-    reloaded = []
+    reloaded, loads = [], {}
 
     def load(mart: Mart) -> None:
         source = hashlib.sha256(repr((run_id, sorted(marts[mart].inputFiles()))).encode()).hexdigest()
         if run_id and warehouse.holds(mart, source):
             log.info("Run %s has already loaded %s", run_id, mart.name)
         else:
-            warehouse.load(mart, marts[mart])
+            measures = _summary_measures(mart) if for_summary else []
+            loads[mart] = warehouse.load(mart, marts[mart], *measures)
             warehouse.note_source(mart, source)
         reloaded.append(mart)
 
@@ -61,6 +81,7 @@ def load_warehouse(warehouse: Warehouse, marts: StoredMarts, run_id: str | None
     except Exception as error:
         stale = ", ".join(mart.name for mart in marts if mart not in reloaded)
         raise RefreshFailedError(f"Refresh failed without reloading {stale}: {error}") from error
+    return loads
 
 
 def _awaiting_load(spark: SparkSession, settings: Settings) -> StoragePath:
@@ -68,7 +89,9 @@ def _awaiting_load(spark: SparkSession, settings: Settings) -> StoragePath:
     return StoragePath(spark, settings.marts_dir) / "_awaiting_load"
 
 
-def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredMarts:
+def rebuild(
+    raw: RawTables, warehouse: Warehouse, settings: Settings, for_summary: bool = False
+) -> tuple[StoredMarts, Loads]:
     """Write the marts, reload the warehouse from them and, if one is set, mirror it to an external database.
 
     After a stop at any point it only has to be started again. Under the same ``run_id`` it then keeps the marts if
@@ -84,12 +107,12 @@ def rebuild(raw: RawTables, warehouse: Warehouse, settings: Settings) -> StoredM
         write_marts(spark, raw, settings.marts_dir, settings.threshold_method)
         awaiting_load.write_text(settings.run_id)
     marts = read_marts(spark, settings.marts_dir)
-    load_warehouse(warehouse, marts, settings.run_id)
+    loads = load_warehouse(warehouse, marts, settings.run_id, for_summary)
     if settings.jdbc_url:
         for mart in marts:
             mirror(warehouse.table(mart), settings, mart.name)
     awaiting_load.write_text("")
-    return marts
+    return marts, loads
 
 
 def validate(warehouse: Warehouse, with_value: bool = False) -> DataFrame:
@@ -104,23 +127,21 @@ def validate(warehouse: Warehouse, with_value: bool = False) -> DataFrame:
     return small_frame(warehouse.spark, counts, ", ".join(f"{column} {kind}" for column, kind in tables.dtypes))
 
 
-def summarise(marts: StoredMarts, validated: DataFrame) -> DataFrame:
-    """Rows, value and high-value count of each stored mart, next to the rows of its validated table."""
-    high_value = {
-        ORDER_PAYMENTS: "high_value_order_flag",
-        CUSTOMER_VALUE: is_high_value().cast("int"),
-        PAYMENT_METHODS: "high_value_order_count",
-        GEO_PAYMENTS: "high_value_customer_count",
-    }
-    folders = union_all(
-        rows.agg(
-            F.lit(mart.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(exact(mart.value_column)).alias("total_payment_value"),
-            total(high_value[mart]).alias("high_value_count"),
-        )
-        for mart, rows in marts.items()
-    )
+def summarise(marts: StoredMarts, validated: DataFrame, loads: Loads | None = None) -> DataFrame:
+    """Rows, value and high-value count of each stored mart, next to the rows of its validated table.
+
+    A folder is read again only if none of ``loads`` has measured it, as when a restart has kept its table.
+    """
+    schema = f"table_name string, row_count bigint, total_payment_value {TOTAL}, high_value_count bigint"
+    measured = {mart: load.figures for mart, load in (loads or {}).items()}
+
+    def figures(mart: Mart) -> DataFrame:
+        if known := measured.get(mart):
+            row = (mart.name, known["row_count"], known["total_payment_value"], known["high_value_count"])
+            return small_frame(validated.sparkSession, [row], schema)
+        return marts[mart].agg(F.lit(mart.name).alias("table_name"), *_summary_measures(mart))
+
+    folders = union_all(map(figures, marts))
     both = folders.join(validated.withColumnRenamed("row_count", "loaded_rows"), "table_name")
     columns = ["table_name", "row_count", "loaded_rows", "total_payment_value", "high_value_count", "has_rows"]
     return as_doubles(both.select(*columns))
@@ -141,8 +162,10 @@ def _refresh(spark: SparkSession, settings: Settings, ingest: Callable[[], objec
     warehouse, delay = open_warehouse(spark, settings), settings.retry_delay
     if _awaiting_load(spark, settings).read_text() != settings.run_id:
         run_stage("ingest", ingest, delay)
-    marts = run_stage("build", lambda: rebuild(open_lake(spark, settings.lake_dir), warehouse, settings), delay)
-    return summarise(marts, run_stage("validate", lambda: validate(warehouse), delay))
+    marts, loads = run_stage(
+        "build", lambda: rebuild(open_lake(spark, settings.lake_dir), warehouse, settings, for_summary=True), delay
+    )
+    return summarise(marts, run_stage("validate", lambda: validate(warehouse), delay), loads)
 
 
 def refresh_from_folder(spark: SparkSession, settings: Settings | None = None) -> DataFrame:
@@ -161,21 +184,24 @@ def finance_full_refresh(spark: SparkSession, drops_dir: str, settings: Settings
     return _refresh(spark, settings, ingest)
 
 
-def _rebuilt(spark: SparkSession, lake_dir: str, settings: Settings | None) -> tuple[StoredMarts, Warehouse]:
+def _rebuilt(
+    spark: SparkSession, lake_dir: str, settings: Settings | None, for_summary: bool = False
+) -> tuple[StoredMarts, Loads, Warehouse]:
     settings = resolve_settings(spark, settings)
     warehouse = open_warehouse(spark, settings)
-    return rebuild(open_lake(spark, lake_dir), warehouse, settings), warehouse
+    marts, loads = rebuild(open_lake(spark, lake_dir), warehouse, settings, for_summary)
+    return marts, loads, warehouse
 
 
 def build_finance_marts(spark: SparkSession, lake_dir: str, settings: Settings | None = None) -> DataFrame:
     """Build the four marts from the raw lake, store them, load the warehouse and summarise what was stored."""
-    marts, warehouse = _rebuilt(spark, lake_dir, settings)
-    return summarise(marts, validate(warehouse)).drop("has_rows")
+    marts, loads, warehouse = _rebuilt(spark, lake_dir, settings, for_summary=True)
+    return summarise(marts, validate(warehouse), loads).drop("has_rows")
 
 
 def warehouse_full_reload(spark: SparkSession, lake_dir: str, settings: Settings | None = None) -> DataFrame:
     """Replace the contents of all four warehouse tables with current marts and return the payment table."""
-    _, warehouse = _rebuilt(spark, lake_dir, settings)
+    *_, warehouse = _rebuilt(spark, lake_dir, settings)
     return warehouse.table(ORDER_PAYMENTS)
 
 
@@ -184,5 +210,5 @@ def validate_warehouse_tables(spark: SparkSession, lake_dir: str, settings: Sett
 
     :func:`validate` checks an existing warehouse without loading it.
     """
-    _, warehouse = _rebuilt(spark, lake_dir, settings)
+    *_, warehouse = _rebuilt(spark, lake_dir, settings)
     return validate(warehouse)

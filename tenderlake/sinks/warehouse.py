@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,11 @@ def _outcome(mart: Mart) -> Column:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of a mart's rows."""
+    """What became of a mart's rows, and the ``figures`` that were measured over all of them."""
 
     loaded: int
     quarantined: int
+    figures: dict[str, Any] = field(default_factory=dict, hash=False)
 
 
 class Warehouse:
@@ -76,10 +78,11 @@ class Warehouse:
         """The rows that the latest load of a table refused."""
         return self.spark.read.schema(mart.ddl).parquet(str(self._latest_rows(mart, _QUARANTINED)))
 
-    def load(self, mart: Mart, rows: DataFrame) -> LoadReport:
+    def load(self, mart: Mart, rows: DataFrame, *measures: Column) -> LoadReport:
         """Replace all rows of a table. ``rows`` is sampled for sorting first, so it should come from a stored mart.
 
-        Null text becomes ``''``. Rows that the table cannot take are quarantined in the same pass.
+        Null text becomes ``''``. Rows that the table cannot take are quarantined in the same pass. That pass also
+        computes ``measures``, which are named aggregates over loaded and quarantined rows alike.
         """
         if self.table(mart).dtypes != list(mart.columns.items()):
             raise SchemaMismatchError(f"Table {self.database}.{mart.name} exists with other columns than the mart's")
@@ -90,10 +93,11 @@ class Warehouse:
 
         counts, loads = Observation(), self._tables.versions(mart.name)
         per_outcome = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (_LOADED, _QUARANTINED))
-        loads.write(ordered.observe(counts, *per_outcome), loads.latest() + 1, partition_by=["outcome"])
+        loads.write(ordered.observe(counts, *per_outcome, *measures), loads.latest() + 1, partition_by=["outcome"])
         self._point_at_latest_load(mart)
 
-        report = LoadReport(**counts.get)
+        figures = dict(counts.get)
+        report = LoadReport(figures.pop(_LOADED), figures.pop(_QUARANTINED), figures)
         log.info("%s.%s: %d rows loaded, %d quarantined", self.database, mart.name, report.loaded, report.quarantined)
         return report
 

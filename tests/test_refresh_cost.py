@@ -4,15 +4,18 @@ import datetime
 
 import pytest
 
+from tenderlake.errors import RefreshFailedError
 from tenderlake.marts.build import write_marts
 from tenderlake.marts.customers import payment_profiles, segmented
 from tenderlake.marts.payments import payment_details
 from tenderlake.marts.places import place_totals, weighted
-from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, ORDER_PAYMENTS, PAYMENT_METHODS
+from tenderlake.marts.schemas import CUSTOMER_VALUE, GEO_PAYMENTS, MARTS, ORDER_PAYMENTS, PAYMENT_METHODS
+from tenderlake.plans import refresh
 from tenderlake.plans.recovery import refresh_restart_after_stop
 from tenderlake.sinks.scratch import materialize
+from tenderlake.sinks.warehouse import Warehouse
 from tenderlake.sources.lake import open_lake
-from tests.compare import assert_rows
+from tests.compare import assert_rows, defined
 from tests.lakes import customer, order, payment, purchases_lake, write_lake
 from tests.metrics import measured
 
@@ -80,3 +83,30 @@ def test_the_place_mart_does_not_gather_addresses_by_person_again(spark, untidy_
     # The mover is high-value only at an address without a state. The guest spent more, but is nobody.
     assert_rows(places, [("AA", "alpha", 2, 2, 540.4, 108.08, 1), ("AA", "beta", 1, 1, 7.0, 7.0, 0)])
     assert plan.count("Exchange") == 1 and "Window" not in plan
+
+
+def test_a_build_is_summarised_without_reading_its_marts_again(spark, untidy_lake, settings):
+    summary = refresh.build_finance_marts(spark, untidy_lake, settings)
+    with measured(spark) as afterwards:
+        assert_rows(summary, defined("build_finance_marts", untidy_lake))
+    assert afterwards["rows"] == 0
+
+
+def test_a_restarted_build_also_summarises_the_marts_whose_tables_it_kept(spark, untidy_lake, settings, monkeypatch):
+    load = Warehouse.load
+
+    def failing_for_customers(warehouse, mart, *arguments):
+        if mart is CUSTOMER_VALUE:
+            raise ConnectionError
+        return load(warehouse, mart, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RefreshFailedError):
+        patch.setattr(Warehouse, "load", failing_for_customers)
+        refresh.build_finance_marts(spark, untidy_lake, settings)
+    assert_rows(refresh.build_finance_marts(spark, untidy_lake, settings), defined("build_finance_marts", untidy_lake))
+
+
+def test_an_empty_build_has_sums_of_zero(spark, empty_lake, settings):
+    assert_rows(refresh.build_finance_marts(spark, empty_lake, settings), [(mart.name, 0, 0, 0.0, 0) for mart in MARTS])
+    validated = refresh.validate(refresh.open_warehouse(spark, settings), with_value=True)
+    assert [row.value for row in validated.collect()] == [0] * len(MARTS)
